@@ -1,0 +1,24 @@
+"""Submit independent Spark jobs side by side, so that small tables don't wait for large ones."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+MAX_CONCURRENT_JOBS = 12
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+
+def run_together(
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Call `job` on every item and wait for all calls to end before raising the first failure."""
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        calls = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    return [call.result() for call in calls]

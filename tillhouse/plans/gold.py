@@ -1,0 +1,22 @@
+"""Gold: the star schema of one run date, published to the warehouse."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import date
+
+from tillhouse.plans import star
+from tillhouse.sources.lake import Lake
+from tillhouse.sources.warehouse import Warehouse
+
+
+def publish(
+    lake: Lake, warehouse: Warehouse, run_date: date, tables: Sequence[str] = star.GOLD_TABLES
+) -> None:
+    """Replace the warehouse tables from that date's silver snapshots.
+
+    All plans are made before the first write, so a missing snapshot raises
+    `MissingSnapshotError` with the warehouse untouched.
+    """
+    silver = lake.silver.on(run_date)
+    warehouse.publish({table: star.build(lake.spark, silver, table) for table in tables}, run_date)

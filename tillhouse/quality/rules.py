@@ -1,0 +1,92 @@
+"""Validation rules, and the check that stands between deduplication and a silver write."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.functions.amounts import total
+
+
+@dataclass(frozen=True)
+class Require:
+    """Every row must meet a SQL condition. A row for which it is null fails."""
+
+    name: str
+    condition: str
+
+    def broken(self) -> Column:
+        return ~F.coalesce(F.expr(self.condition), F.lit(False))
+
+
+@dataclass(frozen=True)
+class Unique:
+    """No two rows may share a wholly non-null key. All rows with such a key fail."""
+
+    name: str
+    key: Sequence[str]
+
+
+Rule = Require | Unique
+RulesByTable = Mapping[str, Sequence[Rule]]
+
+
+class Finding(NamedTuple):
+    table_name: str
+    rule_name: str
+    checked_rows: int
+    failed_rows: int
+
+    def __str__(self) -> str:
+        return (
+            f"{self.table_name}: {self.failed_rows} of {self.checked_rows} rows "
+            f"break {self.rule_name}"
+        )
+
+
+class ValidationError(ValueError):
+    """A table broke at least one rule. `findings` covers all its rules, passed or not."""
+
+    def __init__(self, findings: Sequence[Finding]):
+        super().__init__("; ".join(str(finding) for finding in findings if finding.failed_rows))
+        self.findings = list(findings)
+
+
+def check(
+    table: str, rows: DataFrame, rules: Sequence[Rule], within: Sequence[str] = ()
+) -> list[Finding]:
+    """Count the rows that break each rule: one scan for all `Require`s, one more per `Unique`.
+
+    Keys need only be unique among rows that agree on the `within` columns.
+    """
+    required = [rule for rule in rules if isinstance(rule, Require)]
+    counts = rows.agg(F.count("*"), *(F.count_if(rule.broken()) for rule in required)).first()
+    broken = dict(zip(required, counts[1:], strict=True))
+
+    def failed_rows(rule: Rule) -> int:
+        if isinstance(rule, Require):
+            return broken[rule]
+        keyed = rows.select(*within, *rule.key).dropna(subset=list(rule.key))
+        copies = keyed.groupBy(*keyed.columns).agg(F.count("*").alias("_copies"))
+        return copies.where(F.col("_copies") > 1).agg(total("_copies")).first()[0]
+
+    return [Finding(table, rule.name, counts[0], failed_rows(rule)) for rule in rules]
+
+
+def enforce(
+    table: str, rows: DataFrame, rules: Sequence[Rule], within: Sequence[str] = ()
+) -> list[Finding]:
+    """`check`, raising `ValidationError` if any row fails."""
+    findings = check(table, rows, rules, within)
+    if any(finding.failed_rows for finding in findings):
+        raise ValidationError(findings)
+    return findings
+
+
+def broken_rule_names(rules: Sequence[Require]) -> Column:
+    """The names of the rules that a row breaks, in order and joined by commas; empty if none."""
+    return F.concat_ws(",", *(F.when(rule.broken(), rule.name) for rule in rules))

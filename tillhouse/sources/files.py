@@ -1,0 +1,87 @@
+"""Listings and small metadata files on any file system that Spark can write to."""
+
+from __future__ import annotations
+
+import json
+import uuid
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+class FileSystem:
+    """The Hadoop file system that holds `root`. Table rows never pass through this class."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._files = self._path(root).getFileSystem(settings)
+
+    def exists(self, path: str) -> bool:
+        return self._files.exists(self._path(path))
+
+    def names(self, folder: str) -> list[str]:
+        """The sorted visible entries of a folder; none if the folder is absent."""
+        if not self.exists(folder):
+            return []
+        names = (entry.getPath().getName() for entry in self._files.listStatus(self._path(folder)))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def read_json(self, path: str) -> Any:
+        stream = self._files.open(self._path(path))
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def write_json(self, path: str, content: Any) -> None:
+        """Create a file that appears whole or not at all. An existing file is never replaced."""
+        draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._path(draft), False)
+        try:
+            stream.write(json.dumps(content).encode())
+        finally:
+            stream.close()
+        self.rename(draft, path)
+
+    def rename(self, old: str, new: str) -> None:
+        if self.exists(new) or not self._files.rename(self._path(old), self._path(new)):
+            raise FileExistsError(f"cannot create {new}: another job got there first")
+
+
+class TemporaryFolder(FileSystem):
+    """A new, uniquely named folder that is removed, at the latest, when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, parent)
+        self.path = f"{parent}/scratch-{uuid.uuid4().hex}"
+        self._folder = self._path(self.path)
+        self._files.mkdirs(self._folder)
+        self._files.deleteOnExit(self._folder)
+
+    def discard(self) -> None:
+        self._files.delete(self._folder, True)
+        self._files.cancelDeleteOnExit(self._folder)
+
+
+class CommitLog:
+    """Numbered JSON entries in a folder; the last one says which files make up a table.
+
+    Data is written first and the entry last, so a job that stops midway changes nothing that
+    readers can see. There must be only one writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._folder = folder
+        self._files = FileSystem(spark, folder)
+
+    def latest(self) -> dict[str, Any]:
+        """The last entry with its `version`, or an empty one if nothing was committed."""
+        names = self._files.names(self._folder)
+        return self._files.read_json(f"{self._folder}/{names[-1]}") if names else {}
+
+    def commit(self, previous: dict[str, Any], **changes: Any) -> None:
+        """Add the entry that follows `previous`; fail if something else followed it already."""
+        version = previous.get("version", 0) + 1
+        entry = {**previous, **changes, "version": version}
+        self._files.write_json(f"{self._folder}/{version:010d}.json", entry)

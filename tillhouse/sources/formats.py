@@ -1,0 +1,79 @@
+"""File formats for snapshots, set up so that every value survives a round trip."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql.types import StringType, StructType
+
+CSV = "csv"
+JSON_LINES = "json"
+JSON_DOCUMENT = "json_document"
+PARQUET = "parquet"
+
+# A CSV file with line breaks inside values cannot be split, so files are kept task-sized.
+CSV_ROWS_PER_FILE = 2_000_000
+
+# Spark's default patterns stop at milliseconds.
+_TIMESTAMPS = {
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+}
+
+# Standard CSV: quotes are doubled, and a backslash or NUL is a character like any other.
+_CSV_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
+
+
+def writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
+    """A writer for `CSV`, `JSON_LINES` or `PARQUET`.
+
+    In CSV, null is an empty field and empty text is `""`, as database exports write them.
+    """
+    if file_format == PARQUET:
+        return rows.write.format("parquet")
+    if file_format == JSON_LINES:
+        return rows.write.format("json").options(**_TIMESTAMPS)
+    if file_format != CSV:
+        raise ValueError(f"cannot write format {file_format!r}")
+    if len(rows.columns) < 2:
+        raise ValueError("CSV needs two columns or more: a lone null or blank is an empty line")
+    return rows.write.format("csv").options(
+        **_CSV_DIALECT,
+        **_TIMESTAMPS,
+        lineSep="\n",
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+        maxRecordsPerFile=CSV_ROWS_PER_FILE,
+    )
+
+
+def reader(
+    spark: SparkSession, file_format: str, schema: StructType | None = None
+) -> DataFrameReader:
+    """A reader that fails on damaged input instead of turning it into nulls.
+
+    `JSON_DOCUMENT` takes each file as one document of any layout: an array gives a row per
+    element and an object gives one row. Without a schema, CSV columns are named by the header
+    and read as text, and the other formats take their types from the files.
+    """
+    files = spark.read.option("mode", "FAILFAST")
+    if schema is not None:
+        files = files.schema(schema)
+    if file_format == PARQUET:
+        return files.format("parquet")
+    if file_format in (JSON_LINES, JSON_DOCUMENT):
+        return files.format("json").option("multiLine", file_format == JSON_DOCUMENT)
+    if file_format != CSV:
+        raise ValueError(f"cannot read format {file_format!r}")
+    has_text = schema is None or any(isinstance(field.dataType, StringType) for field in schema)
+    return files.format("csv").options(
+        **_CSV_DIALECT,
+        # A fixed separator stops the parser from rewriting CR LF inside quoted values.
+        lineSep="\n",
+        # Only text can hold a line break; without it the files stay splittable.
+        multiLine=has_text,
+        # Unquoted empty fields are always null. Naming a null text that no file contains keeps
+        # `""`, `NULL` and `\N` from being taken for null as well.
+        nullValue=uuid.uuid4().hex,
+    )

@@ -1,0 +1,98 @@
+"""A Parquet table that takes in changes by key, standing in for SQL's MERGE."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable, Sequence
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tillhouse.operators.joins import matching, not_matching
+from tillhouse.sources.files import CommitLog, FileSystem
+from tillhouse.sources.scratch import staged
+
+Resolve = Callable[[DataFrame], DataFrame]
+
+
+class KeyedTable:
+    """Rows sorted into files by `keys`; a merge rewrites only the files that hold a changed key.
+
+    Files are never altered. A merge adds new ones and then commits the new list of files, so the
+    previous state stays readable while it runs and if it fails. Null is a key like any other.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str]):
+        self.spark = spark
+        self.root = root
+        self.keys = list(keys)
+        self._files = FileSystem(spark, root)
+        self._log = CommitLog(spark, f"{root}/_commits")
+
+    def read(self) -> DataFrame:
+        state = self._log.latest()
+        if not state:
+            raise LookupError(f"nothing has been merged into {self.root}")
+        return self._rows(state, state["files"])
+
+    def merge(
+        self, changes: DataFrame, resolve: Resolve | None = None, batch: str | None = None
+    ) -> None:
+        """Bring the keys that occur in `changes` up to date.
+
+        `resolve` reduces any mix of stored rows and changes to the rows that should be stored.
+        Without it, the changes replace whatever is stored for their keys. A named `batch` is
+        skipped if it was the last one merged, which makes a retry safe even for sums.
+        """
+        state = self._log.latest()
+        if batch is not None and state.get("batch") == batch:
+            return
+        changes = resolve(changes) if resolve else changes
+        if not state:
+            self._commit(state, [], changes, batch)
+            return
+        with staged(changes) as changes:
+            touched = self._files_holding(state, changes)
+            rows = changes
+            if touched:
+                stored = self._rows(state, touched)
+                if resolve:
+                    affected = matching(stored, changes, self.keys)
+                    rows = resolve(affected.unionByName(changes, allowMissingColumns=True))
+                unaffected = not_matching(stored, changes, self.keys)
+            else:
+                unaffected = self._rows(state, state["files"][:1]).limit(0)
+            kept = sorted(set(state["files"]) - set(touched))
+            self._commit(state, kept, unaffected.unionByName(rows, allowMissingColumns=True), batch)
+
+    def superseded_files(self) -> list[str]:
+        """Files outside the current state, which a retention job may remove between merges."""
+        live = set(self._log.latest().get("files", []))
+        stored = (file for folder in self._files.names(self.root) for file in self._list(folder))
+        return [f"{self.root}/{file}" for file in stored if file not in live]
+
+    def _files_holding(self, state: dict[str, Any], changes: DataFrame) -> list[str]:
+        """Scan only the key columns; what comes back is at most one name per file."""
+        located = self._rows(state, state["files"]).select(*self.keys, "_metadata.file_name")
+        hits = matching(located, changes, self.keys).select("file_name").distinct().collect()
+        names = {hit.file_name for hit in hits}
+        return [file for file in state["files"] if file.rpartition("/")[2] in names]
+
+    def _commit(
+        self, state: dict[str, Any], kept: list[str], rows: DataFrame, batch: str | None
+    ) -> None:
+        folder = f"merge-{uuid.uuid4().hex}"
+        # Ranges over all columns, not just the keys, let a key with many rows span many tasks.
+        order = [*self.keys, *(name for name in rows.columns if name not in self.keys)]
+        clustered = rows.repartitionByRange(*order).sortWithinPartitions(*self.keys)
+        clustered.write.parquet(f"{self.root}/{folder}")
+        files = kept + self._list(folder)
+        self._log.commit(state, files=files, schema=rows.schema.jsonValue(), batch=batch)
+
+    def _list(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in self._files.names(f"{self.root}/{folder}")]
+
+    def _rows(self, state: dict[str, Any], files: Sequence[str]) -> DataFrame:
+        paths = [f"{self.root}/{file}" for file in files]
+        return self.spark.read.schema(StructType.fromJson(state["schema"])).parquet(*paths)

@@ -1,0 +1,193 @@
+"""Dated snapshots under `<root>/<layer>/<table>/run_date=YYYY-MM-DD/`.
+
+A snapshot exists once its manifest does. The manifest is written after the last data file and
+holds the format and schema, so half-written output is never read and no type is ever guessed.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructType
+
+from tillhouse.parallel import run_together
+from tillhouse.sources import formats
+from tillhouse.sources.files import FileSystem
+from tillhouse.sources.scratch import storage_root
+from tillhouse.sources.tables import small_table
+
+MANIFEST = "_snapshot.json"
+DATE_PREFIX = "run_date="
+
+
+class MissingSnapshotError(LookupError):
+    """A table has no finished snapshot for the date asked for."""
+
+
+@dataclass(frozen=True)
+class Manifest:
+    """How to read a snapshot, which write made it, and which write it was derived from."""
+
+    file_format: str
+    schema: StructType
+    load_id: str
+    derived_from: str | None
+
+
+class Layer:
+    """The dated snapshots of one layer, such as bronze or silver."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+        self._files = FileSystem(spark, root)
+
+    def path(self, table: str, run_date: date | None = None) -> str:
+        folder = f"{self.root}/{table}"
+        return f"{folder}/{DATE_PREFIX}{run_date.isoformat()}" if run_date else folder
+
+    def tables(self) -> list[str]:
+        return self._files.names(self.root)
+
+    def has(self, table: str, run_date: date) -> bool:
+        return self._files.exists(f"{self.path(table, run_date)}/{MANIFEST}")
+
+    def dates(self, table: str) -> list[date]:
+        """The dates with a finished snapshot, oldest first."""
+        return [day for day in self._folder_dates(table) if self.has(table, day)]
+
+    def manifest(self, table: str, run_date: date) -> Manifest:
+        if not self.has(table, run_date):
+            raise MissingSnapshotError(f"no finished snapshot at {self.path(table, run_date)}")
+        stored = self._files.read_json(f"{self.path(table, run_date)}/{MANIFEST}")
+        return Manifest(**{**stored, "schema": StructType.fromJson(stored["schema"])})
+
+    def write(
+        self,
+        table: str,
+        run_date: date,
+        rows: DataFrame,
+        file_format: str = formats.PARQUET,
+        derived_from: str | None = None,
+    ) -> None:
+        """Replace one date's snapshot, even with no rows. Other dates are not touched."""
+        formats.writer(rows, file_format).mode("overwrite").save(self.path(table, run_date))
+        self.finish(table, [run_date], rows.schema, file_format, derived_from)
+
+    def write_dates(
+        self, table: str, rows: DataFrame, file_format: str = formats.PARQUET, regroup: bool = True
+    ) -> list[date]:
+        """Replace, in one job, the snapshot of each `run_date` in the rows; return those dates.
+
+        Regrouping gives a quiet date one file and spreads a busy date over many tasks. Rows that
+        were read from files of one date each can do without that shuffle.
+        """
+        leftovers = self._unfinished(table)
+        by_date = rows.hint("rebalance", "run_date") if regroup else rows
+        (
+            formats.writer(by_date, file_format)
+            .mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("run_date")
+            .save(self.path(table))
+        )
+        # A replaced folder has lost its manifest, and has other files than a failed run left.
+        dates = [
+            day
+            for day in self._folder_dates(table)
+            if not self.has(table, day)
+            and (day not in leftovers or self._files.names(self.path(table, day)) != leftovers[day])
+        ]
+        self.finish(table, dates, rows.drop("run_date").schema, file_format)
+        return dates
+
+    def finish(
+        self,
+        table: str,
+        dates: Sequence[date],
+        schema: StructType,
+        file_format: str = formats.PARQUET,
+        derived_from: str | None = None,
+    ) -> None:
+        """Declare the files under these dates to be whole snapshots."""
+        manifest = {
+            "file_format": file_format,
+            "schema": schema.jsonValue(),
+            "load_id": uuid.uuid4().hex,
+            "derived_from": derived_from,
+        }
+        paths = [f"{self.path(table, day)}/{MANIFEST}" for day in dates]
+        run_together(self.spark, lambda path: self._files.write_json(path, manifest), paths)
+
+    def read(self, table: str, run_date: date) -> DataFrame:
+        """One date's rows exactly as they were written, without a `run_date` column."""
+        manifest = self.manifest(table, run_date)
+        files = formats.reader(self.spark, manifest.file_format, manifest.schema)
+        return files.load(self.path(table, run_date))
+
+    def read_dates(self, table: str, dates: Sequence[date] | None = None) -> DataFrame:
+        """Several snapshots, by default all, with their `run_date`.
+
+        A column that only some of the dates have is null for the others.
+        """
+        dates = self.dates(table) if dates is None else dates
+        if not dates:
+            raise MissingSnapshotError(f"no snapshot to read at {self.path(table)}")
+        alike: dict[tuple[str, StructType], list[str]] = {}
+        for day in dates:
+            manifest = self.manifest(table, day)
+            layout = (manifest.file_format, manifest.schema)
+            alike.setdefault(layout, []).append(self.path(table, day))
+        rows = None
+        for (file_format, schema), paths in alike.items():
+            dated = StructType(list(schema.fields)).add("run_date", DateType())
+            files = formats.reader(self.spark, file_format, dated)
+            part = files.option("basePath", self.path(table)).load(paths)
+            rows = part if rows is None else rows.unionByName(part, allowMissingColumns=True)
+        return rows
+
+    def row_counts(self, table: str, dates: Sequence[date]) -> DataFrame:
+        """The `row_count` of each of these snapshots by `run_date`, empty ones included."""
+        listed = small_table(self.spark, [(day, 0) for day in dates], "run_date date, rows int")
+        if dates:
+            stored = self.read_dates(table, dates).select("run_date", F.lit(1).alias("rows"))
+            listed = listed.unionByName(stored)
+        return listed.groupBy("run_date").agg(F.sum("rows").alias("row_count"))
+
+    def on(self, run_date: date) -> LayerDate:
+        """One date of this layer as a source for reports and for the star schema."""
+        return LayerDate(self, run_date)
+
+    def _folder_dates(self, table: str) -> list[date]:
+        names = self._files.names(self.path(table))
+        return [date.fromisoformat(name.removeprefix(DATE_PREFIX)) for name in names]
+
+    def _unfinished(self, table: str) -> dict[date, list[str]]:
+        """The files of each date whose folder has no manifest."""
+        dates = [day for day in self._folder_dates(table) if not self.has(table, day)]
+        return {day: self._files.names(self.path(table, day)) for day in dates}
+
+
+@dataclass(frozen=True)
+class LayerDate:
+    layer: Layer
+    run_date: date
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        return self.layer.read(table, self.run_date)
+
+
+class Lake:
+    """The layers under one storage root; a new root in the shared folder if none is given."""
+
+    def __init__(self, spark: SparkSession, root: str | None = None):
+        self.spark = spark
+        self.root = storage_root(spark, root)
+        self.bronze = Layer(spark, f"{self.root}/bronze")
+        self.silver = Layer(spark, f"{self.root}/silver")
+        self.quarantine = Layer(spark, f"{self.root}/quarantine")

@@ -1,0 +1,59 @@
+"""An append-only Parquet table that holds each distinct row once."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tillhouse.operators.joins import matching, not_matching
+from tillhouse.sources.files import FileSystem
+from tillhouse.sources.tables import small_table
+
+# Spark's folder name for a null partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+class Ledger:
+    """Distinct rows in one folder per value of the date column `day`, which may be null.
+
+    A repeat always has the same day as its first copy, so only the days in a batch are searched
+    for it. Adding a batch again, whole or after a failure halfway, adds exactly what is missing.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, day: str):
+        self.spark = spark
+        self.root = root
+        self.schema = schema
+        self.day = day
+        self.columns = StructType.fromDDL(schema).names
+        self._files = FileSystem(spark, root)
+
+    def read(self, days: Iterable[date | None] | None = None) -> DataFrame:
+        """The rows of the given days, by default all."""
+        folders = self._files.names(self.root)
+        if days is not None:
+            wanted = {f"{self.day}={day or NULL_PARTITION}" for day in days}
+            folders = [folder for folder in folders if folder in wanted]
+        if not folders:
+            return small_table(self.spark, [], self.schema)
+        files = self.spark.read.schema(self.schema).option("basePath", self.root)
+        return files.parquet(*(f"{self.root}/{folder}" for folder in folders)).select(self.columns)
+
+    def add(self, rows: DataFrame) -> list[date | None]:
+        """Append the rows that are not stored yet, and return the days of all rows given.
+
+        The rows are scanned more than once, so stage them first if they are costly to compute.
+        """
+        rows = rows.select(self.columns)
+        days = [row[0] for row in rows.select(self.day).distinct().collect()]
+        if days:
+            # Narrowing the stored days to the batch first lets Spark leave them unshuffled
+            # whenever the batch is small enough to broadcast.
+            repeats = matching(self.read(days), rows, self.columns)
+            fresh = not_matching(rows.distinct(), repeats, self.columns)
+            by_day = fresh.hint("rebalance", self.day)
+            by_day.write.mode("append").partitionBy(self.day).parquet(self.root)
+        return days

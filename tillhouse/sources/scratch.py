@@ -1,0 +1,54 @@
+"""Working space in the folder that the cluster shares, named by `spark.checkpoint.dir`.
+
+Intermediate results are written there as Parquet. That cuts the lineage, survives the loss of
+any executor, and gives the optimizer real sizes to choose join strategies by.
+"""
+
+from __future__ import annotations
+
+import re
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.sources.files import TemporaryFolder
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may go without naming one."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
+        folder = context.getCheckpointDir()
+    return f"{folder.rstrip('/')}/tillhouse"
+
+
+def storage_root(spark: SparkSession, root: str | None = None) -> str:
+    """The caller's storage root, or a new one in the shared folder for a one-off run."""
+    return str(root) if root else f"{shared_folder(spark)}/run-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and keep them until the application ends."""
+    return _store(rows, TemporaryFolder(rows.sparkSession, shared_folder(rows.sparkSession)))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute the rows once and keep them for the length of a `with` block."""
+    folder = TemporaryFolder(rows.sparkSession, shared_folder(rows.sparkSession))
+    try:
+        yield _store(rows, folder)
+    finally:
+        folder.discard()
+
+
+def _store(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
+    rows.write.mode("append").parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)

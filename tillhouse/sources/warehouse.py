@@ -1,0 +1,58 @@
+"""Targets for the gold tables: a `Database`, or Parquet folders that change together."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from datetime import date
+from typing import Protocol
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tillhouse.parallel import run_together
+from tillhouse.sources.files import CommitLog
+
+
+class Warehouse(Protocol):
+    def publish(self, tables: Mapping[str, DataFrame], run_date: date) -> None:
+        """Replace all of these tables, or none of them."""
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame: ...
+
+
+class ParquetWarehouse:
+    """Each table alternates between two folders, `<root>/<table>/a` and `<root>/<table>/b`.
+
+    A publication fills the folders that are not in use and then switches all its tables with
+    one commit. Readers never see a mix of two dates, and storage stays at two copies.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+        self._log = CommitLog(spark, f"{root}/_commits")
+
+    def publish(self, tables: Mapping[str, DataFrame], run_date: date) -> None:
+        previous = self._log.latest()
+        live = previous.get("tables", {})
+
+        def fill(table: str) -> dict:
+            side = "b" if table in live and live[table]["side"] == "a" else "a"
+            tables[table].write.mode("overwrite").parquet(f"{self.root}/{table}/{side}")
+            schema = tables[table].schema.jsonValue()
+            return {"side": side, "run_date": run_date.isoformat(), "schema": schema}
+
+        filled = dict(zip(tables, run_together(self.spark, fill, tables), strict=True))
+        self._log.commit(previous, tables={**live, **filled})
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        entry = self._log.latest().get("tables", {}).get(table)
+        if entry is None:
+            raise LookupError(f"{table} has not been published to {self.root}")
+        files = spark.read.schema(StructType.fromJson(entry["schema"]))
+        return files.parquet(f"{self.root}/{table}/{entry['side']}")
+
+    def run_dates(self) -> dict[str, date]:
+        """The date that each published table shows."""
+        live = self._log.latest().get("tables", {})
+        return {table: date.fromisoformat(entry["run_date"]) for table, entry in live.items()}
