@@ -23,13 +23,17 @@ def sample_folder(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
+def write_table(file: Path, table: str, rows: Sequence[tuple]) -> None:
+    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    file.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(records, schema), file)
+
+
 def write_export(folder: Path, **tables: Sequence[tuple]) -> str:
     """Write a folder of Parquet exports in which the tables not given are empty."""
-    folder.mkdir(parents=True, exist_ok=True)
-    for name, ddl in SCHEMAS.items():
-        schema = to_arrow_schema(StructType.fromDDL(ddl))
-        records = [dict(zip(schema.names, row, strict=True)) for row in tables.pop(name, [])]
-        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
+    for name in SCHEMAS:
+        write_table(folder / f"{name}.parquet", name, tables.pop(name, []))
     assert not tables, f"unknown tables: {list(tables)}"
     return str(folder)
 
@@ -52,6 +56,12 @@ def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
+def greatest_rows(rows: Iterable[tuple], key: Sequence[int], order: Sequence[int]) -> list[tuple]:
+    """Per key, the greatest row by the values at the `order` positions, nulls being least."""
+    ranked = sorted(rows, key=lambda row: [(row[at] is not None, row[at]) for at in order])
+    return list({tuple(row[at] for at in key): row for row in ranked}.values())
+
+
 def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     """Same columns in the same order, and the same rows; only doubles may differ by rounding."""
     columns, expected = run_sql(folder, sql)

@@ -1,0 +1,49 @@
+"""Every job that has reference SQL gives the same rows as that SQL does in DuckDB."""
+
+from __future__ import annotations
+
+import sys
+
+import pytest
+
+from tests.support import assert_matches_sql
+from tillhouse.plans import bronze, gold_tables, refresh, silver, star
+from tillhouse.reports import REPORTS
+
+
+def reference_sql(job) -> str | None:
+    """The constant that is named after a job, beside it or among the star schema's."""
+    name = f"{job.__name__.removeprefix('approx_').upper()}_SQL"
+    return getattr(sys.modules[job.__module__], name, None) or getattr(star, name, None)
+
+
+LOADS = [
+    bronze.table_to_bronze,
+    silver.table_to_silver,
+    silver.feed_to_silver,
+    gold_tables.dim_clients,
+    gold_tables.dim_stores,
+    gold_tables.dim_products,
+    gold_tables.facts_orders,
+    gold_tables.facts_out_of_stock,
+    gold_tables.silver_to_gold,
+    refresh.warehouse_refresh,
+]
+EXACT_REPORTS = [report for report in REPORTS.values() if reference_sql(report)]
+
+
+@pytest.mark.parametrize("data", ["samples", "odd"])
+@pytest.mark.parametrize("job", LOADS + EXACT_REPORTS, ids=lambda job: job.__name__)
+def test_job_matches_its_reference_sql(spark, request, job, data):
+    folder = request.getfixturevalue(data)
+    assert_matches_sql(job(spark, folder), folder, reference_sql(job))
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_report_copes_with_empty_tables(spark, empty, name):
+    one_row_per_column_or_rule = {
+        "source_profile": 24,
+        "csv_type_inference": 24,
+        "validation_gate": 13,
+    }
+    assert len(REPORTS[name](spark, empty).collect()) == one_row_per_column_or_rule.get(name, 0)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.models.evaluation import Scorecard, risk_figures
 from tillhouse.models.fitting import predict_chance
 from tillhouse.operators.joins import lookup_join
-from tillhouse.sources.feed import dated_records
+from tillhouse.sources.feed import archived_replies, dated_records
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Source, read_table
 
@@ -58,7 +58,7 @@ def outage_risk(
     """
     shelf = ["store_id", "product_id"]
     outages = materialize(
-        dated_records(read_table(spark, source, "stock_feed"))
+        dated_records(archived_replies(spark, source))
         .groupBy(*shelf, F.col("oos_date").alias("day"))
         .agg(F.min("request_date").alias("reported"))
     )

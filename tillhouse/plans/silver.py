@@ -12,10 +12,16 @@ from pyspark.sql import functions as F
 from tillhouse.periods import RUN_DATE
 from tillhouse.plans.bronze import land_table
 from tillhouse.quality.rules import Finding, Rule, enforce
-from tillhouse.sources.feed import FEED_RECORDS_SQL, FEED_TABLE, RECORD_FIELDS, reply_records
+from tillhouse.sources.feed import (
+    FEED_RECORDS_SQL,
+    FEED_TABLE,
+    RECORD_FIELDS,
+    archived_replies,
+    reply_records,
+)
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.scratch import staged
-from tillhouse.sources.tables import Source, read_table
+from tillhouse.sources.tables import Source
 
 
 @contextmanager
@@ -78,7 +84,7 @@ def feed_to_silver(
 ) -> DataFrame:
     """Refine the archived JSON documents of every request date and return what silver holds."""
     lake = Lake(spark, root)
-    records = reply_records(read_table(spark, source, "stock_feed")).select(
+    records = reply_records(archived_replies(spark, source)).select(
         F.col("request_date").alias("run_date"), "store_id", *RECORD_FIELDS
     )
     dates = refine_feed(lake, records, rules)

@@ -11,9 +11,9 @@ from tillhouse.functions.dates import each_day
 from tillhouse.functions.documents import json_type
 from tillhouse.periods import FIRST_DAY, LAST_DAY
 from tillhouse.plans.bronze import land_feed
-from tillhouse.sources.feed import FEED_RECORDS_SQL, reply_objects
+from tillhouse.sources.feed import FEED_RECORDS_SQL, archived_replies, reply_objects
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.tables import Source, read_table
+from tillhouse.sources.tables import Source
 
 
 def feed_gaps(replies: DataFrame, first: date, last: date) -> DataFrame:
@@ -47,13 +47,13 @@ def empty_extract_guard(
 
     A date without any record gets no snapshot, so what was stored for it earlier stays.
     """
-    landing = land_feed(Lake(spark, root), read_table(spark, source, "stock_feed"))
+    landing = land_feed(Lake(spark, root), archived_replies(spark, source))
     return feed_gaps(landing.replies, first, last)
 
 
 def feed_schema_drift(spark: SparkSession, source: Source) -> DataFrame:
     """Every field and JSON type that the records carry, how often, and between which dates."""
-    fields = reply_objects(read_table(spark, source, "stock_feed")).select(
+    fields = reply_objects(archived_replies(spark, source)).select(
         "request_date", F.explode("object").alias("field_name", "value")
     )
     typed = fields.withColumn("json_type", json_type(F.col("value")))

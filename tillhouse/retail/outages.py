@@ -15,15 +15,15 @@ from tillhouse.functions.dates import midnight, week_start
 from tillhouse.operators.joins import lookup_join
 from tillhouse.periods import FIRST_DAY, LAST_DAY
 from tillhouse.plans.star import least_labels
-from tillhouse.sources.feed import FEED_RECORDS_SQL, dated_records, outages
-from tillhouse.sources.tables import Source, order_facts, read_table
+from tillhouse.sources.feed import FEED_RECORDS_SQL, archived_replies, dated_records, outages
+from tillhouse.sources.tables import Source, order_facts
 
 SHELF = ["store_id", "product_id"]
 
 
 def outage_spells(spark: SparkSession, source: Source) -> DataFrame:
     """The unbroken runs of days on which a store lacked a product."""
-    days = outages(read_table(spark, source, "stock_feed"))
+    days = outages(archived_replies(spark, source))
     # A shelf has at most one row per day. Within a run, date minus row number stays the same.
     position = F.row_number().over(Window.partitionBy(*SHELF).orderBy("oos_date"))
     return (
@@ -40,7 +40,7 @@ def outage_spells(spark: SparkSession, source: Source) -> DataFrame:
 
 def department_weekly_outages(spark: SparkSession, source: Source) -> DataFrame:
     """Outages, stores and products affected per department and week, and the weekly change."""
-    days = outages(read_table(spark, source, "stock_feed"))
+    days = outages(archived_replies(spark, source))
     departments = least_labels(spark, source, "products", "product_id", "departments")
     weekly = (
         lookup_join(days, departments, "product_id", "left")
@@ -60,7 +60,7 @@ def outage_lost_units(
     spark: SparkSession, source: Source, first: date = FIRST_DAY, last: date = LAST_DAY
 ) -> DataFrame:
     """The units a store failed to sell during outages, judged by its sales on the other days."""
-    out = outages(read_table(spark, source, "stock_feed")).select(
+    out = outages(archived_replies(spark, source)).select(
         *SHELF, F.col("oos_date").alias("day"), F.lit(True).alias("out")
     )
     in_period = (F.col("ordered_at") >= midnight(first)) & (
@@ -89,7 +89,7 @@ def outage_lost_units(
 def outage_substitute_orders(spark: SparkSession, source: Source) -> DataFrame:
     """How often each substitute was offered for a product, and sold in that store on that day."""
     occasion = ["store_id", "substitute_id", "oos_date"]
-    records = dated_records(read_table(spark, source, "stock_feed"))
+    records = dated_records(archived_replies(spark, source))
     offers = records.select("product_id", *occasion).dropna().distinct()
     sold = _sales(spark, source).groupBy(*SHELF, "day").agg(F.sum("quantity"))
     return (

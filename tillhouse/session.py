@@ -14,6 +14,17 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every column costs more than planning a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterations and micro-batches repeat their plans, and can reuse the code generated for them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+# For small data on one machine, where the fixed cost of a task outweighs its work.
+LOCAL_SETTINGS = {
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -23,3 +34,9 @@ def build_session(
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("tillhouse").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session on this machine, for development and tests."""
+    partitions = {"spark.sql.shuffle.partitions": str(cores)}
+    return build_session(f"local[{cores}]", {**LOCAL_SETTINGS, **partitions, **(settings or {})})

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import iso_date
 from tillhouse.functions.documents import accept_repeated_fields, json_objects, typed_field
-from tillhouse.sources.tables import Source, read_table
+from tillhouse.sources.tables import Source, read_table, spread
 
 FEED_TABLE = "out_of_stock"
 
@@ -48,6 +48,11 @@ class ReplyArchive:
         return archived.where(F.col("request_date").isin(list(dates)))
 
 
+def archived_replies(spark: SparkSession, source: Source) -> DataFrame:
+    """All replies in a source's `stock_feed` table."""
+    return spread(read_table(spark, source, "stock_feed"), "reply_id")
+
+
 def reply_objects(replies: DataFrame) -> DataFrame:
     """One row per record: the reply's columns without its body, and all fields in `object`."""
     accept_repeated_fields(replies.sparkSession)
@@ -57,7 +62,9 @@ def reply_objects(replies: DataFrame) -> DataFrame:
 
 def reply_records(replies: DataFrame) -> DataFrame:
     """One row per record, with the declared fields; a missing or wrongly typed one is null."""
-    return reply_objects(replies).select("*", *_record_fields(F.col("object"))).drop("object")
+    # Coming out of a generator, the fields are not worked out again by each filter on them.
+    fields = F.inline(F.array(_record(F.col("object"))))
+    return reply_objects(replies).select("*", fields).drop("object")
 
 
 def classify_replies(replies: DataFrame) -> DataFrame:
@@ -65,8 +72,7 @@ def classify_replies(replies: DataFrame) -> DataFrame:
     accept_repeated_fields(replies.sparkSession)
     answered = F.col("status").eqNullSafe(200)
     objects = F.when(answered, json_objects(F.col("body")))
-    records = F.transform(objects, lambda item: F.struct(*_record_fields(item)))
-    return replies.withColumn("records", records).withColumn(
+    return replies.withColumn("records", F.transform(objects, _record)).withColumn(
         "outcome",
         F.when(~answered, "failed")
         .when(F.col("records").isNull(), "malformed")
@@ -86,11 +92,10 @@ def outages(replies: DataFrame) -> DataFrame:
     return dated_records(replies).select("store_id", "product_id", "oos_date").distinct()
 
 
-def _record_fields(json_object: Column) -> list[Column]:
-    return [
-        typed_field(json_object, name, data_type).alias(name)
-        for name, data_type in RECORD_FIELDS.items()
-    ]
+def _record(json_object: Column) -> Column:
+    return F.struct(
+        *(typed_field(json_object, name, kind).alias(name) for name, kind in RECORD_FIELDS.items())
+    )
 
 
 FEED_RECORDS_SQL = """

@@ -11,6 +11,7 @@ CSV = "csv"
 JSON_LINES = "json"
 JSON_DOCUMENT = "json_document"
 PARQUET = "parquet"
+READABLE = (CSV, JSON_LINES, JSON_DOCUMENT, PARQUET)
 
 # A CSV file with line breaks inside values cannot be split, so files are kept task-sized.
 CSV_ROWS_PER_FILE = 2_000_000

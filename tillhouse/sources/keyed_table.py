@@ -48,23 +48,20 @@ class KeyedTable:
         state = self._log.latest()
         if batch is not None and state.get("batch") == batch:
             return
-        changes = resolve(changes) if resolve else changes
-        if not state:
-            self._commit(state, [], changes, batch)
-            return
-        with staged(changes) as changes:
-            touched = self._files_holding(state, changes)
-            rows = changes
-            if touched:
+        files = state.get("files", [])
+        if not files:
+            self._commit(state, [], resolve(changes) if resolve else changes, batch)
+        elif resolve and len(files) == 1:
+            # With nothing to choose from, searching for the touched files would only cost time.
+            self._commit(state, [], resolve(_stack(self._rows(state, files), changes)), batch)
+        else:
+            with staged(resolve(changes) if resolve else changes) as reduced:
+                touched = self._files_holding(state, reduced) if len(files) > 1 else files
                 stored = self._rows(state, touched)
-                if resolve:
-                    affected = matching(stored, changes, self.keys)
-                    rows = resolve(affected.unionByName(changes, allowMissingColumns=True))
-                unaffected = not_matching(stored, changes, self.keys)
-            else:
-                unaffected = self._rows(state, state["files"][:1]).limit(0)
-            kept = sorted(set(state["files"]) - set(touched))
-            self._commit(state, kept, unaffected.unionByName(rows, allowMissingColumns=True), batch)
+                affected = matching(stored, reduced, self.keys)
+                updated = resolve(_stack(affected, reduced)) if resolve else reduced
+                rows = _stack(not_matching(stored, reduced, self.keys), updated)
+                self._commit(state, sorted(set(files) - set(touched)), rows, batch)
 
     def superseded_files(self) -> list[str]:
         """Files outside the current state, which a retention job may remove between merges."""
@@ -96,3 +93,8 @@ class KeyedTable:
     def _rows(self, state: dict[str, Any], files: Sequence[str]) -> DataFrame:
         paths = [f"{self.root}/{file}" for file in files]
         return self.spark.read.schema(StructType.fromJson(state["schema"])).parquet(*paths)
+
+
+def _stack(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Both sets of rows; a column that only one side has is null for the other."""
+    return stored.unionByName(changes, allowMissingColumns=True)

@@ -130,6 +130,15 @@ def order_facts(spark: SparkSession, source: Source, *required: str) -> DataFram
     return (lines.dropna(subset=list(required)) if required else lines).distinct()
 
 
+def spread(scan: DataFrame, *columns: str) -> DataFrame:
+    """Share a scan of too few splits among all cores, ahead of costly work on each row.
+
+    A large table has more splits than there are cores, and is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, *columns) if scan.rdd.getNumPartitions() * 2 < cores else scan
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A few literal rows as a DataFrame that needs no Python worker and has a known size."""
     struct = StructType.fromDDL(schema)
