@@ -106,4 +106,5 @@ def executed_plan(rows: DataFrame) -> str:
 
 def files_under(folder: str | Path) -> dict[str, int]:
     """Every file below a folder with its modification time, to show that nothing was touched."""
-    return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+    files = filter(Path.is_file, Path(folder).rglob("*"))
+    return {str(file): file.stat().st_mtime_ns for file in files}

@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, files_under
-from tillhouse.plans import gold, gold_tables, silver
+from tillhouse.plans import gold_tables, silver
 from tillhouse.plans.backfill import backfill_feed
 from tillhouse.plans.bronze import EmptyExtractError
 from tillhouse.plans.refresh import DailyLoad
 from tillhouse.quality.feed_audit import empty_extract_guard
 from tillhouse.quality.gate import orders_quarantine, validation_gate
+from tillhouse.quality.reconciliation import load_reconciliation
 from tillhouse.quality.rules import Require, Unique, ValidationError
 from tillhouse.sources.feed import ReplyArchive
 from tillhouse.sources.lake import Lake, MissingSnapshotError
@@ -111,7 +112,7 @@ def test_gold_is_untouched_if_a_snapshot_is_missing(spark, odd, root):
     load.run(SATURDAY, ["dim_clients"])
     before = files_under(f"{root}/gold")
     with pytest.raises(MissingSnapshotError):
-        gold.publish(load.lake, load.warehouse, SATURDAY)
+        load.run_gold(SATURDAY, ["dim_clients", "dim_stores"])
     assert files_under(f"{root}/gold") == before
 
 
@@ -136,7 +137,8 @@ def test_rules_see_deduplicated_rows_and_a_failure_writes_nothing(spark, export,
 
 
 def test_feed_keys_need_only_be_unique_within_a_date(spark, export, root):
-    source = export(stock_feed=[reply(day.day, day, '{"product_id": 7}') for day in (FRIDAY, SUNDAY)])
+    record = '{"product_id": 7}'
+    source = export(stock_feed=[reply(1, FRIDAY, record), reply(2, SUNDAY, record)])
     with pytest.raises(ValidationError):
         silver.feed_to_silver(spark, source, [Require("dated", "date IS NOT NULL")], root)
     assert not files_under(root)
@@ -182,7 +184,8 @@ def test_backfill_asks_only_for_the_dates_that_silver_lacks(spark, export, root)
     backfill_feed(lake, Watched(source), FRIDAY, FRIDAY)
     friday = files_under(lake.silver.path("out_of_stock", FRIDAY))
     report = backfill_feed(lake, Watched(source), FRIDAY, SUNDAY)
-    assert bag(report) == bag([(FRIDAY, "kept", 1), (SATURDAY, "no_data", 0), (SUNDAY, "loaded", 1)])
+    expected = [(FRIDAY, "kept", 1), (SATURDAY, "no_data", 0), (SUNDAY, "loaded", 1)]
+    assert bag(report) == bag(expected)
     backfill_feed(lake, Watched(source), FRIDAY, SUNDAY)
     assert asked == [[FRIDAY], [SATURDAY, SUNDAY], [SATURDAY]]
     assert files_under(lake.silver.path("out_of_stock", FRIDAY)) == friday
@@ -192,3 +195,10 @@ def test_a_silver_date_serves_as_a_source(spark, odd, root):
     DailyLoad.at(spark, odd, root).run(SATURDAY, ["facts_orders"])
     stored = read_table(spark, Lake(spark, root).silver.on(SATURDAY), "order_lines")
     assert bag(stored) == bag(order_facts(spark, odd))
+
+
+def test_reconciliation_finds_a_changed_value_that_the_counts_hide(spark, export, root):
+    loaded = export(stores=[(1, 5, None), (2, 1, 1), (2, 1, 1)])
+    assert load_reconciliation(spark, loaded, root=root).collect() == [("stores", 3, 3, 2, 0)]
+    moved = export(stores=[(1, None, 5), (2, 1, 1), (2, 1, 1)])
+    assert load_reconciliation(spark, moved, root=root).collect() == [("stores", 3, 3, 2, 2)]

@@ -28,7 +28,8 @@ def test_clients_per_product(spark, folder):
         SELECT product_id, date_trunc('month', ordered_at)::DATE, count(DISTINCT client_id)
         FROM order_lines WHERE product_id + client_id IS NOT NULL AND ordered_at IS NOT NULL
         GROUP BY ALL"""
-    assert_close_counts(estimates.approx_clients_per_product(spark, folder), sql_rows(folder, exact))
+    estimated = estimates.approx_clients_per_product(spark, folder)
+    assert_close_counts(estimated, sql_rows(folder, exact))
 
 
 def test_rolling_active_clients(spark, folder):

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from tests.odd_rows import TEXTS
 from tests.support import bag
-from tillhouse.quality.csv_types import read_typed_csv
+from tillhouse.quality.csv_types import typed_columns
 from tillhouse.sources import formats
 from tillhouse.sources.tables import small_table
 
@@ -76,7 +76,8 @@ def test_inferred_types_lose_nothing(spark, tmp_path):
         f"007,3000000000,{10**20},1.10,2021-05-08 10:00:00.000001,2021-13-08 10:00:00.000000,\n"
         "7,-1,1,12,,2021-05-08 10:00:00.000000,\n"
     )
-    rows = read_typed_csv(spark, str(tmp_path))
+    texts = formats.reader(spark, formats.CSV).load(str(tmp_path))
+    rows = texts.select(typed_columns(texts))
     assert dict(rows.dtypes) == {
         "code": "string",
         "big": "bigint",

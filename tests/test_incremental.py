@@ -63,11 +63,11 @@ def test_a_ledger_completes_a_batch_that_was_half_written(spark, root):
 
 def test_an_older_client_row_never_replaces_a_newer_one(spark, export, root):
     old, new = datetime(2021, 1, 1), datetime(2021, 5, 1)
-    areas = export(lookups=[(1, "location_areas", label) for label in ("b", "a", None)])
+    areas = [(1, "location_areas", label) for label in ("b", "a", None)]
     first = [(1, "Ann", 1, None, None, new), (2, "Bo", 1, None, None, None)]
     second = [(1, "Old", 9, None, None, old), (2, None, 9, None, None, old), (None,) * 6]
     for batch in (first, second, first):
-        current = merge_clients(spark, export(shoppers=batch), areas, root)
+        current = merge_clients(spark, export(shoppers=batch, lookups=areas), root)
     assert bag(current) == bag([(1, "Ann", 1, "a", new), (2, None, 9, None, old)])
 
 
@@ -78,8 +78,8 @@ def test_a_late_row_between_two_equal_saves_opens_two_versions(spark, export, ro
         return product, "Tea", 1, None, Decimal(price), "untracked " + str(at), at
 
     first = [save(1, 5, jan), save(1, 4, jan), save(1, 5, mar), save(2, 1, jan), save(2, 9, None)]
-    assert merge_products(spark, export(products=first), None, root).count() == 2
-    history = merge_products(spark, export(products=[save(1, 7, feb)]), None, root)
+    assert merge_products(spark, export(products=first), root).count() == 2
+    history = merge_products(spark, export(products=[save(1, 7, feb)]), root)
     assert bag(history.drop("product_name", "aisle_id", "department_id")) == bag(
         [(1, 1, 5, jan, feb), (1, 2, 7, feb, mar), (1, 3, 5, mar, None), (2, 1, 1, jan, None)]
     )
@@ -104,5 +104,5 @@ def test_a_later_reply_with_records_replaces_the_stores_day(spark, export, root)
     first = [reply(1, 1, 10, [1, 2]), reply(2, 2, 10, [3, 3])]
     second = [reply(3, 1, 11, [2]), reply(4, 2, 11, []), reply(5, 2, 12, [9], status=500)]
     for batch in (first, second, first):
-        history = merge_outages(spark, export(stock_feed=batch), None, root)
+        history = merge_outages(spark, export(stock_feed=batch), root)
     assert bag(history.select("store_id", "reply_id", "product_id")) == bag([(1, 3, 2), (2, 2, 3)])

@@ -138,7 +138,7 @@ def test_frequent_itemsets_of_every_size(spark):
 def test_components_follow_long_chains_and_hubs(spark):
     chain = random.Random(7).sample(range(10, 210), 200)
     links = [*zip(chain, chain[1:]), *((999, spoke) for spoke in range(300, 400)), (5, 5)]
-    expected = {5: 5, 6: 6, **dict.fromkeys(chain, 10), **dict.fromkeys([*range(300, 400), 999], 300)}
+    expected = {5: 5, 6: 6} | dict.fromkeys(chain, 10) | dict.fromkeys([*range(300, 400), 999], 300)
     nodes = small_table(spark, [(node,) for node in expected], "id bigint")
     found = connected_components(nodes, small_table(spark, links * 2, "a bigint, b bigint"))
     assert bag(found) == bag(expected.items())

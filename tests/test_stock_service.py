@@ -102,7 +102,7 @@ def test_http_transport_sends_a_json_body_and_reports_failures(monkeypatch):
         return outcome
 
     monkeypatch.setattr(urllib.request, "urlopen", urlopen)
-    request = Request("GET", "https://stock.example/x", {"Authorization": "jwt t"}, {"date": "d"}, 5)
+    request = Request("GET", "https://stock.example", {"Authorization": "jwt t"}, {"date": "d"}, 5)
     replies = [reply for _ in range(3) for reply in send_over_http(request)]
     assert replies == [Reply(200, "[]"), Reply(503, "down"), Reply(None, None)]
     assert calls[0] == ("GET", b'{"date": "d"}', "jwt t", 5)

@@ -11,13 +11,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.incremental.merges import MERGES
+from tillhouse.plans import star
 from tillhouse.plans.backfill import backfill_feed
 from tillhouse.plans.migration import migrate_snapshots
-from tillhouse.plans.refresh import warehouse_refresh
+from tillhouse.plans.refresh import DailyLoad
 from tillhouse.reports import REPORTS
 from tillhouse.session import build_session
 from tillhouse.settings import Settings
 from tillhouse.sources import formats
+from tillhouse.sources.feed import FEED_TABLE
 from tillhouse.sources.lake import Lake
 from tillhouse.streaming.alerts import OrdersDuringOutage
 from tillhouse.streaming.products import ProductsUpsert
@@ -26,6 +28,8 @@ from tillhouse.streaming.silver import FeedToSilver, OrdersToSilver
 
 ROWS_SHOWN = 50
 
+LAYERS = ("bronze", "silver", "gold")
+
 STREAMS = {
     job.name: job
     for job in (
@@ -56,27 +60,29 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _refresh(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> DataFrame:
     """Run or resume the daily load for one date."""
-    return warehouse_refresh(
-        spark,
-        settings.source,
-        options.run_date,
-        settings.root,
-        settings.feed(spark),
-        settings.warehouse,
-        settings.rules,
-        options.reload,
+    feed = settings.feed(spark)
+    load = DailyLoad.at(
+        spark, settings.source, settings.root, feed, settings.warehouse, settings.rules
     )
+    if "bronze" in options.layers:
+        load.run_bronze(options.run_date, star.inputs_of(options.tables), options.reload)
+    if "silver" in options.layers:
+        load.run_silver(options.run_date, star.inputs_of(options.tables))
+    if "gold" not in options.layers:
+        return load.row_counts([options.run_date], gold_tables=[])
+    load.run_gold(options.run_date, options.tables)
+    return load.row_counts([options.run_date], options.tables)
 
 
 def _backfill(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> DataFrame:
     """Fetch the out-of-stock dates that silver lacks."""
-    lake = Lake(spark, settings.root)
-    return backfill_feed(lake, settings.feed(spark), options.first, options.last)
+    lake, rules = Lake(spark, settings.root), settings.rules.get(FEED_TABLE, ())
+    return backfill_feed(lake, settings.feed(spark), options.first, options.last, rules)
 
 
 def _merge(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> DataFrame:
     """Merge a folder of changed rows into an incrementally kept table."""
-    return MERGES[options.name](spark, options.changes, settings.source, settings.root)
+    return MERGES[options.name](spark, options.changes, settings.root)
 
 
 def _migrate(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> DataFrame:
@@ -128,6 +134,8 @@ def _parser() -> argparse.ArgumentParser:
     refresh = add("refresh", _refresh)
     refresh.add_argument("run_date", type=date.fromisoformat)
     refresh.add_argument("--reload", action="store_true", help="extract the sources afresh")
+    refresh.add_argument("--layers", nargs="+", choices=LAYERS, default=LAYERS)
+    refresh.add_argument("--tables", nargs="+", choices=star.GOLD_TABLES, default=star.GOLD_TABLES)
 
     backfill = add("backfill", _backfill)
     backfill.add_argument("first", type=date.fromisoformat)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.films.catalog import actor_name, film_categories, rentals_per_film, roles
+from tillhouse.films.catalog import actor_name, named_categories, rentals_per_film, roles
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.ranking import largest_first, top_per_group
 from tillhouse.operators.sequences import OrderedRows
@@ -50,7 +50,7 @@ def actor_rental_ranking(spark: SparkSession, source: Source) -> DataFrame:
 
 def top_actors_per_category(spark: SparkSession, source: Source, count: int = 10) -> DataFrame:
     """The most rented actors within each film category. Repeated bridge rows count once."""
-    categories = film_categories(spark, source).dropna().distinct()
+    categories = named_categories(spark, source)
     rented = categories.join(rentals_per_film(spark, source), "film_id")
     totals = (
         lookup_join(roles(spark, source), rented, "film_id")

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.nulls import filled
 from tillhouse.operators.joins import lookup_join
 from tillhouse.sources.tables import Source, read_table, read_tables
 
@@ -56,6 +57,12 @@ def film_categories(spark: SparkSession, source: Source, how: str = "inner") ->
     return lookup_join(film_category, names, "category_id", how).select("film_id", "category_name")
 
 
+def named_categories(spark: SparkSession, source: Source) -> DataFrame:
+    """Each known pair of `film_id` and `category_name`, once."""
+    return film_categories(spark, source).where(filled("film_id", "category_name")).distinct()
+
+
 def roles(spark: SparkSession, source: Source) -> DataFrame:
     """Each known pair of `film_id` and `actor_id`, once."""
-    return read_table(spark, source, "film_actor").select("film_id", "actor_id").dropna().distinct()
+    cast_rows = read_table(spark, source, "film_actor").select("film_id", "actor_id")
+    return cast_rows.where(filled("film_id", "actor_id")).distinct()

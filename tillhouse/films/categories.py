@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.films.catalog import film_categories, payments_per_film
+from tillhouse.films.catalog import film_categories, named_categories, payments_per_film
 from tillhouse.functions.dates import month_start
+from tillhouse.functions.nulls import filled
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.ranking import largest_first
 from tillhouse.sources.tables import Source, read_table
@@ -58,11 +59,11 @@ def category_monthly_revenue_split(spark: SparkSession, source: Source) -> DataF
     Each payment is shared equally among its film's categories. One without a film or a category
     goes wholly to the null category.
     """
-    payments = read_table(spark, source, "payment").dropna(subset=["amount"])
+    payments = read_table(spark, source, "payment").where(filled("amount"))
     monthly = payments_per_film(
         source, payments.withColumn("paid_month", month_start("paid_at")), ["paid_month"], "left"
     )
-    categories = film_categories(spark, source).dropna().distinct()
+    categories = named_categories(spark, source)
     sharing = categories.withColumn("ways", F.count("*").over(Window.partitionBy("film_id")))
     keys = ["paid_month", "category_name"]
     # Amounts that are split the same number of ways are summed exactly and divided once.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.films.catalog import roles
+from tillhouse.functions.nulls import filled
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.networks import distances_from, page_rank
 from tillhouse.operators.pairs import partner_counts
@@ -45,9 +46,9 @@ def approx_similar_films(
     """
     rental, inventory = read_tables(spark, source, "rental", "inventory")
     viewings = lookup_join(rental, inventory.select("inventory_id", "film_id"), "inventory_id")
-    audiences = viewings.select("film_id", "customer_id").dropna().distinct()
+    audiences = viewings.where(filled("film_id", "customer_id")).select("film_id", "customer_id")
     pairs = similar_sets(
-        materialize(audiences.toDF("set_id", "element")), min_similarity, min_audience
+        materialize(audiences.distinct().toDF("set_id", "element")), min_similarity, min_audience
     )
     return pairs.toDF("film_a", "film_b", "shared_customers", "similarity")
 

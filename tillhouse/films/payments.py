@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import money_total, total
+from tillhouse.functions.nulls import filled
 from tillhouse.sources.tables import Source, read_tables
 
 
@@ -17,7 +18,7 @@ def rental_payment_reconciliation(spark: SparkSession, source: Source) -> DataFr
     rental, payment = read_tables(spark, source, "rental", "payment")
     charges = payment.groupBy("rental_id", "amount", "paid_at").agg(F.count("*").alias("times"))
     repeated = (F.col("times") > 1) & (F.col("amount") > 0) & F.col("paid_at").isNotNull()
-    rentals = rental.select("rental_id").dropna().withColumn("is_rental", F.lit(True))
+    rentals = rental.where(filled("rental_id")).select("rental_id", F.lit(True).alias("is_rental"))
     accounts = (
         charges.unionByName(rentals, allowMissingColumns=True)
         .groupBy("rental_id")
@@ -37,7 +38,7 @@ def rental_payment_reconciliation(spark: SparkSession, source: Source) -> DataFr
         .when(F.col("paid") <= 0, "nothing_kept")
     )
     judged = accounts.select("rental_id", issue.alias("issue"), "payment_count", "paid")
-    return judged.dropna(subset=["issue"])
+    return judged.where(filled("issue"))
 
 
 RENTAL_PAYMENT_RECONCILIATION_SQL = """

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.nulls import filled
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.sequences import OrderedRows
-from tillhouse.sources.tables import Source, read_tables
+from tillhouse.sources.tables import Source, read_table, read_tables
 
 
 def idle_films(spark: SparkSession, source: Source) -> DataFrame:
@@ -21,7 +22,7 @@ def idle_films(spark: SparkSession, source: Source) -> DataFrame:
         inventory.select("inventory_id", "film_id")
         .join(rented, "inventory_id", "left")
         .unionByName(listed, allowMissingColumns=True)
-        .dropna(subset=["film_id"])
+        .where(filled("film_id"))
         .groupBy("film_id")
         .agg(
             F.count("inventory_id").alias("copies"),
@@ -33,7 +34,7 @@ def idle_films(spark: SparkSession, source: Source) -> DataFrame:
         .when(F.col("idle_copies") == F.col("copies"), "never_rented")
         .when(F.col("idle_copies") > 0, "some_idle")
     )
-    return films.withColumn("idle_state", state).dropna(subset=["idle_state"])
+    return films.withColumn("idle_state", state).where(filled("idle_state"))
 
 
 def film_peak_demand(spark: SparkSession, source: Source) -> DataFrame:
@@ -42,22 +43,9 @@ def film_peak_demand(spark: SparkSession, source: Source) -> DataFrame:
     A loan that ends as another starts does not overlap it, and one not returned never ends.
     """
     rental, inventory = read_tables(spark, source, "rental", "inventory")
-    stocked = inventory.select("inventory_id", "film_id").dropna()
-    starts, ends = F.col("rented_at"), F.col("returned_at")
-    loans = rental.where(starts.isNotNull() & (ends.isNull() | (ends > starts)))
-    movements = F.array(
-        F.struct(starts.alias("at"), F.lit(1).alias("change")),
-        F.struct(ends.alias("at"), F.lit(-1).alias("change")),
-    )
-    instants = (
-        lookup_join(loans, stocked, "inventory_id")
-        .select("film_id", F.inline(movements))
-        .dropna(subset=["at"])
-        .groupBy("film_id", "at")
-        .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("started"))
-    )
-    timeline = OrderedRows.of(instants, ["film_id"], ["at"]).scan(sums={"out": F.col("change")})
-    peaks = timeline.rows.groupBy("film_id").agg(
+    stocked = inventory.select("inventory_id", "film_id").where(filled("film_id"))
+    timeline = _loans_out(lookup_join(rental, stocked, "inventory_id"), "film_id")
+    peaks = timeline.groupBy("film_id").agg(
         F.sum("started").alias("loan_count"),
         F.max("out").alias("peak_loans"),
         F.min_by("at", F.struct(-F.col("out"), "at")).alias("peak_at"),
@@ -68,6 +56,40 @@ def film_peak_demand(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def overlapping_loans(spark: SparkSession, source: Source) -> DataFrame:
+    """Copies that were lent while already out, which points to returns that were never booked."""
+    rental = read_table(spark, source, "rental").where(filled("inventory_id"))
+    # Of the loans that start at one instant, at most one can have found the copy on the shelf.
+    clashes = F.least("started", F.greatest(F.col("out") - 1, F.lit(0)))
+    return (
+        _loans_out(rental, "inventory_id")
+        .groupBy("inventory_id")
+        .agg(
+            F.sum("started").alias("loan_count"),
+            F.sum(clashes).alias("overlapping_loans"),
+            F.min(F.when(clashes > 0, F.col("at"))).alias("first_overlap_at"),
+        )
+        .where(F.col("overlapping_loans") > 0)
+    )
+
+
+def _loans_out(rental: DataFrame, key: str) -> DataFrame:
+    """Per key and instant `at` which a loan starts or ends: how many `started` and are `out`."""
+    starts, ends = F.col("rented_at"), F.col("returned_at")
+    movements = F.array(
+        F.struct(starts.alias("at"), F.lit(1).alias("change")),
+        F.struct(ends.alias("at"), F.lit(-1).alias("change")),
+    )
+    instants = (
+        rental.where(starts.isNotNull() & (ends.isNull() | (ends > starts)))
+        .select(key, F.inline(movements))
+        .where(filled("at"))
+        .groupBy(key, "at")
+        .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("started"))
+    )
+    return OrderedRows.of(instants, [key], ["at"]).scan(sums={"out": F.col("change")}).rows
+
+
 IDLE_FILMS_SQL = """
 SELECT film_id, count(inventory_id) AS copies,
        count(inventory_id) FILTER (NOT EXISTS (FROM rental r WHERE r.inventory_id = i.inventory_id))
@@ -100,3 +122,15 @@ JOIN (SELECT film_id, count(*) AS loan_count FROM loans GROUP BY film_id) USING
 JOIN (SELECT film_id, count(*) AS copies FROM inventory GROUP BY film_id) USING (film_id)
 QUALIFY row_number() OVER (PARTITION BY film_id ORDER BY peak_loans DESC, peak_at) = 1
 """
+
+OVERLAPPING_LOANS_SQL = """
+WITH loans AS (
+    SELECT *, rented_at < max(coalesce(returned_at, 'infinity')) OVER (
+                  PARTITION BY inventory_id ORDER BY rented_at, rental_id
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS clashes
+    FROM rental WHERE inventory_id IS NOT NULL AND rented_at < coalesce(returned_at, 'infinity')
+)
+SELECT inventory_id, count(*) AS loan_count, count(*) FILTER (clashes) AS overlapping_loans,
+       min(rented_at) FILTER (clashes) AS first_overlap_at
+FROM loans GROUP BY inventory_id HAVING overlapping_loans > 0
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import midnight
+from tillhouse.functions.nulls import filled
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.ranking import greatest_per_key
 from tillhouse.parallel import run_together
@@ -41,7 +42,7 @@ class CurrentClients:
                 "client_id", "client_name", "location_area_id", "area", "updated_at"
             )
 
-        changes = clients.dropna(subset=["id"]).select(
+        changes = clients.where(filled("id")).select(
             F.col("id").alias("client_id"),
             F.col("fullname").alias("client_name"),
             "location_area_id",
@@ -56,7 +57,7 @@ class CurrentClients:
 def clients_as_of(clients: DataFrame, day: date) -> DataFrame:
     """Each client's latest row at the end of a day. A row without a time has always held."""
     saved_at = F.col("updated_at")
-    known = clients.dropna(subset=["id"]).where(
+    known = clients.where(filled("id")).where(
         saved_at.isNull() | (saved_at < midnight(day + timedelta(days=1)))
     )
     recency = ["updated_at", "fullname", "location_area_id", "email", "loyalty_code"]
@@ -68,7 +69,7 @@ def snapshot_diff(earlier: DataFrame, later: DataFrame) -> DataFrame:
     sides = earlier.withColumn("_side", F.lit(1)).unionByName(later.withColumn("_side", F.lit(2)))
     seen = sides.groupBy(*earlier.columns).agg(F.bit_or("_side").alias("_side"))
     change = F.when(F.col("_side") == 1, "removed").when(F.col("_side") == 2, "added")
-    return seen.withColumn("change_type", change).dropna(subset=["change_type"]).drop("_side")
+    return seen.withColumn("change_type", change).where(filled("change_type")).drop("_side")
 
 
 def clients_snapshot_diff(

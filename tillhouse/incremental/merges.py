@@ -1,6 +1,6 @@
 """Apply one delivery of changed rows to an incrementally kept table, and return that table.
 
-`changes` holds the new and changed rows, and `source` the lookup tables that they refer to.
+`changes` holds the new and changed rows, along with the lookup tables that they refer to.
 """
 
 from __future__ import annotations
@@ -15,29 +15,29 @@ from tillhouse.sources.feed import archived_replies
 from tillhouse.sources.tables import Source, read_table, whole_table
 
 
-def merge_clients(spark: SparkSession, changes: Source, source: Source, root: str) -> DataFrame:
+def merge_clients(spark: SparkSession, changes: Source, root: str) -> DataFrame:
     """Keep one current row per client."""
     clients = CurrentClients(spark, root)
-    areas = read_table(spark, source, "location_areas")
+    areas = read_table(spark, changes, "location_areas")
     clients.merge(read_table(spark, changes, "clients"), areas)
     return clients.read()
 
 
-def merge_products(spark: SparkSession, changes: Source, source: Source, root: str) -> DataFrame:
+def merge_products(spark: SparkSession, changes: Source, root: str) -> DataFrame:
     """Keep a row for each period in which a product's attributes held."""
     history = ProductHistory(spark, root)
     history.merge(read_table(spark, changes, "products"))
     return history.read()
 
 
-def merge_orders(spark: SparkSession, changes: Source, source: Source, root: str) -> DataFrame:
+def merge_orders(spark: SparkSession, changes: Source, root: str) -> DataFrame:
     """Keep the latest recorded row of each order line."""
     facts = OrderFacts(spark, root)
     facts.merge(whole_table(spark, changes, "orders"))
     return facts.read()
 
 
-def merge_outages(spark: SparkSession, changes: Source, source: Source, root: str) -> DataFrame:
+def merge_outages(spark: SparkSession, changes: Source, root: str) -> DataFrame:
     """Keep each store's latest out-of-stock report for every day."""
     history = OutOfStockHistory(spark, root)
     history.merge(archived_replies(spark, changes))

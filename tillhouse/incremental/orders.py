@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tillhouse.functions.nulls import filled
 from tillhouse.operators.ranking import greatest_per_key
 from tillhouse.parallel import run_together
 from tillhouse.sources.keyed_table import KeyedTable
@@ -36,9 +36,9 @@ class OrderFacts:
         return self.table.read()
 
     def _apply(self, lines: DataFrame) -> None:
-        keyed = lines.dropna(subset=LINE_KEY)
+        keyed = lines.where(filled(*LINE_KEY))
         self.table.merge(keyed, lambda rows: greatest_per_key(rows, LINE_KEY, RECENCY))
 
     def _set_aside(self, lines: DataFrame) -> None:
-        keyless = lines.where(F.col("order_id").isNull() | F.col("product_id").isNull())
+        keyless = lines.where(~filled(*LINE_KEY))
         self.quarantine.merge(keyless, lambda rows: rows.distinct())

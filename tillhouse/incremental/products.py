@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.nulls import filled
 from tillhouse.operators.joins import matching
 from tillhouse.operators.ranking import greatest_per_key
 from tillhouse.operators.sequences import OrderedRows
@@ -21,7 +22,7 @@ class CurrentProducts:
 
     def merge(self, products: DataFrame) -> None:
         """Insert or update products. A row counts as a whole, so a newer null replaces a value."""
-        rows = products.dropna(subset=["product_id"]).select("product_id", *TRACKED, "updated_at")
+        rows = products.where(filled("product_id")).select("product_id", *TRACKED, "updated_at")
         self.table.merge(
             rows, lambda both: greatest_per_key(both, ["product_id"], ["updated_at", *TRACKED])
         )
@@ -46,7 +47,7 @@ class ProductHistory:
 
     def merge(self, products: DataFrame) -> None:
         """Close and open versions for the products in this batch; all others stay as they are."""
-        batch = products.dropna(subset=["product_id", "updated_at"]).select(
+        batch = products.where(filled("product_id", "updated_at")).select(
             "product_id", F.col("updated_at").alias("valid_from"), *TRACKED
         )
         self.saves.merge(batch, lambda rows: greatest_per_key(rows, self.saves.keys, TRACKED))

@@ -6,10 +6,12 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.nulls import filled
 from tillhouse.models.embedding import embed
 from tillhouse.models.evaluation import Scorecard
 from tillhouse.models.fitting import cluster
 from tillhouse.operators.joins import lookup_join
+from tillhouse.retail.baskets import basket_contents
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Source, read_tables
 
@@ -27,11 +29,11 @@ def product_communities(
     marks a product that is shelved away from what it is bought with.
     """
     lines, products = read_tables(spark, source, "orders", "products")
-    contents = lines.select("order_id", "product_id").dropna().distinct()
+    contents = basket_contents(spark, source)
     shared = contents.groupBy("order_id").count().where(F.col("count") > 1)
     contents = materialize(lookup_join(contents, shared, "order_id", "left_semi"))
     positions = embed(contents, "product_id", "order_id", steps=3)
-    clusters = materialize(cluster(positions, max_communities, iterations=10))
+    clusters = materialize(cluster(positions, "product_id", max_communities, iterations=10))
     merged_into, modularity = merge_by_modularity(_ties(contents, clusters, max_communities))
 
     members = clusters.select("product_id", F.lit(merged_into)[F.col("cluster")].alias("merged"))
@@ -44,7 +46,7 @@ def product_communities(
     shelved = (
         products.select("product_id", "aisle_id")
         .unionByName(lines.select("product_id"), allowMissingColumns=True)
-        .dropna(subset=["product_id"])
+        .where(filled("product_id"))
         .groupBy("product_id")
         .agg(F.min("aisle_id").alias("aisle_id"))
     )

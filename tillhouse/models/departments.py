@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.nulls import filled
 from tillhouse.functions.text import distinct_words
 from tillhouse.models.evaluation import Scorecard
 from tillhouse.operators.joins import lookup_join
@@ -31,7 +32,7 @@ def department_suggestions(
         F.explode(F.array_append(distinct_words("product_name"), "")).alias("word"),
     )
     usage = (
-        words.dropna(subset=["department_id"])
+        words.where(filled("department_id"))
         .groupBy("word", F.col("department_id").alias("candidate"))
         .agg(F.count("*").alias("there"))
         .withColumn("anywhere", F.sum("there").over(Window.partitionBy("word")))
@@ -48,7 +49,8 @@ def department_suggestions(
         .agg(F.min_by("candidate", F.struct(-F.col("votes"), "candidate")).alias("suggested_id"))
     )
     suggestions = materialize(products.drop("product_name").join(winners, "product_id", "left"))
-    labelled, right = suggestions.agg(F.count(own), F.count_if(own == F.col("suggested_id"))).first()
+    is_right = own == F.col("suggested_id")
+    labelled, right = suggestions.agg(F.count(own), F.count_if(is_right)).first()
     Scorecard(spark, root, "department_suggestions").report(
         labelled=labelled, accuracy=right / labelled if labelled else None
     )
@@ -61,7 +63,7 @@ def _labelled_products(spark: SparkSession, source: Source) -> DataFrame:
     recency = ["updated_at", "product_name", "department_id"]
     current = greatest_per_key(products.select("product_id", *recency), ["product_id"], recency)
     known = departments.select("department_id", F.col("department_id").alias("known_id")).distinct()
-    named = current.dropna(subset=["product_id", "product_name"])
+    named = current.where(filled("product_id", "product_name"))
     return lookup_join(named, known, "department_id", "left").select(
         "product_id", "product_name", F.col("known_id").alias("department_id")
     )

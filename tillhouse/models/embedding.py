@@ -19,10 +19,10 @@ def embed(links: DataFrame, node: str, context: str, steps: int) -> DataFrame:
     steps, while those between groups last. A step costs one pass over the links.
     """
     corner = F.xxhash64(context)
-    means = [F.avg(axis).alias(axis) for axis in AXES]
-    nodes = links.groupBy(node).agg(
-        *(F.avg(F.getbit(corner, F.lit(bit))).alias(axis) for bit, axis in enumerate(AXES))
-    )
+    corners = {axis: F.getbit(corner, F.lit(bit)) for bit, axis in enumerate(AXES)}
+    # Unlike `avg`, these share one count, which nearly halves what is shuffled.
+    means = [(F.sum(axis) / F.count("*")).alias(axis) for axis in AXES]
+    nodes = links.withColumns(corners).groupBy(node).agg(*means)
     for _ in range(steps):
         contexts = lookup_join(links, nodes, node).groupBy(context).agg(*means)
         nodes = lookup_join(links, contexts, context).groupBy(node).agg(*means)

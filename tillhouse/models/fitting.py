@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 from operator import mul
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from tillhouse.parallel import run_together
 # Chances are rounded so that the order in which partitions were summed does not show.
 CHANCE_DIGITS = 6
 
+POINTS_PER_TASK = 25_000
+
 
 def predict_chance(
     examples: DataFrame, label: str, cases: DataFrame, features: Sequence[Column], name: str
@@ -37,17 +40,24 @@ def predict_chance(
     return cases.withColumn(name, F.round(1 / (1 + F.exp(-log_odds)), CHANCE_DIGITS))
 
 
-def cluster(points: DataFrame, count: int, restarts: int = 1, iterations: int = 20) -> DataFrame:
-    """Replace the array column `position` of a stored table by a k-means `cluster` number.
+def cluster(
+    points: DataFrame, key: str, count: int, restarts: int = 1, iterations: int = 20
+) -> DataFrame:
+    """A k-means `cluster` number for each `key` of a stored table with an array `position`.
 
     K-means can settle on a poor solution, so of several `restarts` the tightest is used.
     """
-    if points.isEmpty():
-        return points.withColumn("cluster", F.lit(0)).drop("position")
-    vectors = points.withColumn("features", array_to_vector(F.col("position")))
-    learner = KMeans(k=count, maxIter=iterations, predictionCol="cluster")
-    models = run_together(
-        points.sparkSession, lambda seed: learner.fit(vectors, {learner.seed: seed}), range(restarts)
-    )
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(vectors).drop("position", "features")
+    rows = points.count()
+    if not rows:
+        return points.select(key, F.lit(0).alias("cluster"))
+    vectors = points.select(key, array_to_vector(F.col("position")).alias("features"))
+    # The first centres are picked by position in a partition. Laying the rows out by key makes
+    # the result depend on the data alone, not on its order or on the size of the cluster.
+    laid_out = vectors.repartition(ceil(rows / POINTS_PER_TASK), key).sortWithinPartitions(key)
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=count, maxIter=iterations, seed=seed, predictionCol="cluster").fit(laid_out)
+
+    models = run_together(points.sparkSession, fit, range(restarts))
+    best = min(models, key=lambda model: round(model.summary.trainingCost / rows, 9))
+    return best.transform(vectors).select(key, "cluster")

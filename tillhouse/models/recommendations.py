@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import midnight
+from tillhouse.functions.nulls import filled
 from tillhouse.models.embedding import embed
 from tillhouse.models.evaluation import Scorecard
 from tillhouse.models.fitting import cluster
@@ -41,7 +42,7 @@ def product_recommendations(
     the cluster that bought it. Purchases from `as_of` on only serve to count hits, which are
     reported beside those of recommending the best sellers to everyone.
     """
-    lines = read_table(spark, source, "orders").dropna(subset=[*PURCHASE, "ordered_at"])
+    lines = read_table(spark, source, "orders").where(filled(*PURCHASE, "ordered_at"))
     is_earlier = F.col("ordered_at") < midnight(as_of)
     purchases = materialize(lines.where(is_earlier).select(PURCHASE).distinct())
     later = lines.where(~is_earlier).select(PURCHASE).distinct()
@@ -62,7 +63,7 @@ def recommend(purchases: DataFrame, count: int, tastes: int) -> DataFrame:
         clients = clients.withColumn("cluster", F.lit(0))
     else:
         positions = embed(purchases, "client_id", "product_id", steps=2)
-        clients = clients.join(cluster(positions, tastes, iterations=10), "client_id")
+        clients = clients.join(cluster(positions, "client_id", tastes, iterations=10), "client_id")
     clients = materialize(clients)
     ranking = _rank_products(purchases, clients, tastes)
     # Of a cluster's first `bought + count` products, at least `count` are new to the client. So

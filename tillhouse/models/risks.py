@@ -12,6 +12,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.nulls import filled
 from tillhouse.models.evaluation import Scorecard, risk_figures
 from tillhouse.models.fitting import predict_chance
 from tillhouse.operators.joins import lookup_join
@@ -28,7 +29,7 @@ def client_lapse_risk(
     root: str | None = None,
 ) -> DataFrame:
     """Each earlier client's `risk` of buying nothing for `days` days, and whether they `lapsed`."""
-    lines = read_table(spark, source, "orders").dropna(subset=["client_id", "ordered_at"])
+    lines = read_table(spark, source, "orders").where(filled("client_id", "ordered_at"))
     visits = materialize(lines.select("client_id", F.to_date("ordered_at").alias("day")).distinct())
 
     def clients_on(moment: date) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.nulls import filled
 from tillhouse.models.evaluation import Scorecard
 from tillhouse.models.fitting import cluster
 from tillhouse.operators.joins import lookup_join
@@ -27,7 +28,7 @@ def client_segments(
     written to `<root>/models/client_segments/profiles`.
     """
     profiles = materialize(_profiles(spark, source))
-    assigned = cluster(materialize(_positions(profiles)), segments, RESTARTS)
+    assigned = cluster(materialize(_positions(profiles)), "client_id", segments, RESTARTS)
     members = materialize(assigned.withColumnRenamed("cluster", "segment"))
     shares = lookup_join(profiles, members, "client_id")
 
@@ -63,7 +64,7 @@ def client_segments(
 
 def _profiles(spark: SparkSession, source: Source) -> DataFrame:
     """Each client's `line_count`, and the `share` of it in each `department_id`."""
-    products = read_table(spark, source, "products").dropna(subset=["department_id"])
+    products = read_table(spark, source, "products").where(filled("department_id"))
     departments = products.groupBy("product_id").agg(F.min("department_id").alias("department_id"))
     lines = lookup_join(order_facts(spark, source, "client_id"), departments, "product_id")
     counts = lines.groupBy("client_id", "department_id").count()

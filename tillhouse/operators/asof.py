@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.nulls import filled
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.sequences import OrderedRows
 
@@ -22,28 +23,27 @@ def asof_join(
     The events of any other key are merged with its changes along one range-partitioned timeline,
     so many events meeting many changes never multiply.
     """
-    changes = changes.select(key, since, value).dropna().groupBy(key, since).agg(
-        F.max(value).alias(value)
-    )
-    busy_keys = changes.groupBy(key).count().where(F.col("count") > SHORT_HISTORY).select(key)
-    if busy_keys.isEmpty():
-        return _from_array(events, changes, key, at, since, value)
-    quiet, busy = (
-        [lookup_join(rows, busy_keys, key, how) for rows in (events, changes)]
-        for how in ("left_anti", "left_semi")
-    )
-    return _from_array(*quiet, key, at, since, value).unionByName(
-        _along_timeline(*busy, key, at, since, value)
-    )
+    known = changes.where(filled(key, since, value))
+    changes = known.groupBy(key, since).agg(F.max(value).alias(value))
+    counts = changes.groupBy(key).agg(F.count("*").alias("_changes"))
+    busy_keys = counts.where(F.col("_changes") > SHORT_HISTORY)
+    so_far = F.filter("_history", lambda change: change[since] <= F.col(at))
+    from_history = [*events.columns, F.array_max(so_far)[value].alias(value)]
 
+    def histories(few_changes: DataFrame) -> DataFrame:
+        history = F.collect_list(F.struct(since, value)).alias("_history")
+        return few_changes.groupBy(key).agg(history)
 
-def _from_array(
-    events: DataFrame, changes: DataFrame, key: str, at: str, since: str, value: str
-) -> DataFrame:
-    histories = changes.groupBy(key).agg(F.collect_list(F.struct(since, value)).alias("_history"))
-    so_far = F.filter("_history", lambda change: change[since] <= F.col(at))
-    joined = lookup_join(events, histories, key, "left")
-    return joined.withColumn(value, F.array_max(so_far)[value]).drop("_history")
+    if busy_keys.isEmpty():
+        return lookup_join(events, histories(changes), key, "left").select(from_history)
+    quiet_keys = histories(lookup_join(changes, busy_keys, key, "left_anti"))
+    all_keys = quiet_keys.unionByName(busy_keys, allowMissingColumns=True)
+    joined = lookup_join(events, all_keys, key, "left")
+    is_busy = F.col("_changes").isNotNull()
+    busy_events = joined.where(is_busy).select(events.columns)
+    busy_changes = lookup_join(changes, busy_keys, key, "left_semi")
+    on_timeline = _along_timeline(busy_events, busy_changes, key, at, since, value)
+    return joined.where(~is_busy).select(from_history).unionByName(on_timeline)
 
 
 def _along_timeline(

@@ -3,8 +3,8 @@
 Spark splits an oversized join partition only if both inputs come straight from a shuffle and
 nothing downstream relies on the join's partitioning. A lookup that was just aggregated on the
 key, or a `groupBy` on the key after the join, silently rules that out. Null-safe equality is
-shuffled by an expression of its own that no neighbouring step shares, so both conditions always
-hold. There is no broadcast hint: Spark broadcasts a side when it has found it to be small.
+shuffled by an expression of its own that no aggregate shares, so both conditions hold. There is
+no broadcast hint: Spark broadcasts a side only when it has found it to be small.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.nulls import filled
+
 Keys = str | Sequence[str]
 
 
@@ -23,7 +25,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Keys, how: str = "inne
     `how` is "inner", "left", "left_semi" or "left_anti". The columns of `rows` keep their order.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    return _null_safe_join(rows, lookup.dropna(subset=keys), keys, how)
+    return _null_safe_join(rows, lookup.where(filled(*keys)), keys, how)
 
 
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

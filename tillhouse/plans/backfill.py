@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,12 +11,15 @@ from pyspark.sql import functions as F
 from tillhouse.periods import days_between
 from tillhouse.plans.bronze import land_feed
 from tillhouse.plans.silver import refine_feed
+from tillhouse.quality.rules import Rule
 from tillhouse.sources.feed import FEED_TABLE, Feed
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.tables import small_table
 
 
-def load_missing_dates(lake: Lake, feed: Feed, first: date, last: date) -> dict[date, str]:
+def load_missing_dates(
+    lake: Lake, feed: Feed, first: date, last: date, rules: Sequence[Rule] = ()
+) -> dict[date, str]:
     """Fetch, land and refine the dates in the range that silver lacks, all in one pass.
 
     Returns each date's outcome: "kept", "loaded", or "no_data" if the feed had no records.
@@ -25,14 +29,16 @@ def load_missing_dates(lake: Lake, feed: Feed, first: date, last: date) -> dict[
     missing = [day for day in outcomes if day not in stored]
     landed = land_feed(lake, feed.replies(lake.spark, missing)).dates if missing else []
     if landed:
-        loaded = refine_feed(lake, lake.bronze.read_dates(FEED_TABLE, landed))
+        loaded = refine_feed(lake, lake.bronze.read_dates(FEED_TABLE, landed), rules)
         outcomes.update(dict.fromkeys(loaded, "loaded"))
     return outcomes
 
 
-def backfill_feed(lake: Lake, feed: Feed, first: date, last: date) -> DataFrame:
+def backfill_feed(
+    lake: Lake, feed: Feed, first: date, last: date, rules: Sequence[Rule] = ()
+) -> DataFrame:
     """Load the missing dates, and report each `run_date` with its `outcome` and `silver_rows`."""
-    outcomes = load_missing_dates(lake, feed, first, last)
+    outcomes = load_missing_dates(lake, feed, first, last, rules)
     report = small_table(lake.spark, outcomes.items(), "run_date date, outcome string")
     stored = [day for day, outcome in outcomes.items() if outcome != "no_data"]
     counts = lake.silver.row_counts(FEED_TABLE, stored)

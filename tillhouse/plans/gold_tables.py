@@ -78,7 +78,7 @@ def silver_to_gold(
 ) -> DataFrame:
     """Publish all five tables, and count the rows, nulls and values of each published column.
 
-    Silver snapshots that `root` already holds for the date are used as they are.
+    Sources that have not been landed and refined for the date under `root` are loaded first.
     """
     load = DailyLoad.at(spark, source, root)
     load.run(run_date)

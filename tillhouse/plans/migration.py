@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.quality.csv_types import typed_columns
 from tillhouse.sources import formats
 from tillhouse.sources.files import FileSystem
 from tillhouse.sources.lake import Layer
@@ -31,9 +32,11 @@ def migrate_snapshots(
     """Store every old snapshot of a table, unchanged, under its ISO run date.
 
     `entry` is the table's file or folder inside each dated folder, by default its name; for raw
-    snapshots it may be "clients.csv" or "out_of_stock.json". Dates that the layer has already are
-    skipped. Returns per `old_label` the true `run_date`, the `row_count` now stored, and whether
-    the label was `misleading`.
+    snapshots it may be "clients.csv" or "out_of_stock.json". Their types are inferred unless a
+    `schema` is given. Dates that the layer has already are skipped.
+
+    Returns per `old_label` the true `run_date`, the `row_count` now stored, and whether the label
+    was `misleading`.
     """
     entry = entry or table
     files = FileSystem(layer.spark, old_root)
@@ -45,14 +48,11 @@ def migrate_snapshots(
     done = set(layer.dates(table))
     pending = [label for label, day in dates.items() if day not in done]
     if pending:
-        old_files = formats.reader(layer.spark, file_format, schema).option("mergeSchema", True)
-        rows = old_files.load([f"{old_root}/{label}/{entry}" for label in pending])
-        label = F.regexp_extract("_metadata.file_path", r".*/(\d{4}-\d\d-\d\d)/", 1)
-        written = layer.write_dates(
-            table, rows.withColumn("run_date", F.to_date(label, "yyyy-dd-MM")), regroup=False
-        )
+        paths = [f"{old_root}/{label}/{entry}" for label in pending]
+        rows = _read_with_dates(layer.spark, paths, file_format, schema)
+        written = layer.write_dates(table, rows, regroup=False)
         for empty_date in {dates[label] for label in pending} - set(written):
-            layer.write(table, empty_date, rows.limit(0))
+            layer.write(table, empty_date, rows.drop("run_date").limit(0))
     folders = small_table(
         layer.spark,
         [(name, day, _parse(name, "%Y-%m-%d") not in (None, day)) for name, day in dates.items()],
@@ -62,6 +62,16 @@ def migrate_snapshots(
     return counted.select("old_label", "run_date", "row_count", "misleading")
 
 
+def _read_with_dates(
+    spark: SparkSession, paths: list[str], file_format: str, schema: StructType | None
+) -> DataFrame:
+    """The rows of all paths in one scan, each with the `run_date` that its folder stands for."""
+    rows = formats.reader(spark, file_format, schema).option("mergeSchema", True).load(paths)
+    columns = typed_columns(rows) if file_format == formats.CSV and schema is None else ["*"]
+    label = F.regexp_extract("_metadata.file_path", r".*/(\d{4}-\d\d-\d\d)/", 1)
+    return rows.select(*columns, F.to_date(label, "yyyy-dd-MM").alias("run_date"))
+
+
 def _parse(label: str, pattern: str) -> date | None:
     """The date that a zero-padded label stands for under a pattern, if any."""
     try:

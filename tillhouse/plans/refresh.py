@@ -6,13 +6,14 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.parallel import run_together
 from tillhouse.periods import RUN_DATE
-from tillhouse.plans import bronze, gold, silver, star
+from tillhouse.plans import bronze, silver, star
 from tillhouse.quality.rules import RulesByTable, ValidationError
 from tillhouse.sources.feed import FEED_RECORDS_SQL, FEED_TABLE, Feed, ReplyArchive
 from tillhouse.sources.lake import Lake
@@ -57,13 +58,23 @@ class DailyLoad:
         complete. Finished snapshots are kept, so running again resumes a load that stopped.
         With `reload`, the sources are extracted afresh.
         """
-        spark = self.lake.spark
-        tables = list(dict.fromkeys(name for one in gold_tables for name in star.inputs_of(one)))
-        to_land = [table for table in tables if reload or not self.lake.bronze.has(table, run_date)]
-        run_together(spark, lambda table: self._attempt(self.land, table, run_date), to_land)
-        to_refine = [table for table in tables if not silver.is_refined(self.lake, table, run_date)]
-        run_together(spark, lambda table: self._attempt(self.refine, table, run_date), to_refine)
-        self._attempt(self.publish, gold_tables, run_date)
+        self.run_bronze(run_date, star.inputs_of(gold_tables), reload)
+        self.run_silver(run_date, star.inputs_of(gold_tables))
+        self.run_gold(run_date, gold_tables)
+
+    def run_bronze(self, run_date: date, tables: Sequence[str], reload: bool = False) -> None:
+        """Land those of the tables that have no bronze snapshot yet, or with `reload` all."""
+        due = [table for table in tables if reload or not self.lake.bronze.has(table, run_date)]
+        run_together(self.lake.spark, partial(self._attempt, self.land, run_date), due)
+
+    def run_silver(self, run_date: date, tables: Sequence[str]) -> None:
+        """Refine those of the tables whose silver snapshot is missing or older than bronze."""
+        due = [table for table in tables if not silver.is_refined(self.lake, table, run_date)]
+        run_together(self.lake.spark, partial(self._attempt, self.refine, run_date), due)
+
+    def run_gold(self, run_date: date, gold_tables: Sequence[str]) -> None:
+        """Publish from the date's silver snapshots, failing before any write if one is missing."""
+        self._attempt(self.publish, run_date, gold_tables)
 
     def land(self, table: str, run_date: date) -> None:
         if table != FEED_TABLE:
@@ -75,10 +86,17 @@ class DailyLoad:
         silver.refine(self.lake, table, run_date, self.rules.get(table, ()))
 
     def publish(self, gold_tables: Sequence[str], run_date: date) -> None:
-        gold.publish(self.lake, self.warehouse, run_date, gold_tables)
+        snapshots = self.lake.silver.on(run_date)
+        plans = {table: star.build(self.lake.spark, snapshots, table) for table in gold_tables}
+        self.warehouse.publish(plans, run_date)
+
+    def row_counts(
+        self, run_dates: Sequence[date], gold_tables: Sequence[str] = star.GOLD_TABLES
+    ) -> DataFrame:
+        """The rows stored per `layer`, `table_name` and `run_date`, counted by reading them.
 
-    def row_counts(self, run_dates: Sequence[date], gold_date: date) -> DataFrame:
-        """The rows stored per `layer`, `table_name` and `run_date`, counted by reading them."""
+        Gold holds one date only, and is listed under the last of `run_dates`.
+        """
         spark = self.lake.spark
         stored = {
             (name, table, run_date): layer.read(table, run_date)
@@ -87,8 +105,8 @@ class DailyLoad:
             for run_date in run_dates
             if layer.has(table, run_date)
         }
-        for table in star.GOLD_TABLES:
-            stored["gold", table, gold_date] = self.warehouse.read(spark, table)
+        for table in gold_tables:
+            stored["gold", table, run_dates[-1]] = self.warehouse.read(spark, table)
         names = small_table(
             spark,
             [(number, *name) for number, name in enumerate(stored)],
@@ -101,7 +119,7 @@ class DailyLoad:
         counts = tagged.groupBy("number").agg(F.count("*").alias("row_count"))
         return names.join(counts, "number", "left").drop("number").fillna({"row_count": 0})
 
-    def _attempt(self, step: Callable[..., None], subject: object, run_date: date) -> None:
+    def _attempt(self, step: Callable[..., None], run_date: date, subject: object) -> None:
         for retries_left in range(self.retries, -1, -1):
             try:
                 step(subject, run_date)
@@ -132,7 +150,7 @@ def warehouse_refresh(
     """
     load = DailyLoad.at(spark, source, root, feed, warehouse, rules)
     load.run(run_date, reload=reload)
-    return load.row_counts([run_date], run_date)
+    return load.row_counts([run_date])
 
 
 # Takes the date as `{run_date}`, so that loads of other dates can be checked with it too.

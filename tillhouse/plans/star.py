@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,11 +77,15 @@ DIMENSIONS = {
 GOLD_TABLES = (*DIMENSIONS, *FACTS)
 
 
-def inputs_of(gold_table: str) -> tuple[str, ...]:
-    """The silver tables that a gold table is made from."""
-    if gold_table in FACTS:
-        return (FACTS[gold_table][0],)
-    return (DIMENSIONS[gold_table].table, *DIMENSIONS[gold_table].lookups)
+def inputs_of(gold_tables: Sequence[str]) -> list[str]:
+    """The source tables that these gold tables are made from."""
+    inputs = set()
+    for name in gold_tables:
+        if name in FACTS:
+            inputs.add(FACTS[name][0])
+        else:
+            inputs.update([DIMENSIONS[name].table, *DIMENSIONS[name].lookups])
+    return sorted(inputs)
 
 
 def build(spark: SparkSession, silver: Source, gold_table: str) -> DataFrame:

@@ -40,11 +40,10 @@ def infer_types(table: str, texts: DataFrame) -> DataFrame:
     return per_column(table, texts, _evidence)
 
 
-def read_typed_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV that has only a header, giving each column the narrowest type that loses nothing."""
-    texts = formats.reader(spark, formats.CSV).load(path)
-    columns = per_column(path, texts, _extents).collect()
-    return texts.select([F.col(f"`{c.column_name}`").try_cast(_safe_type(c)) for c in columns])
+def typed_columns(texts: DataFrame) -> list[Column]:
+    """The columns of an all-text table, each cast to the narrowest type that loses nothing."""
+    columns = per_column("", texts, _extents).collect()
+    return [F.col(f"`{column.column_name}`").try_cast(_safe_type(column)) for column in columns]
 
 
 def csv_type_inference(

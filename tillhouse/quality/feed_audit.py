@@ -11,7 +11,13 @@ from tillhouse.functions.dates import each_day
 from tillhouse.functions.documents import json_type
 from tillhouse.periods import FIRST_DAY, LAST_DAY
 from tillhouse.plans.bronze import land_feed
-from tillhouse.sources.feed import FEED_RECORDS_SQL, archived_replies, reply_objects
+from tillhouse.sources.feed import (
+    FAULTS,
+    FEED_RECORDS_SQL,
+    archived_replies,
+    classify_replies,
+    reply_objects,
+)
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.tables import Source
 
@@ -51,6 +57,31 @@ def empty_extract_guard(
     return feed_gaps(landing.replies, first, last)
 
 
+def feed_reliability(spark: SparkSession, source: Source) -> DataFrame:
+    """How well the stock service answered on each date, and how much asking again helped.
+
+    A store is `answered` by a good or an empty reply. It is `rescued` if that took more than
+    its first attempt, and `answered_late` if the answer came after the day that was asked for.
+    """
+    usable = ~F.col("outcome").isin(*FAULTS)
+    stores = (
+        classify_replies(archived_replies(spark, source))
+        .groupBy("request_date", "store_id")
+        .agg(
+            F.count("*").alias("replies"),
+            F.min_by(usable, F.struct("fetched_at", "reply_id")).alias("at_once"),
+            F.min(F.when(usable, F.to_date("fetched_at"))).alias("answered_on"),
+        )
+    )
+    return stores.groupBy("request_date").agg(
+        F.count("*").alias("stores_asked"),
+        F.sum("replies").alias("replies"),
+        F.count("answered_on").alias("answered"),
+        (F.count("answered_on") - F.count_if("at_once")).alias("rescued"),
+        F.count_if(F.col("answered_on") > F.col("request_date")).alias("answered_late"),
+    )
+
+
 def feed_schema_drift(spark: SparkSession, source: Source) -> DataFrame:
     """Every field and JSON type that the records carry, how often, and between which dates."""
     fields = reply_objects(archived_replies(spark, source)).select(
@@ -86,6 +117,23 @@ GROUP BY store_id, request_date
 HAVING count(*) FILTER (outcome = 'good') = 0
 """
 
+FEED_RELIABILITY_SQL = """
+WITH attempts AS (
+    SELECT *, coalesce(status = 200 AND json_valid(body), false) AS usable,
+           row_number() OVER (PARTITION BY request_date, store_id ORDER BY fetched_at, reply_id)
+               AS attempt
+    FROM stock_feed
+), stores AS (
+    SELECT request_date, count(*) AS replies, min(attempt) FILTER (usable) AS first_usable,
+           min(fetched_at) FILTER (usable) AS answered_at
+    FROM attempts GROUP BY request_date, store_id
+)
+SELECT request_date, count(*) AS stores_asked, sum(replies)::BIGINT AS replies,
+       count(first_usable) AS answered, count(*) FILTER (first_usable > 1) AS rescued,
+       count(*) FILTER (answered_at::DATE > request_date) AS answered_late
+FROM stores GROUP BY request_date
+"""
+
 FEED_SCHEMA_DRIFT_SQL = f"""
 WITH {FEED_RECORDS_SQL},
 fields AS (

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.nulls import filled
 from tillhouse.operators.joins import lookup_join
 from tillhouse.plans import star
 from tillhouse.sources.tables import EXPORT_NAMES, Source, order_facts, read_table, union_all
@@ -64,7 +65,7 @@ def dangling_fact_keys(spark: SparkSession, source: Source) -> DataFrame:
         .when(~F.col("in_dimension"), "dropped_by_join")
     )
     used = per_key.where(F.col("fact_rows") > 0)
-    return used.select(*keys, cause.alias("cause"), "fact_rows").dropna(subset=["cause"])
+    return used.select(*keys, cause.alias("cause"), "fact_rows").where(filled("cause"))
 
 
 def key_conflicts(rows: DataFrame, key: str) -> DataFrame:
@@ -75,7 +76,7 @@ def key_conflicts(rows: DataFrame, key: str) -> DataFrame:
         for name in sorted(set(rows.columns) - {key})
     ]
     return (
-        rows.dropna(subset=[key])
+        rows.where(filled(key))
         .distinct()
         .groupBy(F.col(key).alias("key_value"))
         .agg(versions.alias("versions"), F.concat_ws(",", *differing).alias("differing_columns"))

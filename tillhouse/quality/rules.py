@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import total
+from tillhouse.functions.nulls import filled
 
 
 @dataclass(frozen=True)
@@ -70,7 +71,7 @@ def check(
     def failed_rows(rule: Rule) -> int:
         if isinstance(rule, Require):
             return broken[rule]
-        keyed = rows.select(*within, *rule.key).dropna(subset=list(rule.key))
+        keyed = rows.select(*within, *rule.key).where(filled(*rule.key))
         copies = keyed.groupBy(*keyed.columns).agg(F.count("*").alias("_copies"))
         return copies.where(F.col("_copies") > 1).agg(total("_copies")).first()[0]
 

@@ -8,7 +8,15 @@ from __future__ import annotations
 from tillhouse.films import actors, categories, network, payments, stock
 from tillhouse.incremental.clients import clients_snapshot_diff
 from tillhouse.models import communities, demand, departments, recommendations, risks, segments
-from tillhouse.quality import csv_types, feed_audit, gate, keys, profile
+from tillhouse.quality import (
+    csv_types,
+    feed_audit,
+    gate,
+    keys,
+    order_audit,
+    profile,
+    reconciliation,
+)
 from tillhouse.retail import baskets, clients, estimates, identity, outages, products, sales, wide
 
 REPORTS = {
@@ -23,6 +31,7 @@ REPORTS = {
         actors.top_actors_per_category,
         stock.idle_films,
         stock.film_peak_demand,
+        stock.overlapping_loans,
         payments.rental_payment_reconciliation,
         network.actor_separation,
         network.actor_influence,
@@ -51,7 +60,11 @@ REPORTS = {
         gate.validation_gate,
         gate.orders_quarantine,
         feed_audit.empty_extract_guard,
+        feed_audit.feed_reliability,
         feed_audit.feed_schema_drift,
+        order_audit.order_corrections,
+        order_audit.store_volume_anomalies,
+        reconciliation.load_reconciliation,
         keys.dimension_rejects,
         keys.dangling_fact_keys,
         keys.conflicting_keys,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.nulls import filled
 from tillhouse.operators.itemsets import frequent_itemsets
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.pairs import frequent_pairs
@@ -12,8 +13,14 @@ from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Source, read_table
 
 
+def basket_contents(spark: SparkSession, source: Source) -> DataFrame:
+    """Each known pair of `order_id` and `product_id` once, whatever the quantities."""
+    lines = read_table(spark, source, "orders").select("order_id", "product_id")
+    return lines.where(filled("order_id", "product_id")).distinct()
+
+
 def basket_pairs(spark: SparkSession, source: Source, min_baskets: int = 5) -> DataFrame:
-    """Pairs of products that share at least `min_baskets` baskets, with their `lift` over chance."""
+    """Pairs of products that share `min_baskets` baskets or more, and their `lift` over chance."""
     contents, basket_count = _baskets(spark, source)
     pairs = frequent_pairs(contents, min_baskets).toDF("product_a", "product_b", "together")
     per_product = contents.groupBy("item").count()
@@ -40,8 +47,7 @@ def frequent_baskets(
 
 def _baskets(spark: SparkSession, source: Source) -> tuple[DataFrame, int]:
     """The stored (`group`, `item`) contents of all baskets, and the number of baskets."""
-    lines = read_table(spark, source, "orders").select("order_id", "product_id").dropna()
-    contents = materialize(lines.distinct().toDF("group", "item"))
+    contents = materialize(basket_contents(spark, source).toDF("group", "item"))
     return contents, contents.select("group").distinct().count()
 
 

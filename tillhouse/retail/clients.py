@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import week_start
+from tillhouse.functions.nulls import filled
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.sequences import OrderedRows
 from tillhouse.sources.tables import Source, read_table
@@ -13,7 +14,7 @@ from tillhouse.sources.tables import Source, read_table
 
 def client_cohorts(spark: SparkSession, source: Source) -> DataFrame:
     """For the clients who first bought in each week, how many buy in each week from then on."""
-    lines = read_table(spark, source, "orders").dropna(subset=["client_id", "ordered_at"])
+    lines = read_table(spark, source, "orders").where(filled("client_id", "ordered_at"))
     # One row per client and week: from here on the walk-in account is no larger than any other.
     weeks = lines.select("client_id", week_start("ordered_at").alias("week")).distinct()
     joined_in = F.min("week").over(Window.partitionBy("client_id"))
@@ -35,7 +36,7 @@ def client_order_history(spark: SparkSession, source: Source) -> DataFrame:
     task: orders are numbered in range blocks, and first purchases are found by aggregation.
     """
     order_key = ["client_id", "order_id"]
-    lines = read_table(spark, source, "orders").dropna(subset=[*order_key, "ordered_at"])
+    lines = read_table(spark, source, "orders").where(filled(*order_key, "ordered_at"))
     items = lines.groupBy(*order_key, "product_id").agg(F.min("ordered_at").alias("ordered_at"))
     orders = OrderedRows.of(
         items.groupBy(*order_key).agg(
@@ -46,7 +47,7 @@ def client_order_history(spark: SparkSession, source: Source) -> DataFrame:
     )
     day = F.to_date("ordered_at")
     numbered = orders.scan(sums={"order_number": F.lit(1)}, previous={"prior_day": day}).rows
-    bought = lines.select(*order_key, "product_id").dropna()
+    bought = lines.select(*order_key, "product_id").where(filled("product_id"))
     first_purchases = (
         lookup_join(bought, numbered.select(*order_key, "order_number"), order_key)
         .groupBy("client_id", "product_id")

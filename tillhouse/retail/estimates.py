@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import line_value, money_total
 from tillhouse.functions.dates import month_start, week_start
+from tillhouse.functions.nulls import filled
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.scratch import storage_root
 from tillhouse.sources.tables import Source, order_facts, read_table
@@ -30,7 +31,7 @@ def approx_clients_per_product(spark: SparkSession, source: Source) -> DataFrame
     """About how many different clients bought each product in each month."""
     lines = read_table(spark, source, "orders")
     return (
-        lines.dropna(subset=["product_id", "client_id", "ordered_at"])
+        lines.where(filled("product_id", "client_id", "ordered_at"))
         .groupBy("product_id", month_start("ordered_at").alias("order_month"))
         .agg(F.hll_sketch_estimate(F.hll_sketch_agg("client_id", HLL_BITS)))
         .toDF("product_id", "order_month", "client_estimate")
@@ -49,7 +50,7 @@ class DailyClientSketches:
 
     def add(self, lines: DataFrame) -> None:
         sketches = (
-            lines.dropna(subset=["store_id", "client_id", "ordered_at"])
+            lines.where(filled("store_id", "client_id", "ordered_at"))
             .groupBy(F.to_date("ordered_at").alias("order_date"), "store_id")
             .agg(F.hll_sketch_agg("client_id", HLL_BITS).alias("clients"))
         )

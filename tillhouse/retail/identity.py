@@ -7,6 +7,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.nulls import filled
 from tillhouse.functions.text import ascii_lower
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import lookup_join
@@ -19,7 +20,7 @@ def client_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
     Both are compared without outer spaces, and addresses regardless of the case of A to Z.
     `person_id` is the least id of the group.
     """
-    clients = read_table(spark, source, "clients").dropna(subset=["id"])
+    clients = read_table(spark, source, "clients").where(filled("id"))
     email = ascii_lower(F.trim("email"))
     traits = clients.select(
         "id", F.posexplode(F.array(email, F.trim("loyalty_code"))).alias("kind", "trait")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import total
 from tillhouse.functions.dates import midnight, week_start
+from tillhouse.functions.nulls import filled
 from tillhouse.operators.joins import lookup_join
 from tillhouse.periods import FIRST_DAY, LAST_DAY
 from tillhouse.plans.star import least_labels
@@ -90,7 +91,7 @@ def outage_substitute_orders(spark: SparkSession, source: Source) -> DataFrame:
     """How often each substitute was offered for a product, and sold in that store on that day."""
     occasion = ["store_id", "substitute_id", "oos_date"]
     records = dated_records(archived_replies(spark, source))
-    offers = records.select("product_id", *occasion).dropna().distinct()
+    offers = records.select("product_id", *occasion).where(filled("substitute_id")).distinct()
     sold = _sales(spark, source).groupBy(*SHELF, "day").agg(F.sum("quantity"))
     return (
         lookup_join(offers, sold.toDF(*occasion, "units"), occasion, "left")

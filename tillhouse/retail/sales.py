@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import MONEY, line_value, money_total, total
 from tillhouse.functions.dates import month_start
+from tillhouse.functions.nulls import filled
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.plans.star import labels, least_labels
@@ -69,7 +70,7 @@ def top_products_per_area(spark: SparkSession, source: Source, count: int = 10)
     """The products with the most units sold in each area. A store in two areas counts in both."""
     stores = read_table(spark, source, "stores")
     located = lookup_join(stores, labels(spark, source, "location_areas"), "location_area_id")
-    areas = located.select("store_id", "area").dropna().distinct()
+    areas = located.select("store_id", "area").where(filled("area")).distinct()
     lines = order_facts(spark, source, "store_id", "product_id", "quantity")
     sold = (
         lookup_join(lines, areas, "store_id")

@@ -12,6 +12,9 @@ SETTINGS = {
     # Adaptive execution measures a join side before broadcasting it and splits hot partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Facts need no sort to meet a dimension whose partitions all turn out to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording the Python call site of every column costs more than planning a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Iterations and micro-batches repeat their plans, and can reuse the code generated for them.

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import iso_date
 from tillhouse.functions.documents import accept_repeated_fields, json_objects, typed_field
+from tillhouse.functions.nulls import filled
 from tillhouse.sources.tables import Source, read_table, spread
 
 FEED_TABLE = "out_of_stock"
@@ -84,7 +85,7 @@ def classify_replies(replies: DataFrame) -> DataFrame:
 def dated_records(replies: DataFrame) -> DataFrame:
     """The records that name a product and a real yyyy-MM-dd date, given as `oos_date`."""
     records = reply_records(replies).withColumn("oos_date", iso_date(F.col("date")))
-    return records.dropna(subset=["product_id", "oos_date"])
+    return records.where(filled("product_id", "oos_date"))
 
 
 def outages(replies: DataFrame) -> DataFrame:

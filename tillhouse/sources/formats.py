@@ -77,4 +77,6 @@ def reader(
         # Unquoted empty fields are always null. Naming a null text that no file contains keeps
         # `""`, `NULL` and `\N` from being taken for null as well.
         nullValue=uuid.uuid4().hex,
+        # A file whose header names other columns is an error, not a source of shifted values.
+        enforceSchema=False,
     )

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.joins import matching, not_matching
@@ -80,10 +81,9 @@ class KeyedTable:
         self, state: dict[str, Any], kept: list[str], rows: DataFrame, batch: str | None
     ) -> None:
         folder = f"merge-{uuid.uuid4().hex}"
-        # Ranges over all columns, not just the keys, let a key with many rows span many tasks.
-        order = [*self.keys, *(name for name in rows.columns if name not in self.keys)]
-        clustered = rows.repartitionByRange(*order).sortWithinPartitions(*self.keys)
-        clustered.write.parquet(f"{self.root}/{folder}")
+        # The hash lets the rows of a single heavy key span several ranges.
+        ranges = rows.repartitionByRange(*self.keys, F.xxhash64(*rows.columns))
+        ranges.sortWithinPartitions(*self.keys).write.parquet(f"{self.root}/{folder}")
         files = kept + self._list(folder)
         self._log.commit(state, files=files, schema=rows.schema.jsonValue(), batch=batch)
 

@@ -6,6 +6,7 @@ holds the format and schema, so half-written output is never read and no type is
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -22,7 +23,7 @@ from tillhouse.sources.scratch import storage_root
 from tillhouse.sources.tables import small_table
 
 MANIFEST = "_snapshot.json"
-DATE_PREFIX = "run_date="
+DATE_FOLDER = re.compile(r"run_date=(\d{4}-\d\d-\d\d)")
 
 
 class MissingSnapshotError(LookupError):
@@ -49,7 +50,7 @@ class Layer:
 
     def path(self, table: str, run_date: date | None = None) -> str:
         folder = f"{self.root}/{table}"
-        return f"{folder}/{DATE_PREFIX}{run_date.isoformat()}" if run_date else folder
+        return f"{folder}/run_date={run_date.isoformat()}" if run_date else folder
 
     def tables(self) -> list[str]:
         return self._files.names(self.root)
@@ -164,8 +165,8 @@ class Layer:
         return LayerDate(self, run_date)
 
     def _folder_dates(self, table: str) -> list[date]:
-        names = self._files.names(self.path(table))
-        return [date.fromisoformat(name.removeprefix(DATE_PREFIX)) for name in names]
+        found = map(DATE_FOLDER.fullmatch, self._files.names(self.path(table)))
+        return [date.fromisoformat(folder[1]) for folder in found if folder]
 
     def _unfinished(self, table: str) -> dict[date, list[str]]:
         """The files of each date whose folder has no manifest."""

@@ -1,4 +1,4 @@
-"""An append-only Parquet table that holds each distinct row once."""
+"""An append-only Parquet table that remembers which rows a stream has delivered."""
 
 from __future__ import annotations
 
@@ -17,7 +17,7 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Ledger:
-    """Distinct rows in one folder per value of the date column `day`, which may be null.
+    """Rows in one folder per value of the date column `day`, which may be null.
 
     A repeat always has the same day as its first copy, so only the days in a batch are searched
     for it. Adding a batch again, whole or after a failure halfway, adds exactly what is missing.
@@ -42,18 +42,28 @@ class Ledger:
         files = self.spark.read.schema(self.schema).option("basePath", self.root)
         return files.parquet(*(f"{self.root}/{folder}" for folder in folders)).select(self.columns)
 
-    def add(self, rows: DataFrame) -> list[date | None]:
-        """Append the rows that are not stored yet, and return the days of all rows given.
+    def days_of(self, rows: DataFrame) -> list[date | None]:
+        return [row[0] for row in rows.select(self.day).distinct().collect()]
+
+    def unseen(self, rows: DataFrame, days: Iterable[date | None]) -> DataFrame:
+        """Those of the rows, all within `days`, that are not stored yet, each once.
 
-        The rows are scanned more than once, so stage them first if they are costly to compute.
+        The rows are scanned twice, so stage them first if they are costly to compute.
         """
         rows = rows.select(self.columns)
-        days = [row[0] for row in rows.select(self.day).distinct().collect()]
+        # Narrowing the stored days to the batch first lets Spark leave them unshuffled whenever
+        # the batch is small enough to broadcast.
+        repeats = matching(self.read(days), rows, self.columns)
+        return not_matching(rows.distinct(), repeats, self.columns)
+
+    def append(self, rows: DataFrame) -> None:
+        """Store the rows without looking for repeats."""
+        by_day = rows.select(self.columns).hint("rebalance", self.day)
+        by_day.write.mode("append").partitionBy(self.day).parquet(self.root)
+
+    def add(self, rows: DataFrame) -> list[date | None]:
+        """Store the rows that are not stored yet, and return the days of all rows given."""
+        days = self.days_of(rows)
         if days:
-            # Narrowing the stored days to the batch first lets Spark leave them unshuffled
-            # whenever the batch is small enough to broadcast.
-            repeats = matching(self.read(days), rows, self.columns)
-            fresh = not_matching(rows.distinct(), repeats, self.columns)
-            by_day = fresh.hint("rebalance", self.day)
-            by_day.write.mode("append").partitionBy(self.day).parquet(self.root)
+            self.append(self.unseen(rows, days))
         return days

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.nulls import filled
 from tillhouse.sources.stock_client import StockClient
 from tillhouse.sources.tables import SCHEMAS
 
@@ -34,12 +35,13 @@ class StockService:
         if self.stores is None:
             stores = spark.range(1).select(F.lit(None).cast("bigint").alias("store_id"))
         else:
-            stores = self.stores.select(F.col("store_id").cast("bigint")).dropna().distinct()
+            known = self.stores.where(filled("store_id"))
+            stores = known.select(F.col("store_id").cast("bigint")).distinct()
         days = F.array(*map(F.lit, dates)).cast("array<date>")
         questions = (
             stores.withColumn("request_date", F.explode(days))
             .withColumn("date_text", F.date_format("request_date", self.date_format))
-            .repartitionByRange(self.connections, "request_date", "store_id")
+            .repartition(self.connections, "request_date", "store_id")
             .sortWithinPartitions("request_date", "store_id")
         )
         replies = questions.mapInArrow(partial(self.client.fetch, token), SCHEMAS["stock_feed"])

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.nulls import filled
+
 # The tables of the retail database that the daily load copies.
 RETAIL_TABLES = (
     "orders",
@@ -126,8 +128,7 @@ def read_tables(spark: SparkSession, source: Source, *tables: str) -> list[DataF
 
 def order_facts(spark: SparkSession, source: Source, *required: str) -> DataFrame:
     """The order lines without exact repeats, limited to those with all `required` columns set."""
-    lines = read_table(spark, source, "orders")
-    return (lines.dropna(subset=list(required)) if required else lines).distinct()
+    return read_table(spark, source, "orders").where(filled(*required)).distinct()
 
 
 def spread(scan: DataFrame, *columns: str) -> DataFrame:

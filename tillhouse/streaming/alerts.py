@@ -7,52 +7,70 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.nulls import filled
 from tillhouse.operators.joins import matching
+from tillhouse.parallel import run_together
 from tillhouse.sources.feed import dated_records
 from tillhouse.sources.ledger import Ledger
 from tillhouse.sources.scratch import staged
 from tillhouse.streaming.job import StreamJob
 
-ALERT_SCHEMA = "order_id bigint, product_id bigint, store_id bigint, oos_date date"
 SHELF_DAY = ["product_id", "store_id", "oos_date"]
+OUTAGE_SCHEMA = "product_id bigint, store_id bigint, oos_date date"
+SALE_SCHEMA = f"order_id bigint, {OUTAGE_SCHEMA}"
 
 
 class OrdersDuringOutage(StreamJob):
     """One alert per order, product, store and day, whichever side arrives first.
 
     A stream-to-stream join without a watermark would hold every sale in executor state for ever.
-    Instead both streams go into one ledger, where an outage is a row without an order, and each
-    batch matches up just the shelves and days that it mentions.
+    Here each side is kept in a ledger by day, and what arrives on one side is matched with just
+    the same days of the other.
     """
 
     name = "orders_during_outage"
 
     @cached_property
-    def seen(self) -> Ledger:
-        return Ledger(self.spark, f"{self.root}/state/{self.name}", ALERT_SCHEMA, "oos_date")
+    def sales(self) -> Ledger:
+        return self._ledger(f"state/{self.name}/sales", SALE_SCHEMA)
+
+    @cached_property
+    def outages(self) -> Ledger:
+        return self._ledger(f"state/{self.name}/outages", OUTAGE_SCHEMA)
 
     @cached_property
     def alerts(self) -> Ledger:
-        return Ledger(self.spark, f"{self.root}/alerts/{self.name}", ALERT_SCHEMA, "oos_date")
+        return self._ledger(f"alerts/{self.name}", SALE_SCHEMA)
 
     def stream(self) -> DataFrame:
+        """Both sides as one stream, in which an outage is a row without an order."""
         sales = (
             self.arrivals("order_lines")
             .where(F.col("quantity") > 0)
             .withColumn("oos_date", F.to_date("ordered_at"))
             .select("order_id", *SHELF_DAY)
-            .dropna()
+            .where(filled("order_id", *SHELF_DAY))
         )
         reports = dated_records(self.arrivals("stock_feed")).select(SHELF_DAY)
         return sales.unionByName(reports, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with staged(batch) as arrived:
-            known = self.seen.read(self.seen.add(arrived))
-            outages = matching(known.where(F.col("order_id").isNull()), arrived, SHELF_DAY)
-            sales = known.where(F.col("order_id").isNotNull())
-            with staged(matching(sales, outages, SHELF_DAY)) as matches:
+            new_sales = arrived.where(F.col("order_id").isNotNull())
+            new_outages = arrived.where(F.col("order_id").isNull())
+            # Repeats in these two ledgers are harmless, because the alerts are deduplicated.
+            sides = {self.sales: new_sales, self.outages: new_outages}
+            run_together(self.spark, lambda ledger: ledger.append(sides[ledger]), sides)
+            outages = self.outages.read(self.sales.days_of(new_sales))
+            sales = self.sales.read(self.outages.days_of(new_outages))
+            found = matching(new_sales, outages, SHELF_DAY).unionByName(
+                matching(sales, new_outages, SHELF_DAY)
+            )
+            with staged(found) as matches:
                 self.alerts.add(matches)
 
     def read(self) -> DataFrame:
         return self.alerts.read()
+
+    def _ledger(self, folder: str, schema: str) -> Ledger:
+        return Ledger(self.spark, f"{self.root}/{folder}", schema, "oos_date")

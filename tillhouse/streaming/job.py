@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,22 +11,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.sources.tables import SCHEMAS
 
-# A backlog is worked off in batches of at most this many files.
-FILES_PER_BATCH = 10_000
-
 
+@dataclass
 class StreamJob(ABC):
-    """Takes the Parquet files that arrive in `<inbox>/<table>/` into tables under `root`."""
+    """Takes the Parquet files that arrive in `<inbox>/<table>/` into tables under `root`.
+
+    A backlog is worked off in batches of at most `files_per_batch` files.
+    """
 
     name: ClassVar[str]
 
-    def __init__(
-        self, spark: SparkSession, inbox: str, root: str, files_per_batch: int = FILES_PER_BATCH
-    ):
-        self.spark = spark
-        self.inbox = inbox
-        self.root = root
-        self.files_per_batch = files_per_batch
+    spark: SparkSession
+    inbox: str
+    root: str
+    files_per_batch: int = 10_000
 
     @abstractmethod
     def stream(self) -> DataFrame:

@@ -1,35 +1,36 @@
-"""Revenue reports that stay current as order lines and payments arrive, however late."""
+"""Revenue reports that stay current as order lines and payments arrive, however late.
+
+A batch's figures are added to the stored totals in the same commit that records the batch as done.
+"""
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.films.categories import category_payments
 from tillhouse.functions.amounts import line_value, money_total, total
 from tillhouse.functions.dates import hour_start
-from tillhouse.operators.joins import matching
+from tillhouse.functions.nulls import filled
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.ledger import Ledger
+from tillhouse.sources.scratch import staged
 from tillhouse.sources.tables import SCHEMAS, Source
-from tillhouse.streaming.job import FILES_PER_BATCH, StreamJob
+from tillhouse.streaming.job import StreamJob
 
 
 class StoreHourlyRevenue(StreamJob):
-    """Lines, units and revenue per store and hour, counting a repeated line once.
-
-    The hours that a batch touches are totalled afresh from the distinct lines seen so far, so
-    nothing is ever added twice.
-    """
+    """Lines, units and revenue per store and hour, counting a repeated line once."""
 
     name = "store_hourly_revenue"
 
     @cached_property
     def seen(self) -> Ledger:
-        schema = f"{SCHEMAS['order_lines']}, order_date date"
-        return Ledger(self.spark, f"{self.root}/state/{self.name}", schema, "order_date")
+        schema = f"{SCHEMAS['order_lines']}, run_date date"
+        return Ledger(self.spark, f"{self.root}/state/{self.name}", schema, "run_date")
 
     @cached_property
     def totals(self) -> KeyedTable:
@@ -37,61 +38,59 @@ class StoreHourlyRevenue(StreamJob):
         return KeyedTable(self.spark, f"{self.root}/current/{self.name}", keys)
 
     def stream(self) -> DataFrame:
-        lines = self.arrivals("order_lines").dropna(subset=["store_id", "ordered_at"])
-        return lines.withColumn("order_date", F.to_date("ordered_at"))
+        lines = self.arrivals("order_lines").where(filled("store_id", "ordered_at"))
+        # Even a late sale was recorded recently, so a batch touches few days of the ledger.
+        return lines.withColumn("run_date", F.to_date("recorded_at"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        days = self.seen.add(batch)
-        known, arrived = (
-            lines.withColumn("hour_start", hour_start("ordered_at"))
-            for lines in (self.seen.read(days), batch)
-        )
-        hours = matching(known, arrived, self.totals.keys).groupBy("store_id", "hour_start")
-        self.totals.merge(
-            hours.agg(
-                F.count("*").alias("line_count"),
-                total("quantity").alias("units"),
-                money_total(line_value()).alias("revenue"),
+        with staged(self.seen.unseen(batch, self.seen.days_of(batch))) as new_lines:
+            increments = new_lines.select(
+                "store_id",
+                hour_start("ordered_at").alias("hour_start"),
+                F.lit(1).alias("line_count"),
+                F.col("quantity").alias("units"),
+                line_value().alias("revenue"),
             )
-        )
+            # The totals go first. A replay then finds either nothing done, or the totals
+            # committed under this batch's name and only the ledger left to complete.
+            self.totals.merge(increments, _add_up_hours, batch=str(batch_id))
+            self.seen.append(new_lines)
 
     def read(self) -> DataFrame:
         return self.totals.read()
 
 
+@dataclass
 class CategoryRevenue(StreamJob):
-    """Payments and revenue per film category. `catalog` has the rentals, copies and categories.
-
-    Each batch's totals are added to the stored ones in the same commit that records the batch
-    as done.
-    """
+    """Payments and revenue per film category. `catalog` has the rentals, copies and categories."""
 
     name = "category_revenue"
+    catalog: Source = field(kw_only=True)
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        inbox: str,
-        root: str,
-        files_per_batch: int = FILES_PER_BATCH,
-        *,
-        catalog: Source,
-    ):
-        super().__init__(spark, inbox, root, files_per_batch)
-        self.catalog = catalog
-        self.totals = KeyedTable(spark, f"{root}/current/{self.name}", ["category_name"])
+    @cached_property
+    def totals(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.root}/current/{self.name}", ["category_name"])
 
     def stream(self) -> DataFrame:
         return self.arrivals("payment").select("rental_id", "amount")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.totals.merge(category_payments(self.catalog, batch), _add_up, batch=str(batch_id))
+        increments = category_payments(self.catalog, batch)
+        self.totals.merge(increments, _add_up_categories, batch=str(batch_id))
 
     def read(self) -> DataFrame:
         return self.totals.read()
 
 
-def _add_up(totals: DataFrame) -> DataFrame:
+def _add_up_hours(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("store_id", "hour_start").agg(
+        F.sum("line_count").alias("line_count"),
+        total("units").alias("units"),
+        money_total("revenue").alias("revenue"),
+    )
+
+
+def _add_up_categories(totals: DataFrame) -> DataFrame:
     return totals.groupBy("category_name").agg(
         F.sum("payment_count").alias("payment_count"), money_total("revenue").alias("revenue")
     )
