@@ -1,4 +1,4 @@
-"""Helpers for building small inputs and for comparing results with reference SQL."""
+"""Helpers for building small inputs and for comparing results with SQL run in DuckDB."""
 
 from __future__ import annotations
 

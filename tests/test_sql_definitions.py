@@ -1,4 +1,4 @@
-"""Every job that has reference SQL gives the same rows as that SQL does in DuckDB."""
+"""Every job that has a SQL definition gives the same rows as that SQL does in DuckDB."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from tillhouse.plans import bronze, gold_tables, refresh, silver, star
 from tillhouse.reports import REPORTS
 
 
-def reference_sql(job) -> str | None:
+def sql_definition(job) -> str | None:
     """The constant that is named after a job, beside it or among the star schema's."""
     name = f"{job.__name__.removeprefix('approx_').upper()}_SQL"
     return getattr(sys.modules[job.__module__], name, None) or getattr(star, name, None)
@@ -29,14 +29,14 @@ LOADS = [
     gold_tables.silver_to_gold,
     refresh.warehouse_refresh,
 ]
-EXACT_REPORTS = [report for report in REPORTS.values() if reference_sql(report)]
+EXACT_REPORTS = [report for report in REPORTS.values() if sql_definition(report)]
 
 
 @pytest.mark.parametrize("data", ["samples", "odd"])
 @pytest.mark.parametrize("job", LOADS + EXACT_REPORTS, ids=lambda job: job.__name__)
-def test_job_matches_its_reference_sql(spark, request, job, data):
+def test_job_matches_its_sql_definition(spark, request, job, data):
     folder = request.getfixturevalue(data)
-    assert_matches_sql(job(spark, folder), folder, reference_sql(job))
+    assert_matches_sql(job(spark, folder), folder, sql_definition(job))
 
 
 @pytest.mark.parametrize("name", REPORTS)

@@ -50,11 +50,11 @@ def payments_per_film(
     )
 
 
-def film_categories(spark: SparkSession, source: Source, how: str = "inner") -> DataFrame:
+def film_categories(spark: SparkSession, source: Source) -> DataFrame:
     """`film_id` and `category_name` for each row of the bridge table, repeats included."""
     film_category, category = read_tables(spark, source, "film_category", "category")
     names = category.select("category_id", F.col("name").alias("category_name"))
-    return lookup_join(film_category, names, "category_id", how).select("film_id", "category_name")
+    return lookup_join(film_category, names, "category_id").select("film_id", "category_name")
 
 
 def named_categories(spark: SparkSession, source: Source) -> DataFrame:

@@ -10,7 +10,7 @@ from tillhouse.functions.dates import month_start
 from tillhouse.functions.nulls import filled
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.ranking import largest_first
-from tillhouse.sources.tables import Source, read_table
+from tillhouse.sources.tables import Source, read_table, read_tables
 
 
 def films_per_category(spark: SparkSession, source: Source) -> DataFrame:
@@ -19,8 +19,14 @@ def films_per_category(spark: SparkSession, source: Source) -> DataFrame:
     Films with an unknown category form one group with a null name, and unused categories are
     absent. Repeated bridge rows count again.
     """
-    films = film_categories(spark, source, "left")
-    counts = films.groupBy("category_name").agg(F.count("film_id").alias("num_films"))
+    film_category, category = read_tables(spark, source, "film_category", "category")
+    counts = (
+        film_category.groupBy("category_id")
+        .agg(F.count("film_id").alias("num_films"))
+        .join(category, "category_id", "left")
+        .groupBy(F.col("name").alias("category_name"))
+        .agg(F.sum("num_films").alias("num_films"))
+    )
     return largest_first(counts, "num_films", "category_name")
 
 

@@ -17,7 +17,8 @@ from tillhouse.parallel import run_together
 # Chances are rounded so that the order in which partitions were summed does not show.
 CHANCE_DIGITS = 6
 
-POINTS_PER_TASK = 25_000
+MIN_TASKS = 8
+POINTS_PER_TASK = 500_000
 
 
 def predict_chance(
@@ -53,7 +54,8 @@ def cluster(
     vectors = points.select(key, array_to_vector(F.col("position")).alias("features"))
     # The first centres are picked by position in a partition. Laying the rows out by key makes
     # the result depend on the data alone, not on its order or on the size of the cluster.
-    laid_out = vectors.repartition(ceil(rows / POINTS_PER_TASK), key).sortWithinPartitions(key)
+    tasks = max(MIN_TASKS, ceil(rows / POINTS_PER_TASK))
+    laid_out = vectors.repartition(tasks, key).sortWithinPartitions(key)
 
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=count, maxIter=iterations, seed=seed, predictionCol="cluster").fit(laid_out)

@@ -14,7 +14,7 @@ from tillhouse.operators.joins import lookup_join
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import union_all
 
-ITERATIONS_PER_SAVE = 2
+ITERATIONS_PER_SAVE = 5
 LEVELS_PER_MERGE = 32
 
 

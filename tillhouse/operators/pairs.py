@@ -17,9 +17,12 @@ from tillhouse.sources.tables import small_table, union_all
 # Groups up to this size are small. Larger ones are only ever handled in pieces of about this size.
 PIECE_SIZE = 64
 
+# These two only divide the work between two exact methods; results do not depend on them.
 MAX_SET_ASIDE = 16
 MASK_BITS = 63
 
+PAIR = ["item_a", "item_b"]
+
 
 def frequent_pairs(members: DataFrame, min_together: int) -> DataFrame:
     """Every pair `item_a` < `item_b` that is `together` in at least `min_together` groups.
@@ -29,21 +32,39 @@ def frequent_pairs(members: DataFrame, min_together: int) -> DataFrame:
     pair, and the groups set aside are only probed for the pairs that can still qualify. This is
     prefix filtering (Chaudhuri, Ganti and Kaushik, 2006).
     """
-    common = members.groupBy("item").count().where(F.col("count") >= min_together)
-    sized = materialize(_with_sizes(lookup_join(members, common, "item", "left_semi")))
-    small = sized.where(F.col("size") <= PIECE_SIZE)
-    large = sized.where(F.col("size") > PIECE_SIZE)
     allowance = min(min_together - 1, MAX_SET_ASIDE)
+    is_large = F.col("size") > PIECE_SIZE
+    sized = _with_sizes(members, materialize(_large_groups(members)))
+    common = (
+        sized.groupBy("item")
+        .agg(F.count("*").alias("groups"), F.count_if(is_large).alias("large_groups"))
+        .where(F.col("groups") >= min_together)
+        .select("item", F.least("large_groups", F.lit(allowance)).alias("aside"))
+    )
+    tagged = lookup_join(sized, common, "item").withColumn("member", F.struct("item", "aside"))
+    large = materialize(tagged.where(is_large))
     set_aside = top_per_group(large, ["item"], [F.desc("size"), "group"], allowance)
-    remaining = large.join(set_aside, ["group", "item"], "left_anti").drop("size")
-    candidates = (
-        _meetings(small.unionByName(materialize(_with_sizes(remaining))))
-        .groupBy("item_a", "item_b")
+    remaining = materialize(large.join(set_aside, ["group", "item"], "left_anti").drop("size"))
+    meetings = _within_pieces(tagged.where(~is_large)).unionByName(_meetings(remaining))
+    # All items rank groups alike, so the groups that a pair shares but was not counted in are
+    # no more than either item set aside.
+    hopeful = materialize(
+        meetings.groupBy(
+            F.col("a.item").alias("item_a"),
+            F.col("b.item").alias("item_b"),
+            F.least("a.aside", "b.aside").alias("uncounted"),
+        )
         .agg(F.count("*").alias("together"))
-        .where(F.col("together") >= min_together - allowance)
+        .where(F.col("together") + F.col("uncounted") >= min_together)
+    )
+    missed = _shared_groups_set_aside(hopeful.where(F.col("uncounted") > 0), set_aside, large)
+    return (
+        hopeful.drop("uncounted")
+        .unionByName(missed.select(*PAIR, F.lit(1).alias("together")))
+        .groupBy(*PAIR)
+        .agg(F.sum("together").alias("together"))
+        .where(F.col("together") >= min_together)
     )
-    counted = _add_groups_set_aside(candidates, set_aside, large, min_together)
-    return counted.where(F.col("together") >= min_together)
 
 
 def partner_counts(members: DataFrame) -> DataFrame:
@@ -53,94 +74,92 @@ def partner_counts(members: DataFrame) -> DataFrame:
     have the same partners there, so those are counted once per mask. Partners from all other
     groups are added if the two masks have no bit in common.
     """
-    sizes = members.groupBy("group").agg(F.count("*").alias("size"))
-    largest = sizes.where(F.col("size") > PIECE_SIZE).orderBy(F.desc("size"), "group")
+    largest = _large_groups(members).orderBy(F.desc("size"), "group").take(MASK_BITS)
     bits = small_table(
         members.sparkSession,
-        [(row.group, 1 << place) for place, row in enumerate(largest.take(MASK_BITS))],
+        [(row.group, 1 << place) for place, row in enumerate(largest)],
         f"group {members.schema['group'].dataType.simpleString()}, bit bigint",
     )
-    flagged = materialize(_with_sizes(members).join(F.broadcast(bits), "group", "left"))
-    masks = materialize(
-        flagged.groupBy("item").agg(F.coalesce(F.bit_or("bit"), F.lit(0)).alias("mask"))
-    )
-
-    pairs = _meetings(flagged.where(F.col("bit").isNull())).distinct()
-    for side in "ab":
-        pairs = lookup_join(pairs, masks.toDF(f"item_{side}", f"mask_{side}"), f"item_{side}")
-    elsewhere = pairs.where(F.col("mask_a").bitwiseAND(F.col("mask_b")) == 0).select(
-        F.explode(F.array("item_a", "item_b")).alias("item"), F.lit(1).alias("partners")
-    )
+    flagged = members.join(F.broadcast(bits), "group", "left")
+    masks = materialize(flagged.groupBy("item").agg(F.zeroifnull(F.bit_or("bit")).alias("mask")))
     in_largest = lookup_join(masks, _reach_of_masks(masks), "mask", "left").select(
-        "item", F.coalesce(F.col("reach") - 1, F.lit(0)).alias("partners")
+        "item", F.zeroifnull(F.col("reach") - 1).alias("partners")
+    )
+    others = lookup_join(flagged.where(F.col("bit").isNull()), masks, "item")
+    elsewhere = (
+        _meetings(materialize(others.select("group", F.struct("item", "mask").alias("member"))))
+        .where(F.col("a.mask").bitwiseAND(F.col("b.mask")) == 0)
+        .select(F.col("a.item").alias("item_a"), F.col("b.item").alias("item_b"))
+        .distinct()
+        .select(F.explode(F.array(*PAIR)).alias("item"), F.lit(1).alias("partners"))
     )
     both = in_largest.unionByName(elsewhere)
     return both.groupBy("item").agg(F.sum("partners").alias("partners"))
 
 
-def _with_sizes(members: DataFrame) -> DataFrame:
-    return lookup_join(members, members.groupBy("group").agg(F.count("*").alias("size")), "group")
+def _large_groups(members: DataFrame) -> DataFrame:
+    sizes = members.groupBy("group").agg(F.count("*").alias("size"))
+    return sizes.where(F.col("size") > PIECE_SIZE)
 
 
-def _meetings(sized: DataFrame) -> DataFrame:
-    """A row `item_a` < `item_b` each time two items meet in one of these groups.
+def _with_sizes(members: DataFrame, large_groups: DataFrame) -> DataFrame:
+    """Add each group's `size`, where all small groups count as `PIECE_SIZE`."""
+    return lookup_join(members, large_groups, "group", "left").fillna({"size": PIECE_SIZE})
 
-    A group above `PIECE_SIZE` is hashed into pieces, and each two pieces form a tile that any
-    task may take. No array and no unit of work grows with the group.
-    """
+
+def _meetings(members: DataFrame) -> DataFrame:
+    """A row `a` < `b` each time two values of `member` meet in a `group` of a stored table."""
+    large_groups = materialize(_large_groups(members))
+    sized = _with_sizes(members, large_groups)
+    if large_groups.isEmpty():
+        return _within_pieces(sized)
+    return _within_pieces(sized).unionByName(_across_pieces(sized))
+
+
+def _pieces(sized: DataFrame) -> DataFrame:
+    """Hash each group into as many `pieces` as keep the `members` arrays near `PIECE_SIZE`."""
     count = F.ceil(F.col("size") / PIECE_SIZE)
-    pieces = sized.groupBy(
-        "group", count.alias("pieces"), F.pmod(F.xxhash64("item"), count).alias("piece")
-    ).agg(F.collect_list("item").alias("items"))
-    within = pieces.select("items", F.posexplode("items").alias("position", "one")).select(
-        "one", F.explode(F.slice("items", 1, F.col("position"))).alias("other")
+    return sized.groupBy(
+        "group", count.alias("pieces"), F.pmod(F.xxhash64("member"), count).alias("piece")
+    ).agg(F.collect_list("member").alias("members"))
+
+
+def _within_pieces(sized: DataFrame) -> DataFrame:
+    return (
+        _pieces(sized)
+        .select(F.sort_array("members").alias("members"))
+        .select("members", F.posexplode("members").alias("position", "b"))
+        .select(F.explode(F.slice("members", 1, F.col("position"))).alias("a"), "b")
     )
+
+
+def _across_pieces(sized: DataFrame) -> DataFrame:
+    """Each two pieces of a group form a tile of bounded size, which any task may take."""
+    pieces = _pieces(sized.where(F.col("size") > PIECE_SIZE))
     with_later = pieces.where(F.col("piece") < F.col("pieces") - 1).withColumn(
         "later", F.explode(F.sequence(F.col("piece") + 1, F.col("pieces") - 1))
     )
-    later = pieces.where(F.col("piece") > 0).select(
-        "group", F.col("piece").alias("later"), F.col("items").alias("others")
-    )
+    later = pieces.select("group", F.col("piece").alias("later"), F.col("members").alias("others"))
     # Tiles are small but expand a lot, so the task count must not be chosen by their size.
     tasks = int(sized.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    across = (
+    return (
         with_later.repartition(tasks, "group", "later")
         .join(later, ["group", "later"])
-        .select("others", F.explode("items").alias("one"))
+        .select("others", F.explode("members").alias("one"))
         .select("one", F.explode("others").alias("other"))
-    )
-    return within.unionByName(across).select(
-        F.least("one", "other").alias("item_a"), F.greatest("one", "other").alias("item_b")
+        .select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
     )
 
 
-def _add_groups_set_aside(
-    candidates: DataFrame, set_aside: DataFrame, large: DataFrame, min_together: int
-) -> DataFrame:
-    """Complete the counts of the pairs that the groups set aside could lift to the threshold."""
-    per_item = set_aside.groupBy("item").agg(F.collect_list("group"))
-    for side in "ab":
-        lists = per_item.toDF(f"item_{side}", f"aside_{side}")
-        candidates = lookup_join(candidates, lists, f"item_{side}", "left")
-    both_have_some = F.col("aside_a").isNotNull() & F.col("aside_b").isNotNull()
-    # All items rank groups alike, so the uncounted groups of a pair fit in the shorter list.
-    at_most = F.when(both_have_some, F.least(F.size("aside_a"), F.size("aside_b"))).otherwise(0)
-    hopeful = materialize(
-        candidates.where(F.col("together") + at_most >= min_together).select(
-            "item_a", "item_b", "together", F.array_union("aside_a", "aside_b").alias("unchecked")
-        )
-    )
-    probes = hopeful.select("item_a", "item_b", F.explode("unchecked").alias("group"))
-    for item in ("item_a", "item_b"):
-        held = large.withColumnRenamed("item", item)
-        probes = lookup_join(probes, held, ["group", item], "left_semi")
-    found = probes.select("item_a", "item_b", F.lit(1).alias("together"))
-    return (
-        hopeful.drop("unchecked")
-        .unionByName(found)
-        .groupBy("item_a", "item_b")
-        .agg(F.sum("together").alias("together"))
-    )
+def _shared_groups_set_aside(pairs: DataFrame, set_aside: DataFrame, large: DataFrame) -> DataFrame:
+    """A row for each group that holds both items of a pair, and that either of them set aside."""
+    found = []
+    for one, other in (PAIR, reversed(PAIR)):
+        its_groups = set_aside.select("group", F.col("item").alias(one))
+        probes = lookup_join(pairs.select(PAIR), its_groups, one)
+        held = large.select("group", F.col("item").alias(other))
+        found.append(lookup_join(probes, held, ["group", other], "left_semi"))
+    return union_all(found).distinct()
 
 
 def _reach_of_masks(masks: DataFrame) -> DataFrame:
@@ -150,8 +169,8 @@ def _reach_of_masks(masks: DataFrame) -> DataFrame:
         return classes
     positions = F.sequence(F.lit(0), F.lit(MASK_BITS - 1))
     set_bits = F.filter(positions, lambda position: F.getbit("mask", position) == 1)
-    by_bit = classes.select(F.explode(set_bits).alias("group"), F.col("mask").alias("item"))
-    overlapping = _meetings(materialize(_with_sizes(by_bit))).distinct()
+    by_bit = classes.select(F.explode(set_bits).alias("group"), F.col("mask").alias("member"))
+    overlapping = _meetings(materialize(by_bit)).distinct()
     both_ways = overlapping.toDF("mask", "other").unionByName(overlapping.toDF("other", "mask"))
     neighbours = lookup_join(both_ways, classes.toDF("other", "reach"), "other").drop("other")
-    return union_all([classes, neighbours]).groupBy("mask").agg(F.sum("reach").alias("reach"))
+    return classes.unionByName(neighbours).groupBy("mask").agg(F.sum("reach").alias("reach"))

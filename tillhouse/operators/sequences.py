@@ -18,6 +18,7 @@ from tillhouse.sources.scratch import materialize
 Values = Mapping[str, Column]
 
 _BLOCK = "_block"
+_WHOLE_TABLE = "_whole_table"
 
 
 @dataclass(frozen=True)
@@ -31,12 +32,14 @@ class OrderedRows:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedRows:
         # Block borders come from sampling, so they are stored before anything depends on them.
-        ranges = rows.repartitionByRange(*keys, *order)
-        return cls(materialize(ranges.withColumn(_BLOCK, F.spark_partition_id())), keys, order)
+        blocks = rows.repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id())
+        if not keys:
+            blocks, keys = blocks.withColumn(_WHOLE_TABLE, F.lit(0)), [_WHOLE_TABLE]
+        return cls(materialize(blocks), keys, order)
 
     @property
     def rows(self) -> DataFrame:
-        return self.blocks.drop(_BLOCK)
+        return self.blocks.drop(_BLOCK, _WHOLE_TABLE)
 
     def where(self, condition: Column) -> OrderedRows:
         return replace(self, blocks=self.blocks.where(condition))

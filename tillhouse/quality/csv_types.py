@@ -103,7 +103,7 @@ def _safe_type(column: Row) -> str:
     return f"decimal({width},{column.places})"
 
 
-# The timestamp columns of each table, which the reference SQL has to print as the files do.
+# The timestamp columns of each table, which the SQL below has to print as the files do.
 _TIME_COLUMNS = {
     "order_lines": ("ordered_at", "recorded_at"),
     "shoppers": ("updated_at",),
