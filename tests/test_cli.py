@@ -9,7 +9,7 @@ import pytest
 from tests.support import assert_matches_sql, write_table
 from tillhouse.cli import main
 from tillhouse.plans.refresh import WAREHOUSE_REFRESH_SQL
-from tillhouse.quality.rules import Require, Unique
+from tillhouse.quality.rules import Require, Screen, Unique
 from tillhouse.settings import Settings
 from tillhouse.sources.lake import Lake
 
@@ -30,6 +30,18 @@ def test_refresh(command, odd):
     assert_matches_sql(command("refresh", "2021-05-08"), odd, WAREHOUSE_REFRESH_SQL)
 
 
+def test_refresh_one_layer_at_a_time(command):
+    words = ["refresh", "2021-05-08", "--tables", "dim_stores", "--layers"]
+    with pytest.raises(SystemExit, match="no finished snapshot"):
+        command(*words, "gold")
+    assert {row.layer for row in command(*words, "bronze").collect()} == {"bronze"}
+
+
+def test_a_report_that_writes_snapshots_needs_its_date(command):
+    with pytest.raises(SystemExit, match="run_date"):
+        command("report", "orders_quarantine")
+
+
 def test_backfill(spark, command, root):
     command("backfill", "2021-05-08", "2021-05-10")
     assert Lake(spark, root).silver.dates("out_of_stock") == [date(2021, 5, 8), date(2021, 5, 9)]
@@ -63,6 +75,7 @@ def test_settings_take_passwords_from_the_environment(spark, tmp_path, monkeypat
         source = { url = "jdbc:postgresql://db.example/shop", password_env = "SHOP_PASSWORD" }
         warehouse = { url = "jdbc:postgresql://dw.example/dw", connections = 32 }
         rules.orders = { priced = "unit_price >= 0", keyed = { unique = ["order_id"] } }
+        rules.stores = { no_id = { quarantine_unless = "store_id > 0" } }
 
         [stock_service]
         base_url = "https://stock.example"
@@ -76,10 +89,11 @@ def test_settings_take_passwords_from_the_environment(spark, tmp_path, monkeypat
         Settings.load(config)
     monkeypatch.setenv("SHOP_PASSWORD", "made-up-secret")
     loaded = Settings.load(config)
-    feed = loaded.feed(spark)
+    feed = loaded.feed(spark).feed
     assert loaded.source.password == feed.client.password == "made-up-secret"
     assert (loaded.warehouse.connections, feed.connections, feed.stores) == (32, 3, None)
     assert loaded.rules == {
-        "orders": [Require("priced", "unit_price >= 0"), Unique("keyed", ("order_id",))]
+        "orders": [Require("priced", "unit_price >= 0"), Unique("keyed", ("order_id",))],
+        "stores": [Screen("no_id", "store_id > 0")],
     }
     assert "made-up-secret" not in repr(loaded) + repr(feed)

@@ -15,7 +15,7 @@ from tillhouse.plans.refresh import DailyLoad
 from tillhouse.quality.feed_audit import empty_extract_guard
 from tillhouse.quality.gate import orders_quarantine, validation_gate
 from tillhouse.quality.reconciliation import load_reconciliation
-from tillhouse.quality.rules import Require, Unique, ValidationError
+from tillhouse.quality.rules import Require, Screen, Unique, ValidationError
 from tillhouse.sources.feed import ReplyArchive
 from tillhouse.sources.lake import Lake, MissingSnapshotError
 from tillhouse.sources.tables import order_facts, read_table
@@ -136,6 +136,18 @@ def test_rules_see_deduplicated_rows_and_a_failure_writes_nothing(spark, export,
     assert files_under(f"{root}/silver") == before
 
 
+def test_quarantined_rows_reach_neither_the_other_rules_nor_gold(spark, export, root):
+    rules = {"clients": [Unique("once", ["id"]), Screen("nameless", "fullname <> ''")]}
+    source = export(
+        shoppers=[client(1, "Ann", 1), client(1, None, 1)], lookups=[(1, "location_areas", "North")]
+    )
+    load = DailyLoad.at(spark, source, root, rules=rules)
+    load.run(SATURDAY, ["dim_clients"])
+    assert load.warehouse.read(spark, "dim_clients").collect() == [(1, "Ann", "North")]
+    set_aside = load.lake.quarantine.read("clients", SATURDAY)
+    assert set_aside.collect() == [(*client(1, None, 1), "nameless")]
+
+
 def test_feed_keys_need_only_be_unique_within_a_date(spark, export, root):
     record = '{"product_id": 7}'
     source = export(stock_feed=[reply(1, FRIDAY, record), reply(2, SUNDAY, record)])

@@ -107,6 +107,13 @@ def test_the_forecast_ignores_later_rows_and_is_never_negative(spark, odd, expor
     assert {row.forecast_units for row in store_demand_forecast(spark, returns).collect()} == {0}
 
 
+def test_one_huge_order_does_not_set_the_forecast(spark, export):
+    days = [(day, 10_000 if day == 20 else 10) for day in range(5, 26)]
+    lines = [(day, 1, 1, 1, units, None, datetime(2021, 4, day), None) for day, units in days]
+    rows = store_demand_forecast(spark, export(order_lines=lines)).collect()
+    assert all(9 < row.forecast_units < 20 for row in rows)
+
+
 def test_lapse_risk_separates_leavers_from_stayers(spark, larger_samples, root):
     rows, figures = run(client_lapse_risk, spark, larger_samples, root)
     facts = """

@@ -13,14 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.incremental.merges import MERGES
 from tillhouse.plans import star
 from tillhouse.plans.backfill import backfill_feed
+from tillhouse.plans.bronze import EmptyExtractError
 from tillhouse.plans.migration import migrate_snapshots
 from tillhouse.plans.refresh import DailyLoad
+from tillhouse.quality.rules import ValidationError
 from tillhouse.reports import REPORTS
 from tillhouse.session import build_session
 from tillhouse.settings import Settings
 from tillhouse.sources import formats
 from tillhouse.sources.feed import FEED_TABLE
-from tillhouse.sources.lake import Lake
+from tillhouse.sources.lake import Lake, MissingSnapshotError
+from tillhouse.sources.stock_client import LoginError
 from tillhouse.streaming.alerts import OrdersDuringOutage
 from tillhouse.streaming.products import ProductsUpsert
 from tillhouse.streaming.revenue import CategoryRevenue, StoreHourlyRevenue
@@ -51,7 +54,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     settings = Settings.load(options.config)
     spark = SparkSession.getActiveSession() or build_session()
-    result = options.command(spark, settings, options)
+    try:
+        result = options.command(spark, settings, options)
+    except (EmptyExtractError, LoginError, MissingSnapshotError, ValidationError) as refusal:
+        raise SystemExit(f"tillhouse: {refusal}") from refusal
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -60,7 +66,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _refresh(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> DataFrame:
     """Run or resume the daily load for one date."""
-    feed = settings.feed(spark)
+    feed = settings.feed(spark) if "bronze" in options.layers else None
     load = DailyLoad.at(
         spark, settings.source, settings.root, feed, settings.warehouse, settings.rules
     )
@@ -102,7 +108,9 @@ def _report(spark: SparkSession, settings: Settings, options: argparse.Namespace
             raise SystemExit(f"{options.name} has no parameter {name} that can be set here")
         parse = date.fromisoformat if isinstance(default, date) else type(default)
         arguments[name] = parse(text)
-    return report(spark, settings.source, **arguments)
+    if "run_date" in accepted and "run_date" not in arguments:
+        raise SystemExit(f"{options.name} stores dated output, so it needs --set run_date=...")
+    return report(spark, settings.tables(), **arguments)
 
 
 def _stream(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import total
@@ -16,6 +16,9 @@ from tillhouse.sources.tables import Source, order_facts
 # The weight of a week's sales relative to the week after it.
 WEEKLY_DECAY = 0.8
 
+# A day counts as at most this many of the store's good days, so that one huge order sets no level.
+OUTLIER_FACTOR = 3
+
 
 def store_demand_forecast(
     spark: SparkSession,
@@ -55,8 +58,10 @@ def forecast(history: DataFrame, as_of: date, days: int) -> DataFrame:
 
     The weekday shares come from all stores together, as one store's would be mostly noise.
     """
+    good_day = F.percentile_approx("units", 0.9).over(Window.partitionBy("store_id"))
+    history = history.withColumn("usual_units", F.least("units", good_day * OUTLIER_FACTOR))
     weeks_back = F.floor((F.datediff(F.lit(as_of), "day") - 1) / 7)
-    weighted = F.sum(F.col("units") * F.pow(WEEKLY_DECAY, weeks_back))
+    weighted = F.sum(F.col("usual_units") * F.pow(WEEKLY_DECAY, weeks_back))
     # Weeks without sales count as zero, but only from the store's first week on.
     weights = (1 - F.pow(WEEKLY_DECAY, F.max(weeks_back) + 1)) / (1 - WEEKLY_DECAY)
     last_week = [
@@ -69,17 +74,16 @@ def forecast(history: DataFrame, as_of: date, days: int) -> DataFrame:
     )
     horizon = each_day(as_of, as_of + timedelta(days=days - 1))
     weekday = F.weekday("forecast_date")
+    share = F.lit(_weekday_shares(history))[weekday]
     return stores.withColumn("forecast_date", horizon).select(
         "store_id",
         "forecast_date",
-        F.round(F.col("weekly_units") * F.lit(_weekday_shares(history))[weekday], 6).alias(
-            "forecast_units"
-        ),
+        F.round(F.col("weekly_units") * share, 6).alias("forecast_units"),
         F.col("last_week")[weekday].alias("last_week_units"),
     )
 
 
 def _weekday_shares(history: DataFrame) -> list[float]:
-    sold = dict(history.groupBy(F.weekday("day")).agg(F.sum("units")).collect())
+    sold = dict(history.groupBy(F.weekday("day")).agg(F.sum("usual_units")).collect())
     smoothed = [max(sold.get(weekday, 0), 0) + 1 for weekday in range(7)]
     return [units / sum(smoothed) for units in smoothed]

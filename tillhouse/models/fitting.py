@@ -32,7 +32,7 @@ def predict_chance(
     if positives in (0, count):
         return cases.withColumn(name, F.lit((positives + 1) / (count + 2)))
     vector = array_to_vector(F.array(*features).cast("array<double>")).alias("features")
-    model = LogisticRegression(maxIter=25, regParam=0.001, tol=1e-4).fit(
+    model = LogisticRegression(maxIter=25, regParam=0.01, tol=1e-4).fit(
         examples.select(vector, F.col(label).cast("double").alias("label"))
     )
     # As a plain expression, the model is applied inside generated code.

@@ -1,4 +1,4 @@
-"""Bronze: every source row and feed record exactly as it came, under its run date."""
+"""Bronze: every source row and every feed record, repeats included, under its run date."""
 
 from __future__ import annotations
 

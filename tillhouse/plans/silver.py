@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.periods import RUN_DATE
 from tillhouse.plans.bronze import land_table
-from tillhouse.quality.rules import Finding, Rule, enforce
+from tillhouse.quality.rules import Finding, Rule, Screen, broken_rule_names, enforce
 from tillhouse.sources.feed import (
     FEED_RECORDS_SQL,
     FEED_TABLE,
@@ -24,30 +24,34 @@ from tillhouse.sources.scratch import staged
 from tillhouse.sources.tables import Source
 
 
-@contextmanager
-def refined(
-    table: str, rows: DataFrame, rules: Sequence[Rule], within: Sequence[str] = ()
-) -> Iterator[tuple[DataFrame, list[Finding]]]:
-    """The distinct rows and their findings; raises `ValidationError` if they break a rule.
+def store_refined(
+    lake: Lake,
+    table: str,
+    run_date: date,
+    rows: DataFrame,
+    rules: Sequence[Rule] = (),
+    derived_from: str | None = None,
+) -> list[Finding]:
+    """Make the distinct rows one date's silver snapshot, and return what the rules found.
 
-    With rules, the distinct rows are staged, so the check and the write share one shuffle.
+    Rows that a `Screen` catches go to the quarantine with their `reasons`. If the others break a
+    rule, `ValidationError` is raised and nothing is written.
     """
-    if not rules:
-        yield rows.distinct(), []
-        return
-    with staged(rows.distinct()) as distinct:
-        yield distinct, enforce(table, distinct, rules, within)
+    with _refined(table, rows, rules) as (passed, set_aside, findings):
+        # Silver comes last, so that a finished silver snapshot implies a finished quarantine.
+        if set_aside is not None:
+            lake.quarantine.write(table, run_date, set_aside.hint("rebalance"))
+        lake.silver.write(table, run_date, passed, derived_from=derived_from)
+    return findings
 
 
 def refine(lake: Lake, table: str, run_date: date, rules: Sequence[Rule] = ()) -> None:
-    """Turn one bronze snapshot into silver. If a rule fails, silver is left as it was."""
+    """Turn one bronze snapshot into silver."""
     rows = lake.bronze.read(table, run_date)
     if table == FEED_TABLE:
         # The same record from a second fetch is a repeat.
         rows = rows.drop("reply_id")
-    origin = lake.bronze.manifest(table, run_date).load_id
-    with refined(table, rows, rules) as (distinct, _):
-        lake.silver.write(table, run_date, distinct, derived_from=origin)
+    store_refined(lake, table, run_date, rows, rules, lake.bronze.manifest(table, run_date).load_id)
 
 
 def is_refined(lake: Lake, table: str, run_date: date) -> bool:
@@ -60,8 +64,29 @@ def is_refined(lake: Lake, table: str, run_date: date) -> bool:
 
 def refine_feed(lake: Lake, records: DataFrame, rules: Sequence[Rule] = ()) -> list[date]:
     """Refine the feed records of any number of run dates in one job; return the dates stored."""
-    with refined(FEED_TABLE, records.drop("reply_id"), rules, ["run_date"]) as (distinct, _):
-        return lake.silver.write_dates(FEED_TABLE, distinct)
+    rows = records.drop("reply_id")
+    with _refined(FEED_TABLE, rows, rules, within=["run_date"]) as (passed, set_aside, _):
+        if set_aside is not None:
+            lake.quarantine.write_dates(FEED_TABLE, set_aside)
+        return lake.silver.write_dates(FEED_TABLE, passed)
+
+
+@contextmanager
+def _refined(
+    table: str, rows: DataFrame, rules: Sequence[Rule], within: Sequence[str] = ()
+) -> Iterator[tuple[DataFrame, DataFrame | None, list[Finding]]]:
+    """The distinct rows that pass, those set aside if there are screens, and the findings."""
+    if not rules:
+        yield rows.distinct(), None, []
+        return
+    screens = [rule for rule in rules if isinstance(rule, Screen)]
+    gates = [rule for rule in rules if rule not in screens]
+    reasons = broken_rule_names(screens)
+    # Staged, so that the checks and the writes share one shuffle.
+    with staged(rows.distinct()) as distinct:
+        passed = distinct.where(reasons == "")
+        set_aside = distinct.where(reasons != "").withColumn("reasons", reasons)
+        yield passed, set_aside if screens else None, enforce(table, passed, gates, within)
 
 
 def table_to_silver(

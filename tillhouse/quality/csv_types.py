@@ -7,18 +7,15 @@ Here every value is judged from its text, and a column is converted only where n
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.parallel import run_together
-from tillhouse.periods import RUN_DATE
-from tillhouse.plans.bronze import land_table
 from tillhouse.quality.profile import per_column
 from tillhouse.sources import formats
-from tillhouse.sources.lake import Lake
-from tillhouse.sources.tables import LARGE_EXPORTS, Source, union_all
+from tillhouse.sources.scratch import storage_root
+from tillhouse.sources.tables import LARGE_EXPORTS, Source, union_all, whole_table
 
 # The forms of text that have a type, from the narrowest. Anything else is "text".
 FORMS = {
@@ -47,19 +44,14 @@ def typed_columns(texts: DataFrame) -> list[Column]:
 
 
 def csv_type_inference(
-    spark: SparkSession,
-    source: Source,
-    tables: Sequence[str] = LARGE_EXPORTS,
-    run_date: date = RUN_DATE,
-    root: str | None = None,
+    spark: SparkSession, source: Source, tables: Sequence[str] = LARGE_EXPORTS
 ) -> DataFrame:
-    """Land tables as CSV and show what a reader without their schemas would make of the files."""
-    lake = Lake(spark, root)
+    """Write tables as CSV and show what a reader without their schemas would make of the files."""
+    folder = storage_root(spark)
 
     def judge(table: str) -> DataFrame:
-        land_table(lake, source, table, run_date)
-        texts = formats.reader(spark, formats.CSV).load(lake.bronze.path(table, run_date))
-        return infer_types(table, texts)
+        formats.writer(whole_table(spark, source, table), formats.CSV).save(f"{folder}/{table}")
+        return infer_types(table, formats.reader(spark, formats.CSV).load(f"{folder}/{table}"))
 
     return union_all(run_together(spark, judge, tables))
 

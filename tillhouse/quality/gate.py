@@ -7,20 +7,12 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.parallel import run_together
 from tillhouse.periods import RUN_DATE
-from tillhouse.plans.silver import refined
-from tillhouse.quality.rules import (
-    Require,
-    RulesByTable,
-    Unique,
-    ValidationError,
-    broken_rule_names,
-)
+from tillhouse.plans.silver import store_refined
+from tillhouse.quality.rules import Require, Rule, RulesByTable, Screen, Unique, ValidationError
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.scratch import staged
 from tillhouse.sources.tables import Source, small_table, whole_table
 
 log = logging.getLogger(__name__)
@@ -30,7 +22,7 @@ def key_filled(*key: str) -> Require:
     return Require("key_filled", " AND ".join(f"{column} IS NOT NULL" for column in key))
 
 
-def key_rules(*key: str) -> list[Require | Unique]:
+def key_rules(*key: str) -> list[Rule]:
     return [key_filled(*key), Unique("key_unique", key)]
 
 
@@ -46,10 +38,10 @@ STANDARD_RULES: RulesByTable = {
 }
 
 ORDER_LINE_RULES = (
-    Require("missing_key", "order_id IS NOT NULL AND product_id IS NOT NULL"),
-    Require("bad_quantity", "quantity <> 0"),
-    Require("missing_price", "unit_price IS NOT NULL"),
-    Require("bad_time", "recorded_at >= ordered_at"),
+    Screen("missing_key", "order_id IS NOT NULL AND product_id IS NOT NULL"),
+    Screen("bad_quantity", "quantity <> 0"),
+    Screen("missing_price", "unit_price IS NOT NULL"),
+    Screen("bad_time", "recorded_at >= ordered_at"),
 )
 
 
@@ -68,10 +60,10 @@ def validation_gate(
     lake = Lake(spark, root)
 
     def pass_through(table: str) -> list[tuple]:
+        rows = whole_table(spark, source, table)
         try:
-            with refined(table, whole_table(spark, source, table), rules[table]) as (rows, found):
-                lake.silver.write(table, run_date, rows)
-            return [(*finding, True) for finding in found]
+            findings = store_refined(lake, table, run_date, rows, rules[table])
+            return [(*finding, True) for finding in findings]
         except ValidationError as failure:
             log.warning("not published for %s: %s", run_date, failure)
             return [(*finding, False) for finding in failure.findings]
@@ -84,27 +76,16 @@ def validation_gate(
     )
 
 
-def quarantine(
-    lake: Lake, table: str, run_date: date, rows: DataFrame, rules: Sequence[Require]
-) -> None:
-    """Send each distinct row to silver or, with the `reasons` why not, to the quarantine."""
-    with staged(rows.distinct().withColumn("reasons", broken_rule_names(rules))) as judged:
-        passes = F.col("reasons") == ""
-        # Silver comes last, so that a finished silver snapshot implies a finished quarantine.
-        lake.quarantine.write(table, run_date, judged.where(~passes).hint("rebalance"))
-        lake.silver.write(table, run_date, judged.where(passes).drop("reasons"))
-
-
 def orders_quarantine(
     spark: SparkSession,
     source: Source,
-    rules: Sequence[Require] = ORDER_LINE_RULES,
+    rules: Sequence[Screen] = ORDER_LINE_RULES,
     run_date: date = RUN_DATE,
     root: str | None = None,
 ) -> DataFrame:
     """Let valid order lines through to silver, and return those that were set aside."""
     lake = Lake(spark, root)
-    quarantine(lake, "orders", run_date, whole_table(spark, source, "orders"), rules)
+    store_refined(lake, "orders", run_date, whole_table(spark, source, "orders"), rules)
     return lake.quarantine.read("orders", run_date)
 
 

@@ -24,6 +24,11 @@ class Require:
         return ~F.coalesce(F.expr(self.condition), F.lit(False))
 
 
+@dataclass(frozen=True)
+class Screen(Require):
+    """Rows that fail the condition are quarantined, and the rest of the table goes on."""
+
+
 @dataclass(frozen=True)
 class Unique:
     """No two rows may share a wholly non-null key. All rows with such a key fail."""
@@ -64,6 +69,8 @@ def check(
 
     Keys need only be unique among rows that agree on the `within` columns.
     """
+    if not rules:
+        return []
     required = [rule for rule in rules if isinstance(rule, Require)]
     counts = rows.agg(F.count("*"), *(F.count_if(rule.broken()) for rule in required)).first()
     broken = dict(zip(required, counts[1:], strict=True))

@@ -13,11 +13,11 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from tillhouse.quality.rules import Require, Rule, RulesByTable, Unique
+from tillhouse.quality.rules import Require, Rule, RulesByTable, Screen, Unique
 from tillhouse.sources.database import Database
 from tillhouse.sources.feed import Feed, ReplyArchive
 from tillhouse.sources.stock_client import StockClient
-from tillhouse.sources.stock_service import StockService
+from tillhouse.sources.stock_service import ArchivingFeed, StockService, WithArchivedReplies
 from tillhouse.sources.tables import Source, read_table
 
 Section = Mapping[str, Any]
@@ -65,7 +65,12 @@ class Settings:
         given = _with_password(self.stock_service)
         stores = read_table(spark, self.source, "stores") if given.pop("per_store", True) else None
         service = {key: given.pop(key) for key in ("connections", "date_format") if key in given}
-        return StockService(StockClient(**given), stores, **service)
+        live = StockService(StockClient(**given), stores, **service)
+        return ArchivingFeed(live, self.root)
+
+    def tables(self) -> Source:
+        """What reports read: the source, with the replies kept from a live stock service."""
+        return WithArchivedReplies(self.source, self.root) if self.stock_service else self.source
 
 
 def _with_password(section: Section) -> dict[str, Any]:
@@ -78,5 +83,11 @@ def _with_password(section: Section) -> dict[str, Any]:
 
 
 def _rule(name: str, rule: str | Section) -> Rule:
-    """A rule is written as a SQL condition, or as `{ unique = [columns] }`."""
-    return Require(name, rule) if isinstance(rule, str) else Unique(name, tuple(rule["unique"]))
+    match rule:
+        case str(condition):
+            return Require(name, condition)
+        case {"quarantine_unless": str(condition)}:
+            return Screen(name, condition)
+        case {"unique": list(key)}:
+            return Unique(name, tuple(key))
+    raise ValueError(f"rule {name} must be a condition, or have quarantine_unless or unique")

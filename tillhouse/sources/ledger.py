@@ -1,4 +1,4 @@
-"""An append-only Parquet table that remembers which rows a stream has delivered."""
+"""An append-only Parquet table by day, which can tell the rows it has not seen before."""
 
 from __future__ import annotations
 

@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.nulls import filled
+from tillhouse.sources.feed import Feed
+from tillhouse.sources.ledger import Ledger
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.stock_client import StockClient
-from tillhouse.sources.tables import SCHEMAS
+from tillhouse.sources.tables import SCHEMAS, Source, whole_table
 
 
 @dataclass(frozen=True)
@@ -47,3 +50,33 @@ class StockService:
         replies = questions.mapInArrow(partial(self.client.fetch, token), SCHEMAS["stock_feed"])
         own_id = F.xxhash64("store_id", "request_date", "fetched_at")
         return replies.withColumn("reply_id", F.coalesce("reply_id", own_id))
+
+
+@dataclass(frozen=True)
+class ArchivingFeed:
+    """A feed that also keeps every raw reply, good or bad, under `<root>/replies`."""
+
+    feed: Feed
+    root: str
+
+    def replies(self, spark: SparkSession, dates: Sequence[date]) -> DataFrame:
+        fetched = materialize(self.feed.replies(spark, dates))
+        _archive(spark, self.root).append(fetched)
+        return fetched
+
+
+@dataclass(frozen=True)
+class WithArchivedReplies:
+    """The tables of a source, plus the replies that an `ArchivingFeed` kept as `stock_feed`."""
+
+    source: Source
+    root: str
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        if table == "stock_feed":
+            return _archive(spark, self.root).read()
+        return whole_table(spark, self.source, table)
+
+
+def _archive(spark: SparkSession, root: str) -> Ledger:
+    return Ledger(spark, f"{root}/replies", SCHEMAS["stock_feed"], "request_date")
