@@ -61,6 +61,14 @@ def test_a_ledger_completes_a_batch_that_was_half_written(spark, root):
     assert bag(ledger.read([None])) == bag(rows[3:])
 
 
+def test_a_ledger_ignores_task_output_that_a_killed_application_left(spark, root):
+    ledger = Ledger(spark, root, "day date, value int", "day")
+    batch = small_table(spark, [(date(2021, 5, 8), 1)], ledger.schema)
+    batch.write.partitionBy("day").parquet(f"{root}/_temporary/0/task_0001_m_000000")
+    ledger.add(batch)
+    assert bag(ledger.read()) == bag(batch)
+
+
 def test_an_older_client_row_never_replaces_a_newer_one(spark, export, root):
     old, new = datetime(2021, 1, 1), datetime(2021, 5, 1)
     areas = [(1, "location_areas", label) for label in ("b", "a", None)]

@@ -23,7 +23,7 @@ def refresh_table(load: DailyLoad, table: str, run_date: date) -> DataFrame:
     """Take one gold table through all three layers and return what the warehouse then holds."""
     load.run(run_date, [table])
     published = load.warehouse.read(load.lake.spark, table)
-    return published.orderBy(star.DIMENSIONS[table].key) if table in star.DIMENSIONS else published
+    return published.orderBy(published.columns) if table in star.DIMENSIONS else published
 
 
 def dim_clients(

@@ -112,7 +112,8 @@ def feed_to_silver(
     records = reply_records(archived_replies(spark, source)).select(
         F.col("request_date").alias("run_date"), "store_id", *RECORD_FIELDS
     )
-    dates = refine_feed(lake, records, rules)
+    with staged(records) as parsed:
+        dates = refine_feed(lake, parsed, rules)
     stored = lake.silver.read_dates(FEED_TABLE, dates) if dates else records.limit(0)
     return stored.select(records.columns)
 

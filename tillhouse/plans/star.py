@@ -94,7 +94,7 @@ def build(spark: SparkSession, silver: Source, gold_table: str) -> DataFrame:
         table, renamed = FACTS[gold_table]
         return read_table(spark, silver, table).withColumnsRenamed(renamed)
     dimension = DIMENSIONS[gold_table]
-    return dimension.build(spark, silver).orderBy(dimension.key)
+    return dimension.build(spark, silver).orderBy(*dimension.columns)
 
 
 def labels(spark: SparkSession, source: Source, lookup: str) -> DataFrame:

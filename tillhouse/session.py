@@ -25,6 +25,7 @@ SETTINGS = {
 # For small data on one machine, where the fixed cost of a task outweighs its work.
 LOCAL_SETTINGS = {
     "spark.buffer.pageSize": "2m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     "spark.ui.showConsoleProgress": "false",

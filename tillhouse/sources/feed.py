@@ -45,8 +45,7 @@ class ReplyArchive:
     source: Source
 
     def replies(self, spark: SparkSession, dates: Sequence[date]) -> DataFrame:
-        archived = read_table(spark, self.source, "stock_feed")
-        return archived.where(F.col("request_date").isin(list(dates)))
+        return archived_replies(spark, self.source).where(F.col("request_date").isin(list(dates)))
 
 
 def archived_replies(spark: SparkSession, source: Source) -> DataFrame:

@@ -81,8 +81,10 @@ class KeyedTable:
         self, state: dict[str, Any], kept: list[str], rows: DataFrame, batch: str | None
     ) -> None:
         folder = f"merge-{uuid.uuid4().hex}"
-        # The hash lets the rows of a single heavy key span several ranges.
-        ranges = rows.repartitionByRange(*self.keys, F.xxhash64(*rows.columns))
+        # The hash lets the rows of one heavy key span several ranges. It leaves sketches out,
+        # whose bytes may come out differently when a lost task is run again.
+        stable = [name for name, kind in rows.dtypes if kind != "binary"]
+        ranges = rows.repartitionByRange(*self.keys, F.xxhash64(*stable))
         ranges.sortWithinPartitions(*self.keys).write.parquet(f"{self.root}/{folder}")
         files = kept + self._list(folder)
         self._log.commit(state, files=files, schema=rows.schema.jsonValue(), batch=batch)

@@ -60,7 +60,9 @@ class Layer:
 
     def dates(self, table: str) -> list[date]:
         """The dates with a finished snapshot, oldest first."""
-        return [day for day in self._folder_dates(table) if self.has(table, day)]
+        folders = filter(None, map(DATE_FOLDER.fullmatch, self._files.names(self.path(table))))
+        started = (date.fromisoformat(folder[1]) for folder in folders)
+        return [day for day in started if self.has(table, day)]
 
     def manifest(self, table: str, run_date: date) -> Manifest:
         if not self.has(table, run_date):
@@ -85,10 +87,13 @@ class Layer:
     ) -> list[date]:
         """Replace, in one job, the snapshot of each `run_date` in the rows; return those dates.
 
-        Regrouping gives a quiet date one file and spreads a busy date over many tasks. Rows that
-        were read from files of one date each can do without that shuffle.
+        The rows are scanned twice, so they should come from a stored table. Regrouping gives a
+        quiet date one file and spreads a busy date over many tasks. Rows that were read from
+        files of one date each can do without that shuffle.
         """
-        leftovers = self._unfinished(table)
+        dates = sorted(row.run_date for row in rows.select("run_date").distinct().collect())
+        if not dates:
+            return dates
         by_date = rows.hint("rebalance", "run_date") if regroup else rows
         (
             formats.writer(by_date, file_format)
@@ -97,13 +102,6 @@ class Layer:
             .partitionBy("run_date")
             .save(self.path(table))
         )
-        # A replaced folder has lost its manifest, and has other files than a failed run left.
-        dates = [
-            day
-            for day in self._folder_dates(table)
-            if not self.has(table, day)
-            and (day not in leftovers or self._files.names(self.path(table, day)) != leftovers[day])
-        ]
         self.finish(table, dates, rows.drop("run_date").schema, file_format)
         return dates
 
@@ -164,15 +162,6 @@ class Layer:
         """One date of this layer as a source for reports and for the star schema."""
         return LayerDate(self, run_date)
 
-    def _folder_dates(self, table: str) -> list[date]:
-        found = map(DATE_FOLDER.fullmatch, self._files.names(self.path(table)))
-        return [date.fromisoformat(folder[1]) for folder in found if folder]
-
-    def _unfinished(self, table: str) -> dict[date, list[str]]:
-        """The files of each date whose folder has no manifest."""
-        dates = [day for day in self._folder_dates(table) if not self.has(table, day)]
-        return {day: self._files.names(self.path(table, day)) for day in dates}
-
 
 @dataclass(frozen=True)
 class LayerDate:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable
 from datetime import date
 
@@ -59,7 +60,10 @@ class Ledger:
     def append(self, rows: DataFrame) -> None:
         """Store the rows without looking for repeats."""
         by_day = rows.select(self.columns).hint("rebalance", self.day)
-        by_day.write.mode("append").partitionBy(self.day).parquet(self.root)
+        # Hadoop commits all task output under the attempt's number, which is 0 by default. That
+        # would include whatever an application that was killed in mid-write left behind.
+        files = by_day.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        files.mode("append").partitionBy(self.day).parquet(self.root)
 
     def add(self, rows: DataFrame) -> list[date | None]:
         """Store the rows that are not stored yet, and return the days of all rows given."""

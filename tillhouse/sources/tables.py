@@ -137,7 +137,7 @@ def spread(scan: DataFrame, *columns: str) -> DataFrame:
     A large table has more splits than there are cores, and is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *columns) if scan.rdd.getNumPartitions() * 2 < cores else scan
+    return scan.repartition(cores, *columns) if scan.rdd.getNumPartitions() < cores else scan
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:

@@ -13,7 +13,7 @@ from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.lake import Lake, Layer
 from tillhouse.sources.ledger import Ledger
 from tillhouse.sources.scratch import staged
-from tillhouse.sources.tables import SCHEMAS
+from tillhouse.sources.tables import SCHEMAS, spread
 from tillhouse.streaming.job import StreamJob
 
 
@@ -39,11 +39,12 @@ class FeedToSilver(StreamJob):
         return KeyedTable(self.spark, f"{self.root}/quarantine/stock_replies", ["reply_id"])
 
     def stream(self) -> DataFrame:
-        replies = classify_replies(self.arrivals("stock_feed"))
-        return replies.withColumn("body", F.when(F.col("outcome").isin(*FAULTS), F.col("body")))
+        return self.arrivals("stock_feed")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with staged(batch) as replies:
+        classified = classify_replies(spread(batch, "reply_id"))
+        body_if_faulty = F.when(F.col("outcome").isin(*FAULTS), F.col("body"))
+        with staged(classified.withColumn("body", body_if_faulty)) as replies:
             run_together(self.spark, lambda step: step(replies), [self._keep, self._reject])
 
     def read(self) -> DataFrame:
