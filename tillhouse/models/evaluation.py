@@ -37,6 +37,6 @@ def risk_figures(scored: DataFrame, risk: str, outcome: str) -> Figures:
     cases, positives = scored.agg(F.count("*"), F.count_if(outcome)).first()
     area = None
     if 0 < positives < cases:
-        judge = BinaryClassificationEvaluator(rawPredictionCol=risk, labelCol=outcome, numBins=0)
-        area = judge.evaluate(scored.select(risk, F.col(outcome).cast("double")))
+        measure = BinaryClassificationEvaluator(rawPredictionCol=risk, labelCol=outcome, numBins=0)
+        area = measure.evaluate(scored.select(risk, F.col(outcome).cast("double")))
     return {"cases": cases, "positives": positives, "area_under_roc": area}

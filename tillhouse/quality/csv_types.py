@@ -49,11 +49,11 @@ def csv_type_inference(
     """Write tables as CSV and show what a reader without their schemas would make of the files."""
     folder = storage_root(spark)
 
-    def judge(table: str) -> DataFrame:
+    def inspect(table: str) -> DataFrame:
         formats.writer(whole_table(spark, source, table), formats.CSV).save(f"{folder}/{table}")
         return infer_types(table, formats.reader(spark, formats.CSV).load(f"{folder}/{table}"))
 
-    return union_all(run_together(spark, judge, tables))
+    return union_all(run_together(spark, inspect, tables))
 
 
 def _is(text: Column, pattern: str) -> Column:
