@@ -39,6 +39,11 @@ def test_job_matches_its_sql_definition(spark, request, job, data):
     assert_matches_sql(job(spark, folder), folder, sql_definition(job))
 
 
+@pytest.mark.parametrize("name", ["product_communities", "outage_risk", "department_suggestions"])
+def test_model_copes_with_odd_rows(spark, odd, name):
+    assert REPORTS[name](spark, odd).collect()
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_report_copes_with_empty_tables(spark, empty, name):
     one_row_per_column_or_rule = {

@@ -58,7 +58,9 @@ def cluster(
     laid_out = vectors.repartition(tasks, key).sortWithinPartitions(key)
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=count, maxIter=iterations, seed=seed, predictionCol="cluster").fit(laid_out)
+        # The block solver fails when there are fewer distinct points than clusters.
+        learner = KMeans(k=count, maxIter=iterations, seed=seed, solver="row")
+        return learner.setPredictionCol("cluster").fit(laid_out)
 
     models = run_together(points.sparkSession, fit, range(restarts))
     best = min(models, key=lambda model: round(model.summary.trainingCost / rows, 9))

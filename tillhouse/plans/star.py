@@ -13,7 +13,7 @@ from tillhouse.sources.feed import FEED_TABLE
 from tillhouse.sources.tables import LOOKUP_COLUMNS, Source, read_table
 
 # The column with which other tables refer to each lookup table.
-REFERENCES = {
+FOREIGN_KEYS = {
     "aisles": "aisle_id",
     "departments": "department_id",
     "store_types": "store_type_id",
@@ -44,9 +44,9 @@ class Dimension:
         """Inner joins: a row without a lookup entry drops out, and repeated ids multiply rows."""
         rows = read_table(spark, source, self.table)
         own = [name for name in self.columns.values() if name not in self.label_columns()]
-        rows = rows.select(*own, *(REFERENCES[lookup] for lookup in self.lookups))
+        rows = rows.select(*own, *(FOREIGN_KEYS[lookup] for lookup in self.lookups))
         for lookup in self.lookups:
-            rows = lookup_join(rows, labels(spark, source, lookup), REFERENCES[lookup])
+            rows = lookup_join(rows, labels(spark, source, lookup), FOREIGN_KEYS[lookup])
         return rows.select(*self.columns.values()).toDF(*self.columns)
 
     def label_columns(self) -> list[str]:
@@ -100,16 +100,17 @@ def build(spark: SparkSession, silver: Source, gold_table: str) -> DataFrame:
 def labels(spark: SparkSession, source: Source, lookup: str) -> DataFrame:
     """A lookup table's label, keyed by the column name that refers to it."""
     own_id, label = LOOKUP_COLUMNS[lookup]
-    return read_table(spark, source, lookup).select(F.col(own_id).alias(REFERENCES[lookup]), label)
+    entries = read_table(spark, source, lookup)
+    return entries.select(F.col(own_id).alias(FOREIGN_KEYS[lookup]), label)
 
 
 def least_labels(
     spark: SparkSession, source: Source, table: str, key: str, lookup: str
 ) -> DataFrame:
     """One label per key, the least over all its rows, so that joining it multiplies nothing."""
-    rows = read_table(spark, source, table).select(key, REFERENCES[lookup])
+    rows = read_table(spark, source, table).select(key, FOREIGN_KEYS[lookup])
     label = LOOKUP_COLUMNS[lookup][1]
-    labelled = lookup_join(rows, labels(spark, source, lookup), REFERENCES[lookup])
+    labelled = lookup_join(rows, labels(spark, source, lookup), FOREIGN_KEYS[lookup])
     return labelled.groupBy(key).agg(F.min(label).alias(label))
 
 

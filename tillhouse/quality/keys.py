@@ -16,14 +16,14 @@ def dimension_rejects(spark: SparkSession, source: Source) -> DataFrame:
 
     def rejects(name: str, dimension: star.Dimension, lookup: str) -> DataFrame:
         rows = read_table(spark, source, dimension.table)
-        reference = star.REFERENCES[lookup]
+        foreign_key = star.FOREIGN_KEYS[lookup]
         # Few rows miss a lookup, so they are found first and deduplicated afterwards.
-        missing = lookup_join(rows, star.labels(spark, source, lookup), reference, "left_anti")
+        missing = lookup_join(rows, star.labels(spark, source, lookup), foreign_key, "left_anti")
         return missing.distinct().select(
             F.lit(name).alias("dimension"),
             F.col(dimension.source_key).alias("source_id"),
             F.lit(lookup).alias("lookup_kind"),
-            F.col(reference).alias("lookup_id"),
+            F.col(foreign_key).alias("lookup_id"),
         )
 
     misses = union_all(
@@ -37,12 +37,12 @@ def dimension_rejects(spark: SparkSession, source: Source) -> DataFrame:
 def dangling_fact_keys(spark: SparkSession, source: Source) -> DataFrame:
     """The clients, stores and products that order facts use but the dimensions lack, with why."""
     keys = ["dimension", "key_value"]
-    references = [
+    foreign_keys = [
         F.struct(F.lit(name).alias("dimension"), F.col(dimension.key).alias("key_value"))
         for name, dimension in star.DIMENSIONS.items()
     ]
     sightings = [
-        order_facts(spark, source).select(F.inline(F.array(*references)), F.lit("facts"))
+        order_facts(spark, source).select(F.inline(F.array(*foreign_keys)), F.lit("facts"))
     ]
     for name, dimension in star.DIMENSIONS.items():
         rows = read_table(spark, source, dimension.table)
