@@ -6,7 +6,7 @@ import pytest
 
 from tests.odd_rows import odd_tables
 from tests.support import sample_folder, write_export
-from tillhouse.session import local_session
+from tillhouse.runtime.session import local_session
 from tillhouse.sources.database import Database
 
 

@@ -8,10 +8,11 @@ import pytest
 
 from tests.support import assert_matches_sql, write_table
 from tillhouse.cli import main
-from tillhouse.plans.refresh import WAREHOUSE_REFRESH_SQL
-from tillhouse.quality.rules import Require, Screen, Unique
+from tillhouse.operators.validation import Require, Screen, Unique
+from tillhouse.plans.refresh import WAREHOUSE_REFRESH_SQL, DailyLoad
+from tillhouse.retail.outages import OUTAGE_LOST_UNITS_SQL
 from tillhouse.settings import Settings
-from tillhouse.sources.lake import Lake
+from tillhouse.storage.lake import Lake
 
 
 @pytest.fixture
@@ -53,6 +54,12 @@ def test_report_with_a_parameter(command):
     assert command("report", "top_actors_by_rentals", "--set", "count=3").count() == 3
 
 
+def test_report_on_a_silver_date(spark, command, odd, root):
+    DailyLoad.at(spark, odd, root).run(date(2021, 5, 8), ["facts_orders"])
+    result = command("report", "outage_lost_units", "--silver", "2021-05-08")
+    assert_matches_sql(result, odd, OUTAGE_LOST_UNITS_SQL)
+
+
 def test_merge(command, export):
     assert command("merge", "orders", export(order_lines=[(1, 1, *[None] * 6)] * 2)).count() == 1
 

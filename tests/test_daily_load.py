@@ -7,7 +7,8 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, files_under
+from tests.support import bag, executed_plan, files_under
+from tillhouse.operators.validation import Require, Screen, Unique, ValidationError
 from tillhouse.plans import gold_tables, silver
 from tillhouse.plans.backfill import backfill_feed
 from tillhouse.plans.bronze import EmptyExtractError
@@ -15,11 +16,11 @@ from tillhouse.plans.refresh import DailyLoad
 from tillhouse.quality.feed_audit import empty_extract_guard
 from tillhouse.quality.gate import orders_quarantine, validation_gate
 from tillhouse.quality.reconciliation import load_reconciliation
-from tillhouse.quality.rules import Require, Screen, Unique, ValidationError
+from tillhouse.retail.sales import late_orders_by_day
 from tillhouse.sources.feed import ReplyArchive
-from tillhouse.sources.lake import Lake, MissingSnapshotError
-from tillhouse.sources.tables import order_facts, read_table
-from tillhouse.sources.warehouse import ParquetWarehouse
+from tillhouse.sources.tables import order_facts
+from tillhouse.storage.lake import Lake, MissingSnapshotError
+from tillhouse.storage.warehouse import ParquetWarehouse
 
 FRIDAY, SATURDAY, SUNDAY = (date(2021, 5, day) for day in (7, 8, 9))
 
@@ -203,10 +204,12 @@ def test_backfill_asks_only_for_the_dates_that_silver_lacks(spark, export, root)
     assert files_under(lake.silver.path("out_of_stock", FRIDAY)) == friday
 
 
-def test_a_silver_date_serves_as_a_source(spark, odd, root):
+def test_reports_on_silver_agree_and_skip_the_deduplication(spark, odd, root):
     DailyLoad.at(spark, odd, root).run(SATURDAY, ["facts_orders"])
-    stored = read_table(spark, Lake(spark, root).silver.on(SATURDAY), "order_lines")
-    assert bag(stored) == bag(order_facts(spark, odd))
+    report = late_orders_by_day(spark, Lake(spark, root).silver.on(SATURDAY))
+    assert bag(report) == bag(late_orders_by_day(spark, odd))
+    plan = executed_plan(report)
+    assert plan.count("Exchange") == 1 and "unit_price" not in plan
 
 
 def test_reconciliation_finds_a_changed_value_that_the_counts_hide(spark, export, root):

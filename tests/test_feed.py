@@ -6,8 +6,9 @@ from datetime import date, datetime
 
 from tests.support import bag
 from tillhouse.quality.feed_audit import feed_schema_drift
+from tillhouse.runtime.frames import small_table
 from tillhouse.sources.feed import RECORD_FIELDS, classify_replies, outages, reply_records
-from tillhouse.sources.tables import SCHEMAS, small_table
+from tillhouse.sources.tables import SCHEMAS
 
 DAY = date(2021, 5, 8)
 

@@ -12,9 +12,9 @@ from hypothesis import strategies as st
 
 from tests.odd_rows import TEXTS
 from tests.support import bag
-from tillhouse.quality.csv_types import typed_columns
-from tillhouse.sources import formats
-from tillhouse.sources.tables import small_table
+from tillhouse.operators.type_inference import typed_columns
+from tillhouse.runtime.frames import small_table
+from tillhouse.storage import formats
 
 awkward_text = st.none() | st.text(alphabet="\",\n\r\\ N#\t\0'a﻿\U0001f33f", max_size=6)
 

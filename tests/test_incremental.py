@@ -11,9 +11,10 @@ from tests.odd_rows import odd_tables
 from tests.support import bag, greatest_rows
 from tillhouse.incremental.merges import merge_clients, merge_outages, merge_products
 from tillhouse.incremental.orders import OrderFacts
-from tillhouse.sources.keyed_table import KeyedTable
-from tillhouse.sources.ledger import Ledger
-from tillhouse.sources.tables import SCHEMAS, small_table
+from tillhouse.runtime.frames import small_table
+from tillhouse.sources.tables import SCHEMAS
+from tillhouse.storage.keyed_table import KeyedTable
+from tillhouse.storage.ledger import Ledger
 
 
 def pairs(spark, rows):

@@ -8,11 +8,11 @@ import pytest
 
 from tests.support import bag, files_under
 from tillhouse.plans.migration import migrate_snapshots
-from tillhouse.sources import formats
-from tillhouse.sources.files import CommitLog
-from tillhouse.sources.lake import Lake, MissingSnapshotError
-from tillhouse.sources.scratch import shared_folder, staged
-from tillhouse.sources.tables import small_table
+from tillhouse.runtime.frames import small_table
+from tillhouse.runtime.scratch import shared_folder, staged
+from tillhouse.storage import formats
+from tillhouse.storage.commits import CommitLog
+from tillhouse.storage.lake import Lake, MissingSnapshotError
 
 FIRST, SECOND, THIRD = (date(2021, 5, day) for day in (7, 8, 9))
 

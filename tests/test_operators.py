@@ -17,7 +17,7 @@ from tillhouse.operators.itemsets import frequent_itemsets
 from tillhouse.operators.joins import lookup_join, matching, not_matching
 from tillhouse.operators.ranking import greatest_per_key
 from tillhouse.operators.sequences import OrderedRows
-from tillhouse.sources.tables import small_table
+from tillhouse.runtime.frames import small_table
 
 
 def members_of(spark, groups):

@@ -13,10 +13,10 @@ import pytest
 from tests.support import bag, files_under
 from tillhouse.plans.bronze import fetch_feed
 from tillhouse.quality.feed_audit import feed_reliability
-from tillhouse.sources.lake import Lake
+from tillhouse.runtime.frames import small_table
 from tillhouse.sources.stock_client import LoginError, Reply, Request, StockClient, send_over_http
-from tillhouse.sources.stock_service import ArchivingFeed, StockService, WithArchivedReplies
-from tillhouse.sources.tables import small_table
+from tillhouse.sources.stock_service import ArchivingFeed, KeptReplies, StockService
+from tillhouse.storage.lake import Lake
 
 GOOD, EMPTY, DOWN, CUT_OFF = DAYS = [date(2021, 5, day) for day in (5, 6, 7, 8)]
 
@@ -60,11 +60,11 @@ def test_each_store_is_asked_and_only_dates_with_records_land(spark, root, caplo
     assert "made-up" not in caplog.text + repr(client(strict_service()))
 
 
-def test_raw_replies_are_kept_for_the_reports(spark, root, empty):
-    feed = ArchivingFeed(StockService(client(strict_service())), root)
+def test_raw_replies_are_kept_for_the_reports(spark, root):
+    feed = ArchivingFeed(StockService(client(strict_service())), KeptReplies(root))
     for dates in ([GOOD, DOWN], [DOWN]):
         fetch_feed(Lake(spark, root), feed, dates)
-    report = feed_reliability(spark, WithArchivedReplies(empty, root))
+    report = feed_reliability(spark, KeptReplies(root))
     expected = [(GOOD, 1, 1), (DOWN, 4, 0)]
     assert bag(report.select("request_date", "replies", "answered")) == bag(expected)
 

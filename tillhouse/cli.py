@@ -11,19 +11,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.incremental.merges import MERGES
+from tillhouse.operators.validation import ValidationError
 from tillhouse.plans import star
 from tillhouse.plans.backfill import backfill_feed
 from tillhouse.plans.bronze import EmptyExtractError
 from tillhouse.plans.migration import migrate_snapshots
 from tillhouse.plans.refresh import DailyLoad
-from tillhouse.quality.rules import ValidationError
 from tillhouse.reports import REPORTS
-from tillhouse.session import build_session
+from tillhouse.runtime.session import build_session
 from tillhouse.settings import Settings
-from tillhouse.sources import formats
 from tillhouse.sources.feed import FEED_TABLE
-from tillhouse.sources.lake import Lake, MissingSnapshotError
 from tillhouse.sources.stock_client import LoginError
+from tillhouse.storage import formats
+from tillhouse.storage.lake import Lake, MissingSnapshotError
 from tillhouse.streaming.alerts import OrdersDuringOutage
 from tillhouse.streaming.products import ProductsUpsert
 from tillhouse.streaming.revenue import CategoryRevenue, StoreHourlyRevenue
@@ -110,7 +110,7 @@ def _report(spark: SparkSession, settings: Settings, options: argparse.Namespace
         arguments[name] = parse(text)
     if "run_date" in accepted and "run_date" not in arguments:
         raise SystemExit(f"{options.name} stores dated output, so it needs --set run_date=...")
-    return report(spark, settings.tables(), **arguments)
+    return report(spark, settings.tables(spark, options.silver), **arguments)
 
 
 def _stream(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> DataFrame:
@@ -163,6 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     report = add("report", _report, _menu(REPORTS))
     report.add_argument("name", choices=REPORTS, metavar="name")
     report.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
+    report.add_argument("--silver", type=date.fromisoformat, help="read this date, not the source")
 
     stream = add("stream", _stream, _menu(STREAMS))
     stream.add_argument("name", choices=STREAMS, metavar="name")

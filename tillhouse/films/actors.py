@@ -9,7 +9,7 @@ from tillhouse.films.catalog import actor_name, named_categories, rentals_per_fi
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.ranking import largest_first, top_per_group
 from tillhouse.operators.sequences import OrderedRows
-from tillhouse.sources.scratch import materialize
+from tillhouse.runtime.scratch import materialize
 from tillhouse.sources.tables import Source, read_table
 
 

@@ -12,9 +12,10 @@ from tillhouse.operators.networks import distances_from, page_rank
 from tillhouse.operators.pairs import partner_counts
 from tillhouse.operators.ranking import largest_first
 from tillhouse.operators.similarity import similar_sets
-from tillhouse.parallel import run_together
-from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import Source, read_tables, small_table
+from tillhouse.runtime.frames import small_table
+from tillhouse.runtime.parallel import run_together
+from tillhouse.runtime.scratch import materialize
+from tillhouse.sources.tables import Source, read_tables
 
 
 def actor_separation(spark: SparkSession, source: Source) -> DataFrame:

@@ -11,11 +11,11 @@ from tillhouse.functions.dates import midnight
 from tillhouse.functions.nulls import filled
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.ranking import greatest_per_key
-from tillhouse.parallel import run_together
 from tillhouse.periods import RUN_DATE
-from tillhouse.sources.keyed_table import KeyedTable
-from tillhouse.sources.lake import Lake
+from tillhouse.runtime.parallel import run_together
 from tillhouse.sources.tables import Source, read_table
+from tillhouse.storage.keyed_table import KeyedTable
+from tillhouse.storage.lake import Lake
 
 QUARTER_END = date(2021, 3, 31)
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.nulls import filled
 from tillhouse.operators.ranking import greatest_per_key
-from tillhouse.parallel import run_together
-from tillhouse.sources.keyed_table import KeyedTable
+from tillhouse.runtime.parallel import run_together
+from tillhouse.storage.keyed_table import KeyedTable
 
 LINE_KEY = ["order_id", "product_id"]
 

@@ -9,7 +9,7 @@ from tillhouse.functions.nulls import filled
 from tillhouse.operators.joins import matching
 from tillhouse.operators.ranking import greatest_per_key
 from tillhouse.operators.sequences import OrderedRows
-from tillhouse.sources.keyed_table import KeyedTable
+from tillhouse.storage.keyed_table import KeyedTable
 
 TRACKED = ["product_name", "aisle_id", "department_id", "list_price"]
 

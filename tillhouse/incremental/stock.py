@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.joins import matching
 from tillhouse.operators.ranking import greatest_per_key
+from tillhouse.runtime.scratch import staged
 from tillhouse.sources.feed import RECORD_FIELDS, reply_records
-from tillhouse.sources.keyed_table import KeyedTable
-from tillhouse.sources.scratch import staged
+from tillhouse.storage.keyed_table import KeyedTable
 
 STORE_DAY = ["request_date", "store_id"]
 RECENCY = ["fetched_at", "reply_id"]

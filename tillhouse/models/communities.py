@@ -12,7 +12,7 @@ from tillhouse.models.evaluation import Scorecard
 from tillhouse.models.fitting import cluster
 from tillhouse.operators.joins import lookup_join
 from tillhouse.retail.baskets import basket_contents
-from tillhouse.sources.scratch import materialize
+from tillhouse.runtime.scratch import materialize
 from tillhouse.sources.tables import Source, read_tables
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.amounts import total
 from tillhouse.functions.dates import each_day
 from tillhouse.models.evaluation import Scorecard
-from tillhouse.sources.scratch import materialize
+from tillhouse.runtime.scratch import materialize
 from tillhouse.sources.tables import Source, order_facts
 
 # The weight of a week's sales relative to the week after it.

@@ -10,7 +10,7 @@ from tillhouse.functions.text import distinct_words
 from tillhouse.models.evaluation import Scorecard
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.ranking import greatest_per_key
-from tillhouse.sources.scratch import materialize
+from tillhouse.runtime.scratch import materialize
 from tillhouse.sources.tables import Source, read_tables
 
 

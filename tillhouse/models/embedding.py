@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup_join
-from tillhouse.sources.scratch import materialize
+from tillhouse.runtime.scratch import materialize
 
 AXES = [f"axis_{number}" for number in range(16)]
 

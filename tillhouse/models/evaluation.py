@@ -8,8 +8,8 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.sources.files import CommitLog
-from tillhouse.sources.scratch import storage_root
+from tillhouse.runtime.scratch import storage_root
+from tillhouse.storage.commits import CommitLog
 
 log = logging.getLogger(__name__)
 

@@ -12,7 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.parallel import run_together
+from tillhouse.runtime.parallel import run_together
 
 # Chances are rounded so that the order in which partitions were summed does not show.
 CHANCE_DIGITS = 6

@@ -15,8 +15,8 @@ from tillhouse.models.fitting import cluster
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.operators.sequences import OrderedRows
-from tillhouse.parallel import run_together
-from tillhouse.sources.scratch import materialize
+from tillhouse.runtime.parallel import run_together
+from tillhouse.runtime.scratch import materialize
 from tillhouse.sources.tables import Source, read_table
 
 TASTES = 12

@@ -16,8 +16,8 @@ from tillhouse.functions.nulls import filled
 from tillhouse.models.evaluation import Scorecard, risk_figures
 from tillhouse.models.fitting import predict_chance
 from tillhouse.operators.joins import lookup_join
+from tillhouse.runtime.scratch import materialize
 from tillhouse.sources.feed import archived_replies, dated_records
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Source, read_table
 
 

@@ -10,7 +10,7 @@ from tillhouse.models.evaluation import Scorecard
 from tillhouse.models.fitting import cluster
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.ranking import largest_first
-from tillhouse.sources.scratch import materialize
+from tillhouse.runtime.scratch import materialize
 from tillhouse.sources.tables import Source, order_facts, read_table
 
 # For clustering, this many departments get an axis each and any others share those axes.

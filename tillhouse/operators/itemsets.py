@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.pairs import frequent_pairs
-from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import union_all
+from tillhouse.runtime.frames import union_all
+from tillhouse.runtime.scratch import materialize
 
 
 def frequent_itemsets(members: DataFrame, min_support: int) -> DataFrame:

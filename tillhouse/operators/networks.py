@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup_join
-from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import union_all
+from tillhouse.runtime.frames import union_all
+from tillhouse.runtime.scratch import materialize
 
 ITERATIONS_PER_SAVE = 5
 LEVELS_PER_MERGE = 32

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.ranking import top_per_group
-from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import small_table, union_all
+from tillhouse.runtime.frames import small_table, union_all
+from tillhouse.runtime.scratch import materialize
 
 # Groups up to this size are small. Larger ones are only ever handled in pieces of about this size.
 PIECE_SIZE = 64

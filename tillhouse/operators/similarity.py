@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.sequences import OrderedRows
-from tillhouse.sources.scratch import materialize
+from tillhouse.runtime.scratch import materialize
 
 SETS_PER_SALT = 1_000
 

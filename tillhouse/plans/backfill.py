@@ -8,13 +8,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.validation import Rule
 from tillhouse.periods import days_between
 from tillhouse.plans.bronze import land_feed
 from tillhouse.plans.silver import refine_feed
-from tillhouse.quality.rules import Rule
+from tillhouse.runtime.frames import small_table
 from tillhouse.sources.feed import FEED_TABLE, Feed
-from tillhouse.sources.lake import Lake
-from tillhouse.sources.tables import small_table
+from tillhouse.storage.lake import Lake
 
 
 def load_missing_dates(

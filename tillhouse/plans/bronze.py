@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.periods import RUN_DATE
-from tillhouse.sources import formats
+from tillhouse.runtime.frames import small_table
+from tillhouse.runtime.scratch import materialize
 from tillhouse.sources.feed import (
     FAULTS,
     FEED_TABLE,
@@ -20,9 +21,9 @@ from tillhouse.sources.feed import (
     Feed,
     classify_replies,
 )
-from tillhouse.sources.lake import Lake
-from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import Source, small_table, whole_table
+from tillhouse.sources.tables import Source, whole_table
+from tillhouse.storage import formats
+from tillhouse.storage.lake import Lake
 
 log = logging.getLogger(__name__)
 

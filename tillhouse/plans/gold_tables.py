@@ -8,13 +8,14 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators.profiling import column_counts
 from tillhouse.periods import RUN_DATE
 from tillhouse.plans import star
 from tillhouse.plans.bronze import EmptyExtractError
 from tillhouse.plans.refresh import DailyLoad
-from tillhouse.quality.profile import column_counts
+from tillhouse.runtime.frames import union_all
 from tillhouse.sources.feed import FEED_RECORDS_SQL
-from tillhouse.sources.tables import Source, union_all
+from tillhouse.sources.tables import Source
 
 log = logging.getLogger(__name__)
 

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.quality.csv_types import typed_columns
-from tillhouse.sources import formats
-from tillhouse.sources.files import FileSystem
-from tillhouse.sources.lake import Layer
-from tillhouse.sources.tables import small_table
+from tillhouse.operators.type_inference import typed_columns
+from tillhouse.runtime.files import FileSystem
+from tillhouse.runtime.frames import small_table
+from tillhouse.storage import formats
+from tillhouse.storage.lake import Layer
 
 OLD_LABEL_FORMAT = "%Y-%d-%m"
 

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import total
 from tillhouse.functions.dates import midnight
-from tillhouse.parallel import run_together
-from tillhouse.sources.lake import Layer
-from tillhouse.sources.scratch import staged
-from tillhouse.sources.tables import union_all
+from tillhouse.runtime.frames import union_all
+from tillhouse.runtime.parallel import run_together
+from tillhouse.runtime.scratch import staged
+from tillhouse.storage.lake import Layer
 
 
 def rebuild_order_snapshots(silver: Layer, lines: DataFrame, dates: Sequence[date]) -> None:

@@ -11,14 +11,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.parallel import run_together
+from tillhouse.operators.validation import RulesByTable, ValidationError
 from tillhouse.periods import RUN_DATE
 from tillhouse.plans import bronze, silver, star
-from tillhouse.quality.rules import RulesByTable, ValidationError
+from tillhouse.runtime.frames import small_table, union_all
+from tillhouse.runtime.parallel import run_together
 from tillhouse.sources.feed import FEED_RECORDS_SQL, FEED_TABLE, Feed, ReplyArchive
-from tillhouse.sources.lake import Lake
-from tillhouse.sources.tables import Source, small_table, union_all
-from tillhouse.sources.warehouse import ParquetWarehouse, Warehouse
+from tillhouse.sources.tables import Source
+from tillhouse.storage.lake import Lake
+from tillhouse.storage.warehouse import ParquetWarehouse, Warehouse
 
 log = logging.getLogger(__name__)
 

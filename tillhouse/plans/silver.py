@@ -9,9 +9,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.validation import Finding, Rule, Screen, broken_rule_names, enforce
 from tillhouse.periods import RUN_DATE
 from tillhouse.plans.bronze import land_table
-from tillhouse.quality.rules import Finding, Rule, Screen, broken_rule_names, enforce
+from tillhouse.runtime.scratch import staged
 from tillhouse.sources.feed import (
     FEED_RECORDS_SQL,
     FEED_TABLE,
@@ -19,9 +20,8 @@ from tillhouse.sources.feed import (
     archived_replies,
     reply_records,
 )
-from tillhouse.sources.lake import Lake
-from tillhouse.sources.scratch import staged
 from tillhouse.sources.tables import Source
+from tillhouse.storage.lake import Lake
 
 
 def store_refined(

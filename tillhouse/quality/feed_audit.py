@@ -18,8 +18,8 @@ from tillhouse.sources.feed import (
     classify_replies,
     reply_objects,
 )
-from tillhouse.sources.lake import Lake
 from tillhouse.sources.tables import Source
+from tillhouse.storage.lake import Lake
 
 
 def feed_gaps(replies: DataFrame, first: date, last: date) -> DataFrame:

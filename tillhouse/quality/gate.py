@@ -8,12 +8,20 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.parallel import run_together
+from tillhouse.operators.validation import (
+    Require,
+    Rule,
+    RulesByTable,
+    Screen,
+    Unique,
+    ValidationError,
+)
 from tillhouse.periods import RUN_DATE
 from tillhouse.plans.silver import store_refined
-from tillhouse.quality.rules import Require, Rule, RulesByTable, Screen, Unique, ValidationError
-from tillhouse.sources.lake import Lake
-from tillhouse.sources.tables import Source, small_table, whole_table
+from tillhouse.runtime.frames import small_table
+from tillhouse.runtime.parallel import run_together
+from tillhouse.sources.tables import Source, whole_table
+from tillhouse.storage.lake import Lake
 
 log = logging.getLogger(__name__)
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.nulls import filled
 from tillhouse.operators.joins import lookup_join
 from tillhouse.plans import star
-from tillhouse.sources.tables import EXPORT_NAMES, Source, order_facts, read_table, union_all
+from tillhouse.runtime.frames import union_all
+from tillhouse.sources.tables import EXPORT_NAMES, Source, order_facts, read_table
 
 
 def dimension_rejects(spark: SparkSession, source: Source) -> DataFrame:

@@ -2,35 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.sources.tables import LARGE_EXPORTS, Source, union_all, whole_table
-
-Measures = Callable[[Column, str], Mapping[str, Column]]
-
-
-def per_column(table: str, rows: DataFrame, measures: Measures) -> DataFrame:
-    """One row per `table_name` and `column_name`, from a single scan of the table.
-
-    `measures` names the aggregates for a column, given the column and its type.
-    """
-    described = [
-        F.struct(
-            F.lit(table).alias("table_name"),
-            F.lit(name).alias("column_name"),
-            *(value.alias(label) for label, value in measures(rows[f"`{name}`"], kind).items()),
-        )
-        for name, kind in rows.dtypes
-    ]
-    return rows.agg(F.array(*described).alias("columns")).select(F.inline("columns"))
-
-
-def column_counts(table: str, rows: DataFrame) -> DataFrame:
-    """Per column: the table's `row_count`, and its `null_count` and `distinct_count`."""
-    return per_column(table, rows, _counts)
+from tillhouse.operators.profiling import per_column, value_counts
+from tillhouse.runtime.frames import union_all
+from tillhouse.sources.tables import LARGE_EXPORTS, Source, whole_table
 
 
 def source_profile(
@@ -54,20 +33,12 @@ def _profile(table: str, rows: DataFrame) -> DataFrame:
     )
 
 
-def _counts(value: Column, kind: str) -> dict[str, Column]:
-    return {
-        "row_count": F.count("*"),
-        "null_count": F.count("*") - F.count(value),
-        "distinct_count": F.count_distinct(value),
-    }
-
-
 def _counts_and_lengths(value: Column, kind: str) -> dict[str, Column]:
     if kind == "string":
         blanks, longest = F.count_if(F.trim(value) == ""), F.max(F.length(value))
     else:
         blanks, longest = F.lit(None).cast("bigint"), F.lit(None).cast("int")
-    return {**_counts(value, kind), "blank_count": blanks, "max_length": longest}
+    return {**value_counts(value, kind), "blank_count": blanks, "max_length": longest}
 
 
 SOURCE_PROFILE_SQL = " UNION ALL ".join(

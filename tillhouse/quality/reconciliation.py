@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.periods import RUN_DATE
 from tillhouse.plans.refresh import DailyLoad
-from tillhouse.sources.tables import RETAIL_TABLES, Source, union_all, whole_table
+from tillhouse.runtime.frames import union_all
+from tillhouse.sources.tables import RETAIL_TABLES, Source, whole_table
 
 STAGES = ("source", "bronze", "silver")
 

@@ -9,7 +9,7 @@ from tillhouse.functions.nulls import filled
 from tillhouse.operators.itemsets import frequent_itemsets
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.pairs import frequent_pairs
-from tillhouse.sources.scratch import materialize
+from tillhouse.runtime.scratch import materialize
 from tillhouse.sources.tables import Source, read_table
 
 

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.amounts import line_value, money_total
 from tillhouse.functions.dates import month_start, week_start
 from tillhouse.functions.nulls import filled
-from tillhouse.sources.keyed_table import KeyedTable
-from tillhouse.sources.scratch import storage_root
+from tillhouse.runtime.scratch import storage_root
 from tillhouse.sources.tables import Source, order_facts, read_table
+from tillhouse.storage.keyed_table import KeyedTable
 
 # 2^14 registers: at most 16 KB per sketch, with a standard error of 0.8%.
 HLL_BITS = 14

@@ -11,9 +11,9 @@ from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.periods import RUN_DATE
 from tillhouse.plans import star
-from tillhouse.sources.scratch import storage_root
+from tillhouse.runtime.scratch import storage_root
 from tillhouse.sources.tables import Source, order_facts
-from tillhouse.sources.warehouse import ParquetWarehouse
+from tillhouse.storage.warehouse import ParquetWarehouse
 
 # Dimension columns whose names would be ambiguous in one table.
 WIDE_NAMES = {

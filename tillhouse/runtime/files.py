@@ -62,26 +62,3 @@ class TemporaryFolder(FileSystem):
     def discard(self) -> None:
         self._files.delete(self._folder, True)
         self._files.cancelDeleteOnExit(self._folder)
-
-
-class CommitLog:
-    """Numbered JSON entries in a folder; the last one says which files make up a table.
-
-    Data is written first and the entry last, so a job that stops midway changes nothing that
-    readers can see. There must be only one writer at a time.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self._folder = folder
-        self._files = FileSystem(spark, folder)
-
-    def latest(self) -> dict[str, Any]:
-        """The last entry with its `version`, or an empty one if nothing was committed."""
-        names = self._files.names(self._folder)
-        return self._files.read_json(f"{self._folder}/{names[-1]}") if names else {}
-
-    def commit(self, previous: dict[str, Any], **changes: Any) -> None:
-        """Add the entry that follows `previous`; fail if something else followed it already."""
-        version = previous.get("version", 0) + 1
-        entry = {**previous, **changes, "version": version}
-        self._files.write_json(f"{self._folder}/{version:010d}.json", entry)

@@ -14,7 +14,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.files import TemporaryFolder
+from tillhouse.runtime.files import TemporaryFolder
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -9,16 +9,18 @@ import os
 import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import date
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-from tillhouse.quality.rules import Require, Rule, RulesByTable, Screen, Unique
+from tillhouse.operators.validation import Require, Rule, RulesByTable, Screen, Unique
 from tillhouse.sources.database import Database
-from tillhouse.sources.feed import Feed, ReplyArchive
+from tillhouse.sources.feed import Feed, ReplyArchive, WithReplies
 from tillhouse.sources.stock_client import StockClient
-from tillhouse.sources.stock_service import ArchivingFeed, StockService, WithArchivedReplies
+from tillhouse.sources.stock_service import ArchivingFeed, KeptReplies, StockService
 from tillhouse.sources.tables import Source, read_table
+from tillhouse.storage.lake import Lake
 
 Section = Mapping[str, Any]
 
@@ -66,11 +68,12 @@ class Settings:
         stores = read_table(spark, self.source, "stores") if given.pop("per_store", True) else None
         service = {key: given.pop(key) for key in ("connections", "date_format") if key in given}
         live = StockService(StockClient(**given), stores, **service)
-        return ArchivingFeed(live, self.root)
+        return ArchivingFeed(live, KeptReplies(self.root))
 
-    def tables(self) -> Source:
-        """What reports read: the source, with the replies kept from a live stock service."""
-        return WithArchivedReplies(self.source, self.root) if self.stock_service else self.source
+    def tables(self, spark: SparkSession, silver_date: date | None = None) -> Source:
+        """What reports read: the source or one date of silver, and the raw stock replies."""
+        tables = Lake(spark, self.root).silver.on(silver_date) if silver_date else self.source
+        return WithReplies(tables, KeptReplies(self.root) if self.stock_service else self.source)
 
 
 def _with_password(section: Section) -> dict[str, Any]:

@@ -1 +1 @@
-"""Where rows come from and go to: files, databases, the stock service and stored tables."""
+"""The outside systems: Parquet exports, databases and the stock service."""

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import iso_date
 from tillhouse.functions.documents import accept_repeated_fields, json_objects, typed_field
 from tillhouse.functions.nulls import filled
-from tillhouse.sources.tables import Source, read_table, spread
+from tillhouse.runtime.frames import spread
+from tillhouse.sources.tables import Source, read_table, whole_table
 
 FEED_TABLE = "out_of_stock"
 
@@ -48,6 +49,21 @@ class ReplyArchive:
         return archived_replies(spark, self.source).where(F.col("request_date").isin(list(dates)))
 
 
+@dataclass(frozen=True)
+class WithReplies:
+    """A source that takes `stock_feed` from `replies` and every other table from `tables`."""
+
+    tables: Source
+    replies: Source
+
+    @property
+    def deduplicated(self) -> bool:
+        return getattr(self.tables, "deduplicated", False)
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        return whole_table(spark, self.replies if table == "stock_feed" else self.tables, table)
+
+
 def archived_replies(spark: SparkSession, source: Source) -> DataFrame:
     """All replies in a source's `stock_feed` table."""
     return spread(read_table(spark, source, "stock_feed"), "reply_id")

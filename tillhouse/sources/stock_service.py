@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.nulls import filled
+from tillhouse.runtime.scratch import materialize
 from tillhouse.sources.feed import Feed
-from tillhouse.sources.ledger import Ledger
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.stock_client import StockClient
-from tillhouse.sources.tables import SCHEMAS, Source, whole_table
+from tillhouse.sources.tables import SCHEMAS
+from tillhouse.storage.ledger import Ledger
 
 
 @dataclass(frozen=True)
@@ -53,30 +53,28 @@ class StockService:
 
 
 @dataclass(frozen=True)
-class ArchivingFeed:
-    """A feed that also keeps every raw reply, good or bad, under `<root>/replies`."""
+class KeptReplies:
+    """The raw replies under `<root>/replies`, as a source whose only table is `stock_feed`."""
 
-    feed: Feed
     root: str
 
-    def replies(self, spark: SparkSession, dates: Sequence[date]) -> DataFrame:
-        fetched = materialize(self.feed.replies(spark, dates))
-        _archive(spark, self.root).append(fetched)
-        return fetched
-
+    def ledger(self, spark: SparkSession) -> Ledger:
+        return Ledger(spark, f"{self.root}/replies", SCHEMAS["stock_feed"], "request_date")
 
-@dataclass(frozen=True)
-class WithArchivedReplies:
-    """The tables of a source, plus the replies that an `ArchivingFeed` kept as `stock_feed`."""
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        if table != "stock_feed":
+            raise LookupError(f"only stock_feed is kept under {self.root}/replies, not {table}")
+        return self.ledger(spark).read()
 
-    source: Source
-    root: str
 
-    def read(self, spark: SparkSession, table: str) -> DataFrame:
-        if table == "stock_feed":
-            return _archive(spark, self.root).read()
-        return whole_table(spark, self.source, table)
+@dataclass(frozen=True)
+class ArchivingFeed:
+    """A feed that also keeps every raw reply, good or bad, for the reports on the feed."""
 
+    feed: Feed
+    archive: KeptReplies
 
-def _archive(spark: SparkSession, root: str) -> Ledger:
-    return Ledger(spark, f"{root}/replies", SCHEMAS["stock_feed"], "request_date")
+    def replies(self, spark: SparkSession, dates: Sequence[date]) -> DataFrame:
+        fetched = materialize(self.feed.replies(spark, dates))
+        self.archive.ledger(spark).append(fetched)
+        return fetched

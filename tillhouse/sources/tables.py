@@ -7,16 +7,11 @@ such as a `Database` or one date of the silver layer.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from typing import Any, Protocol
+from typing import Protocol
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from tillhouse.functions.nulls import filled
 
@@ -127,25 +122,10 @@ def read_tables(spark: SparkSession, source: Source, *tables: str) -> list[DataF
 
 
 def order_facts(spark: SparkSession, source: Source, *required: str) -> DataFrame:
-    """The order lines without exact repeats, limited to those with all `required` columns set."""
-    return read_table(spark, source, "orders").where(filled(*required)).distinct()
+    """The order lines without exact repeats, limited to those with all `required` columns set.
 
-
-def spread(scan: DataFrame, *columns: str) -> DataFrame:
-    """Share a scan of too few splits among all cores, ahead of costly work on each row.
-
-    A large table has more splits than there are cores, and is not shuffled.
+    A source that says it is `deduplicated`, as silver does, is spared the shuffle of whole rows,
+    and only the columns that the caller goes on to use are read from it.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *columns) if scan.rdd.getNumPartitions() < cores else scan
-
-
-def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
-    """A few literal rows as a DataFrame that needs no Python worker and has a known size."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
-
-def union_all(tables: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, tables)
+    lines = read_table(spark, source, "orders").where(filled(*required))
+    return lines if getattr(source, "deduplicated", False) else lines.distinct()

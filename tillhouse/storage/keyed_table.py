@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.joins import matching, not_matching
-from tillhouse.sources.files import CommitLog, FileSystem
-from tillhouse.sources.scratch import staged
+from tillhouse.runtime.files import FileSystem
+from tillhouse.runtime.scratch import staged
+from tillhouse.storage.commits import CommitLog
 
 Resolve = Callable[[DataFrame], DataFrame]
 

@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from tillhouse.parallel import run_together
-from tillhouse.sources import formats
-from tillhouse.sources.files import FileSystem
-from tillhouse.sources.scratch import storage_root
-from tillhouse.sources.tables import small_table
+from tillhouse.runtime.files import FileSystem
+from tillhouse.runtime.frames import small_table
+from tillhouse.runtime.parallel import run_together
+from tillhouse.runtime.scratch import storage_root
+from tillhouse.storage import formats
 
 MANIFEST = "_snapshot.json"
 DATE_FOLDER = re.compile(r"run_date=(\d{4}-\d\d-\d\d)")
@@ -43,9 +43,10 @@ class Manifest:
 class Layer:
     """The dated snapshots of one layer, such as bronze or silver."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, deduplicated: bool = False):
         self.spark = spark
         self.root = root
+        self.deduplicated = deduplicated
         self._files = FileSystem(spark, root)
 
     def path(self, table: str, run_date: date | None = None) -> str:
@@ -168,6 +169,10 @@ class LayerDate:
     layer: Layer
     run_date: date
 
+    @property
+    def deduplicated(self) -> bool:
+        return self.layer.deduplicated
+
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         return self.layer.read(table, self.run_date)
 
@@ -179,5 +184,5 @@ class Lake:
         self.spark = spark
         self.root = storage_root(spark, root)
         self.bronze = Layer(spark, f"{self.root}/bronze")
-        self.silver = Layer(spark, f"{self.root}/silver")
+        self.silver = Layer(spark, f"{self.root}/silver", deduplicated=True)
         self.quarantine = Layer(spark, f"{self.root}/quarantine")

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.joins import matching, not_matching
-from tillhouse.sources.files import FileSystem
-from tillhouse.sources.tables import small_table
+from tillhouse.runtime.files import FileSystem
+from tillhouse.runtime.frames import small_table
 
 # Spark's folder name for a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"

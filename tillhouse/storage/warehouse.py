@@ -9,8 +9,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillhouse.parallel import run_together
-from tillhouse.sources.files import CommitLog
+from tillhouse.runtime.parallel import run_together
+from tillhouse.storage.commits import CommitLog
 
 
 class Warehouse(Protocol):

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.nulls import filled
 from tillhouse.operators.joins import matching
-from tillhouse.parallel import run_together
+from tillhouse.runtime.parallel import run_together
+from tillhouse.runtime.scratch import staged
 from tillhouse.sources.feed import dated_records
-from tillhouse.sources.ledger import Ledger
-from tillhouse.sources.scratch import staged
+from tillhouse.storage.ledger import Ledger
 from tillhouse.streaming.job import StreamJob
 
 SHELF_DAY = ["product_id", "store_id", "oos_date"]

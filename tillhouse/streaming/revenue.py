@@ -15,10 +15,10 @@ from tillhouse.films.categories import category_payments
 from tillhouse.functions.amounts import line_value, money_total, total
 from tillhouse.functions.dates import hour_start
 from tillhouse.functions.nulls import filled
-from tillhouse.sources.keyed_table import KeyedTable
-from tillhouse.sources.ledger import Ledger
-from tillhouse.sources.scratch import staged
+from tillhouse.runtime.scratch import staged
 from tillhouse.sources.tables import SCHEMAS, Source
+from tillhouse.storage.keyed_table import KeyedTable
+from tillhouse.storage.ledger import Ledger
 from tillhouse.streaming.job import StreamJob
 
 

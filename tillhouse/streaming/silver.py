@@ -7,13 +7,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.parallel import run_together
+from tillhouse.runtime.frames import spread
+from tillhouse.runtime.parallel import run_together
+from tillhouse.runtime.scratch import staged
 from tillhouse.sources.feed import FAULTS, FEED_TABLE, RECORD_SCHEMA, classify_replies
-from tillhouse.sources.keyed_table import KeyedTable
-from tillhouse.sources.lake import Lake, Layer
-from tillhouse.sources.ledger import Ledger
-from tillhouse.sources.scratch import staged
-from tillhouse.sources.tables import SCHEMAS, spread
+from tillhouse.sources.tables import SCHEMAS
+from tillhouse.storage.keyed_table import KeyedTable
+from tillhouse.storage.lake import Lake, Layer
+from tillhouse.storage.ledger import Ledger
 from tillhouse.streaming.job import StreamJob
 
 
