@@ -74,7 +74,7 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
 
     got, wanted = bag(map(exact, actual)), bag(map(exact, expected))
     surplus, missing = list(got - wanted)[:5], list(wanted - got)[:5]
-    assert not surplus and not missing, f"surplus {surplus}, missing {missing}"
+    assert not surplus and not missing, f"{folder}: surplus {surplus}, missing {missing}"
     by_key = {exact(row): row for row in expected}
     for row in actual:
         for place in doubles:

@@ -12,13 +12,14 @@ from tillhouse.operators.validation import Require, Screen, Unique, ValidationEr
 from tillhouse.plans import gold_tables, silver
 from tillhouse.plans.backfill import backfill_feed
 from tillhouse.plans.bronze import EmptyExtractError
+from tillhouse.plans.order_snapshots import order_snapshot_summary, rebuild_order_snapshots
 from tillhouse.plans.refresh import DailyLoad
 from tillhouse.quality.feed_audit import empty_extract_guard
 from tillhouse.quality.gate import orders_quarantine, validation_gate
 from tillhouse.quality.reconciliation import load_reconciliation
 from tillhouse.retail.sales import late_orders_by_day
 from tillhouse.sources.feed import ReplyArchive
-from tillhouse.sources.tables import order_facts
+from tillhouse.sources.tables import order_facts, read_table
 from tillhouse.storage.lake import Lake, MissingSnapshotError
 from tillhouse.storage.warehouse import ParquetWarehouse
 
@@ -217,3 +218,12 @@ def test_reconciliation_finds_a_changed_value_that_the_counts_hide(spark, export
     assert load_reconciliation(spark, loaded, root=root).collect() == [("stores", 3, 3, 2, 0)]
     moved = export(stores=[(1, None, 5), (2, 1, 1), (2, 1, 1)])
     assert load_reconciliation(spark, moved, root=root).collect() == [("stores", 3, 3, 2, 2)]
+
+
+def test_past_order_snapshots_hold_what_was_recorded_by_then(spark, export, root):
+    times = [None, datetime(2021, 5, 7, 23, 59, 59, 999999), datetime(2021, 5, 8)]
+    source = export(order_lines=[(1, 1, 1, 1, 2, None, None, at) for at in times * 2])
+    layer = Lake(spark, root).silver
+    rebuild_order_snapshots(layer, read_table(spark, source, "orders"), [FRIDAY, SATURDAY])
+    summary = order_snapshot_summary(layer, [FRIDAY, SATURDAY])
+    assert bag(summary) == bag([(FRIDAY, 2, 4, times[1], 8), (SATURDAY, 3, 6, times[2], 8)])

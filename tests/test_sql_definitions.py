@@ -9,6 +9,7 @@ import pytest
 from tests.support import assert_matches_sql
 from tillhouse.plans import bronze, gold_tables, refresh, silver, star
 from tillhouse.reports import REPORTS
+from tillhouse.runtime.parallel import run_together
 
 
 def sql_definition(job) -> str | None:
@@ -32,23 +33,21 @@ LOADS = [
 EXACT_REPORTS = [report for report in REPORTS.values() if sql_definition(report)]
 
 
-@pytest.mark.parametrize("data", ["samples", "odd"])
 @pytest.mark.parametrize("job", LOADS + EXACT_REPORTS, ids=lambda job: job.__name__)
-def test_job_matches_its_sql_definition(spark, request, job, data):
-    folder = request.getfixturevalue(data)
-    assert_matches_sql(job(spark, folder), folder, sql_definition(job))
+def test_job_matches_its_sql_definition(spark, samples, odd, job):
+    def compare(folder: str) -> None:
+        assert_matches_sql(job(spark, folder), folder, sql_definition(job))
 
+    run_together(spark, compare, [samples, odd])
 
-@pytest.mark.parametrize("name", ["product_communities", "outage_risk", "department_suggestions"])
-def test_model_copes_with_odd_rows(spark, odd, name):
-    assert REPORTS[name](spark, odd).collect()
 
+def test_the_other_reports_cope_with_odd_rows(spark, odd):
+    others = [report for report in REPORTS.values() if report not in EXACT_REPORTS]
+    assert all(run_together(spark, lambda report: report(spark, odd).collect(), others))
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_report_copes_with_empty_tables(spark, empty, name):
-    one_row_per_column_or_rule = {
-        "source_profile": 24,
-        "csv_type_inference": 24,
-        "validation_gate": 13,
-    }
-    assert len(REPORTS[name](spark, empty).collect()) == one_row_per_column_or_rule.get(name, 0)
+
+def test_all_reports_cope_with_empty_tables(spark, empty):
+    results = run_together(spark, lambda report: report(spark, empty).collect(), REPORTS.values())
+    sizes = {name: len(rows) for name, rows in zip(REPORTS, results, strict=True) if rows}
+    # These three have a row per column or rule, whatever the data.
+    assert sizes == {"source_profile": 24, "csv_type_inference": 24, "validation_gate": 13}
