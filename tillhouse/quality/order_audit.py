@@ -11,6 +11,7 @@ from tillhouse.functions.amounts import line_value, money_total, total
 from tillhouse.functions.dates import each_day
 from tillhouse.incremental.orders import LINE_KEY, RECENCY
 from tillhouse.periods import FIRST_DAY, LAST_DAY
+from tillhouse.runtime.scratch import materialize
 from tillhouse.sources.tables import Source, order_facts
 
 WEEKS_COMPARED = 4
@@ -56,7 +57,7 @@ def store_volume_anomalies(
     is the mean of the same weekday over the four weeks before; quiet stores are not judged.
     """
     day = F.to_date("ordered_at")
-    counted = (
+    counted = materialize(
         order_facts(spark, source, "store_id", "ordered_at")
         .where(day.between(first, last))
         .groupBy("store_id", day.alias("order_date"))

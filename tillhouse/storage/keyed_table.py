@@ -72,8 +72,19 @@ class KeyedTable:
         return [f"{self.root}/{file}" for file in stored if file not in live]
 
     def _files_holding(self, state: dict[str, Any], changes: DataFrame) -> list[str]:
-        """Scan only the key columns; what comes back is at most one name per file."""
-        located = self._rows(state, state["files"]).select(*self.keys, "_metadata.file_name")
+        """Scan only the key columns; what comes back is at most one name per file.
+
+        Files are sorted by key, so the range of the changes rules most of them out unread.
+        """
+        lead, kind = F.col(self.keys[0]), changes.schema[self.keys[0]].dataType
+        # The bounds travel as text, because Python would give a timestamp a time zone.
+        bounds = changes.agg(F.min(lead).cast("string"), F.max(lead).cast("string")).first()
+        least, greatest = (F.lit(bound).cast(kind) for bound in bounds)
+        located = (
+            self._rows(state, state["files"])
+            .where(lead.isNull() | lead.between(least, greatest))
+            .select(*self.keys, "_metadata.file_name")
+        )
         hits = matching(located, changes, self.keys).select("file_name").distinct().collect()
         names = {hit.file_name for hit in hits}
         return [file for file in state["files"] if file.rpartition("/")[2] in names]
