@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,17 +14,27 @@ from tillhouse.sources.tables import LARGE_EXPORTS, Source, whole_table
 from tillhouse.storage import formats
 
 
+def infer_csv_types(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    """Judge every column of CSV files that have only a header, given as a path per table name."""
+
+    def inspect(table: str) -> DataFrame:
+        return infer_types(table, formats.reader(spark, formats.CSV).load(paths[table]))
+
+    return union_all(run_together(spark, inspect, paths))
+
+
 def csv_type_inference(
     spark: SparkSession, source: Source, tables: Sequence[str] = LARGE_EXPORTS
 ) -> DataFrame:
-    """Write tables as CSV and show what a reader without their schemas would make of the files."""
+    """Export tables as CSV and show what a reader without their schemas would make of them."""
     folder = storage_root(spark)
+    paths = {table: f"{folder}/{table}" for table in tables}
 
-    def inspect(table: str) -> DataFrame:
-        formats.writer(whole_table(spark, source, table), formats.CSV).save(f"{folder}/{table}")
-        return infer_types(table, formats.reader(spark, formats.CSV).load(f"{folder}/{table}"))
+    def export(table: str) -> None:
+        formats.writer(whole_table(spark, source, table), formats.CSV).save(paths[table])
 
-    return union_all(run_together(spark, inspect, tables))
+    run_together(spark, export, tables)
+    return infer_csv_types(spark, paths)
 
 
 # The timestamp columns of each table, which the SQL below has to print as the files do.
