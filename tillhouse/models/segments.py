@@ -16,7 +16,7 @@ from tillhouse.sources.tables import Source, order_facts, read_table
 # For clustering, this many departments get an axis each and any others share those axes.
 MAX_AXES = 128
 
-RESTARTS = 3
+RESTARTS = 6
 
 
 def client_segments(
