@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -44,3 +46,13 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     """A session on this machine, for development and tests."""
     partitions = {"spark.sql.shuffle.partitions": str(cores)}
     return build_session(f"local[{cores}]", {**LOCAL_SETTINGS, **partitions, **(settings or {})})
+
+
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers import this package from the folder that the session found it in.
+
+    That is enough on one machine. On a cluster, install the package or pass it with `--py-files`.
+    """
+    environment, home = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])
+    folders = [*filter(None, environment.get("PYTHONPATH", "").split(os.pathsep)), home]
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(folders))
