@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup_join
-from tillhouse.runtime.scratch import materialize
+from tillhouse.runtime.scratch import Generations
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -18,15 +18,21 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
     `nodes` has one column of distinct values, and `links` has two columns of them.
     """
+    labelled = nodes.toDF("node").join(least_connected(links), "node", "left")
+    return labelled.select("node", F.coalesce("neighbour", "node").alias("component"))
+
+
+def least_connected(links: DataFrame) -> DataFrame:
+    """A stored link from each `node` to the least `neighbour` it reaches, if that is lesser."""
     one, other = (F.col(name) for name in links.columns)
     downward = links.where(one != other).select(
         F.greatest(one, other).alias("node"), F.least(one, other).alias("neighbour")
     )
-    links = materialize(downward.distinct())
+    steps = Generations()
+    links = steps.store(downward.distinct())
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)))
-    labelled = nodes.toDF("node").join(links, "node", "left")
-    return labelled.select("node", F.coalesce("neighbour", "node").alias("component"))
+        links = steps.store(_small_star(_large_star(links)))
+    return links
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.pairs import frequent_pairs
 from tillhouse.runtime.frames import union_all
-from tillhouse.runtime.scratch import materialize
+from tillhouse.runtime.scratch import Generations, materialize
 
 
 def frequent_itemsets(members: DataFrame, min_support: int) -> DataFrame:
@@ -45,10 +45,11 @@ def frequent_itemsets(members: DataFrame, min_support: int) -> DataFrame:
     projected = _grow(
         groups.select(F.slice("items", 1, 0).alias("prefix"), "items", F.lit(1).alias("weight"))
     )
+    projections = Generations()
     while not extensions.isEmpty():
         itemset = F.array_append("prefix", F.col("item"))
         levels.append(extensions.select(itemset.alias("itemset"), "support"))
-        projected = _grow(materialize(_narrow(projected, extensions)))
+        projected = _grow(projections.store(_narrow(projected, extensions)))
         extensions = materialize(
             projected.select("prefix", F.explode("items").alias("item"), "weight")
             .groupBy("prefix", "item")

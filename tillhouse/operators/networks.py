@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup_join
 from tillhouse.runtime.frames import union_all
-from tillhouse.runtime.scratch import materialize
+from tillhouse.runtime.scratch import Generations, materialize
 
 ITERATIONS_PER_SAVE = 5
 LEVELS_PER_MERGE = 32
@@ -55,6 +55,7 @@ def page_rank(members: DataFrame, iterations: int = 20, damping: float = 0.85) -
     # All items without partners have the same score, so one number stands for them.
     loner_score = even_share
     scores = linked.select("item", F.lit(even_share).alias("score"))
+    saved = Generations()
     for iteration in range(1, iterations + 1):
         loner_score = (1 - damping + damping * loners * loner_score) * even_share
         pools = (
@@ -69,7 +70,7 @@ def page_rank(members: DataFrame, iterations: int = 20, damping: float = 0.85) -
             .agg((loner_score + damping * received).alias("score"))
         )
         if iteration % ITERATIONS_PER_SAVE == 0:
-            scores = materialize(scores)
+            scores = saved.store(scores)
     alone = items.where(F.col("weight") == 0).select("item", F.lit(loner_score).alias("score"))
     return scores.unionByName(alone)
 

@@ -49,6 +49,22 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         folder.discard()
 
 
+class Generations:
+    """The states of an iteration, of which only the latest is kept."""
+
+    def __init__(self) -> None:
+        self._latest: TemporaryFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`. The rows may read the state before, but nothing else will again."""
+        folder = TemporaryFolder(rows.sparkSession, shared_folder(rows.sparkSession))
+        stored = _store(rows, folder)
+        if self._latest:
+            self._latest.discard()
+        self._latest = folder
+        return stored
+
+
 def _store(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
     rows.write.mode("append").parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
