@@ -1,21 +1,59 @@
 from __future__ import annotations
 
+import random
+from collections import Counter, defaultdict
+
 import numpy as np
+import pytest
 
-from tillhouse.llm.key_index import Entries, settle_bucket
+from tests.llm.corpus import documents
+from tillhouse.llm import key_index
+from tillhouse.llm.key_index import FULL_KEYS, SHORT_KEYS, Entries, Holders, settle_bucket
+from tillhouse.llm.words import Words
 
 
-def test_a_bucket_that_fills_up_repeatedly_matches_every_later_holder_once():
+def test_a_bucket_that_fills_up_repeatedly_reports_every_holder_once():
     dice = np.random.default_rng(0)
     # Key 0 is hot: half of all entries have it.
     keys = (dice.integers(0, 2, 4000) * dice.integers(1, 1500, 4000)).astype(np.uint64)
     entries = Entries(keys, dice.permutation(4000), np.arange(4000))
     parts = [entries.take(places) for places in np.split(np.arange(4000), 40)]
     steps = list(settle_bucket(parts, limit=250))
-    found = {name: np.concatenate([step[name] for step in steps]) for name in steps[0]}
+    found = Holders(*map(np.concatenate, zip(*steps)))
+
+    assert len(steps) > 10 and max((keys[step.tag] == 0).sum() for step in steps) <= 300
+    shared = [key for key, count in Counter(keys).items() if count > 1]
+    assert sorted(found.tag) == list(np.flatnonzero(np.isin(keys, shared)))
+    earliest = {entries.doc_id[keys == key].min() for key in shared}
+    assert set(found.doc_id[found.earlier_id >= found.doc_id]) == earliest
+    assert (keys[found.tag] == keys[found.earlier_tag]).all()
+    assert len(set(zip(found.key, keys[found.tag]))) == len(set(found.key)) == len(shared)
+
+
+@pytest.mark.parametrize(("fan_out", "key_type"), [(3, SHORT_KEYS), (5, FULL_KEYS)])
+def test_keys_meet_after_several_shuffles_and_collapse_by_holders(
+    spark, monkeypatch, fan_out, key_type
+):
+    monkeypatch.setattr(key_index, "FAN_OUT", fan_out)
+    dice = random.Random(0)
+    vocabularies = [
+        {"hot", f"twin{n // 2}", f"twins{n // 2}", *(str(dice.randrange(900)) for _ in range(4))}
+        for n in range(400)
+    ]
+
+    def entries_of(chunk):
+        words = Words(chunk["text"])
+        rows, places = words.windows(1)
+        return Entries(words.hashes(places, 1), chunk["doc_id"].to_numpy()[rows], 0 * rows)
 
-    assert len(steps) > 10 and max(len(step["key"]) for step in steps) <= 300
-    earliest = {int(entries.doc_id[keys == key].min()) for key in np.unique(keys)}
-    assert sorted(found["doc_id"].tolist()) == sorted(set(range(4000)) - earliest)
-    assert (found["earlier_id"] < found["doc_id"]).all()
-    assert (keys[found["tag"]] == keys[found["earlier_tag"]]).all()
+    texts = documents(spark, enumerate(map(" ".join, vocabularies))).select("doc_id", "text")
+    expected_keys = 20 * key_index.BUCKET_KEYS
+    result = key_index.shared_keys(texts, entries_of, ["key", "doc_id"], expected_keys, key_type)
+    found, holders = defaultdict(tuple), defaultdict(tuple)
+    for key, doc_id, entries in sorted(result.collect()):
+        found[key, entries] += (doc_id,)
+    for doc_id, vocabulary in enumerate(vocabularies):
+        for word in vocabulary:
+            holders[word] += (doc_id,)
+    expected = Counter(ids for ids in holders.values() if len(ids) > 1)
+    assert sorted((ids, entries) for (_, entries), ids in found.items()) == sorted(expected.items())

@@ -51,7 +51,7 @@ def test_pairs_at_the_threshold_link_across_band_borders(spark):
 
 
 @pytest.mark.parametrize("similarity", [Similarity(), Similarity(shingle_words=2, percent=90)])
-def test_groups_that_span_many_blocks_lose_no_link(spark, monkeypatch, many_partitions, similarity):
+def test_groups_that_span_many_tiles_lose_no_link(spark, monkeypatch, many_partitions, similarity):
     monkeypatch.setattr(selection, "BROADCAST_VALUES", 0)
     templated = [f"{prose(5, 90)} {prose(seed, 6 + seed % 30)}" for seed in range(100, 160)]
     docs = shuffled([*family(1, 150, 80, 4), *family(2, 40, 262, 14), *templated])

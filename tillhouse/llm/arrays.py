@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 class Ragged(NamedTuple):
@@ -19,6 +20,15 @@ class Ragged(NamedTuple):
         bounds = lists.offsets.to_numpy().astype(np.int64)
         return cls(lists.flatten().to_numpy(), bounds - bounds[0])
 
+    @classmethod
+    def of_bytes(cls, binaries: pa.Array, value_type: np.dtype | type = np.uint8) -> Ragged:
+        """Binary or text values without nulls as lists of `value_type`, without copying them."""
+        binaries, width = binaries.cast(pa.large_binary()), np.dtype(value_type).itemsize
+        _, offsets, data = binaries.buffers()
+        bounds = np.frombuffer(offsets, np.int64, len(binaries) + 1, 8 * binaries.offset)
+        raw = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]]
+        return cls(raw.view(value_type), (bounds - bounds[0]) // width)
+
     @property
     def sizes(self) -> np.ndarray:
         return np.diff(self.bounds)
@@ -82,11 +92,11 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return changed
 
 
-def repeated(keys: np.ndarray) -> np.ndarray:
-    """The places of all keys that occur more than once."""
-    order = np.argsort(keys)
-    again = ~changes(keys[order])
-    return order[again | np.roll(again, -1)]
+def repeated(keys: np.ndarray, more_than: int = 1) -> np.ndarray:
+    """The places of all keys that occur `more_than` times."""
+    ordered = np.sort(keys)
+    frequent = ordered[more_than:][ordered[more_than:] == ordered[:-more_than]]
+    return np.flatnonzero(pc.is_in(keys, pa.array(frequent)))
 
 
 def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -1,13 +1,13 @@
 """Run vectorised Python on texts inside Spark tasks, a few megabytes at a time.
 
-Spark cuts Arrow batches by rows, so a batch of long documents can be large, and the arrays made
-from it many times larger. Cutting it again by bytes bounds a worker's memory.
+Spark's Arrow batches may hold tens of megabytes, and the arrays made from them many times more.
+Cutting them again by bytes bounds a worker's memory.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +18,20 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import bounds_of, changes
 from tillhouse.runtime.session import share_package
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterator[pa.RecordBatch]
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Let workers import the package, and keep batches small unless the session sizes them."""
+    share_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(2 * CHUNK_BYTES))
+
+
 def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
 
@@ -37,6 +46,17 @@ def chunks(sizes: np.ndarray, limit: int = CHUNK_BYTES) -> list[slice]:
     return [slice(start, end) for start, end in pairwise([*starts, len(sizes)])]
 
 
+def runs(batches: Batches, column: str) -> Iterator[tuple[int, Batches]]:
+    """Each value of a sorted integer column, with a stream of the rows that have it."""
+
+    def parts() -> Batches:
+        for batch in batches:
+            starts = np.flatnonzero(changes(batch[column].to_numpy())).tolist()
+            yield from (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
+
+    return groupby(parts(), lambda part: part[column][0].as_py())
+
+
 def map_chunks(texts: DataFrame, compute: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Like `mapInArrow`, on batches with a bounded amount of `text`, which must not be null."""
 
@@ -45,7 +65,7 @@ def map_chunks(texts: DataFrame, compute: Callable[[Batches], Batches], schema:
             batch[rows] for batch in batches for rows in chunks(byte_lengths(batch["text"]))
         )
 
-    share_package(texts.sparkSession)
+    prepare_workers(texts.sparkSession)
     return texts.mapInArrow(per_partition, schema)
 
 
@@ -58,5 +78,5 @@ def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], resul
             for rows in chunks(byte_lengths(texts)):
                 yield compute(texts[rows])
 
-    share_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
     return per_text(F.coalesce(text, F.lit("")))

@@ -1,37 +1,39 @@
 """A distributed index that finds the hash keys which several documents hold.
 
 Documents have hundreds of keys each, nearly all of them unique, and a Spark row per key would
-cost far more than the key. So keys travel as packed arrays, one per batch and bucket, and only
-matches become rows. The number of buckets grows with the data, which bounds each of them.
+cost far more than the key. So keys are shuffled as packed arrays, one per batch and bucket, and
+only the shared ones become rows. The number of buckets grows with the data, which bounds each of
+them. Beyond `FAN_OUT` buckets the arrays would get too short, so keys then reach their bucket in
+several shuffles, a digit of its number at a time.
 
-Matching happens before the shuffle too, and again whenever a bucket has filled up. Only a key's
-earliest holder goes on each time, so a key that a third of all documents hold is no burden.
+Before each shuffle, and whenever a bucket has filled up, all but a few holders of a key are
+reported at once and go no further. So a key that a third of all documents hold is no burden.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby, pairwise
+from dataclasses import dataclass
+from functools import partial
+from math import ceil, log
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Ragged, changes, repeated, scramble
-from tillhouse.llm.batches import Batches, map_chunks
+from tillhouse.llm.batches import Batches, map_chunks, runs
 
-BUCKET_KEYS = 1 << 20
+BUCKET_KEYS = 1 << 19
+FAN_OUT = 1 << 14
+FEW_HOLDERS = 32
 
-# How much of a key is shuffled. Short keys take half the bytes; one in 4,000 gets a false match.
+# How much of a key is shuffled. Short keys take half the bytes; one in 8,000 gets a false match.
 FULL_KEYS, SHORT_KEYS = np.uint64, np.uint32
 
-# One row per match: `doc_id` holds the key, and so does the smaller `earlier_id`.
-Matches = dict[str, np.ndarray]
-
-_MATCH_FIELDS = ("key", "doc_id", "tag", "earlier_id", "earlier_tag")
-_PACKED = "bucket bigint, " + ", ".join(f"{name} binary" for name in _MATCH_FIELDS)
-
 
 class Entries(NamedTuple):
     """Well-mixed 64-bit keys, their documents, and a number that the caller wants back."""
@@ -40,128 +42,194 @@ class Entries(NamedTuple):
     doc_id: np.ndarray
     tag: np.ndarray
 
+    @classmethod
+    def joined(cls, parts: Iterable[Entries]) -> Entries:
+        return cls(*map(np.concatenate, zip(*parts)))
+
     def take(self, places: np.ndarray) -> Entries:
         return Entries(*(column[places] for column in self))
 
 
-def match_keys(
+class Holders(NamedTuple):
+    """Entries whose key another document holds too, each with an entry of an earlier holder.
+
+    The earliest holder has its own id there. `key` is the same for all holders of a key, and keys
+    with the same few holders share one, so that what two copies have in common is said once.
+    """
+
+    key: np.ndarray
+    doc_id: np.ndarray
+    tag: np.ndarray
+    earlier_id: np.ndarray
+    earlier_tag: np.ndarray
+
+
+_PACKED = "bucket bigint, " + ", ".join(f"{name} binary" for name in Holders._fields)
+
+
+def shared_keys(
     texts: DataFrame,
     entries_of: Callable[[pa.RecordBatch], Entries],
-    report: Callable[[Matches], pa.Table],
-    schema: str,
+    columns: Iterable[str],
     expected_keys: int,
     key_type: type = FULL_KEYS,
 ) -> DataFrame:
-    """Match every holder of a key, but for the earliest document, with an earlier holder.
+    """The given `columns` of all `Holders`, each distinct row with its number of `entries`.
 
-    `entries_of` gives the keys of a chunk of `texts`, and `report` turns matches into rows of
-    `schema`. `expected_keys` only sets the number of buckets.
+    `entries_of` gives the keys of a chunk of `texts`, which must come in the same order when a
+    task is run again, as those of a stored table do. `expected_keys` only sizes the buckets.
     """
+    columns = list(columns)
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = partitions * -(-max(expected_keys, 1) // (partitions * BUCKET_KEYS))
-    stored_bits = np.iinfo(key_type).max
-
-    def bucket_of(keys: np.ndarray) -> np.ndarray:
-        return (keys >> 32) % buckets
-
-    def full_key(stored: np.ndarray, bucket: np.ndarray | np.uint64) -> np.ndarray:
-        return stored | (bucket << 32) & ~np.uint64(stored_bits)
+    route = _Route.plan(expected_keys, partitions, key_type)
 
     def scatter(batches: Batches) -> Batches:
         for chunk in batches:
             key, doc_id, tag = entries_of(chunk)
-            key = full_key(key & stored_bits, bucket_of(key))
-            earliest, found = _settle(Entries(key, doc_id, tag))
-            stored = earliest._replace(key=earliest.key.astype(key_type))
-            yield _pack(bucket_of(earliest.key).view(np.int64), stored._asdict())
-            # Finished matches ride along in negative buckets, spread by document.
-            yield _pack(-1 - (scramble(found["doc_id"]) % partitions).view(np.int64), found)
+            origin = int(key.sum()) % route.buckets
+            yield from route.send(Entries(route.normal(key), doc_id, tag), origin, 1)
+
+    def relay(hop: int, batches: Batches) -> Batches:
+        for bucket, parts in runs(batches, "bucket"):
+            if bucket < 0:
+                yield from parts
+                continue
+            for entries in _portions(route.received(part, bucket, hop - 1) for part in parts):
+                yield from route.send(entries, bucket, hop)
 
     def gather(batches: Batches) -> Batches:
-        for bucket, parts in groupby(_runs(batches), lambda part: part["bucket"][0].as_py()):
+        for bucket, parts in runs(batches, "bucket"):
             if bucket < 0:
-                found = ({name: _unpack(part[name]) for name in _MATCH_FIELDS} for part in parts)
+                found = (Holders(*map(_unpack, part.columns[1:])) for part in parts)
             else:
-                found = settle_bucket(
-                    Entries(
-                        full_key(_unpack(part["key"], key_type), np.uint64(bucket)),
-                        _unpack(part["doc_id"]),
-                        _unpack(part["tag"]),
-                    )
-                    for part in parts
-                )
-            for matches in found:
-                yield from report(matches).to_batches()
+                found = settle_bucket(route.received(part, bucket, route.hops) for part in parts)
+            for holders in found:
+                grouped = pa.table(holders._asdict()).group_by(columns, use_threads=False)
+                counted = grouped.aggregate([([], "count_all")])
+                yield from counted.rename_columns({"count_all": "entries"}).to_batches()
 
     packed = map_chunks(texts, scatter, _PACKED)
-    dealt = packed.repartitionById(partitions, (packed["bucket"] % partitions).cast("int"))
-    return dealt.sortWithinPartitions("bucket").mapInArrow(gather, schema)
-
-
-def distinct_rows(**columns: np.ndarray) -> pa.Table:
-    return pa.table(columns).group_by(list(columns), use_threads=False).aggregate([])
-
-
-def both_ends(matches: Matches) -> Entries:
-    """The later and the earlier holder of each match."""
-    return Entries(
-        np.tile(matches["key"], 2),
-        np.concatenate([matches["doc_id"], matches["earlier_id"]]),
-        np.concatenate([matches["tag"], matches["earlier_tag"]]),
-    )
-
-
-def settle_bucket(parts: Iterable[Entries], limit: int = BUCKET_KEYS * 3 // 2) -> Iterator[Matches]:
-    """Match a stream of entries, holding only the earliest ones and about `limit` others."""
-    held, unsettled = [], 0
+    for hop in range(2, route.hops + 1):
+        packed = route.shuffled(packed).mapInArrow(partial(relay, hop), _PACKED)
+    schema = ", ".join(f"{name} bigint" for name in (*columns, "entries"))
+    per_bucket = route.shuffled(packed).mapInArrow(gather, schema)
+    return per_bucket.groupBy(columns).agg(F.sum("entries").alias("entries"))
+
+
+def settle_bucket(parts: Iterable[Entries], limit: int = 2 * BUCKET_KEYS) -> Iterator[Holders]:
+    """Find the holders in a stream of entries, keeping a few per key and about `limit` others."""
+    held = None
+    for portion in _portions(parts, limit):
+        if held:
+            held, surplus = _trim(held)
+            yield surplus
+        held = Entries.joined([held, portion]) if held else portion
+
+    places, first, rank = _ranked(held, 1)
+    key, doc_id, tag = held.take(places)
+    others, company = np.zeros_like(rank), np.zeros_like(key)
+    np.maximum.at(others, first, rank)
+    np.add.at(company, first, scramble(scramble(doc_id) + tag.view(np.uint64)))
+    name = np.where(others[first] < FEW_HOLDERS, company[first], key).view(np.int64)
+    found = (name, doc_id, tag, doc_id[first], tag[first])
+    yield Holders(*(column[others[first] > 0] for column in found))
+
+
+@dataclass(frozen=True)
+class _Route:
+    """Buckets are numbered with `hops` digits to the base `fan`. Each shuffle settles one digit."""
+
+    fan: int
+    hops: int
+    partitions: int
+    key_type: type
+
+    @classmethod
+    def plan(cls, expected_keys: int, partitions: int, key_type: type) -> _Route:
+        buckets = partitions * ceil(max(expected_keys, 1) / (partitions * BUCKET_KEYS))
+        hops = max(ceil(log(buckets, FAN_OUT)), 1)
+        return cls(ceil(buckets ** (1 / hops)), hops, partitions, key_type)
+
+    @property
+    def buckets(self) -> int:
+        return self.fan**self.hops
+
+    def normal(self, keys: np.ndarray) -> np.ndarray:
+        """A short key keeps its lower half, and has its bucket in place of the upper."""
+        if self.key_type is FULL_KEYS:
+            return keys
+        return (keys >> 32) % self.buckets << 32 | keys.astype(SHORT_KEYS)
+
+    def send(self, entries: Entries, origin: int, hop: int) -> Batches:
+        (key, doc_id, tag), surplus = _trim(entries)
+        settled = self.fan**hop
+        targets = (key >> 32).view(np.int64) % settled + origin // settled * settled
+        yield _pack(targets, Entries(key.astype(self._type_at(hop)), doc_id, tag))
+        # Finished holders ride along in negative buckets, spread by document.
+        yield _pack(-1 - (scramble(surplus.doc_id) % self.partitions).view(np.int64), surplus)
+
+    def shuffled(self, packed: DataFrame) -> DataFrame:
+        partition = F.pmod("bucket", F.lit(self.partitions)).cast("int")
+        # Sorting by every column makes a task that is run again see its rows in the same order.
+        dealt = packed.repartitionById(self.partitions, partition)
+        return dealt.sortWithinPartitions(packed.columns)
+
+    def received(self, part: pa.RecordBatch, bucket: int, hop: int) -> Entries:
+        key = _unpack(part["key"], self._type_at(hop))
+        if key.dtype == SHORT_KEYS:
+            key = key | np.uint64(bucket << 32)
+        return Entries(key, _unpack(part["doc_id"]), _unpack(part["tag"]))
+
+    def _type_at(self, hop: int) -> type:
+        return self.key_type if hop == self.hops else FULL_KEYS
+
+
+def _portions(parts: Iterable[Entries], limit: int = 2 * BUCKET_KEYS) -> Iterator[Entries]:
+    gathered, size = [], 0
     for part in parts:
-        held.append(part)
-        unsettled += len(part.key)
-        if unsettled > limit:
-            earliest, found = _settle(_concatenated(held))
-            held, unsettled = [earliest], 0
-            yield found
-    yield _settle(_concatenated(held))[1]
-
-
-def _settle(entries: Entries) -> tuple[Entries, Matches]:
-    """The entries of each key's earliest document, and a match for each of the others."""
-    places = repeated(entries.key)
+        gathered.append(part)
+        size += len(part.key)
+        if size > limit:
+            yield Entries.joined(gathered)
+            gathered, size = [], 0
+    if gathered:
+        yield Entries.joined(gathered)
+
+
+def _trim(entries: Entries) -> tuple[Entries, Holders]:
+    """The entries of each key's earliest holders, one more than a few, and then the others."""
+    places, first, rank = _ranked(entries, FEW_HOLDERS + 1)
+    frequent = entries.take(places)
+    late, again = rank > FEW_HOLDERS, ~changes(*frequent)
+    surplus, earlier = frequent.take(late), frequent.take(first[late])
+    if len(places):
+        entries = Entries(*(np.delete(column, places[late | again]) for column in entries))
+    return entries, Holders(surplus.key.view(np.int64), *surplus[1:], *earlier[1:])
+
+
+def _ranked(entries: Entries, more_than: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The places of the entries whose key occurs `more_than` times, by key, document and tag.
+
+    With them come where each one's key begins in that order, and how many holders are earlier.
+    """
+    places = repeated(entries.key, more_than)
     places = places[np.lexsort(entries.take(places)[::-1])]
-    shared = entries.take(places)
-    heads = changes(shared.key)
-    first = shared.take(np.flatnonzero(heads)[np.cumsum(heads) - 1])
-    fresh, later = changes(*shared), shared.doc_id != first.doc_id
-
-    stays = np.ones(len(entries.key), bool)
-    stays[places] = fresh & ~later
-    columns = (shared.key.view(np.int64), shared.doc_id, shared.tag, first.doc_id, first.tag)
-    found = {name: values[fresh & later] for name, values in zip(_MATCH_FIELDS, columns)}
-    return entries.take(stays), found
-
+    key, doc_id, _ = entries.take(places)
+    heads, holders = changes(key), np.cumsum(changes(key, doc_id))
+    first = np.flatnonzero(heads)[np.cumsum(heads) - 1]
+    return places, first, holders - holders[first]
 
-def _concatenated(parts: list[Entries]) -> Entries:
-    return Entries(*map(np.concatenate, zip(*parts)))
 
-
-def _pack(buckets: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+def _pack(buckets: np.ndarray, columns: Entries | Holders) -> pa.RecordBatch:
     # A stable sort keeps a document's entries together, so that its id and tag compress well.
-    order = np.argsort(buckets, kind="stable")
+    order = pc.sort_indices(buckets).to_numpy().view(np.int64)
     buckets = buckets[order]
     starts = np.flatnonzero(changes(buckets))
     bounds = np.append(starts, len(order))
-    packed = {name: Ragged(values[order], bounds).to_bytes() for name, values in columns.items()}
-    absent = dict.fromkeys(_MATCH_FIELDS, pa.nulls(len(starts), pa.binary()))
-    return pa.record_batch({"bucket": buckets[starts]} | absent | packed)
+    packed = [Ragged(values[order], bounds).to_bytes() for values in columns]
+    absent = dict.fromkeys(Holders._fields, pa.nulls(len(starts), pa.binary()))
+    return pa.record_batch({"bucket": buckets[starts]} | absent | dict(zip(absent, packed)))
 
 
 def _unpack(packed: pa.Array, value_type: type = np.int64) -> np.ndarray:
-    return np.frombuffer(b"".join(packed.to_numpy(zero_copy_only=False)), value_type)
-
-
-def _runs(batches: Batches) -> Batches:
-    """The same rows, in batches that hold a single bucket."""
-    for batch in batches:
-        starts = np.flatnonzero(changes(batch["bucket"].to_numpy())).tolist()
-        for start, end in pairwise([*starts, len(batch)]):
-            yield batch[start:end]
+    return Ragged.of_bytes(packed, value_type).values

@@ -1,50 +1,51 @@
 """An exact Jaccard self-join on word shingles, by parity sketches, and the groups that it makes.
 
 1. Documents with the same shingle set collapse into one.
-2. The rest are sketched per size band. By the pigeonhole principle, similar sets share one of
-   their rarest cells, so lines and passages that many documents have make no candidates.
-3. Candidates are sorted into bounded blocks, likely partners side by side. A task joins a block
-   on the cells, screens by Hamming distance and verifies on the shingle sets.
-4. Where a cell spans blocks and its holders are not connected yet, those outside the cell's
-   largest group visit the other blocks. They start with a few blocks per cell, which is enough
-   to unite a huge group of near copies; whoever is still apart in the end has visited them all.
+2. The rest are sketched per size band and joined on the cells of their sketches. By the pigeonhole
+   principle, similar sets share one of their rarest cells, so lines and passages that many
+   documents have make no candidates.
+3. The holders of a cell form a family, named after its most central holder. A family is cut into
+   tiles of bounded size, where pairs are screened by Hamming distance and verified on the sets.
+4. A family that is too large for one tile first tries a few of its tiles, which is enough to unite
+   a huge group of near copies. Only the documents that are still apart go through the others.
 
 No step lists the pairs of a group, and no link that would join two groups is missed.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tillhouse.llm.arrays import struct
-from tillhouse.llm.batches import id_and_text, map_texts
-from tillhouse.llm.key_index import SHORT_KEYS, Matches, both_ends, distinct_rows, match_keys
-from tillhouse.llm.parity_sketch import BANDS, Similarity
+from tillhouse.llm.arrays import Ragged, struct
+from tillhouse.llm.batches import Batches, id_and_text, map_texts, runs
+from tillhouse.llm.key_index import SHORT_KEYS, shared_keys
+from tillhouse.llm.parity_sketch import BAND_LIMITS, BANDS, SHINGLE_TYPE, Similarity
 from tillhouse.llm.selection import with_ids, without_ids
-from tillhouse.operators.components import connected_components
+from tillhouse.operators.components import least_connected
 from tillhouse.operators.joins import lookup_join
-from tillhouse.operators.sequences import OrderedRows
 from tillhouse.runtime.scratch import materialize, staged
 
-# The text that one task joins at a time. A document counts for `_ROW_BYTES` more than its text.
-BLOCK_BYTES = 2 << 20
+# A tile has two sides, each with room for this many shingles.
+SIDE_SHINGLES = 1 << 19
 
-_ROW_BYTES = 1024
-_FIRST_VISITS = 8
-_LINKS = "doc_id bigint, least bigint"
+_TURNS_GROWTH = 8
+_FAMILY = ["band", "hub"]
 
 
 def similarity_groups(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, similarity: Similarity = Similarity(), side_shingles: int = SIDE_SHINGLES
 ) -> DataFrame:
     """For each row `doc_id`, `n_shingles` and `component_id`, the least id that links lead to.
 
     A to Z count as lower case. A null or blank text has no shingles and links with nothing. Rows
     that share an id are one document with the links of all its texts. A row without an id links
-    with nothing and has no component. `block_bytes` only divides the work.
+    with nothing and has no component. Other columns are ignored, texts may have any length, and an
+    empty table gives an empty result. `side_shingles` only divides the work.
     """
     texts = id_and_text(docs)
     sets = materialize(_describe_sets(texts, similarity))
@@ -52,14 +53,16 @@ def similarity_groups(
     originals = materialize(
         linkable.groupBy("fingerprint", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
     )
-    least = originals.select("fingerprint", F.col("doc_id").alias("least"))
-    copies = lookup_join(linkable, least, "fingerprint").select("doc_id", "least")
-
-    members = _blocks(texts, _candidates(texts, originals, similarity), block_bytes)
-    links = copies.union(_links(members, similarity, block_bytes))
-    components = connected_components(sets.select("doc_id").distinct(), links)
-    return lookup_join(
-        sets.drop("fingerprint"), components.toDF("doc_id", "component_id"), "doc_id", "left"
+    least = originals.select("fingerprint", F.col("doc_id").alias("component"))
+    copies = lookup_join(linkable, least, "fingerprint").select("doc_id", "component")
+
+    cells = _rarest_cells(texts, originals, similarity)
+    shingles = map_texts("text", lambda chunk: similarity.shingle_sets(chunk).to_bytes(), "binary")
+    candidates = with_ids(texts, materialize(cells.select("doc_id").distinct()))
+    with staged(candidates.select("doc_id", shingles.alias("shingles")).distinct()) as needed:
+        groups = _connect(copies, cells, needed, similarity, side_shingles)
+    return lookup_join(sets, groups, "doc_id", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )
 
 
@@ -89,113 +92,110 @@ def _describe_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.select("doc_id", described.alias("set")).select("doc_id", "set.*")
 
 
-def _candidates(texts: DataFrame, originals: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per `doc_id` and `band`: the `keys` it may meet a partner on, and their `least` holder."""
-
-    def holders(matches: Matches) -> pa.Table:
-        key, doc_id, tag = both_ends(matches)
-        return distinct_rows(key=key, doc_id=doc_id, band=tag % BANDS, spare=tag // BANDS)
-
-    shingles = originals.agg(F.sum("n_shingles")).first()[0] or 0
-    matched = match_keys(
-        with_ids(texts, originals),
-        similarity.cell_keys,
-        holders,
-        "key bigint, doc_id bigint, band bigint, spare bigint",
-        expected_keys=shingles * 3 // 4,
-        key_type=SHORT_KEYS,
+def _rarest_cells(texts: DataFrame, originals: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each `key` on which a `doc_id` may meet a partner in a `band`, and its `centrality` there."""
+    expected_keys = (originals.agg(F.sum("n_shingles")).first()[0] or 0) * 3 // 4
+    columns = ["key", "doc_id", "tag"]
+    holders = shared_keys(
+        with_ids(texts, originals), similarity.cell_keys, columns, expected_keys, SHORT_KEYS
     )
-    with staged(matched) as shared:
-        # Most shared keys have two holders. They are the rarest, and need no count to say so.
-        counts = shared.groupBy("key").count().where(F.col("count") > 2)
-        sketch = Window.partitionBy("doc_id", "band")
-        commonness = F.dense_rank().over(sketch.orderBy(F.desc_nulls_last("count"), "key"))
-        rarest = materialize(
-            lookup_join(shared, counts, "key", "left")
-            .withColumn("needed", commonness > F.min("spare").over(sketch))
-            .where("needed")
-            .select("key", "doc_id", "band")
+    sketch = Window.partitionBy("doc_id", "tag")
+    as_common = F.sum("entries").over(sketch.orderBy(F.desc("count"), "key"))
+    centrality = F.sum(F.col("entries") * F.col("count")).over(sketch)
+    with staged(holders) as shared:
+        return materialize(
+            lookup_join(shared, shared.groupBy("key").count(), "key")
+            .withColumns({"as_common": as_common, "centrality": centrality})
+            .where(F.col("as_common") > F.floor(F.col("tag") / BANDS))
+            .select("key", "doc_id", (F.col("tag") % BANDS).cast("int").alias("band"), "centrality")
         )
-    meetings = (
-        rarest.groupBy("key")
-        .agg(F.min("doc_id").alias("least"), F.count("*").alias("holders"))
-        .where(F.col("holders") > 1)
+
+
+def _connect(
+    groups: DataFrame, cells: DataFrame, sets: DataFrame, similarity: Similarity, side_shingles: int
+) -> DataFrame:
+    """Extend `groups`, a `component` for each linked `doc_id`, until every cell is settled."""
+    cells, turns = cells.withColumn("component", F.col("doc_id")), 1
+    while True:
+        cells = materialize(_unsettled(cells))
+        members = materialize(_members(cells, side_shingles))
+        tiles = lookup_join(_seats(members, turns), sets, "doc_id")
+        # Tiles cost far more than their bytes, so the task count must not be chosen by their size.
+        tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tiles = tiles.repartition(tasks, "tile").sortWithinPartitions("tile", "doc_id")
+        links = tiles.mapInArrow(partial(_link_tiles, similarity), groups.schema)
+        with staged(links) as verified:
+            groups = least_connected(groups.union(verified)).toDF(*groups.columns)
+
+        unfinished = members.where(F.col("crowds") > turns)
+        if unfinished.isEmpty():
+            return groups
+        cells = lookup_join(cells, unfinished.select(_FAMILY).distinct(), _FAMILY, "left_semi")
+        cells = lookup_join(cells.drop("component", "hub", "outsider"), groups, "doc_id", "left")
+        cells = cells.withColumn("component", F.coalesce("component", "doc_id"))
+        turns *= _TURNS_GROWTH
+
+
+def _unsettled(cells: DataFrame) -> DataFrame:
+    """The cells whose holders lie in several components, with the most central one as `hub`.
+
+    An `outsider` is not in the cell's largest component, so every missing link has one at an end.
+    """
+    hub, largest = F.struct("centrality", "doc_id"), F.struct("size", "component")
+    keys = (
+        cells.groupBy("key", "component")
+        .agg(F.max(hub).alias("hub"), F.count("*").alias("size"))
+        .groupBy("key")
+        .agg(F.max("hub")["doc_id"], F.max(largest)["component"], F.count("*"))
+        .toDF("key", "hub", "largest", "components")
+        .where(F.col("components") > 1)
     )
-    return (
-        lookup_join(rarest, meetings, "key")
-        .groupBy("doc_id", "band")
-        .agg(F.min("least").alias("least"), F.collect_list("key").alias("keys"))
+    outsider = (F.col("component") != F.col("largest")).alias("outsider")
+    return lookup_join(cells, keys, "key").select(*cells.columns, "hub", outsider)
+
+
+def _members(cells: DataFrame, side_shingles: int) -> DataFrame:
+    """Each family's documents. All of them fill `shards` sides, and the outsiders `crowds`."""
+    members = cells.groupBy(*_FAMILY, "doc_id", "component")
+    members = members.agg(F.bool_or("outsider").alias("outsider"))
+    per_side = F.lit([max(side_shingles // limit, 1) for limit in BAND_LIMITS.tolist()])
+    sides = members.groupBy(_FAMILY).agg(
+        F.ceil(F.count("*") / per_side[F.col("band")]).alias("shards"),
+        F.ceil(F.count_if("outsider") / per_side[F.col("band")]).alias("crowds"),
     )
+    return lookup_join(members, sides.where(F.col("crowds") > 0), _FAMILY)
 
 
-def _blocks(texts: DataFrame, candidates: DataFrame, block_bytes: int) -> DataFrame:
-    """The candidates with their `text`, its `bytes`, and a `block` within their band."""
-    with staged(candidates) as keyed, staged(with_ids(texts, keyed).distinct()) as needed:
-        size = F.sum(F.octet_length("text") + _ROW_BYTES).alias("bytes")
-        sized = keyed.drop("keys").join(needed.groupBy("doc_id").agg(size), "doc_id")
-        ordered = OrderedRows.of(sized, ["band"], ["least", "doc_id"])
-        number = F.call_function("div", F.col("so_far") - F.col("bytes"), F.lit(block_bytes))
-        placed = ordered.scan(sums={"so_far": F.col("bytes")}).rows.select(
-            "doc_id", "band", "bytes", (number * BANDS + F.col("band")).alias("block")
-        )
-        return materialize(
-            placed.join(keyed.drop("least"), ["doc_id", "band"]).join(needed, "doc_id")
-        )
+def _seats(members: DataFrame, turns: int) -> DataFrame:
+    """A `tile` is a shard with a crowd. Each shard receives `turns` crowds, or all if it can.
+
+    Of the families that cannot finish in these turns, a document attends only its largest.
+    """
+    shards, crowds, turn = F.col("shards"), F.col("crowds"), F.col("turn")
+    shard, crowd = (F.pmod(F.xxhash64("doc_id", F.lit(of)), of) for of in ("shards", "crowds"))
 
+    def tile(shard: Column, crowd: Column) -> Column:
+        return F.xxhash64(*_FAMILY, shard, crowd)
 
-def _links(members: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
-    """Enough verified links to connect all similar members."""
-
-    def link(seats: DataFrame) -> DataFrame:
-        needed = seats.select("block", "shard", "band", "doc_id", "resident", "keys", "text")
-        tasks = needed.groupBy("block", "shard")
-        found = tasks.applyInArrow(lambda block: similarity.link_block(block), _LINKS)
-        return materialize(found)
-
-    links = link(members.withColumns({"shard": F.lit(0), "resident": F.lit(True)}))
-    postings = members.select("doc_id", "band", "block", F.explode("keys").alias("key"))
-    spanning = postings.groupBy("key").agg((F.min("block") < F.max("block")).alias("spans"))
-    pending = materialize(lookup_join(postings, spanning.where("spans"), "key", "left_semi"))
-    allowance = _FIRST_VISITS
-    while not pending.isEmpty():
-        pending = materialize(_unsettled(pending, links))
-        turn = F.row_number().over(Window.partitionBy("key").orderBy("block"))
-        hosts = pending.select("key", "block").distinct().withColumn("turn", turn)
-        hosts = materialize(hosts.where(F.col("turn") <= allowance + 1))
-        visited = hosts.where(F.col("turn") <= allowance)
-        links = links.union(link(_visits(members, pending, visited, block_bytes)))
-        pending = lookup_join(pending, hosts.where(F.col("turn") > allowance), "key", "left_semi")
-        allowance *= _FIRST_VISITS
-    return links
-
-
-def _unsettled(postings: DataFrame, links: DataFrame) -> DataFrame:
-    """The postings of keys whose holders are in several groups; `outsider` if not the largest."""
-    components = connected_components(postings.select("doc_id").distinct(), links)
-    labelled = postings.join(components.toDF("doc_id", "component"), "doc_id")
-    sizes = labelled.groupBy("key", "component").count()
-    largest = F.max(F.struct("count", "component"))["component"]
-    keys = sizes.groupBy("key").agg(largest.alias("largest"), F.count("*").alias("groups"))
-    return lookup_join(labelled, keys.where(F.col("groups") > 1), "key").select(
-        "doc_id", "band", "block", "key", (F.col("component") != F.col("largest")).alias("outsider")
+    home = F.array(tile(shard, F.pmod(shard - turn, crowds)))
+    hosts = F.sequence((crowd + turn) % crowds, shards - 1, crowds)
+    with_visits = F.array_union(home, F.transform(hosts, lambda host: tile(host, crowd)))
+    place = F.row_number().over(Window.partitionBy("doc_id", "band").orderBy(crowds.desc(), "hub"))
+    return (
+        members.withColumn("place", place)
+        .where((crowds <= turns) | (F.col("place") == 1))
+        .withColumn("turn", F.explode(F.sequence(F.lit(1), F.least(crowds, F.lit(turns)))))
+        .withColumn("tile", F.explode(F.when(F.col("outsider"), with_visits).otherwise(home)))
+        .select("tile", "doc_id", "component")
+        # This lets the join split up an outsider that visits very many shards.
+        .hint("rebalance", "tile")
     )
 
 
-def _visits(
-    members: DataFrame, postings: DataFrame, hosts: DataFrame, block_bytes: int
-) -> DataFrame:
-    """Seat outsiders in the host blocks of their keys. A crowded block is repeated in shards."""
-    member = ["doc_id", "band"]
-    trips = lookup_join(postings.where("outsider"), hosts.withColumnRenamed("block", "host"), "key")
-    trips = trips.where(F.col("host") != F.col("block")).select(*member, "host").distinct()
-    visitors = materialize(trips).withColumnRenamed("host", "block")
-    visitors = visitors.join(members.drop("block"), member)
-    crowds = visitors.groupBy("block").agg(F.ceil(F.sum("bytes") / block_bytes).alias("shards"))
-    visitors = lookup_join(visitors, crowds, "block").withColumns(
-        {"shard": F.pmod(F.xxhash64("doc_id"), "shards"), "resident": F.lit(False)}
-    )
-    residents = members.join(postings.select(*member).distinct(), member, "left_semi")
-    residents = residents.join(crowds, "block").withColumns(
-        {"shard": F.explode(F.sequence(F.lit(0), F.col("shards") - 1)), "resident": F.lit(True)}
-    )
-    return residents.unionByName(visitors)
+def _link_tiles(similarity: Similarity, batches: Batches) -> Batches:
+    for _, parts in runs(batches, "tile"):
+        tile = pa.concat_batches(list(parts))
+        before = tile["component"].to_numpy()
+        after = similarity.connect(Ragged.of_bytes(tile["shingles"], SHINGLE_TYPE), before)
+        moved = after != before
+        yield pa.record_batch({"doc_id": before[moved], "component": after[moved]})

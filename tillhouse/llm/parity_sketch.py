@@ -1,4 +1,4 @@
-"""Parity sketches of shingle sets, and the join of one block of similar documents.
+"""Parity sketches of shingle sets, and the comparison of a bounded number of such sets.
 
 A sketch is a row of cells, and every shingle is XORed into the cell that its hash picks. What two
 sets share cancels out, so the cells in which their sketches differ, the Hamming distance, are at
@@ -25,6 +25,8 @@ from tillhouse.llm.words import Words
 BAND_LIMITS = 64 * 4 ** np.arange(16)
 BANDS = len(BAND_LIMITS)
 
+SHINGLE_TYPE = np.dtype("<u8")
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -62,38 +64,26 @@ class Similarity:
         for band in range(highest.max() + 1):
             rows = np.flatnonzero((lowest <= band) & (band <= highest) & (sets.sizes > 0))
             parts.append(self._band_keys(sets.take(rows), ids[rows], band))
-        return Entries(*map(np.concatenate, zip(*parts)))
+        return Entries.joined(parts)
 
-    def link_block(self, block: pa.Table) -> pa.Table:
-        """Compare each document of a block with the `resident` ones that share one of its `keys`.
+    def connect(self, sets: Ragged, groups: np.ndarray) -> np.ndarray:
+        """Merge the `groups` of similar sets, each under its least label.
 
-        Documents that are connected already are not compared again, so the result is a link from
-        each `doc_id` to the `least` id of its group and not all similar pairs.
+        Sets that are connected already are not compared, so near copies cost one test each.
         """
-        sets = self.shingle_sets(block["text"].combine_chunks())
-        sizes, ids = sets.sizes, block["doc_id"].to_numpy()
-        sketches = _bit_sketches(sets, 4 * int(BAND_LIMITS[block["band"][0].as_py()]))
-        resident = block["resident"].to_numpy()
-        keys, holders = _holders(Ragged.of_lists(block["keys"].combine_chunks()), resident)
-
-        groups = ids.copy()
-        for one in range(len(ids)):
-            wanted = np.zeros(len(ids), bool)
-            wanted[holders.take(keys.row(one)).values] = True
-            if resident[one]:
-                wanted[one:] = False
-            others = np.flatnonzero(wanted & (groups != groups[one]))
+        sizes, sketches, groups = sets.sizes, _bit_sketches(sets), groups.copy()
+        for one in range(len(sizes) - 1):
+            others = one + np.flatnonzero(groups[one:] != groups[one])
             at_least = np.bitwise_count(sketches[others] ^ sketches[one]).sum(1, dtype=np.int64)
-            possible = self._close(at_least, sizes[one] + sizes[others])
-            others = others[possible][np.argsort(at_least[possible])]
-            while len(others):
-                other, others = others[0], others[1:]
-                difference = np.setxor1d(sets.row(one), sets.row(other), assume_unique=True)
-                if self._close(len(difference), sizes[one] + sizes[other]):
-                    least, absorbed = sorted((groups[one], groups[other]))
+            possible = self._close(at_least, sizes[one] + sizes[others]) & (sizes[one] > 0)
+            for other in others[possible][np.argsort(at_least[possible])].tolist():
+                least, absorbed = sorted((groups[one], groups[other]))
+                if least != absorbed and self._similar(sets.row(one), sets.row(other)):
                     groups[groups == absorbed] = least
-                    others = others[groups[others] != least]
-        return pa.table({"doc_id": ids, "least": groups}).filter(groups != ids)
+        return groups
+
+    def _similar(self, one: np.ndarray, other: np.ndarray) -> bool:
+        return self._close(len(np.setxor1d(one, other, assume_unique=True)), len(one) + len(other))
 
     def _close(self, difference: np.ndarray | int, both_sizes: np.ndarray) -> np.ndarray:
         """The Jaccard test, from the symmetric difference and the sum of the two sizes."""
@@ -130,18 +120,10 @@ def _filled_cells(sets: Ragged, n_cells: int, marks: np.ndarray) -> tuple[np.nda
     return rows[starts], cells[starts], np.bitwise_xor.reduceat(marks, starts)
 
 
-def _bit_sketches(sets: Ragged, n_bits: int) -> np.ndarray:
-    """A row of 64-bit words per set, in which each shingle has flipped one bit."""
-    sketches = np.zeros((len(sets.sizes), n_bits // 64), np.uint64)
-    rows, words, bits = _filled_cells(sets, n_bits // 64, np.uint64(1) << (sets.values & 63))
+def _bit_sketches(sets: Ragged) -> np.ndarray:
+    """A row of 64-bit words per set, with some six bits per shingle. Each shingle flips one."""
+    n_words = 1 + int(6 * sets.sizes.mean()) // 64
+    sketches = np.zeros((len(sets.sizes), n_words), np.uint64)
+    rows, words, bits = _filled_cells(sets, n_words, np.uint64(1) << (sets.values & 63))
     sketches[rows, words] = bits
     return sketches
-
-
-def _holders(keys: Ragged, indexed: np.ndarray) -> tuple[Ragged, Ragged]:
-    """The keys renumbered from 0, and for each such number the `indexed` rows that hold it."""
-    distinct, numbers = np.unique(keys.values, return_inverse=True)
-    rows = owners(keys.sizes)
-    held, rows = numbers[indexed[rows]], rows[indexed[rows]]
-    holders = Ragged(rows[np.argsort(held)], bounds_of(np.bincount(held, minlength=len(distinct))))
-    return Ragged(numbers, keys.bounds), holders

@@ -12,10 +12,11 @@ BROADCAST_VALUES = 2_000_000
 def broadcast_if_small(side: DataFrame, values_per_row: Column | int = 1) -> DataFrame:
     """Count a stored table of numbers, and mark it for broadcast if it is within the bound.
 
-    Beyond the bound it comes back as it is, and a join shuffles both sides instead.
+    Beyond the bound it is marked for a sort-merge join. Either way the joined rows come in the
+    same order when a task is run again.
     """
     values = side.agg(F.sum(F.lit(values_per_row))).first()[0] or 0
-    return F.broadcast(side) if values <= BROADCAST_VALUES else side
+    return F.broadcast(side) if values <= BROADCAST_VALUES else side.hint("merge")
 
 
 def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:

@@ -33,14 +33,7 @@ from tillhouse.llm.arrays import (
     sums,
 )
 from tillhouse.llm.batches import Batches, byte_lengths, chunks, id_and_text, map_chunks
-from tillhouse.llm.key_index import (
-    SHORT_KEYS,
-    Entries,
-    Matches,
-    both_ends,
-    distinct_rows,
-    match_keys,
-)
+from tillhouse.llm.key_index import SHORT_KEYS, Entries, shared_keys
 from tillhouse.llm.selection import broadcast_if_small
 from tillhouse.llm.spans import SPANS, merged
 from tillhouse.llm.words import Words
@@ -94,12 +87,7 @@ def _suspect_blocks(texts: DataFrame, width: int, block_windows: int) -> DataFra
         least = _minimizers(words, width)[places]
         entries = Entries(least, chunk["doc_id"].to_numpy()[rows], starts)
         key, doc_id, start = entries.take(changes(*entries))
-        # Each block is a holder of its own, as any of them may be the one with the whole window.
-        return Entries(scramble(key), doc_id ^ scramble(start).view(np.int64), start)
-
-    def blocks_of(matches: Matches) -> pa.Table:
-        _, holder, start = both_ends(matches)
-        return distinct_rows(doc_id=holder ^ scramble(start).view(np.int64), start=start)
+        return Entries(scramble(key), doc_id, start)
 
     def cut(batches: Batches) -> Batches:
         for chunk in batches:
@@ -111,15 +99,9 @@ def _suspect_blocks(texts: DataFrame, width: int, block_windows: int) -> DataFra
             yield pa.record_batch({**own, "start": starts.values, "n_words": counts, "text": text})
 
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    suspects = match_keys(
-        texts.drop("version"),
-        anchors,
-        blocks_of,
-        "doc_id bigint, start bigint",
-        expected_keys=2 * size // (_BYTES_PER_WORD * _anchor_choices(width)),
-        key_type=SHORT_KEYS,
-    )
-    wanted = materialize(suspects.groupBy("doc_id").agg(F.collect_set("start").alias("starts")))
+    expected = 2 * size // (_BYTES_PER_WORD * _anchor_choices(width))
+    suspects = shared_keys(texts.drop("version"), anchors, ["doc_id", "tag"], expected, SHORT_KEYS)
+    wanted = materialize(suspects.groupBy("doc_id").agg(F.collect_list("tag").alias("starts")))
     marked = texts.join(broadcast_if_small(wanted, 1 + F.size("starts")), "doc_id")
     return map_chunks(marked, cut, _BLOCKS)
 
@@ -148,25 +130,14 @@ def _references(blocks: DataFrame, width: int) -> DataFrame:
         ids, starts = (chunk[name].to_numpy()[rows] for name in ("doc_id", "start"))
         return Entries(words.hashes(places, width), ids, starts)
 
-    def block_pairs(matches: Matches) -> pa.Table:
-        return distinct_rows(
-            doc_id=matches["doc_id"],
-            start=matches["tag"],
-            source_id=matches["earlier_id"],
-            source_start=matches["earlier_tag"],
-        )
-
-    pairs = match_keys(
-        blocks.select("doc_id", "start", "text"),
-        windows,
-        block_pairs,
-        "doc_id bigint, start bigint, source_id bigint, source_start bigint",
-        expected_keys=blocks.agg(F.sum("n_words")).first()[0] or 0,
-    )
-    sources = blocks.select("doc_id", "start", "text").toDF("source_id", "source_start", "text")
+    columns = ["doc_id", "tag", "earlier_id", "earlier_tag"]
+    expected = blocks.agg(F.sum("n_words")).first()[0] or 0
+    sources = blocks.select("doc_id", "start", "text")
+    pairs = shared_keys(sources, windows, columns, expected).withColumnRenamed("tag", "start")
+    later = pairs.where(F.col("earlier_id") < F.col("doc_id"))
     # A block has at most one reference per window, which bounds this list.
     return (
-        lookup_join(pairs.distinct(), sources, ["source_id", "source_start"])
+        lookup_join(later, sources.toDF(*columns[2:], "text"), columns[2:])
         .groupBy("doc_id", "start")
         .agg(F.collect_set("text").alias("references"))
     )

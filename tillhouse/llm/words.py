@@ -7,12 +7,12 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from xxhash import xxh3_64_intdigest
 
-from tillhouse.llm.arrays import bounds_of, owners, ranges, scramble
+from tillhouse.llm.arrays import Ragged, bounds_of, owners, ranges, scramble
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 1 << 64)
+_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 class Words:
@@ -49,10 +49,8 @@ class Words:
 
     def hashes(self, starts: np.ndarray, widths: np.ndarray | int) -> np.ndarray:
         """64-bit rolling hashes of word sequences. They are the same in every batch."""
-        spellings = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        of_word = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))
         totals = np.zeros(len(self.flat) + 1, np.uint64)
-        np.cumsum(of_word[self.codes] * self._powers(_BASE), out=totals[1:])
+        np.cumsum(_word_hashes(self.flat) * self._powers(_BASE), out=totals[1:])
         unshifted = self._powers(_INVERSE_BASE)[starts]
         return scramble((totals[starts + widths] - totals[starts]) * unshifted)
 
@@ -63,3 +61,16 @@ class Words:
 
     def _powers(self, base: int) -> np.ndarray:
         return np.cumprod(np.full(len(self.flat), base, np.uint64))
+
+
+def _word_hashes(words: pa.Array) -> np.ndarray:
+    """The sum of a word's eight-byte pieces, each mixed with its distance from the word's end."""
+    spelled = Ragged.of_bytes(words)
+    padded = np.append(spelled.values, np.zeros(8, np.uint8))
+    eight_from = np.ndarray(len(spelled.values), "<u8", padded, strides=(1,))
+    pieces = (spelled.sizes + 7) >> 3
+    left = np.repeat(spelled.sizes, pieces) - 8 * ranges(0, pieces)
+    values = eight_from[np.repeat(spelled.bounds[1:], pieces) - left]
+    values &= _LOW_BYTES.take(left, mode="clip")
+    values ^= left.view(np.uint64) * _BASE
+    return np.add.reduceat(scramble(values), bounds_of(pieces)[:-1])
