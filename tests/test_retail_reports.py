@@ -80,10 +80,34 @@ def test_only_superseded_rows_overstate_the_facts(spark, export):
     assert report.collect() == [(date(2021, 5, 1), 1, 1, 5, 10)]
 
 
-def test_a_silent_day_and_a_flood_are_anomalies(spark, export):
-    days = [may(1) + timedelta(weeks=week) for week in range(7)]
-    volumes = [20, 20, 20, 20, 0, 20, 60]
-    lines = [line(order, at=day) for day, count in zip(days, volumes) for order in range(count)]
-    source = export(order_lines=lines)
-    report = store_volume_anomalies(spark, source, days[0].date(), days[-1].date())
-    assert bag(report) == bag([(1, days[4].date(), 0, 20.0), (1, days[6].date(), 60, 15.0)])
+def test_a_line_corrected_to_another_day_overstates_its_old_day(spark, export):
+    lines = [line(quantity=5, at=may(1), recorded=may(1)), line(at=may(3), recorded=may(4))]
+    report = order_corrections(spark, export(order_lines=lines))
+    assert report.collect() == [(date(2021, 5, 1), 1, 1, 5, 5)]
+
+
+def test_silent_days_and_floods_are_found_in_any_week_year_and_store(spark, export):
+    days = [datetime(2022, 5, 2) + timedelta(weeks=week) for week in range(5)]
+    volumes = {1: [9, 0, 9, 9, 9], 2: [3, 3, 3, 3, 30], 3: [9, 50, 50, 50, 50], 4: [1, 0, 2, 4, 1]}
+    lines = [
+        (order, 1, 1, store, 1, None, day, None)
+        for store, counts in volumes.items()
+        for day, count in zip(days, counts)
+        for order in range(count)
+    ]
+    report = store_volume_anomalies(spark, export(order_lines=lines))
+    assert bag(report.select("store_id", "order_date", "finding", "usual_orders")) == bag(
+        [(1, days[1].date(), "missing", 9), (2, days[4].date(), "high", 3)]
+        + [(3, days[0].date(), "low", 50)]
+    )
+
+
+def test_a_day_uploaded_twice_is_found_but_a_single_repeat_is_not(spark, export):
+    def upload(day: int, orders: int, recorded: int):
+        return [line(order, at=may(day), recorded=may(recorded)) for order in range(orders)]
+
+    lines = upload(1, 4, 1) * 2 + upload(2, 4, 2) + upload(2, 4, 5) + upload(3, 1, 3) * 2
+    report = store_volume_anomalies(spark, export(order_lines=lines))
+    assert bag(report.select("order_date", "finding", "raw_lines", "line_count")) == bag(
+        (may(day).date(), "doubled", 8, 4) for day in (1, 2)
+    )

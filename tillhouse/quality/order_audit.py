@@ -1,19 +1,18 @@
-"""Audits of the order lines: corrections that count twice, and days that look incomplete."""
+"""Audits of the order lines: corrections that count twice, and uploads that went wrong."""
 
 from __future__ import annotations
 
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import line_value, money_total, total
-from tillhouse.functions.dates import each_day
+from tillhouse.functions.nulls import filled
+from tillhouse.functions.statistics import binomial_deviance
 from tillhouse.incremental.orders import LINE_KEY, RECENCY
-from tillhouse.periods import FIRST_DAY, LAST_DAY
 from tillhouse.runtime.scratch import materialize
-from tillhouse.sources.tables import Source, order_facts
+from tillhouse.sources.tables import Source, order_facts, read_table
 
+# A day is compared with the same weekday of this many weeks before and after it.
 WEEKS_COMPARED = 4
 
 
@@ -21,86 +20,145 @@ def order_corrections(spark: SparkSession, source: Source) -> DataFrame:
     """Per day of sale, how much the plain order facts overstate by keeping corrected rows.
 
     Deduplication leaves both a line and its correction. All but the latest recorded row of a
-    line are superseded, and their units and revenue are the overstatement.
+    line are superseded, and each overstates the day that it names itself.
     """
-    lines = (
+    # A line has one row per day here, however often it was corrected.
+    line_days = (
         order_facts(spark, source, *LINE_KEY)
-        .groupBy(*LINE_KEY)
+        .groupBy(*LINE_KEY, F.to_date("ordered_at").alias("order_date"))
         .agg(
             F.count("*").alias("versions"),
-            total("quantity").alias("all_units"),
-            total(line_value()).alias("all_revenue"),
+            total("quantity").alias("units"),
+            total(line_value()).alias("revenue"),
             F.max(F.struct(*RECENCY)).alias("latest"),
         )
-        .where(F.col("versions") > 1)
-        .select("versions", "all_units", "all_revenue", "latest.*")
+        .withColumn("counts", F.col("latest") == F.max("latest").over(Window.partitionBy(LINE_KEY)))
+        .select("order_date", "versions", "units", "revenue", "counts", "latest.*")
     )
-    return lines.groupBy(F.to_date("ordered_at").alias("order_date")).agg(
-        F.count("*").alias("corrected_lines"),
-        F.sum(F.col("versions") - 1).alias("superseded_rows"),
-        (total("all_units") - total("quantity")).alias("overstated_units"),
-        money_total(F.col("all_revenue") - F.zeroifnull(line_value())).alias("overstated_revenue"),
+
+    def superseded(all_rows: str, latest_row: Column) -> Column:
+        return F.col(all_rows) - F.zeroifnull(F.when(F.col("counts"), latest_row))
+
+    return (
+        line_days.where(superseded("versions", F.lit(1)) > 0)
+        .groupBy("order_date")
+        .agg(
+            F.count("*").alias("corrected_lines"),
+            F.sum(superseded("versions", F.lit(1))).alias("superseded_rows"),
+            total(superseded("units", F.col("quantity"))).alias("overstated_units"),
+            money_total(superseded("revenue", line_value())).alias("overstated_revenue"),
+        )
     )
 
 
 def store_volume_anomalies(
     spark: SparkSession,
     source: Source,
-    first: date = FIRST_DAY,
-    last: date = LAST_DAY,
-    factor: float = 4.0,
-    min_usual_lines: int = 10,
+    deviations: float = 4.0,
+    factor: float = 2.0,
+    chance_repeats: float = 0.03,
 ) -> DataFrame:
-    """Days on which a store has `factor` times fewer or more lines than usual, or none at all.
+    """Store days that point to a till which uploaded twice, in part or not at all.
 
-    Such days point to a till that did not upload, or to one that uploaded twice. What is usual
-    is the mean of the same weekday over the four weeks before; quiet stores are not judged.
+    The `finding` is "doubled" if half of the day's lines or more arrived again, whenever they were
+    recorded. It is "missing", "low" or "high" if the day has no orders, or `factor` times fewer or
+    more than the same weekday in the weeks around it. Every day from a store's first sale to the
+    last day of the data is judged. A finding must be `deviations` standard deviations away from
+    chance in a likelihood-ratio test, which suits a quiet store as well as a busy one.
     """
-    day = F.to_date("ordered_at")
+    lines = read_table(spark, source, "orders").where(filled("store_id", "ordered_at"))
+    counts = ["raw_lines", "line_count", "repeated_lines", "order_count"]
     counted = materialize(
-        order_facts(spark, source, "store_id", "ordered_at")
-        .where(day.between(first, last))
-        .groupBy("store_id", day.alias("order_date"))
-        .agg(F.count("*").alias("line_count"))
+        lines.groupBy(*lines.drop("recorded_at").columns)
+        .count()
+        .groupBy("store_id", F.to_date("ordered_at"))
+        .agg(
+            F.sum("count"),
+            F.count("*"),
+            F.count_if(F.col("count") > 1),
+            F.count_distinct(F.struct("order_id")),
+        )
+        .toDF("store_id", "day", *counts)
     )
-    calendar = counted.select("store_id").distinct().withColumn("order_date", each_day(first, last))
-    same_weekday = Window.partitionBy("store_id", F.weekday("order_date")).orderBy("order_date")
-    usual = F.avg("line_count").over(same_weekday.rowsBetween(-WEEKS_COMPARED, -1))
-    ratio = F.try_divide("line_count", "usual_lines")
-    return (
-        calendar.join(counted, ["store_id", "order_date"], "left")
-        .fillna({"line_count": 0})
-        .withColumn("usual_lines", usual)
-        .where(F.datediff("order_date", F.lit(first)) >= 7 * WEEKS_COMPARED)
-        .where(F.col("usual_lines") >= min_usual_lines)
-        .where((ratio * factor <= 1) | (ratio >= factor))
+    last_day = F.lit(counted.agg(F.max("day").cast("string")).first()[0]).cast("date")
+
+    def weeks(start: Column, end: Column) -> Column:
+        return F.least(F.floor(F.datediff(end, start) / 7), F.lit(WEEKS_COMPARED))
+
+    # Each day reports to the days that are compared with it, which gives silent days a row too.
+    day, is_own = F.col("order_date"), F.col("shift") == 0
+    shifts = F.sequence(F.lit(-7 * WEEKS_COMPARED), F.lit(7 * WEEKS_COMPARED), F.lit(7))
+    compared = (
+        counted.withColumn("opened", F.min("day").over(Window.partitionBy("store_id")))
+        .withColumn("shift", F.explode(shifts))
+        .groupBy("store_id", "opened", F.date_add("day", F.col("shift")).alias("order_date"))
+        .agg(
+            *(total(F.when(is_own, F.col(name))).alias(name) for name in counts),
+            total(F.when(~is_own, F.col("order_count"))).alias("others"),
+        )
+        .where(day.between(F.col("opened"), last_day))
+        .withColumn("weeks", weeks(F.col("opened"), day) + weeks(day, last_day))
+        .withColumn("usual_orders", F.try_divide("others", "weeks"))
+    )
+
+    _, distinct, repeated, orders = map(F.col, counts)
+    usual, all_orders = F.col("usual_orders"), orders + F.col("others")
+    fair_share = 1 / (F.col("weeks") + 1)
+    unlikely_repeats = binomial_deviance(repeated, distinct, F.lit(chance_repeats)) >= deviations**2
+    unlikely_volume = binomial_deviance(orders, all_orders, fair_share) >= deviations**2
+    finding = (
+        F.when(unlikely_repeats & (2 * repeated >= distinct), "doubled")
+        .when(unlikely_volume & (orders == 0), "missing")
+        .when(unlikely_volume & (orders * factor <= usual), "low")
+        .when(unlikely_volume & (orders >= usual * factor), "high")
     )
+    judged = compared.select("store_id", day, finding.alias("finding"), *counts, usual)
+    return judged.where(filled("finding"))
 
 
 ORDER_CORRECTIONS_SQL = f"""
 WITH versions AS (
-    SELECT *, row_number() OVER line AS age, first(ordered_at::DATE) OVER line AS order_date
+    SELECT *, row_number() OVER line AS age
     FROM (SELECT DISTINCT * FROM order_lines WHERE order_id IS NOT NULL AND product_id IS NOT NULL)
     WINDOW line AS (PARTITION BY order_id, product_id
                     ORDER BY {", ".join(name + " DESC NULLS LAST" for name in RECENCY)})
 )
-SELECT order_date, count(*) FILTER (age = 2) AS corrected_lines, count(*) AS superseded_rows,
-       coalesce(sum(quantity), 0)::BIGINT AS overstated_units,
+SELECT ordered_at::DATE AS order_date, count(DISTINCT (order_id, product_id)) AS corrected_lines,
+       count(*) AS superseded_rows, coalesce(sum(quantity), 0)::BIGINT AS overstated_units,
        coalesce(sum(quantity * unit_price), 0) AS overstated_revenue
 FROM versions WHERE age > 1 GROUP BY order_date
 """
 
-STORE_VOLUME_ANOMALIES_SQL = f"""
-WITH counted AS (
-    SELECT store_id, ordered_at::DATE AS order_date, count(*) AS lines
-    FROM (SELECT DISTINCT * FROM order_lines WHERE store_id IS NOT NULL) GROUP BY ALL
-), usual AS (
-    SELECT store_id, order_date, sum(lines) / 4 AS usual_lines
-    FROM (SELECT store_id, order_date + unnest([7, 14, 21, 28]) AS order_date, lines FROM counted)
-    WHERE order_date BETWEEN DATE '{FIRST_DAY}' + 28 AND DATE '{LAST_DAY}'
-    GROUP BY ALL
+STORE_VOLUME_ANOMALIES_SQL = """
+WITH lines AS (
+    SELECT * EXCLUDE (recorded_at), count(*) AS copies FROM order_lines
+    WHERE store_id IS NOT NULL AND ordered_at IS NOT NULL GROUP BY ALL
+), counted AS (
+    SELECT store_id, ordered_at::DATE AS order_date, sum(copies)::BIGINT AS raw, count(*) AS n,
+           count(*) FILTER (copies > 1) AS r, count(DISTINCT [order_id]) AS k
+    FROM lines GROUP BY ALL
+), calendar AS (
+    SELECT store_id, unnest(generate_series(
+        min(order_date), (SELECT max(order_date) FROM counted), INTERVAL 1 DAY))::DATE AS order_date
+    FROM counted GROUP BY store_id
+), days AS (
+    SELECT store_id, order_date, coalesce(COLUMNS(['raw', 'n', 'r', 'k']), 0),
+           coalesce(sum(k) OVER around, 0) AS others, count(*) OVER around AS weeks
+    FROM calendar LEFT JOIN counted USING (store_id, order_date)
+    WINDOW around AS (PARTITION BY store_id, weekday(order_date) ORDER BY order_date
+                      ROWS BETWEEN 4 PRECEDING AND 4 FOLLOWING EXCLUDE CURRENT ROW)
+), tested AS (
+    SELECT *, others / nullif(weeks, 0) AS usual, (k + others) / (weeks + 1) AS mean,
+           if(k > 0, k * ln(k / mean), 0) + if(others > 0, others * ln(usual / mean), 0) AS volume,
+           if(r > 0, r * ln(r / n / 0.03), 0) + if(r < n, (n - r) * ln((n - r) / n / 0.97), 0)
+               AS repeats
+    FROM days
 )
-SELECT store_id, order_date, coalesce(lines, 0) AS line_count, usual_lines
-FROM usual LEFT JOIN counted USING (store_id, order_date)
-WHERE usual_lines >= 10 AND (line_count * 4 <= usual_lines OR line_count >= usual_lines * 4)
+SELECT store_id, order_date,
+       CASE WHEN repeats >= 8 AND 2 * r >= n THEN 'doubled' WHEN volume < 8 THEN NULL
+            WHEN k = 0 THEN 'missing' WHEN 2 * k <= usual THEN 'low'
+            WHEN k >= 2 * usual THEN 'high' END AS finding,
+       raw AS raw_lines, n AS line_count, r AS repeated_lines, k AS order_count,
+       usual AS usual_orders
+FROM tested WHERE finding IS NOT NULL
 """
