@@ -3,7 +3,7 @@
 A service that logs the whole history with every request stores a dialogue once per turn. Each
 conversation's prefixes get a rolling hash, and an anti-join drops the conversations whose whole
 hash is a proper prefix of another. Only digests are sorted and joined for this; the texts are
-fetched at the end. Everything is built-in DataFrame functions.
+shuffled once, to be rendered. Everything is built-in DataFrame functions.
 
 The input has `conv_id`, `turn`, `role` and `text`; other columns are ignored. A row without a
 `conv_id` belongs to no conversation and is left out. A repeated row counts once. A null role is
@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.selection import broadcast_if_small
 from tillhouse.llm.spans import running, span
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.sequences import OrderedRows
@@ -65,13 +66,16 @@ def format_conversations(
     """
     messages = _messages(turns)
     prefixes = materialize(_prefix_hashes(messages))
-    kept = lookup_join(prefixes.select(*_TURN_KEY, "position"), _maximal(prefixes), "conv_id")
-    segment = F.floor((F.col("position") - 1) / segment_turns).alias("segment")
-    in_order = F.sort_array(F.collect_set(F.struct("position", "role", "text")))
+    cut = prefixes.withColumn("segment", F.floor((F.col("position") - 1) / segment_turns))
+    heads = cut.where((F.col("position") - 1) % segment_turns == 0).select("conv_id", "segment")
+    # Only the turns beyond a first segment have to look theirs up, and most logs have none.
+    later = broadcast_if_small(cut.where(F.col("segment") > 0).select(*_TURN_KEY, "segment"), 6)
+    in_order = F.sort_array(F.collect_set(F.struct(*_TURN_KEY[1:], "role", "text")))
     segments = (
-        lookup_join(messages, kept, _TURN_KEY)
-        .groupBy("conv_id", segment, "n_copies")
+        lookup_join(messages, later, _TURN_KEY, "left")
+        .groupBy("conv_id", F.zeroifnull("segment").alias("segment"))
         .agg(in_order.alias("turns"))
+        .join(lookup_join(heads, _maximal(prefixes), "conv_id"), ["conv_id", "segment"])
     )
 
     def rendered(turn: Column) -> Column:
