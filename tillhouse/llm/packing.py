@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Ragged, cut, owners, ranges
 from tillhouse.llm.batches import Batches, id_and_text, map_chunks
+from tillhouse.llm.selection import broadcast_if_small
 from tillhouse.llm.tokens import DocumentEncoder
 from tillhouse.operators.sequences import OrderedRows
 from tillhouse.runtime.frames import small_table
-from tillhouse.runtime.scratch import staged
+from tillhouse.runtime.scratch import materialize
 
 CAPACITY = 2048
 
@@ -76,28 +77,32 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Give each piece a `sequence_id` and its `offset` there, which is gapless from 0.
 
     `pieces` needs `doc_id`, `piece` and `length`; ties in length go by the first two. Further
-    columns are carried along, so drop `ids` first if the layout is all that you need.
+    columns, such as `ids`, take no part in the ranking and are shuffled at most once. Columns with
+    the two new names are replaced, and a length that is null or out of range raises an error.
     """
     others = pieces.drop("sequence_id", "offset")
-    keyed = others.select("length", "doc_id", "piece", F.struct("*").alias("row"))
-    with staged(keyed) as stored:
-        valid = F.when(F.col("length").between(1, capacity), F.col("length"))
-        histogram = dict(stored.groupBy(valid).count().collect())
-        if None in histogram:
-            raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
-        ordered = OrderedRows.of(stored, ["length"], ["doc_id", "piece"])
-
-    ranked = ordered.scan(sums={"number": F.lit(1)}).rows
+    ticket = F.monotonically_increasing_id().alias("ticket")
+    keys = ["length", "doc_id", "piece"]
+    stored = materialize(others.select(ticket, *keys, F.struct("*").alias("row")))
+    valid = F.when(F.col("length").between(1, capacity), F.col("length"))
+    histogram = dict(stored.groupBy(valid).count().collect())
+    if None in histogram:
+        raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
+
     columns = ", ".join(f"{name} bigint" for name in Slots._fields)
     plan = small_table(pieces.sparkSession, plan_slots(histogram, capacity), columns)
+    ordered = OrderedRows.of(stored.drop("row"), keys[:1], [*keys[1:], "ticket"])
     slot = F.col("number") - 1 - F.col("first_rank")
     fits = slot.between(0, F.col("sequences") * F.col("per_sequence") - 1)
-    sequence = F.call_function("div", slot, F.col("per_sequence"))
-    return ranked.join(F.broadcast(plan), (F.col("length") == F.col("piece_length")) & fits).select(
-        "row.*",
-        (F.col("first_sequence") + sequence).alias("sequence_id"),
-        (F.col("first_offset") + slot % F.col("per_sequence") * F.col("length")).alias("offset"),
+    sequence = F.col("first_sequence") + F.call_function("div", slot, F.col("per_sequence"))
+    offset = F.col("first_offset") + slot % F.col("per_sequence") * F.col("length")
+    places = materialize(
+        ordered.scan(sums={"number": F.lit(1)})
+        .rows.join(F.broadcast(plan), (F.col("length") == F.col("piece_length")) & fits)
+        .select("ticket", sequence.alias("sequence_id"), offset.alias("offset"))
     )
+    placed = stored.join(broadcast_if_small(places, 3), "ticket")
+    return placed.select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -30,10 +30,14 @@ URL_RULES = (
 )
 
 
-def packing_layout(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Where each piece of the given documents lies among sequences of 2,048 tokens."""
+def packing_layout(docs: DataFrame, tokenizer: str | None = None, ids: bool = False) -> DataFrame:
+    """Where each piece of the documents lies among sequences of 2,048 tokens, and its checksum.
+
+    With `ids`, the pieces keep their token ids.
+    """
     pieces = cut_pieces(docs, corpus_encoder(docs.sparkSession, PACKING_END_ID, tokenizer))
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    checked = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    return pack_pieces(checked if ids else checked.drop("ids"))
 
 
 def packed_pieces(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
