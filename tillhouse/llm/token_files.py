@@ -27,7 +27,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import simple8b
 from tillhouse.llm.arrays import Ragged, bounds_of, cut
-from tillhouse.llm.batches import Batches, byte_lengths, chunks, id_and_text, map_chunks
+from tillhouse.llm.batches import (
+    Batches,
+    byte_lengths,
+    chunks,
+    id_and_text,
+    map_chunks,
+    prepare_workers,
+)
 from tillhouse.llm.selection import broadcast_if_small
 from tillhouse.llm.tokens import TOKEN_TYPE, DocumentEncoder
 
@@ -65,7 +72,8 @@ def write_token_files(docs: DataFrame, encoder: DocumentEncoder, folder: str) ->
     order = ("doc_id", F.xxhash64("text"))
     ordered = id_and_text(docs).repartitionByRange(*order).sortWithinPartitions(*order)
     coded = map_chunks(ordered, encode_shard, _CODED).withColumn("shard", F.spark_partition_id())
-    coded.write.option("parquet.block.size", 32 << 20).parquet(f"{folder}/shards")
+    files = coded.write.option("parquet.block.size", 32 << 20)
+    files.parquet(f"{folder}/shards", compression="zstd")
 
     # This window sees one row per file.
     so_far = F.sum("n_tokens").over(Window.orderBy("shard"))
@@ -84,11 +92,12 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     def decoded(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for words, n_tokens in batches:
             for rows in chunks(byte_lengths(words)):
-                ids = _decode_documents(words[rows])
+                ids = simple8b.decode(Ragged.of_bytes(words[rows], WORD_TYPE), TOKEN_TYPE)
                 if not np.array_equal(ids.sizes, n_tokens[rows].to_numpy()):
                     raise ValueError(f"damaged token file in {folder}")
                 yield ids.to_bytes()
 
+    prepare_workers(spark)
     index = spark.read.schema("shard int, first_token bigint").parquet(f"{folder}/index")
     return (
         _shards(spark, folder)
@@ -124,9 +133,3 @@ def _encode_documents(ids: Ragged) -> tuple[Ragged, Ragged]:
     starts = block_starts[first_blocks]
     offsets = block_starts[:-1] - np.repeat(starts[:-1], block_counts)
     return Ragged(words.astype(WORD_TYPE), starts), Ragged(offsets.astype(np.int32), first_blocks)
-
-
-def _decode_documents(words: pa.Array) -> Ragged:
-    flat = np.frombuffer(b"".join(words.to_pylist()), WORD_TYPE)
-    bounds = bounds_of(byte_lengths(words) // WORD_TYPE.itemsize)
-    return simple8b.decode(Ragged(flat, bounds), TOKEN_TYPE)

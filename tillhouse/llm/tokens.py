@@ -21,7 +21,7 @@ from tillhouse.llm.words import Words
 # Columns of token ids are binary, with this type per id: `np.frombuffer(row.ids, TOKEN_TYPE)`.
 TOKEN_TYPE = np.dtype("<u4")
 
-CACHE_BYTES = 64 << 20
+CACHE_BYTES = 32 << 20
 
 _ID_LISTS = pa.list_(pa.uint32())
 _CALL_BYTES = 64 << 10
