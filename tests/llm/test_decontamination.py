@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from tests.llm import brute_force
@@ -58,6 +60,20 @@ def test_odd_rows_match_brute_force_with_one_automaton_or_several(spark, rule):
     assert {row.doc_id for row in rows if row.contaminated} == {1, 3, 6, 1010, 1011}
 
 
+def test_dense_chance_matches_at_every_alignment_match_brute_force(spark):
+    dice = random.Random(0)
+
+    def coin_flips(count: int) -> str:
+        return " ".join(dice.choices(["heads", "tails"], k=count))
+
+    items = [(length, coin_flips(length)) for length in range(9, 45)]
+    docs = [(length, coin_flips(length)) for length in range(150)]
+    expected = brute_force.contamination(docs, items)
+    assert sum(0 < hit < words for _, words, hit, *_ in expected) > 80
+    rows = contamination(documents(spark, docs), benchmark(spark, items)).drop("spans").collect()
+    assert bag((*row[:3], tuple(row.item_ids), row.contaminated) for row in rows) == bag(expected)
+
+
 def test_spans_point_into_the_original_text(spark):
     text = "😀 Él dijo:  WHAT is\nZürich's...lake? Echo, echo, echo!"
     [row] = contamination(documents(spark, [(1, text)]), benchmark(spark)).collect()

@@ -1,17 +1,21 @@
 """Find benchmark passages in a corpus with one Aho-Corasick automaton.
 
 Texts and benchmark items are normalised alike: A to Z become lower case, and each run of other
-ASCII characters than letters and digits becomes one space. The automaton holds every window of
-consecutive item words. Each text is scanned once, where it lies, and the hits are mapped back to
-code points of the original text.
+ASCII characters than letters and digits becomes one space. The automaton holds the items cut into
+phrases of half a window, so that every window contains one, and it needs only a state per byte of
+benchmark. Each text is scanned once, where it lies. A hit is followed along its item in both
+directions, counts if that makes a whole window, and is mapped back to the original text.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import takewhile
+from operator import eq
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -46,14 +50,14 @@ class ContaminationRule:
     """A text is contaminated if `percent` of its words, and one at least, lie in benchmark windows.
 
     A window is `window` consecutive words of one of an item's `fields`, such as its question and
-    its answer; a shorter field is one window. An automaton needs some 500 times the memory of its
+    its answer; a shorter field is one window. An automaton needs some 100 times the memory of its
     text, so a benchmark of more than `automaton_bytes` is dealt over several, a scan for each.
     """
 
     window: int = 13
     percent: int = 5
     fields: Sequence[str] = ("text",)
-    automaton_bytes: int = 512 << 10
+    automaton_bytes: int = 4 << 20
 
 
 def contamination(
@@ -124,6 +128,14 @@ def _findings(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule) ->
     return lookup_join(rows, per_text, "digest")
 
 
+class _Context(NamedTuple):
+    """The item's words around a phrase, nearest first, and how many of them a window `needs`."""
+
+    needs: int
+    before: tuple[bytes, ...]
+    after: tuple[bytes, ...]
+
+
 @dataclass(frozen=True)
 class _Scanner:
     """Works on UTF-8 bytes, which the automaton takes as Latin-1 characters."""
@@ -133,15 +145,18 @@ class _Scanner:
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
-        sources = defaultdict(set)
+        sources = defaultdict(lambda: defaultdict(set))
         for item_id, text in self.items:
-            words = text.encode().translate(_FOLDED).split()
-            width = min(len(words), self.window)
-            for start in range(len(words) - width + 1 if words else 0):
-                sources[_spaced(words[start : start + width])].add(item_id)
+            words = tuple(text.encode().translate(_FOLDED).split())
+            needs = self.window // 2 if len(words) > self.window else 0
+            length = min(len(words), self.window) - needs
+            for start in range(0, len(words) - length + 1 if words else 0, needs + 1):
+                end, before = start + length, words[max(start - needs, 0) : start]
+                context = _Context(needs, before[::-1], words[end : end + needs])
+                sources[words[start:end]][context].update({item_id} - {None})
         automaton = ahocorasick.Automaton()
-        for pattern, item_ids in sources.items():
-            automaton.add_word(pattern, (pattern.count(" ") - 1, item_ids - {None}))
+        for phrase, contexts in sources.items():
+            automaton.add_word(_spaced(phrase), (len(phrase), tuple(contexts.items())))
         automaton.make_automaton()
         return automaton
 
@@ -152,20 +167,35 @@ class _Scanner:
     def _scan_one(self, text: bytes) -> tuple:
         folded = text.translate(_FOLDED)
         words = folded.split()
-        normal = _spaced(words)
-        item_ids, passages, counted, end = set(), [], 0, 0
-        # Hits come in the order of their ends, and end on the space after their last word.
-        for space, (width, sources) in self._automaton.iter(normal) if self._automaton else ():
-            end += normal.count(" ", counted, space)
-            start, counted = end - width, space
-            while passages and start < passages[-1][1]:
-                start = min(start, passages.pop()[0])
-            passages.append((start, end))
+        item_ids, hits, passages = set(), set(), []
+        for start, end, sources in self._hits(words):
+            hits.add((start, end))
             item_ids |= sources
+        for start, end in sorted(hits):
+            if passages and start < passages[-1][1]:
+                start, end = passages[-1][0], max(end, passages.pop()[1])
+            passages.append((start, end))
         return len(words), sorted(item_ids), passages, _in_original(text, folded, passages)
 
+    def _hits(self, words: list[bytes]) -> Iterator[tuple[int, int, set[str]]]:
+        """Runs of at least a window's words that items have too, each with those items."""
+        normal, counted, end = _spaced(words), 0, 0
+        # Phrases come in the order of their ends, and end on the space after their last word.
+        for space, (length, contexts) in self._automaton.iter(normal) if self._automaton else ():
+            end += normal.count(" ", counted, space)
+            start, counted = end - length, space
+            for (needs, before, after), sources in contexts:
+                back = _agreeing(before, reversed(words[max(start - needs, 0) : start]))
+                ahead = _agreeing(after, words[end : end + needs])
+                if back + ahead >= needs:
+                    yield start - back, end + ahead, sources
+
+
+def _agreeing(ones: Iterable[bytes], others: Iterable[bytes]) -> int:
+    return sum(takewhile(bool, map(eq, ones, others)))
+
 
-def _spaced(words: list[bytes]) -> str:
+def _spaced(words: Sequence[bytes]) -> str:
     return b" ".join([b"", *words, b""]).decode("latin-1")
 
 
