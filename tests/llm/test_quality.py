@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from itertools import pairwise, product
+from textwrap import fill
 
 import numpy as np
 import pytest
@@ -105,6 +106,13 @@ def test_the_share_of_content_lines_decides(spark, model):
     assert bag(drop_low_quality(table, model)) == bag(table.where("doc_id = 1"))
 
 
+def test_wrapped_and_cut_off_prose_is_content(spark, model):
+    # Sentences made up for the test.
+    text = " ".join(" ".join(words(seed, 12)).capitalize() + "." for seed in range(9))
+    table = documents(spark, enumerate([text[:-9], fill(text, 60), text.replace(".", "")]))
+    assert [row.content_share for row in judge_quality(table, model).collect()] == [1, 1, 1]
+
+
 def test_without_both_labels_only_the_fixed_rules_apply(spark):
     table = documents(spark, odd_documents())
     labels = small_table(spark, [(1007, 1), (1001, 0), (1008, None)], "doc_id bigint, quality int")

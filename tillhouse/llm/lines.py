@@ -8,7 +8,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillhouse.llm.arrays import bounds_of, covered, owners, ranges, repeated, scramble, sums
+from tillhouse.llm.arrays import (
+    Ragged,
+    bounds_of,
+    covered,
+    owners,
+    ranges,
+    repeated,
+    scramble,
+    sums,
+)
 from tillhouse.llm.batches import byte_lengths
 from tillhouse.llm.words import Words
 
@@ -23,7 +32,6 @@ CHARACTER_KINDS = {
     "stop": ".,;:",
     "shout": "!?",
 }
-SENTENCE_ENDS = (".", "!", "?", '"', "”", "»", "…", "。")
 
 
 def _kind_table() -> bytes:
@@ -56,10 +64,11 @@ class Lines:
         return sums(counts, self.bounds)
 
     def features(self) -> np.ndarray:
-        """A row of numbers per line that describe its shape, whatever its language."""
+        """A row of numbers per line that describe its shape, whatever its language.
+
+        How a line ends is left out, as wrapped or cut-off prose would pass for boilerplate.
+        """
         words, chars = self.n_words, self.word_chars
-        last = pc.utf8_slice_codeunits(pc.ascii_rtrim_whitespace(self.flat), -1)
-        ends_sentence = pc.is_in(last, pa.array(SENTENCE_ENDS, last.type))
         columns = (
             np.ones(len(words)),
             np.log(np.minimum(words, 100)) / 4,
@@ -68,14 +77,13 @@ class Lines:
             self.kinds["digit"] / chars,
             *(np.minimum(self.kinds[kind] / words, 1) for kind in ("stop", "shout")),
             np.minimum(2 * self.kinds["symbol"] / words, 1),
-            ends_sentence.to_numpy(zero_copy_only=False),
             self.n_repeat_words / words,
             self.is_duplicate,
         )
         return np.column_stack(columns)
 
     def _count_kinds(self) -> dict[str, np.ndarray]:
-        raw = b"".join(self.flat.cast(pa.large_binary()).to_numpy(zero_copy_only=False))
+        raw = Ragged.of_bytes(self.flat).values.tobytes()
         kinds = np.frombuffer(raw.translate(_KIND_OF_BYTE), np.uint8)
         starts = bounds_of(byte_lengths(self.flat))[:-1]
         return {
