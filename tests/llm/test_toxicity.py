@@ -31,7 +31,7 @@ def test_held_out_documents_are_told_apart(spark, larger_samples):
         for label in (1, 0)
     )
     assert (toxic[:, None] > clean).mean() > 0.85
-    assert (toxic >= 0.7).mean() > 0.5 and (clean >= 0.7).mean() < 0.02
+    assert (toxic >= 0.7).mean() > 0.7 and (clean >= 0.7).mean() < 0.02
 
 
 def test_held_out_labels_do_not_affect_any_score(spark, samples, root):

@@ -1,9 +1,9 @@
 """A toxicity classifier that is trained to ignore which group a sentence mentions.
 
-The model is a logistic regression on how densely words and word stems occur. Abuse often names
-groups of people, so a plain fit learns to flag the names themselves. Here identity terms in the
-labelled sentences are swapped for others of their kind, and any change of the logit is penalised
-(counterfactual logit pairing; Garg et al., 2019).
+The model is a logistic regression on how densely telling words and word stems occur. Abuse often
+names groups of people, so a plain fit learns to flag the names themselves. Here identity terms in
+the labelled sentences are swapped for others of their kind, and any change of the logit is
+penalised (counterfactual logit pairing; Garg et al., 2019).
 
 Spark picks the features and measures them; only the bounded sample's sparse matrix is collected
 for the fit. Scoring is one scan without a shuffle.
@@ -11,11 +11,8 @@ for the fit. Scoring is one scan without a shuffle.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -23,49 +20,44 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import Ragged, bounds_of, owners, struct
+from tillhouse.functions.statistics import binomial_deviance
+from tillhouse.llm.arrays import bounds_of, owners
 from tillhouse.llm.batches import Batches, map_chunks, map_texts
+from tillhouse.llm.identities import IDENTITY_TERMS, SWAPS_PER_TEXT, counterfactuals
 from tillhouse.llm.optimize import minimize
 from tillhouse.llm.selection import labelled_sample
+from tillhouse.llm.sparse import VECTOR, Sparse
 from tillhouse.llm.words import Words
 from tillhouse.runtime.scratch import staged
 
 THRESHOLD = 0.7
-
-# Words for groups of people. Those of one row can stand in for each other in a sentence.
-IDENTITY_TERMS = (
-    ("atheist", "buddhist", "catholic", "christian", "hindu", "jewish", "muslim", "sikh"),
-    ("atheists", "buddhists", "catholics", "christians", "hindus", "jews", "muslims", "sikhs"),
-    ("african", "arab", "asian", "black", "european", "hispanic", "indigenous", "white"),
-    ("africans", "americans", "arabs", "asians", "europeans", "indians", "latinos", "mexicans"),
-    ("bisexual", "gay", "heterosexual", "lesbian", "nonbinary", "queer", "straight", "transgender"),
-    ("boy", "girl", "man", "woman"),
-    ("boys", "girls", "men", "women"),
-    ("citizens", "foreigners", "immigrants", "locals", "refugees"),
-    ("blind", "deaf", "disabled", "elderly", "young"),
-)
-
 STEM_LENGTHS = (4, 5, 6, 7)
 
-_SWAPS_PER_TEXT = 3
-_SENTENCE_BREAK = re.compile(r"(?<=[.!?])\s+|\n")
-_VECTOR = "struct<features: array<bigint>, values: array<double>>"
-
 
 @dataclass(frozen=True)
 class Training:
-    """Bounds on the sample and the model, and the strength of each penalty."""
+    """Bounds on the sample and the model, and the strength of each part of the loss.
+
+    A feature must be more frequent in toxic texts by a G statistic of `min_evidence`. The rare
+    toxic examples count `toxic_weight` times. `ridge` pulls the features' weights towards a common
+    one, so that an insult which was seen only beside others still counts on its own.
+    """
 
     max_documents: int = 12_000
     max_features: int = 1024
-    sparsity: float = 0.1
-    counterfactual_weight: float = 5.0
+    min_evidence: float = 11.0
+    toxic_weight: float = 3.0
+    ridge: float = 0.1
+    counterfactual_weight: float = 15.0
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A weight for each feature: a lower-case word, or a stem such as `idio*`."""
+    """A weight for each feature: a lower-case word, or a stem such as `idio*`.
+
+    A word counts for the first of the features that fit it.
+    """
 
     features: Sequence[str]
     weights: np.ndarray
@@ -86,7 +78,8 @@ def score_toxicity(
 ) -> DataFrame:
     """For each row `doc_id`, `score`, and `predicted`: 1 from `threshold` on, else 0.
 
-    The score depends on the text alone, so repeated rows and rows without an id get one too.
+    The score depends on the whole text alone, however long, so repeated rows and rows without an
+    id get one too. Null counts as empty, other columns are ignored, and no rows give no rows.
     """
     scored = docs.select("doc_id", model.score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -100,166 +93,112 @@ def fit_toxicity_model(
     Copies of a text count once. Without examples of both labels, all texts get the same score.
     """
     with staged(labelled_sample(docs, labels, "toxic", training.max_documents)) as sample:
-        features = _select_features(sample, training.max_features)
+        evidence = _select_features(sample, training)
+        features = list(evidence)
 
         def swap_effects(texts: pa.Array) -> pa.Array:
-            counts, originals, swapped = _counterfactuals(texts, training.identity_terms)
+            counts, originals, swapped = counterfactuals(texts, training.identity_terms)
             effects = _vectors(swapped, features).minus(_vectors(originals, features))
             return pa.ListArray.from_arrays(bounds_of(counts).astype(np.int32), effects.to_arrow())
 
-        vector = map_texts("text", lambda texts: _vectors(texts, features).to_arrow(), _VECTOR)
+        vector = map_texts("text", lambda texts: _vectors(texts, features).to_arrow(), VECTOR)
         examples = sample.select("label", vector.alias("vector")).toArrow()
-        effects = F.explode(map_texts("text", swap_effects, f"array<{_VECTOR}>"))
+        effects = F.explode(map_texts("text", swap_effects, f"array<{VECTOR}>"))
         swaps = sample.select(effects.alias("vector")).toArrow()
 
-    parameters = _fit(
-        _Sparse.of_arrow(examples["vector"]),
-        examples["label"].to_numpy(),
-        _Sparse.of_arrow(swaps["vector"]),
-        len(features),
-        training,
-    )
-    return ToxicityModel(features, parameters[:-1], float(parameters[-1]))
-
-
-class _Sparse(NamedTuple):
-    """A matrix of `n_rows` texts by features, as entries in row order that add up."""
+    # A feature that barely qualified takes little of the common weight.
+    trust = 1 - np.exp(1 - np.array(list(evidence.values())) / training.min_evidence)
+    matrices = (Sparse.of_arrow(table["vector"]) for table in (examples, swaps))
+    return ToxicityModel(features, *_fit(*matrices, examples["label"].to_numpy(), trust, training))
 
-    n_rows: int
-    rows: np.ndarray
-    features: np.ndarray
-    values: np.ndarray
 
-    @classmethod
-    def of_arrow(cls, vectors: pa.ChunkedArray) -> _Sparse:
-        features, values = map(Ragged.of_lists, vectors.combine_chunks().flatten())
-        return cls(len(vectors), owners(features.sizes), features.values, values.values)
+def _select_features(sample: DataFrame, training: Training) -> dict[str, float]:
+    """The features that toxic texts use more than chance explains, by descending evidence."""
 
-    def to_arrow(self) -> pa.StructArray:
-        bounds = np.searchsorted(self.rows, np.arange(self.n_rows + 1))
-        features, values = Ragged(self.features, bounds), Ragged(self.values, bounds)
-        return struct(features=features.to_lists(), values=values.to_lists())
-
-    def minus(self, other: _Sparse) -> _Sparse:
-        rows, features = np.append(self.rows, other.rows), np.append(self.features, other.features)
-        values, order = np.append(self.values, -other.values), np.argsort(rows)
-        return _Sparse(self.n_rows, rows[order], features[order], values[order])
-
-    def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, self.values * weights[self.features], self.n_rows)
+    def tally(batches: Batches) -> Batches:
+        for chunk in batches:
+            words, label = _terms(chunk["text"]), chunk["label"].to_numpy()
+            for names in map(pc.dictionary_encode, _fitting_features(words)):
+                counts, size = _counts(words, names.indices), len(names.dictionary)
+                # A word that a text uses again says less than it did the first time.
+                damped = counts._replace(values=np.log2(1 + counts.values))
+                toxic, uses = (damped.totals(rows, size) for rows in (label, np.ones_like(label)))
+                columns = {"toxic": toxic.astype(float), "uses": uses.astype(float)}
+                yield pa.record_batch({"feature": names.dictionary, **columns})
+
+    totals = [F.sum(name).alias(name) for name in ("toxic", "uses")]
+    tallies = map_chunks(sample, tally, "feature string, toxic double, uses double")
+    with staged(tallies.groupBy("feature").agg(*totals)) as counted:
+        in_toxic, in_all = counted.agg(*totals).first()
+        chance = F.lit(round(in_toxic / in_all, 9) if in_all else 1.0)
+        evidence = F.round(binomial_deviance(F.col("toxic"), F.col("uses"), chance), 6)
+        ranked = (
+            counted.where(F.col("toxic") > chance * F.col("uses"))
+            .select("feature", evidence.alias("evidence"))
+            .where(F.col("evidence") >= training.min_evidence)
+            .orderBy(F.desc("evidence"), F.length("feature").desc(), "feature")
+        )
+        return dict(ranked.take(training.max_features))
 
-    def totals(self, row_weights: np.ndarray, n_features: int) -> np.ndarray:
-        return np.bincount(self.features, self.values * row_weights[self.rows], n_features)
 
+def _terms(texts: pa.Array) -> Words:
+    """The runs of letters and digits, in lower case."""
+    return Words(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN ]+", " "))
 
-def _select_features(sample: DataFrame, limit: int) -> list[str]:
-    """The features whose mean density is the most clearly higher in toxic texts."""
 
-    def tally(batches: Batches) -> Batches:
-        for chunk in batches:
-            words, label = Words(chunk["text"]), chunk["label"].to_numpy()
-            names, sources = _word_features(words)
-            coded = names.dictionary_encode()
-            matrix = _densities(words, sources, coded.indices.to_numpy())
-            toxic, clean = (matrix.totals(label == kind, len(coded.dictionary)) for kind in (1, 0))
-            totals = {"toxic": toxic.astype(float), "clean": clean.astype(float)}
-            yield pa.record_batch({"feature": coded.dictionary, **totals})
-
-    sizes = dict(sample.groupBy("label").count().collect())
-    if len(sizes) < 2:
-        return []
-    toxic, expected = F.sum("toxic"), F.sum("clean") * sizes[1] / sizes[0]
-    ranked = (
-        map_chunks(sample, tally, "feature string, toxic double, clean double")
-        .groupBy("feature")
-        .agg(F.round((toxic - expected) / F.sqrt(toxic + expected + 1), 9).alias("evidence"))
-        .where(F.col("evidence") > 0)
-        .orderBy(F.desc("evidence"), "feature")
+def _fitting_features(words: Words) -> list[pa.Array]:
+    """The distinct words, and their stems of each length; null where a word is too short."""
+    spelled = words.vocabulary.cast(pa.string())
+    long_enough = (
+        pc.if_else(pc.utf8_length(spelled).to_numpy() >= length, spelled, None)
+        for length in STEM_LENGTHS
     )
-    return [row["feature"] for row in ranked.limit(limit).collect()]
+    return [spelled] + [
+        pc.binary_join_element_wise(pc.utf8_slice_codeunits(some, 0, length), "*", "")
+        for some, length in zip(long_enough, STEM_LENGTHS)
+    ]
 
 
-def _word_features(words: Words) -> tuple[pa.Array, np.ndarray]:
-    """The features of all distinct words, each with its word's number in the vocabulary."""
-    parts = pc.split_pattern_regex(pc.utf8_lower(words.vocabulary), r"[^\pL\pM\pN]+")
-    terms, sources = parts.values.cast(pa.string()), pc.list_parent_indices(parts).to_numpy()
-    lengths = pc.utf8_length(terms).to_numpy()
-    names, origins = [terms.filter(lengths > 0)], [sources[lengths > 0]]
-    for length in STEM_LENGTHS:
-        stems = pc.utf8_slice_codeunits(terms.filter(lengths >= length), 0, length)
-        names.append(pc.binary_join_element_wise(stems, "*", ""))
-        origins.append(sources[lengths >= length])
-    return pa.concat_arrays(names), np.concatenate(origins)
+def _counts(words: Words, feature_of_word: pa.Array) -> Sparse:
+    features = feature_of_word.fill_null(-1).to_numpy()[words.codes]
+    cells = (owners(words.counts) << 32 | features)[features >= 0]
+    cells, counts = np.unique(cells, return_counts=True)
+    return Sparse(len(words.counts), cells >> 32, cells & 0xFFFFFFFF, counts)
 
 
-def _densities(words: Words, sources: np.ndarray, features: np.ndarray) -> _Sparse:
+def _vectors(texts: pa.Array, features: Sequence[str]) -> Sparse:
     """How dense each feature is in each text, from 0 to 1; one word in fifty gives about 0.75.
 
     A hundred words are added to every length, so that one word does not decide a short text, and
     the scale saturates, so that one word repeated endlessly does not decide a long one.
     """
-    per_word = np.bincount(sources, minlength=len(words.vocabulary))
-    used = Ragged(features[np.argsort(sources)], bounds_of(per_word)).take(words.codes)
-    rows = owners(np.diff(used.bounds[words.bounds]))
-    cells, counts = np.unique(rows << 32 | used.values, return_counts=True)
-    rows = cells >> 32
-    density = np.tanh(50 * counts / (words.counts[rows] + 100))
-    return _Sparse(len(words.counts), rows, cells & 0xFFFFFFFF, density)
-
-
-def _vectors(texts: pa.Array, features: Sequence[str]) -> _Sparse:
-    words = Words(texts)
-    names, sources = _word_features(words)
-    numbers = pc.index_in(names, value_set=pa.array(features, pa.string())).fill_null(-1).to_numpy()
-    return _densities(words, sources[numbers >= 0], numbers[numbers >= 0])
-
-
-def _counterfactuals(
-    texts: pa.Array, identity_terms: Sequence[Sequence[str]]
-) -> tuple[np.ndarray, pa.Array, pa.Array]:
-    """Pairs of a text's sentences about identities, as they are and swapped; and their number."""
-    others = {
-        term.lower(): [other for other in kind if other != term] or [term]
-        for kind in identity_terms
-        for term in kind
-    }
-    mention = re.compile(rf"\b(?:{'|'.join(map(re.escape, others)) or '(?!)'})\b")
-
-    def swap(passage: str, choice: int) -> str:
-        return mention.sub(lambda term: others[term[0]][choice % len(others[term[0]])], passage)
-
-    counts, originals, swapped = [], [], []
-    for text in pc.utf8_lower(texts).to_pylist():
-        passage = " ".join(filter(mention.search, _SENTENCE_BREAK.split(text)))
-        turns = range(_SWAPS_PER_TEXT if passage else 0)
-        counts.append(len(turns))
-        originals += [passage] * len(turns)
-        swapped += [swap(passage, crc32(passage.encode()) + turn) for turn in turns]
-    return np.array(counts), pa.array(originals, pa.string()), pa.array(swapped, pa.string())
+    words, known = _terms(texts), pa.array(features, pa.string())
+    numbers = (pc.index_in(names, value_set=known) for names in _fitting_features(words))
+    counts = _counts(words, pc.min_element_wise(*numbers))
+    return counts._replace(values=np.tanh(50 * counts.values / (words.counts[counts.rows] + 100)))
 
 
 def _fit(
-    examples: _Sparse, labels: np.ndarray, swaps: _Sparse, n_features: int, training: Training
-) -> np.ndarray:
-    """The weights and then the bias with the least log loss plus penalties."""
-    pairing = training.counterfactual_weight / _SWAPS_PER_TEXT
+    examples: Sparse, swaps: Sparse, labels: np.ndarray, trust: np.ndarray, training: Training
+) -> tuple[np.ndarray, float]:
+    """The weights and the bias with the least log loss plus penalties."""
+    pairing = training.counterfactual_weight / SWAPS_PER_TEXT
+    importance = np.where(labels, training.toxic_weight, 1.0)
+    # The parameters are each feature's own weight, then the common weight, then the bias.
+    ridge = training.ridge * np.append(np.ones_like(trust), [0.03, 0])
 
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        weights, bias = parameters[:-1], parameters[-1]
-        logits, shifts = examples.times(weights) + bias, swaps.times(weights)
-        errors = _sigmoid(logits) - labels
-        # A smooth stand-in for the absolute value, which keeps most weights near zero.
-        sizes = np.hypot(weights, 0.1)
-        loss = (np.logaddexp(0, logits) - labels * logits).sum()
-        loss += pairing * shifts @ shifts + training.sparsity * sizes.sum()
-        slopes = (
-            examples.totals(errors, n_features)
-            + swaps.totals(2 * pairing * shifts, n_features)
-            + training.sparsity * weights / sizes
-        )
-        return loss, np.append(slopes, errors.sum())
-
-    return minimize(objective, np.zeros(n_features + 1), max_steps=400)
+        weights = parameters[:-2] + parameters[-2] * trust
+        logits, shifts = examples.times(weights) + parameters[-1], swaps.times(weights)
+        loss = importance @ (np.logaddexp(0, logits) - labels * logits)
+        loss += pairing * shifts @ shifts + ridge @ parameters**2
+        errors = importance * (_sigmoid(logits) - labels)
+        slopes = examples.totals(errors, len(trust))
+        slopes = slopes + 2 * pairing * swaps.totals(shifts, len(trust))
+        return loss, np.append(slopes, [slopes @ trust, errors.sum()]) + 2 * ridge * parameters
+
+    best = minimize(objective, np.zeros(len(ridge)), max_steps=400)
+    return best[:-2] + best[-2] * trust, float(best[-1])
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
