@@ -49,7 +49,8 @@ def test_samples_match_brute_force(spark, larger_samples):
 def test_odd_urls_match_brute_force(spark):
     urls = [
         *(None, "", "example.org/es/", "://", "http://org", "http://org/", "http://borg/"),
-        *("HTTP://WWW.Example.ORG/es/1?x#y", "http://example.org/ES/", "http://É.example.org/en/12"),
+        *("HTTP://WWW.Example.ORG/es/1?x#y", "http://example.org/ES/"),
+        "http://É.example.org/en/12",
         *("http://myexample.org/es/", "http://a.com?u=b://c.com/de/", "http://a.com:80/de/"),
         *("http://casino.com/fr/", "http://casino.com/it/", "x\n://a.com/de/\n", "a" * 10**5),
     ]

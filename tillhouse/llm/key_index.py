@@ -116,6 +116,11 @@ def shared_keys(
     return per_bucket.groupBy(columns).agg(F.sum("entries").alias("entries"))
 
 
+def guess_words(texts: DataFrame) -> int:
+    """A generous guess, which only errs towards more and smaller buckets."""
+    return (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // 4
+
+
 def settle_bucket(parts: Iterable[Entries], limit: int = 2 * BUCKET_KEYS) -> Iterator[Holders]:
     """Find the holders in a stream of entries, keeping a few per key and about `limit` others."""
     held = None

@@ -33,7 +33,7 @@ from tillhouse.llm.arrays import (
     sums,
 )
 from tillhouse.llm.batches import Batches, byte_lengths, chunks, id_and_text, map_chunks
-from tillhouse.llm.key_index import SHORT_KEYS, Entries, shared_keys
+from tillhouse.llm.key_index import SHORT_KEYS, Entries, guess_words, shared_keys
 from tillhouse.llm.selection import broadcast_if_small
 from tillhouse.llm.spans import SPANS, merged
 from tillhouse.llm.words import Words
@@ -43,8 +43,6 @@ from tillhouse.runtime.scratch import materialize, staged
 MIN_WORDS = 50
 BLOCK_WINDOWS = 256
 
-# A low guess, which only errs towards more and smaller index buckets.
-_BYTES_PER_WORD = 4
 _BLOCKS = "doc_id bigint, version bigint, start bigint, n_words bigint, text string"
 _FACTORS = "doc_id bigint, version bigint, start bigint, end bigint"
 
@@ -98,8 +96,7 @@ def _suspect_blocks(texts: DataFrame, width: int, block_windows: int) -> DataFra
             own = {name: chunk[name].take(rows) for name in ("doc_id", "version")}
             yield pa.record_batch({**own, "start": starts.values, "n_words": counts, "text": text})
 
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    expected = 2 * size // (_BYTES_PER_WORD * _anchor_choices(width))
+    expected = 2 * guess_words(texts) // _anchor_choices(width)
     suspects = shared_keys(texts.drop("version"), anchors, ["doc_id", "tag"], expected, SHORT_KEYS)
     wanted = materialize(suspects.groupBy("doc_id").agg(F.collect_list("tag").alias("starts")))
     marked = texts.join(broadcast_if_small(wanted, 1 + F.size("starts")), "doc_id")
