@@ -7,6 +7,9 @@ repeated rows, further columns and an empty table; its operator says what become
 
 from __future__ import annotations
 
+import argparse
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +19,9 @@ from tillhouse.llm.quality import drop_low_quality, fit_line_model
 from tillhouse.llm.queries import packing_layout
 from tillhouse.llm.secrets import redact_secrets
 from tillhouse.llm.tables import read_corpus_table
-from tillhouse.runtime.scratch import materialize
+from tillhouse.runtime.scratch import storage_root
+from tillhouse.runtime.session import build_session
+from tillhouse.storage.commits import CommitLog
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,8 +50,8 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, a null text as empty, and give each piece its place in a sequence."""
-    return packing_layout(docs)
+    """Tokenize every row, a null text as empty: each piece's ids with its place in a sequence."""
+    return packing_layout(docs, ids=True)
 
 
 STAGES = [
@@ -58,9 +63,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is stored as Parquet and reread."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents. Each result is stored as Parquet and reread.
+
+    The results lie under `root`, by default a new folder in `spark.checkpoint.dir`. A run that
+    stopped goes on after its last finished stage if it is given the same corpus and `root`.
+    """
+    root = storage_root(spark, root)
+    finished, source = CommitLog(spark, f"{root}/_commits"), f"{sf_dir}/documents.parquet"
+    for name, stage in STAGES:
+        step = f"{name} of {source}"
+        if step not in finished.latest():
+            folder = f"{root}/{name}-{uuid.uuid4().hex}"
+            stage(spark, spark.read.parquet(source), sf_dir).write.parquet(folder)
+            finished.commit(finished.latest(), **{step: folder})
+        source = finished.latest()[step]
+    return spark.read.parquet(source)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="a folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("root", help="where the result of each stage is kept")
+    options = parser.parse_args()
+    run(build_session(), options.corpus, options.root).drop("ids").show()
