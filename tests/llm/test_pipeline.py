@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+from collections import defaultdict
+
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -7,18 +10,19 @@ from tests.llm import brute_force
 from tests.llm.corpus import documents, odd_documents, stored_rows
 from tests.support import bag
 from tillhouse.llm.tables import read_corpus_table
+from tillhouse.llm.tokens import TOKEN_TYPE
 from tillhouse.runtime.scratch import materialize
 
 
-def test_each_stage_works_on_what_the_one_before_kept(spark, larger_samples, monkeypatch):
-    results = []
-
-    def remember(rows):
-        results.append(materialize(rows))
-        return results[-1]
-
-    monkeypatch.setattr(corpus_pipeline, "materialize", remember)
-    pieces = corpus_pipeline.run(spark, larger_samples)
+def test_each_stage_works_on_what_the_one_before_kept(
+    spark, larger_samples, tokenizer_file, root, monkeypatch
+):
+    # The first run stops after two stages, and the second goes on from there.
+    with monkeypatch.context() as patch:
+        patch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[:2])
+        corpus_pipeline.run(spark, larger_samples, root)
+    pieces = corpus_pipeline.run(spark, larger_samples, root)
+    results = [spark.read.parquet(f"{root}/{name}-*") for name, _ in corpus_pipeline.STAGES]
     source = read_corpus_table(spark, larger_samples, "documents")
     assert all(result.dtypes == source.dtypes for result in results[:4])
     good, distinct, clean, redacted = (sorted(bag(r.select("doc_id", "text"))) for r in results[:4])
@@ -35,7 +39,12 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, larger_samples, mon
     assert changed and changed == [doc for doc in clean if brute_force.pattern_secrets(doc[1])]
     assert not any(brute_force.pattern_secrets(text) for _, text in redacted)
     assert results[3].where("n_chars != length(text)").isEmpty()
-    assert {row.doc_id for row in pieces.collect()} == {doc_id for doc_id, _ in redacted}
+
+    packed = defaultdict(list)
+    for piece in sorted(pieces.collect()):
+        packed[piece.doc_id] += np.frombuffer(piece.ids, TOKEN_TYPE).tolist()
+    encoded = brute_force.token_ids(tokenizer_file, (text for _, text in redacted), end_id=0)
+    assert packed == dict(zip(dict(redacted), encoded))
 
 
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
