@@ -3,16 +3,19 @@ from __future__ import annotations
 import json
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_rows import odd_tables
-from tests.support import bag, greatest_rows
+from tests.support import bag, files_under, greatest_rows, settings
 from tillhouse.incremental.merges import merge_clients, merge_outages, merge_products
 from tillhouse.incremental.orders import OrderFacts
 from tillhouse.runtime.frames import small_table
 from tillhouse.sources.tables import SCHEMAS
+from tillhouse.storage import keyed_table
 from tillhouse.storage.keyed_table import KeyedTable
 from tillhouse.storage.ledger import Ledger
 
@@ -37,6 +40,52 @@ def test_a_merge_rewrites_only_the_files_that_hold_a_changed_key(spark, root, ma
     assert bag(table.read()) == bag(expected.items())
 
 
+def test_a_replayed_or_outdated_batch_writes_no_file(spark, root, many_partitions):
+    facts, lines = OrderFacts(spark, root), odd_tables(seed=2)["order_lines"]
+    facts.merge(small_table(spark, lines, SCHEMAS["order_lines"]))
+    before = files_under(root)
+    facts.merge(small_table(spark, lines[::2], SCHEMAS["order_lines"]))
+    assert files_under(root) == before
+
+
+def test_an_old_correction_among_new_rows_opens_only_its_own_file(spark, root, many_partitions):
+    table = KeyedTable(spark, root, ["key"])
+    table.merge(pairs(spark, [(key, 0) for key in range(400)]))
+    changes = pairs(spark, [(3, 1), (1000, 1)])
+    (own,) = table.read(near=changes).inputFiles()
+    # The other files are deliberately damaged, so opening one would fail.
+    for file in set(table.read().inputFiles()) - {own}:
+        Path(urlparse(file).path).write_bytes(b"damaged")
+    table.merge(changes, add_up)
+    assert bag(table.read(near=changes).where("value = 1")) == bag(changes)
+
+
+def test_small_files_are_folded_together(spark, root, many_partitions, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_SMALL_FILES", 6)
+    table, counts = KeyedTable(spark, root, ["key"]), []
+    for start in (0, 40, 80):
+        table.merge(pairs(spark, [(key, 0) for key in range(start, start + 40)] * 2))
+        counts.append(len(table.read().inputFiles()))
+    assert counts == [4, 8, 1]
+    assert bag(table.read()) == bag([(key, 0) for key in range(120)] * 2)
+
+
+@pytest.mark.parametrize("files", [1, 4])
+def test_a_renamed_area_relabels_its_clients_whatever_the_files(spark, export, root, files):
+    everyone = [(n, "Ann", n % 2, None, None, None) for n in range(100)]
+    deliveries = [(everyone, "North"), ([(7, "Bo", 1, None, None, None)], "Upland")]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": files == 1}):
+        for shoppers, name in deliveries:
+            areas = [(0, "location_areas", "South"), (1, "location_areas", name)]
+            current = merge_clients(spark, export(shoppers=shoppers, lookups=areas), root)
+            assert len(current.inputFiles()) == files
+    assert bag(current.select("client_name", "area")) == {
+        ("Ann", "South"): 50,
+        ("Ann", "Upland"): 49,
+        ("Bo", "Upland"): 1,
+    }
+
+
 def test_a_failed_merge_leaves_the_previous_state(spark, root):
     table = KeyedTable(spark, root, ["key"])
     table.merge(pairs(spark, [(1, 2**62)]), add_up)

@@ -14,6 +14,7 @@ from tillhouse.operators.ranking import greatest_per_key
 from tillhouse.periods import RUN_DATE
 from tillhouse.runtime.parallel import run_together
 from tillhouse.sources.tables import Source, read_table
+from tillhouse.storage.commits import CommitLog
 from tillhouse.storage.keyed_table import KeyedTable
 from tillhouse.storage.lake import Lake
 
@@ -25,11 +26,13 @@ class CurrentClients:
 
     def __init__(self, spark: SparkSession, root: str):
         self.table = KeyedTable(spark, f"{root}/current/dim_clients", ["client_id"])
+        self._labels = CommitLog(spark, f"{self.table.root}/_labels")
 
     def merge(self, clients: DataFrame, location_areas: DataFrame) -> None:
         """Insert new clients and update changed ones. An older row never replaces a newer one.
 
-        A client whose area is unknown stays, with a null `area`.
+        `location_areas` is the whole lookup, and every stored client follows it: when it differs
+        from that of the last merge, all are labelled anew. An unknown area is a null `area`.
         """
         areas = location_areas.groupBy(F.col("area_id").alias("location_area_id")).agg(
             F.min("area").alias("area")
@@ -48,7 +51,16 @@ class CurrentClients:
             "location_area_id",
             "updated_at",
         )
+        fingerprint = areas.agg(F.bit_xor(F.xxhash64(*areas.columns))).first()[0] or 0
+        if self._labels.latest().get("fingerprint") == fingerprint:
+            self.table.merge(changes, newest)
+            return
+        if self.table.exists():
+            changes = changes.unionByName(self.table.read().drop("area"))
+        # Should the merge stop, it is open which labels the table has.
+        self._labels.commit(self._labels.latest(), fingerprint=None)
         self.table.merge(changes, newest)
+        self._labels.commit(self._labels.latest(), fingerprint=fingerprint)
 
     def read(self) -> DataFrame:
         return self.table.read()

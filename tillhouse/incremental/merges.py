@@ -1,6 +1,6 @@
 """Apply one delivery of changed rows to an incrementally kept table, and return that table.
 
-`changes` holds the new and changed rows, along with the lookup tables that they refer to.
+`changes` holds the new and changed rows, along with the whole lookup tables that they refer to.
 """
 
 from __future__ import annotations

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
-from typing import Any
+from collections.abc import Callable, Iterator, Sequence
+from math import ceil
+from typing import Any, NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,11 +18,28 @@ from tillhouse.runtime.files import FileSystem
 from tillhouse.runtime.scratch import staged
 from tillhouse.storage.commits import CommitLog
 
+ROWS_PER_FILE = 4_000_000
+
+# Once more files than this are less than a quarter full, the next merge folds them together.
+MAX_SMALL_FILES = 64
+
 Resolve = Callable[[DataFrame], DataFrame]
+State = dict[str, Any]
+
+
+class _File(NamedTuple):
+    """A file and the range of its first key, as text, since Python would give a time a zone."""
+
+    folder: str
+    name: str
+    rows: int
+    null_keys: int
+    least: str | None
+    greatest: str | None
 
 
 class KeyedTable:
-    """Rows sorted into files by `keys`; a merge rewrites only the files that hold a changed key.
+    """Rows sorted into files by `keys`; a merge rewrites only the files in which a row changes.
 
     Files are never altered. A merge adds new ones and then commits the new list of files, so the
     previous state stays readable while it runs and if it fails. Null is a key like any other.
@@ -29,14 +49,18 @@ class KeyedTable:
         self.spark = spark
         self.root = root
         self.keys = list(keys)
-        self._files = FileSystem(spark, root)
+        self._storage = FileSystem(spark, root)
         self._log = CommitLog(spark, f"{root}/_commits")
 
-    def read(self) -> DataFrame:
+    def exists(self) -> bool:
+        return bool(self._log.latest())
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """All rows, or only those of the files whose range holds a key of the `near` rows."""
         state = self._log.latest()
         if not state:
             raise LookupError(f"nothing has been merged into {self.root}")
-        return self._rows(state, state["files"])
+        return self._rows(state, _files(state) if near is None else self._files_near(state, near))
 
     def merge(
         self, changes: DataFrame, resolve: Resolve | None = None, batch: str | None = None
@@ -50,65 +74,122 @@ class KeyedTable:
         state = self._log.latest()
         if batch is not None and state.get("batch") == batch:
             return
-        files = state.get("files", [])
-        if not files:
-            self._commit(state, [], resolve(changes) if resolve else changes, batch)
-        elif resolve and len(files) == 1:
-            # With nothing to choose from, searching for the touched files would only cost time.
-            self._commit(state, [], resolve(_stack(self._rows(state, files), changes)), batch)
-        else:
-            with staged(resolve(changes) if resolve else changes) as reduced:
-                touched = self._files_holding(state, reduced) if len(files) > 1 else files
-                stored = self._rows(state, touched)
-                affected = matching(stored, reduced, self.keys)
-                updated = resolve(_stack(affected, reduced)) if resolve else reduced
-                rows = _stack(not_matching(stored, reduced, self.keys), updated)
-                self._commit(state, sorted(set(files) - set(touched)), rows, batch)
+        reduced = resolve(changes) if resolve else changes
+        if not _files(state):
+            self._commit(state, [], reduced, batch)
+            return
+        with staged(reduced) as reduced:
+            nearby = self._rows(state, self._files_near(state, reduced))
+            located = nearby.withColumn("_file", F.col("_metadata.file_name"))
+            affected = matching(located, reduced, self.keys)
+            updated = resolve(_stack(affected.drop("_file"), reduced)) if resolve else reduced
+            with staged(_differences(affected, updated)) as differences:
+                self._apply(state, differences, batch)
 
     def superseded_files(self) -> list[str]:
         """Files outside the current state, which a retention job may remove between merges."""
-        live = set(self._log.latest().get("files", []))
-        stored = (file for folder in self._files.names(self.root) for file in self._list(folder))
-        return [f"{self.root}/{file}" for file in stored if file not in live]
-
-    def _files_holding(self, state: dict[str, Any], changes: DataFrame) -> list[str]:
-        """Scan only the key columns; what comes back is at most one name per file.
-
-        Files are sorted by key, so the range of the changes rules most of them out unread.
-        """
-        lead, kind = F.col(self.keys[0]), changes.schema[self.keys[0]].dataType
-        # The bounds travel as text, because Python would give a timestamp a time zone.
-        bounds = changes.agg(F.min(lead).cast("string"), F.max(lead).cast("string")).first()
-        least, greatest = (F.lit(bound).cast(kind) for bound in bounds)
-        located = (
-            self._rows(state, state["files"])
-            .where(lead.isNull() | lead.between(least, greatest))
-            .select(*self.keys, "_metadata.file_name")
-        )
-        hits = matching(located, changes, self.keys).select("file_name").distinct().collect()
-        names = {hit.file_name for hit in hits}
-        return [file for file in state["files"] if file.rpartition("/")[2] in names]
+        live = {(file.folder, file.name) for file in _files(self._log.latest())}
+        return [
+            f"{self.root}/{folder}/{name}"
+            for folder in self._storage.names(self.root)
+            for name in self._storage.names(f"{self.root}/{folder}")
+            if (folder, name) not in live
+        ]
+
+    def _files_near(self, state: State, rows: DataFrame) -> list[_File]:
+        """The files whose range holds a first key of the rows. No file is opened to find out."""
+        files = _files(state)
+        if len(files) < 2:
+            return files
+        ranged = [number for number, file in enumerate(files) if file.least is not None]
+        borders = [[files[number].least, files[number].greatest] for number in ranged]
+        with_nulls = np.array([file.null_keys > 0 for file in files])
+
+        def reached(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            hit = np.zeros_like(with_nulls)
+            texts = pa.array(borders, pa.list_(pa.string())).flatten()
+            for keys in (batch.column(0) for batch in batches):
+                ordered = keys.drop_null().sort().to_numpy(zero_copy_only=False)
+                edges = texts.cast(keys.type).to_numpy(zero_copy_only=False)
+                below = ordered.searchsorted(edges[::2])
+                hit[ranged] |= ordered.searchsorted(edges[1::2], "right") > below
+                hit |= with_nulls & (keys.null_count > 0)
+            yield pa.record_batch({"number": np.flatnonzero(hit)})
+
+        numbers = rows.select(self.keys[0]).mapInArrow(reached, "number bigint").distinct()
+        return [files[row.number] for row in numbers.collect()]
+
+    def _apply(self, state: State, differences: DataFrame, batch: str | None) -> None:
+        """Rewrite the files that lose a row, together with the rows that are new."""
+        added = dict(differences.groupBy("_file").sum("_copies").collect())
+        if not added:
+            return
+        rewritten = {file for file in _files(state) if file.name in added}
+        small = {file for file in _files(state) if file.rows < ROWS_PER_FILE // 4}
+        file_count = None
+        if len(small - rewritten) > MAX_SMALL_FILES:
+            rewritten |= small
+            row_count = sum(added.values()) + sum(file.rows for file in rewritten)
+            file_count = ceil(row_count / ROWS_PER_FILE)
+
+        copies = F.explode(F.array_repeat(F.lit(0), F.col("_copies").cast("int")))
+        new_rows = differences.withColumn("_copies", copies).drop("_file", "_copies")
+        stored = _stack(self._rows(state, list(rewritten)), new_rows.limit(0))
+        outdated = differences.where(F.col("_file").isNotNull())
+        rows = _stack(not_matching(stored, outdated, stored.columns), new_rows)
+        kept = [file for file in _files(state) if file not in rewritten]
+        self._commit(state, kept, rows, batch, file_count)
 
     def _commit(
-        self, state: dict[str, Any], kept: list[str], rows: DataFrame, batch: str | None
+        self,
+        state: State,
+        kept: list[_File],
+        rows: DataFrame,
+        batch: str | None,
+        file_count: int | None = None,
     ) -> None:
         folder = f"merge-{uuid.uuid4().hex}"
-        # The hash lets the rows of one heavy key span several ranges. It leaves sketches out,
-        # whose bytes may come out differently when a lost task is run again.
-        stable = [name for name, kind in rows.dtypes if kind != "binary"]
-        ranges = rows.repartitionByRange(*self.keys, F.xxhash64(*stable))
+        # The hash lets the rows of one heavy key span several ranges.
+        order = [*self.keys, F.xxhash64(*_stable(rows))]
+        ranges = rows.repartitionByRange(*([file_count] if file_count else []), *order)
         ranges.sortWithinPartitions(*self.keys).write.parquet(f"{self.root}/{folder}")
-        files = kept + self._list(folder)
-        self._log.commit(state, files=files, schema=rows.schema.jsonValue(), batch=batch)
 
-    def _list(self, folder: str) -> list[str]:
-        return [f"{folder}/{name}" for name in self._files.names(f"{self.root}/{folder}")]
+        lead = F.col(self.keys[0])
+        written = self.spark.read.schema(rows.schema).parquet(f"{self.root}/{folder}")
+        described = written.groupBy("_metadata.file_name").agg(
+            F.count("*"),
+            F.count_if(lead.isNull()),
+            F.min(lead).cast("string"),
+            F.max(lead).cast("string"),
+        )
+        files = kept + [_File(folder, *row) for row in described.collect()]
+        self._log.commit(state, files=files, schema=rows.schema.jsonValue(), batch=batch)
 
-    def _rows(self, state: dict[str, Any], files: Sequence[str]) -> DataFrame:
-        paths = [f"{self.root}/{file}" for file in files]
+    def _rows(self, state: State, files: Sequence[_File]) -> DataFrame:
+        paths = [f"{self.root}/{file.folder}/{file.name}" for file in files]
         return self.spark.read.schema(StructType.fromJson(state["schema"])).parquet(*paths)
 
 
+def _files(state: State) -> list[_File]:
+    return [_File(*entry) for entry in state.get("files", [])]
+
+
+def _differences(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that are wanted in another number of `_copies` than their `_file`, if any, has."""
+    both = _stack(stored, wanted).repartition(*_stable(wanted))
+    tallied = both.groupBy(*both.drop("_file").columns).agg(
+        F.max("_file").alias("_file"),
+        F.count("_file").alias("_stored"),
+        F.count_if(F.col("_file").isNull()).alias("_copies"),
+    )
+    return tallied.where(F.col("_stored") != F.col("_copies")).drop("_stored")
+
+
+def _stable(rows: DataFrame) -> list[str]:
+    """All columns but sketches, whose bytes may differ when a lost task is run again."""
+    return [name for name, kind in rows.dtypes if kind != "binary"]
+
+
 def _stack(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """Both sets of rows; a column that only one side has is null for the other."""
     return stored.unionByName(changes, allowMissingColumns=True)
