@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import bag
+from tests.support import bag, shuffled_rows
 from tillhouse.operators import asof, networks, pairs, similarity
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.itemsets import frequent_itemsets
@@ -98,7 +98,7 @@ def test_asof_join_finds_the_value_in_force(spark, many_partitions, change_count
 
 @pytest.mark.parametrize("min_together", [1, 3, 7])
 def test_frequent_pairs_are_exact_with_large_groups(spark, monkeypatch, min_together):
-    monkeypatch.setattr(pairs, "PIECE_SIZE", 5)
+    monkeypatch.setattr(pairs, "SMALL_GROUP", 5)
     monkeypatch.setattr(pairs, "MAX_SET_ASIDE", 4)
     groups = random_groups(4, [40, 30, 30, 22, 14, 9, 9, 9, 6, 6] + [1, 2, 3, 5] * 40, items=40)
     expected = [(*pair, n) for pair, n in pair_counts(groups).items() if n >= min_together]
@@ -116,7 +116,7 @@ def test_a_giant_group_is_never_paired_up(spark):
 
 @pytest.mark.parametrize("mask_bits", [2, 63])
 def test_partner_counts_are_exact_with_overlapping_large_groups(spark, monkeypatch, mask_bits):
-    monkeypatch.setattr(pairs, "PIECE_SIZE", 4)
+    monkeypatch.setattr(pairs, "SMALL_GROUP", 4)
     monkeypatch.setattr(pairs, "MASK_BITS", mask_bits)
     groups = random_groups(5, [30, 25, 20, 12, 7] + [1, 2, 4] * 10, items=90)
     expected = Counter({item: 0 for group in groups for item in group})
@@ -124,6 +124,20 @@ def test_partner_counts_are_exact_with_overlapping_large_groups(spark, monkeypat
     assert dict(pairs.partner_counts(members_of(spark, groups)).collect()) == dict(expected)
 
 
+@pytest.mark.parametrize("mask_bits", [10, 63])
+def test_pairs_of_many_overlapping_large_groups_are_not_shuffled(spark, monkeypatch, mask_bits):
+    monkeypatch.setattr(pairs, "MASK_BITS", mask_bits)
+    groups = random_groups(10, [300] * 40, items=1500)
+    members, expected = members_of(spark, groups), pair_counts(groups)
+    assert len(expected) > 800_000
+    with shuffled_rows(spark) as stages:
+        frequent = bag(pairs.frequent_pairs(members, 7))
+        partners = dict(pairs.partner_counts(members).collect())
+    assert frequent == bag((*pair, count) for pair, count in expected.items() if count >= 7)
+    assert partners == Counter(item for pair in expected for item in pair)
+    assert 0 < max(stages) <= sum(map(len, groups))
+
+
 def test_frequent_itemsets_of_every_size(spark):
     groups = random_groups(6, [1, 2, 4, 6, 8] * 8, items=12) + [[0, 2, 3, 5, 9, 10]] * 3
     support = Counter(

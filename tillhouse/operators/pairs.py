@@ -1,4 +1,4 @@
-"""Exact facts about items that share groups, without pairing up the members of a huge group.
+"""Exact facts about items that share groups, without shuffling the pairs of large groups.
 
 The input is always a table of distinct, non-null (`group`, `item`) memberships: products in
 baskets, or actors in casts. It is scanned several times, so it should be a stored table.
@@ -6,63 +6,51 @@ baskets, or actors in casts. It is scanned several times, so it should be a stor
 
 from __future__ import annotations
 
+from math import ceil, sqrt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.ranking import top_per_group
-from tillhouse.runtime.frames import small_table, union_all
+from tillhouse.runtime.frames import small_table
 from tillhouse.runtime.scratch import materialize
 
-# Groups up to this size are small. Larger ones are only ever handled in pieces of about this size.
-PIECE_SIZE = 64
-
-# These two only divide the work between two exact methods; results do not depend on them.
+# These only divide the work between exact methods, or among tasks; results do not depend on them.
+SMALL_GROUP = 64
 MAX_SET_ASIDE = 16
 MASK_BITS = 63
-
-PAIR = ["item_a", "item_b"]
+PAIRS_PER_TILE = 4_000_000
 
 
 def frequent_pairs(members: DataFrame, min_together: int) -> DataFrame:
     """Every pair `item_a` < `item_b` that is `together` in at least `min_together` groups.
 
     Each item sets its largest groups aside, fewer than `min_together` of them. A frequent pair
-    must also share a group that neither item set aside, so the remaining groups find every such
-    pair, and the groups set aside are only probed for the pairs that can still qualify. This is
-    prefix filtering (Chaudhuri, Ganti and Kaushik, 2006).
+    must also share a group that not both have set aside, so only such meetings are counted, and
+    the rest is read off the two items' short lists. This is a form of prefix filtering
+    (Chaudhuri, Ganti and Kaushik, 2006).
     """
+    large_groups = materialize(_large_groups(members))
+    in_large = lookup_join(members, large_groups, "group")
     allowance = min(min_together - 1, MAX_SET_ASIDE)
-    is_large = F.col("size") > PIECE_SIZE
-    sized = _with_sizes(members, materialize(_large_groups(members)))
-    common = (
-        sized.groupBy("item")
-        .agg(F.count("*").alias("groups"), F.count_if(is_large).alias("large_groups"))
-        .where(F.col("groups") >= min_together)
-        .select("item", F.least("large_groups", F.lit(allowance)).alias("aside"))
+    set_aside = (
+        top_per_group(in_large, ["item"], [F.desc("size"), "group"], allowance)
+        .groupBy("item")
+        .agg(F.sort_array(F.collect_list("group")).alias("aside"))
     )
-    tagged = lookup_join(sized, common, "item").withColumn("member", F.struct("item", "aside"))
-    large = materialize(tagged.where(is_large))
-    set_aside = top_per_group(large, ["item"], [F.desc("size"), "group"], allowance)
-    remaining = materialize(large.join(set_aside, ["group", "item"], "left_anti").drop("size"))
-    meetings = _within_pieces(tagged.where(~is_large)).unionByName(_meetings(remaining))
-    # All items rank groups alike, so the groups that a pair shares but was not counted in are
-    # no more than either item set aside.
-    hopeful = materialize(
-        meetings.groupBy(
-            F.col("a.item").alias("item_a"),
-            F.col("b.item").alias("item_b"),
-            F.least("a.aside", "b.aside").alias("uncounted"),
-        )
-        .agg(F.count("*").alias("together"))
-        .where(F.col("together") + F.col("uncounted") >= min_together)
+    common = members.groupBy("item").count().where(F.col("count") >= min_together)
+    tagged = lookup_join(members, materialize(common.join(set_aside, "item", "left")), "item")
+    described = tagged.select(
+        "group",
+        F.struct("item", "aside").alias("member"),
+        F.array_contains("aside", F.col("group")).eqNullSafe(True).alias("idle"),
     )
-    missed = _shared_groups_set_aside(hopeful.where(F.col("uncounted") > 0), set_aside, large)
+    uncounted = F.zeroifnull(F.array_size(F.array_intersect("a.aside", "b.aside")))
     return (
-        hopeful.drop("uncounted")
-        .unionByName(missed.select(*PAIR, F.lit(1).alias("together")))
-        .groupBy(*PAIR)
-        .agg(F.sum("together").alias("together"))
+        _meetings(described, large_groups)
+        .select("a.item", "b.item", F.col("times") + uncounted)
+        .toDF("item_a", "item_b", "together")
         .where(F.col("together") >= min_together)
     )
 
@@ -74,7 +62,8 @@ def partner_counts(members: DataFrame) -> DataFrame:
     have the same partners there, so those are counted once per mask. Partners from all other
     groups are added if the two masks have no bit in common.
     """
-    largest = _large_groups(members).orderBy(F.desc("size"), "group").take(MASK_BITS)
+    large_groups = materialize(_large_groups(members))
+    largest = large_groups.orderBy(F.desc("size"), "group").take(MASK_BITS)
     bits = small_table(
         members.sparkSession,
         [(row.group, 1 << place) for place, row in enumerate(largest)],
@@ -85,13 +74,13 @@ def partner_counts(members: DataFrame) -> DataFrame:
     in_largest = lookup_join(masks, _reach_of_masks(masks), "mask", "left").select(
         "item", F.zeroifnull(F.col("reach") - 1).alias("partners")
     )
-    others = lookup_join(flagged.where(F.col("bit").isNull()), masks, "item")
+    others = lookup_join(flagged.where(F.col("bit").isNull()), masks, "item").select(
+        "group", F.struct("item", "mask").alias("member"), F.lit(False).alias("idle")
+    )
     elsewhere = (
-        _meetings(materialize(others.select("group", F.struct("item", "mask").alias("member"))))
+        _meetings(others, large_groups.join(F.broadcast(bits), "group", "left_anti"))
         .where(F.col("a.mask").bitwiseAND(F.col("b.mask")) == 0)
-        .select(F.col("a.item").alias("item_a"), F.col("b.item").alias("item_b"))
-        .distinct()
-        .select(F.explode(F.array(*PAIR)).alias("item"), F.lit(1).alias("partners"))
+        .select(F.explode(F.array("a.item", "b.item")).alias("item"), F.lit(1).alias("partners"))
     )
     both = in_largest.unionByName(elsewhere)
     return both.groupBy("item").agg(F.sum("partners").alias("partners"))
@@ -99,78 +88,75 @@ def partner_counts(members: DataFrame) -> DataFrame:
 
 def _large_groups(members: DataFrame) -> DataFrame:
     sizes = members.groupBy("group").agg(F.count("*").alias("size"))
-    return sizes.where(F.col("size") > PIECE_SIZE)
-
-
-def _with_sizes(members: DataFrame, large_groups: DataFrame) -> DataFrame:
-    """Add each group's `size`, where all small groups count as `PIECE_SIZE`."""
-    return lookup_join(members, large_groups, "group", "left").fillna({"size": PIECE_SIZE})
-
-
-def _meetings(members: DataFrame) -> DataFrame:
-    """A row `a` < `b` each time two values of `member` meet in a `group` of a stored table."""
-    large_groups = materialize(_large_groups(members))
-    sized = _with_sizes(members, large_groups)
-    if large_groups.isEmpty():
-        return _within_pieces(sized)
-    return _within_pieces(sized).unionByName(_across_pieces(sized))
+    return sizes.where(F.col("size") > SMALL_GROUP)
 
 
-def _pieces(sized: DataFrame) -> DataFrame:
-    """Hash each group into as many `pieces` as keep the `members` arrays near `PIECE_SIZE`."""
-    count = F.ceil(F.col("size") / PIECE_SIZE)
-    return sized.groupBy(
-        "group", count.alias("pieces"), F.pmod(F.xxhash64("member"), count).alias("piece")
-    ).agg(F.collect_list("member").alias("members"))
+def _meetings(members: DataFrame, large_groups: DataFrame) -> DataFrame:
+    """How many `times` two values `a` < `b` of `member` meet in a `group`, not both being `idle`.
 
-
-def _within_pieces(sized: DataFrame) -> DataFrame:
-    return (
-        _pieces(sized)
-        .select(F.sort_array("members").alias("members"))
+    Items are hashed into blocks, and two blocks make a tile. A tile's task receives each large
+    group's members of those blocks as two arrays, and the finished counts of the small groups. It
+    then holds every meeting of its pairs, so they are formed and counted without a shuffle.
+    """
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    squares = large_groups.agg(F.sum(F.pow("size", 2))).first()[0]
+    in_small = (
+        lookup_join(members, large_groups, "group", "left_anti")
+        # These rows expand a lot, so the task count must not be chosen by their size.
+        .repartition(tasks, "group")
+        .groupBy("group")
+        .agg(F.sort_array(F.collect_list("member")).alias("members"))
         .select("members", F.posexplode("members").alias("position", "b"))
         .select(F.explode(F.slice("members", 1, F.col("position"))).alias("a"), "b")
+        .groupBy("a", "b")
+        .agg(F.count("*").alias("times"))
     )
-
-
-def _across_pieces(sized: DataFrame) -> DataFrame:
-    """Each two pieces of a group form a tile of bounded size, which any task may take."""
-    pieces = _pieces(sized.where(F.col("size") > PIECE_SIZE))
-    with_later = pieces.where(F.col("piece") < F.col("pieces") - 1).withColumn(
-        "later", F.explode(F.sequence(F.col("piece") + 1, F.col("pieces") - 1))
+    if not squares:
+        return in_small
+
+    blocks = F.lit(ceil(sqrt(max(8 * tasks, squares / PAIRS_PER_TILE))))
+    pieces = (
+        lookup_join(members, large_groups, "group", "left_semi")
+        .groupBy("group", F.pmod(F.xxhash64("member.item"), blocks).alias("block"), "idle")
+        .agg(F.collect_list("member").alias("others"))
+    )
+    active = pieces.where(~F.col("idle")).drop("idle").toDF("group", "own_block", "ones")
+    in_large = (
+        lookup_join(active, pieces, "group")
+        .where(F.col("idle") | (F.col("own_block") <= F.col("block")))
+        .select("ones", "others", F.lit(1).alias("times"))
     )
-    later = pieces.select("group", F.col("piece").alias("later"), F.col("members").alias("others"))
-    # Tiles are small but expand a lot, so the task count must not be chosen by their size.
-    tasks = int(sized.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    firsts = [F.col(side)[0]["item"] for side in ("ones", "others")]
+    tile = F.sort_array(F.array(*(F.pmod(F.xxhash64(item), blocks) for item in firsts)))
     return (
-        with_later.repartition(tasks, "group", "later")
-        .join(later, ["group", "later"])
-        .select("others", F.explode("members").alias("one"))
-        .select("one", F.explode("others").alias("other"))
-        .select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
+        in_large.union(in_small.select(F.array("a"), F.array("b"), "times"))
+        .withColumns({"tile": F.xxhash64(tile), "same_piece": firsts[0] == firsts[1]})
+        .repartition(tasks, "tile")
+        .withColumn("one", F.explode("ones"))
+        .withColumn("other", F.explode("others"))
+        .where(~F.col("same_piece") | (F.col("one.item") < F.col("other.item")))
+        .groupBy("tile", F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
+        .agg(F.sum("times").alias("times"))
+        .drop("tile")
     )
 
 
-def _shared_groups_set_aside(pairs: DataFrame, set_aside: DataFrame, large: DataFrame) -> DataFrame:
-    """A row for each group that holds both items of a pair, and that either of them set aside."""
-    found = []
-    for one, other in (PAIR, reversed(PAIR)):
-        its_groups = set_aside.select("group", F.col("item").alias(one))
-        probes = lookup_join(pairs.select(PAIR), its_groups, one)
-        held = large.select("group", F.col("item").alias(other))
-        found.append(lookup_join(probes, held, ["group", other], "left_semi"))
-    return union_all(found).distinct()
-
-
 def _reach_of_masks(masks: DataFrame) -> DataFrame:
-    """For each non-zero `mask`, its `reach`: the items whose masks overlap it."""
-    classes = masks.where(F.col("mask") != 0).groupBy("mask").agg(F.count("*").alias("reach"))
-    if classes.isEmpty():
-        return classes
+    """For each non-zero `mask`, its `reach`: the items in the union of its groups' bitmaps."""
+    masked = masks.where(F.col("mask") != 0).select("mask").hint("rebalance")
+    # Consecutive numbers keep the bitmaps dense, whatever the ids.
+    numbered = materialize(masked.withColumn("number", F.monotonically_increasing_id() + 1))
     positions = F.sequence(F.lit(0), F.lit(MASK_BITS - 1))
-    set_bits = F.filter(positions, lambda position: F.getbit("mask", position) == 1)
-    by_bit = classes.select(F.explode(set_bits).alias("group"), F.col("mask").alias("member"))
-    overlapping = _meetings(materialize(by_bit)).distinct()
-    both_ways = overlapping.toDF("mask", "other").unionByName(overlapping.toDF("other", "mask"))
-    neighbours = lookup_join(both_ways, classes.toDF("other", "reach"), "other").drop("other")
-    return classes.unionByName(neighbours).groupBy("mask").agg(F.sum("reach").alias("reach"))
+    set_bit = F.explode(F.filter(positions, lambda position: F.getbit("mask", position) == 1))
+    bitmaps = (
+        numbered.withColumn("bit", set_bit)
+        .groupBy("bit", F.bitmap_bucket_number("number").alias("bucket"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("bitmap"))
+    )
+    return (
+        lookup_join(numbered.select("mask").distinct().withColumn("bit", set_bit), bitmaps, "bit")
+        .groupBy("mask", "bucket")
+        .agg(F.bitmap_count(F.bitmap_or_agg("bitmap")).alias("reach"))
+        .groupBy("mask")
+        .agg(F.sum("reach").alias("reach"))
+    )
