@@ -12,7 +12,7 @@ import pytest
 
 from tests.odd_rows import odd_tables
 from tests.support import bag, sql_rows
-from tillhouse.models.communities import merge_by_modularity, product_communities
+from tillhouse.models.communities import product_communities
 from tillhouse.models.demand import store_demand_forecast
 from tillhouse.models.departments import department_suggestions
 from tillhouse.models.evaluation import Scorecard
@@ -220,6 +220,22 @@ def test_planted_communities_are_found(spark, export, root):
     assert figures == {"communities": 3, "modularity": pytest.approx(2 / 3, abs=0.01)}
 
 
-def test_clusters_merge_only_while_modularity_rises():
-    ties = np.array([[1, 5, 0, 0], [5, 1, 1, 0], [0, 1, 1, 5], [0, 0, 5, 1]], dtype=float)
-    assert merge_by_modularity(ties) == ([0, 0, 2, 2], pytest.approx(24 / 26 - 0.5))
+def test_the_baskets_decide_the_number_of_communities(spark, export, root):
+    pick = random.Random(6)
+    baskets = [pick.sample(range(start, start + 5), 3) for start in [*range(0, 1000, 10)] * 20]
+    lines = [(n, item, *[None] * 6) for n, basket in enumerate(baskets) for item in basket]
+    rows, figures = run(product_communities, spark, export(order_lines=lines), root)
+    assert all(row.community_id == row.product_id // 10 * 10 for row in rows)
+    assert figures == {"communities": 100, "modularity": pytest.approx(0.99)}
+
+
+def test_every_one_of_many_departments_has_its_own_axis(spark, export):
+    # One client makes 200 departments the common ones. The others buy from one rare one each.
+    bought = {0: range(200), 1: range(300)} | {n: [1000 + 128 * n] for n in range(2, 6)}
+    source = export(
+        order_lines=[(1, item, n, *[None] * 5) for n, items in bought.items() for item in items],
+        products=[(item, None, None, item, None, None, None) for item in range(2000)],
+    )
+    rows = client_segments(spark, source).collect()
+    assert len({row.segment for row in rows}) == 6
+    assert [row.distance for row in rows] == pytest.approx([0] * 6, abs=1e-7)

@@ -2,47 +2,38 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.nulls import filled
-from tillhouse.models.embedding import embed
 from tillhouse.models.evaluation import Scorecard
-from tillhouse.models.fitting import cluster
 from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.modularity import find_communities, modularity
 from tillhouse.retail.baskets import basket_contents
 from tillhouse.runtime.scratch import materialize
 from tillhouse.sources.tables import Source, read_tables
 
 
-def product_communities(
-    spark: SparkSession, source: Source, max_communities: int = 32, root: str | None = None
-) -> DataFrame:
+def product_communities(spark: SparkSession, source: Source, root: str | None = None) -> DataFrame:
     """Each product with its community, named after the community's least product id.
 
-    Products are embedded by the baskets they share and cut into `max_communities` clusters,
-    which are then merged for as long as that raises the modularity of the co-purchase network.
-    Pairs of products are never formed. A product never bought with another stands alone.
+    The baskets decide how many communities there are. Pairs of products are never formed, and a
+    product never bought with another stands alone.
 
     `aisle_share` is the share of the product's aisle that is in the same community: a low value
     marks a product that is shelved away from what it is bought with.
     """
     lines, products = read_tables(spark, source, "orders", "products")
-    contents = basket_contents(spark, source)
-    shared = contents.groupBy("order_id").count().where(F.col("count") > 1)
-    contents = materialize(lookup_join(contents, shared, "order_id", "left_semi"))
-    positions = embed(contents, "product_id", "order_id", steps=3)
-    clusters = materialize(cluster(positions, "product_id", max_communities, iterations=10))
-    merged_into, modularity = merge_by_modularity(_ties(contents, clusters, max_communities))
-
-    members = clusters.select("product_id", F.lit(merged_into)[F.col("cluster")].alias("merged"))
-    communities = members.groupBy("merged").agg(
+    contents = materialize(basket_contents(spark, source).toDF("group", "item"))
+    found = find_communities(contents)
+    members = found.select(F.col("item").alias("product_id"), "community")
+    communities = members.groupBy("community").agg(
         F.min("product_id").alias("community_id"), F.count("*").alias("community_size")
     )
     Scorecard(spark, root, "product_communities").report(
-        communities=communities.count(), modularity=modularity
+        communities=communities.count(), modularity=modularity(contents, found)
     )
+    named = lookup_join(members, communities, "community")
     shelved = (
         products.select("product_id", "aisle_id")
         .unionByName(lines.select("product_id"), allowMissingColumns=True)
@@ -50,7 +41,7 @@ def product_communities(
         .groupBy("product_id")
         .agg(F.min("aisle_id").alias("aisle_id"))
     )
-    placed = shelved.join(lookup_join(members, communities, "merged"), "product_id", "left").select(
+    placed = shelved.join(named, "product_id", "left").select(
         "product_id",
         F.coalesce("community_id", "product_id").alias("community_id"),
         F.coalesce("community_size", F.lit(1)).alias("community_size"),
@@ -59,51 +50,6 @@ def product_communities(
     return _with_aisle_share(materialize(placed))
 
 
-def merge_by_modularity(ties: np.ndarray) -> tuple[list[int], float | None]:
-    """Greedily merge the clusters of a symmetric weight matrix (Newman, 2004).
-
-    Returns what each cluster was merged into, and the modularity reached.
-    """
-    merged_into = np.arange(len(ties))
-    if not ties.sum():
-        return merged_into.tolist(), None
-    shares = ties / ties.sum()
-    excess = shares - np.outer(shares.sum(axis=1), shares.sum(axis=1))
-    while (gains := np.triu(excess, 1)).max() > 1e-12:
-        kept, absorbed = np.unravel_index(gains.argmax(), gains.shape)
-        excess[kept] += excess[absorbed]
-        excess[:, kept] += excess[:, absorbed]
-        excess[absorbed] = excess[:, absorbed] = 0
-        merged_into[merged_into == absorbed] = kept
-    return merged_into.tolist(), float(np.trace(excess))
-
-
-def _ties(contents: DataFrame, clusters: DataFrame, count: int) -> np.ndarray:
-    """The co-purchase weight between clusters, from each basket's products per cluster.
-
-    A product spreads a weight of 1 over the rest of its basket, so huge baskets don't dominate.
-    """
-    tallies = [F.count_if(F.col("cluster") == number) for number in range(count)]
-    baskets = (
-        lookup_join(contents, clusters, "product_id")
-        .groupBy("order_id")
-        .agg(F.array(*tallies).alias("tally"), (F.count("*") - 1).alias("others"))
-        .select("tally", "others", F.posexplode("tally").alias("cluster", "products"))
-        .where(F.col("products") > 0)
-    )
-    weights = [
-        F.sum(
-            (F.col("tally")[number] - (F.col("cluster") == number).cast("int"))
-            * (F.col("products") / F.col("others"))
-        )
-        for number in range(count)
-    ]
-    ties = np.zeros((count, count))
-    for number, *row in baskets.groupBy("cluster").agg(*weights).collect():
-        ties[number] = row
-    return ties
-
-
 def _with_aisle_share(placed: DataFrame) -> DataFrame:
     in_aisle = placed.groupBy("aisle_id").agg(F.count("*").alias("in_aisle"))
     alike = placed.groupBy("aisle_id", "community_id").agg(F.count("*").alias("alike"))

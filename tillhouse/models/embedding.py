@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,5 @@ def embed(links: DataFrame, node: str, context: str, steps: int) -> DataFrame:
     offsets = [F.col(axis) - (centre[axis] or 0.0) for axis in AXES]
     # Nodes that sit on the centre stay there, instead of being scaled up from rounding noise.
     length = F.greatest(F.sqrt(sum(offset * offset for offset in offsets)), F.lit(1e-9))
-    return nodes.withColumn("length", length).select(
-        node, F.array(*(offset / F.col("length") for offset in offsets)).alias("position")
-    )
+    position = array_to_vector(F.array(*(offset / F.col("length") for offset in offsets)))
+    return nodes.withColumn("length", length).select(node, position.alias("position"))

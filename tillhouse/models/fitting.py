@@ -9,8 +9,10 @@ from operator import mul
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.runtime.parallel import run_together
 
@@ -41,17 +43,25 @@ def predict_chance(
     return cases.withColumn(name, F.round(1 / (1 + F.exp(-log_odds)), CHANCE_DIGITS))
 
 
+def sparse_vector(size: int, indices: str, values: str) -> Column:
+    """An MLlib vector from two array columns, made inside the JVM from the vector's JSON form."""
+    parts = {"type": 0, "size": size, "indices": F.col(indices), "values": F.col(values)}
+    vector = F.struct(*(F.lit(part).alias(name) for name, part in parts.items()))
+    as_json = F.to_json(F.struct(vector.alias("vector")))
+    return F.from_json(as_json, StructType().add("vector", VectorUDT()))["vector"]
+
+
 def cluster(
     points: DataFrame, key: str, count: int, restarts: int = 1, iterations: int = 20
 ) -> DataFrame:
-    """A k-means `cluster` number for each `key` of a stored table with an array `position`.
+    """A k-means `cluster` number for each `key` of a stored table with a vector `position`.
 
     K-means can settle on a poor solution, so of several `restarts` the tightest is used.
     """
     rows = points.count()
     if not rows:
         return points.select(key, F.lit(0).alias("cluster"))
-    vectors = points.select(key, array_to_vector(F.col("position")).alias("features"))
+    vectors = points.select(key, F.col("position").alias("features"))
     # The first centres are picked by position in a partition. Laying the rows out by key makes
     # the result depend on the data alone, not on its order or on the size of the cluster.
     tasks = max(MIN_TASKS, ceil(rows / POINTS_PER_TASK))

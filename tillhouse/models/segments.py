@@ -7,15 +7,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.nulls import filled
 from tillhouse.models.evaluation import Scorecard
-from tillhouse.models.fitting import cluster
+from tillhouse.models.fitting import cluster, sparse_vector
 from tillhouse.operators.joins import lookup_join
-from tillhouse.operators.ranking import largest_first
+from tillhouse.operators.sequences import OrderedRows
 from tillhouse.runtime.scratch import materialize
 from tillhouse.sources.tables import Source, order_facts, read_table
 
-# For clustering, this many departments get an axis each and any others share those axes.
-MAX_AXES = 128
-
 RESTARTS = 6
 
 
@@ -74,14 +71,14 @@ def _profiles(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _positions(profiles: DataFrame) -> DataFrame:
-    """Profiles as arrays of one bounded length."""
-    by_reach = largest_first(profiles.groupBy("department_id").count(), "count", "department_id")
-    axes = [row.department_id for row in by_reach.take(MAX_AXES)] or [0]
-    own_axis = F.array_position(F.lit(axes).cast("array<bigint>"), F.col("department_id"))
-    axis = F.when(own_axis > 0, own_axis - 1).otherwise(F.pmod("department_id", len(axes)))
-    sums = [
-        F.sum(F.when(F.col("axis") == number, F.col("share")).otherwise(0.0))
-        for number in range(len(axes))
-    ]
-    placed = profiles.withColumn("axis", axis)
-    return placed.groupBy("client_id").agg(F.array(*sums).alias("position"))
+    """Profiles as sparse vectors with an axis for every department."""
+    departments = OrderedRows.of(profiles.select("department_id").distinct(), [], ["department_id"])
+    axes = departments.scan(sums={"number": F.lit(1)}).rows
+    entries = F.collect_list(F.struct((F.col("number") - 1).alias("axis"), "share"))
+    listed = (
+        lookup_join(profiles, axes, "department_id")
+        .groupBy("client_id")
+        .agg(F.sort_array(entries).alias("entries"))
+    )
+    position = sparse_vector(departments.rows.count(), "entries.axis", "entries.share")
+    return listed.select("client_id", position.alias("position"))
