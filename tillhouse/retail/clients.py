@@ -48,14 +48,15 @@ def client_order_history(spark: SparkSession, source: Source) -> DataFrame:
     day = F.to_date("ordered_at")
     numbered = orders.scan(sums={"order_number": F.lit(1)}, previous={"prior_day": day}).rows
     bought = lines.select(*order_key, "product_id").where(filled("product_id"))
+    first_order = F.min(F.struct("ordered_at", "order_id"))["order_id"]
     first_purchases = (
-        lookup_join(bought, numbered.select(*order_key, "order_number"), order_key)
+        lookup_join(bought, orders.rows.select(*order_key, "ordered_at"), order_key)
         .groupBy("client_id", "product_id")
-        .agg(F.min("order_number").alias("order_number"))
-        .groupBy("client_id", "order_number")
+        .agg(first_order.alias("order_id"))
+        .groupBy(*order_key)
         .agg(F.count("*").alias("new_products"))
     )
-    return numbered.join(first_purchases, ["client_id", "order_number"], "left").select(
+    return numbered.join(first_purchases, order_key, "left").select(
         *order_key,
         "ordered_at",
         "order_number",
