@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date, datetime
 
+from pyspark.sql import functions as F
+
 from tests.support import bag
 from tillhouse.quality.feed_audit import feed_schema_drift
 from tillhouse.runtime.frames import small_table
@@ -39,11 +42,22 @@ def test_outcomes(spark):
         "{'date': 'x'}": "malformed",
         '{"product_id": NaN}': "malformed",
         '[{"date": "x"},]': "malformed",
+        '[{"date": "x"}], [{"date": "y"}]': "malformed",
+        '{"date": "x"}], ["end of document"]]': "malformed",
+        '{"product_id": 007}': "malformed",
     }
     classified = classify_replies(replies(spark, expected))
     assert dict(classified.select("body", "outcome").collect()) == expected
 
 
+def test_a_reply_beyond_the_size_of_a_variant_is_parsed(spark):
+    record = json.dumps({"product_id": 1, "reason": "x" * 100_000})
+    body = F.concat(F.lit("["), F.repeat(F.lit(f"{record},"), "id"), F.lit(f"{record}]"))
+    huge = spark.range(1399, 1400).select("id", F.lit(200), body)
+    records = reply_records(huge.toDF("store_id", "status", "body"))
+    assert records.agg(F.sum(F.length("reason"))).first()[0] == 140_000_000
+
+
 def test_only_status_200_has_records(spark):
     for status in (None, 500):
         failed = replies(spark, ['{"product_id": 1}'], status)

@@ -1,17 +1,26 @@
 """Strict reading of JSON text.
 
-`from_json` is too forgiving for a feed that has to be audited: it ignores text after the
+Plain `from_json` is too forgiving for a feed that has to be audited: it ignores text after the
 document, turns numbers into strings on request and cannot tell `{}` from a record of nulls.
 These expressions go through the variant type, which keeps each value's type as it was written.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _OBJECT = "map<string,variant>"
-_END_MARK = "end of document 7f3a"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+}
+
+# A variant holds up to 128 MiB, which no element of a shorter text than this can reach.
+_SURELY_FITS_BYTES = 16 << 20
 
 
 def accept_repeated_fields(spark: SparkSession) -> None:
@@ -19,29 +28,45 @@ def accept_repeated_fields(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def json_objects(text: Column) -> Column:
-    """The non-empty objects of a document that is an array or a lone object, each as a map.
+def json_elements(text: Column) -> Column:
+    """The elements of a document that is an array, or else its lone value, each as a variant.
 
-    The result is null if the text is not exactly one well-formed JSON document.
+    The result is null if the text is not exactly one well-formed JSON document. The document may
+    have any size; a single element that is too large for a variant raises an error.
     """
+    is_array = text.rlike(r"\A[ \t\r\n]*\[")
+    # The parser stops after the first value, so a mark is put behind the text for it to reach.
+    mark = uuid.uuid4().hex
+    as_array = F.when(is_array, text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
+    framed = F.concat(F.lit("["), as_array, F.lit(f',["{mark}"]]'))
+    too_large = (F.octet_length(text) > _SURELY_FITS_BYTES) & (F.json_array_length(framed) == 2)
 
-    def objects_in(parsed: Column) -> Column:
-        elements = F.coalesce(
-            F.try_variant_get(parsed, "$[0]", f"array<{_OBJECT}>"),
-            F.array(F.try_variant_get(parsed, "$[0]", _OBJECT)),
+    def elements_of(parsed: Column) -> Column:
+        elements, reached = F.get(parsed, 0), F.get(F.get(parsed, 1), 0).try_cast("string") == mark
+        return F.when(reached & (is_array | (F.size(elements) == 1)), elements).when(
+            too_large, F.raise_error("cannot read an element of a very large JSON document")
         )
-        read_to_the_end = F.try_variant_get(parsed, "$[1]", "string") == _END_MARK
-        return F.when(read_to_the_end, F.filter(elements, lambda element: F.size(element) > 0))
 
-    # The parser stops after the first value, so a mark is put behind the text for it to reach.
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
     # Passing the document through a lambda parses it once, however often it is referred to.
-    return F.transform(F.array(framed), objects_in)[0]
+    parsed = F.from_json(framed, "array<array<variant>>", _STRICT)
+    return F.transform(F.array(parsed), elements_of)[0]
+
+
+def json_objects(text: Column) -> Column:
+    """Those of `json_elements` that are non-empty objects, each as a map."""
+    return F.filter(F.transform(json_elements(text), as_object), lambda fields: F.size(fields) > 0)
+
+
+def as_object(value: Column) -> Column:
+    """A variant's fields by name; null if it is no object."""
+    return F.try_variant_get(value, "$", _OBJECT)
 
 
 def typed_field(json_object: Column, name: str, data_type: str) -> Column:
-    """A field that was written as `data_type` ("string" or "bigint"); null for anything else."""
+    """A field as `data_type`, or null. Texts, integers and booleans must be written as such."""
     value = json_object[name]
+    if data_type.lower() not in ("string", "bigint", "boolean"):
+        return value.try_cast(data_type)
     return F.when(F.schema_of_variant(value) == data_type.upper(), value.try_cast(data_type))
 
 

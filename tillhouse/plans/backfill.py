@@ -13,12 +13,17 @@ from tillhouse.periods import days_between
 from tillhouse.plans.bronze import land_feed
 from tillhouse.plans.silver import refine_feed
 from tillhouse.runtime.frames import small_table
-from tillhouse.sources.feed import FEED_TABLE, Feed
+from tillhouse.sources.feed import FEED_TABLE, RECORD_FIELDS, Feed, Fields
 from tillhouse.storage.lake import Lake
 
 
 def load_missing_dates(
-    lake: Lake, feed: Feed, first: date, last: date, rules: Sequence[Rule] = ()
+    lake: Lake,
+    feed: Feed,
+    first: date,
+    last: date,
+    rules: Sequence[Rule] = (),
+    fields: Fields = RECORD_FIELDS,
 ) -> dict[date, str]:
     """Fetch, land and refine the dates in the range that silver lacks, all in one pass.
 
@@ -27,7 +32,7 @@ def load_missing_dates(
     stored = set(lake.silver.dates(FEED_TABLE))
     outcomes = {day: "kept" if day in stored else "no_data" for day in days_between(first, last)}
     missing = [day for day in outcomes if day not in stored]
-    landed = land_feed(lake, feed.replies(lake.spark, missing)).dates if missing else []
+    landed = land_feed(lake, feed.replies(lake.spark, missing), fields).dates if missing else []
     if landed:
         loaded = refine_feed(lake, lake.bronze.read_dates(FEED_TABLE, landed), rules)
         outcomes.update(dict.fromkeys(loaded, "loaded"))
@@ -35,10 +40,15 @@ def load_missing_dates(
 
 
 def backfill_feed(
-    lake: Lake, feed: Feed, first: date, last: date, rules: Sequence[Rule] = ()
+    lake: Lake,
+    feed: Feed,
+    first: date,
+    last: date,
+    rules: Sequence[Rule] = (),
+    fields: Fields = RECORD_FIELDS,
 ) -> DataFrame:
     """Load the missing dates, and report each `run_date` with its `outcome` and `silver_rows`."""
-    outcomes = load_missing_dates(lake, feed, first, last, rules)
+    outcomes = load_missing_dates(lake, feed, first, last, rules, fields)
     report = small_table(lake.spark, outcomes.items(), "run_date date, outcome string")
     stored = [day for day, outcome in outcomes.items() if outcome != "no_data"]
     counts = lake.silver.row_counts(FEED_TABLE, stored)

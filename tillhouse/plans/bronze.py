@@ -19,6 +19,7 @@ from tillhouse.sources.feed import (
     RECORD_FIELDS,
     RECORD_SCHEMA,
     Feed,
+    Fields,
     classify_replies,
 )
 from tillhouse.sources.tables import Source, whole_table
@@ -45,17 +46,17 @@ def land_table(lake: Lake, source: Source, table: str, run_date: date) -> None:
     lake.bronze.write(table, run_date, whole_table(lake.spark, source, table), formats.CSV)
 
 
-def land_feed(lake: Lake, replies: DataFrame) -> FeedLanding:
+def land_feed(lake: Lake, replies: DataFrame, fields: Fields = RECORD_FIELDS) -> FeedLanding:
     """Store the records in these replies as JSON Lines, each request date as its own run date.
 
     A date without records gets no snapshot and keeps the one it had. Failed and malformed
     replies land nothing and are logged with their status and date.
     """
     # Stored first, so that a live service is asked once however many jobs read its replies.
-    classified = materialize(classify_replies(replies).drop("body"))
+    classified = materialize(classify_replies(replies, fields).drop("body"))
     _report_faults(classified)
     records = classified.select(
-        F.col("request_date").alias("run_date"), "reply_id", "store_id", F.inline("records")
+        F.col("request_date").alias("run_date"), "reply_id", F.inline("records")
     )
     dates = lake.bronze.write_dates(FEED_TABLE, records, formats.JSON_LINES)
     return FeedLanding(dates, classified.drop("records"))

@@ -16,10 +16,10 @@ from pyspark.sql import SparkSession
 
 from tillhouse.operators.validation import Require, Rule, RulesByTable, Screen, Unique
 from tillhouse.sources.database import Database
-from tillhouse.sources.feed import Feed, ReplyArchive, WithReplies
+from tillhouse.sources.feed import RECORD_FIELDS, Feed, Fields, ReplyArchive
 from tillhouse.sources.stock_client import StockClient
 from tillhouse.sources.stock_service import ArchivingFeed, KeptReplies, StockService
-from tillhouse.sources.tables import Source, read_table
+from tillhouse.sources.tables import MixedSource, Source, read_table
 from tillhouse.storage.lake import Lake
 
 Section = Mapping[str, Any]
@@ -34,6 +34,7 @@ class Settings:
     warehouse: Database | None
     stock_service: Section | None
     rules: RulesByTable
+    feed_fields: Fields
 
     @classmethod
     def load(cls, path: str) -> Settings:
@@ -48,6 +49,7 @@ class Settings:
         warehouse: Section | None = None,
         stock_service: Section | None = None,
         rules: Mapping[str, Section] | None = None,
+        feed_fields: Fields | None = None,
     ) -> Settings:
         return cls(
             root=root,
@@ -58,6 +60,7 @@ class Settings:
                 table: [_rule(name, rule) for name, rule in named.items()]
                 for table, named in (rules or {}).items()
             },
+            feed_fields={**RECORD_FIELDS, **(feed_fields or {})},
         )
 
     def feed(self, spark: SparkSession) -> Feed:
@@ -73,7 +76,8 @@ class Settings:
     def tables(self, spark: SparkSession, silver_date: date | None = None) -> Source:
         """What reports read: the source or one date of silver, and the raw stock replies."""
         tables = Lake(spark, self.root).silver.on(silver_date) if silver_date else self.source
-        return WithReplies(tables, KeptReplies(self.root) if self.stock_service else self.source)
+        replies = KeptReplies(self.root) if self.stock_service else self.source
+        return MixedSource(tables, {"stock_feed": replies})
 
 
 def _with_password(section: Section) -> dict[str, Any]:

@@ -6,7 +6,7 @@ that the reply's store lacked a product on a day.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import Protocol
@@ -18,10 +18,13 @@ from tillhouse.functions.dates import iso_date
 from tillhouse.functions.documents import accept_repeated_fields, json_objects, typed_field
 from tillhouse.functions.nulls import filled
 from tillhouse.runtime.frames import spread
-from tillhouse.sources.tables import Source, read_table, whole_table
+from tillhouse.sources.tables import Source, read_table
 
 FEED_TABLE = "out_of_stock"
 
+# The fields to take from a record, each with its Spark SQL type.
+Fields = Mapping[str, str]
+
 RECORD_FIELDS = {
     "date": "string",
     "product_id": "bigint",
@@ -49,21 +52,6 @@ class ReplyArchive:
         return archived_replies(spark, self.source).where(F.col("request_date").isin(list(dates)))
 
 
-@dataclass(frozen=True)
-class WithReplies:
-    """A source that takes `stock_feed` from `replies` and every other table from `tables`."""
-
-    tables: Source
-    replies: Source
-
-    @property
-    def deduplicated(self) -> bool:
-        return getattr(self.tables, "deduplicated", False)
-
-    def read(self, spark: SparkSession, table: str) -> DataFrame:
-        return whole_table(spark, self.replies if table == "stock_feed" else self.tables, table)
-
-
 def archived_replies(spark: SparkSession, source: Source) -> DataFrame:
     """All replies in a source's `stock_feed` table."""
     return spread(read_table(spark, source, "stock_feed"), "reply_id")
@@ -76,19 +64,21 @@ def reply_objects(replies: DataFrame) -> DataFrame:
     return answered.withColumn("object", F.explode(json_objects(F.col("body")))).drop("body")
 
 
-def reply_records(replies: DataFrame) -> DataFrame:
+def reply_records(replies: DataFrame, fields: Fields = RECORD_FIELDS) -> DataFrame:
     """One row per record, with the declared fields; a missing or wrongly typed one is null."""
+    objects = reply_objects(replies)
     # Coming out of a generator, the fields are not worked out again by each filter on them.
-    fields = F.inline(F.array(_record(F.col("object"))))
-    return reply_objects(replies).select("*", fields).drop("object")
+    record = F.inline(F.array(_record(F.col("object"), fields)))
+    return objects.select(*objects.drop("store_id", "object", *fields).columns, record)
 
 
-def classify_replies(replies: DataFrame) -> DataFrame:
+def classify_replies(replies: DataFrame, fields: Fields = RECORD_FIELDS) -> DataFrame:
     """Add each reply's `records` and its `outcome`: failed, malformed, empty or good."""
     accept_repeated_fields(replies.sparkSession)
     answered = F.col("status").eqNullSafe(200)
     objects = F.when(answered, json_objects(F.col("body")))
-    return replies.withColumn("records", F.transform(objects, _record)).withColumn(
+    records = F.transform(objects, lambda json_object: _record(json_object, fields))
+    return replies.withColumn("records", records).withColumn(
         "outcome",
         F.when(~answered, "failed")
         .when(F.col("records").isNull(), "malformed")
@@ -108,10 +98,12 @@ def outages(replies: DataFrame) -> DataFrame:
     return dated_records(replies).select("store_id", "product_id", "oos_date").distinct()
 
 
-def _record(json_object: Column) -> Column:
-    return F.struct(
-        *(typed_field(json_object, name, kind).alias(name) for name, kind in RECORD_FIELDS.items())
-    )
+def _record(json_object: Column, fields: Fields) -> Column:
+    """`store_id` and the fields. In a reply for the whole chain, each record names its store."""
+    values = {name: typed_field(json_object, name, kind) for name, kind in fields.items()}
+    named_store = values.pop("store_id", typed_field(json_object, "store_id", "bigint"))
+    store = F.coalesce("store_id", named_store).alias("store_id")
+    return F.struct(store, *(value.alias(name) for name, value in values.items()))
 
 
 FEED_RECORDS_SQL = """

@@ -7,6 +7,7 @@ such as a `Database` or one date of the silver layer.
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -103,6 +104,21 @@ class ParquetExport:
         return f"{os.fspath(self.folder)}/{name}.parquet"
 
 
+@dataclass(frozen=True)
+class MixedSource:
+    """A source that takes some tables from `others`, by their names, and the rest from `main`."""
+
+    main: Source
+    others: Mapping[str, Source]
+
+    @property
+    def deduplicated(self) -> bool:
+        return getattr(self.others.get("orders", self.main), "deduplicated", False)
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        return whole_table(spark, self.others.get(table, self.main), table)
+
+
 def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
     """One table of a source, asked for by its own name or by that of its export."""
     if isinstance(source, str | os.PathLike):
