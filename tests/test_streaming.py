@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 from collections import defaultdict
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -16,12 +17,13 @@ from tillhouse.films.categories import CATEGORY_PAYMENTS_SQL
 from tillhouse.periods import RUN_DATE
 from tillhouse.plans import star
 from tillhouse.plans.gold_tables import FACTS_OUT_OF_STOCK_SQL
+from tillhouse.plans.refresh import DailyLoad
 from tillhouse.plans.silver import FEED_TO_SILVER_SQL
 from tillhouse.sources.feed import FEED_RECORDS_SQL
 from tillhouse.streaming.alerts import OrdersDuringOutage
 from tillhouse.streaming.products import ProductsUpsert
 from tillhouse.streaming.revenue import CategoryRevenue, StoreHourlyRevenue
-from tillhouse.streaming.silver import FeedToSilver, OrdersToSilver
+from tillhouse.streaming.silver import FeedToSilver, OrdersToSilver, StreamedOrders
 
 TABLES = odd_tables(seed=1)
 LINES = set(TABLES["order_lines"])
@@ -70,9 +72,14 @@ def test_feed_to_silver(spark, run, odd):
     assert_matches_sql(facts, odd, FACTS_OUT_OF_STOCK_SQL)
 
 
-def test_orders_to_silver(run):
+def test_orders_to_silver_and_on_to_gold(spark, run, root):
     expected = [(*line, line[7] and line[7].date()) for line in LINES]
     assert bag(run(OrdersToSilver, "order_lines").read()) == bag(expected)
+    streamed = {"orders": StreamedOrders(root, until=RUN_DATE)}
+    load = replace(DailyLoad.at(spark, "/no/such/folder", root), streamed=streamed)
+    load.run(RUN_DATE, ["facts_orders"])
+    recorded = [line for *line, day in expected if day is None or day <= RUN_DATE]
+    assert bag(load.warehouse.read(spark, "facts_orders")) == bag(recorded)
 
 
 def test_store_hourly_revenue(run):
@@ -106,3 +113,12 @@ def test_category_revenue(run, odd):
     totals = sql_rows(odd, CATEGORY_PAYMENTS_SQL)
     expected = [(name, count, revenue or 0) for name, count, revenue in totals]
     assert bag(run(CategoryRevenue, "payment", catalog=odd).read()) == bag(expected)
+
+
+def test_the_catalog_is_joined_only_once(spark, tmp_path, root, odd):
+    for part, catalog in enumerate([odd, "/no/such/folder"]):
+        write_table(tmp_path / "payment" / f"{part}.parquet", "payment", TABLES["payment"][part::2])
+        job = CategoryRevenue(spark, str(tmp_path), root, catalog=catalog)
+        job.catch_up()
+    expected = [row[:2] for row in sql_rows(odd, CATEGORY_PAYMENTS_SQL)]
+    assert bag(job.read().drop("revenue")) == bag(expected)

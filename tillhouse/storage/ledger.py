@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import secrets
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.joins import matching, not_matching
@@ -16,58 +19,99 @@ from tillhouse.runtime.frames import small_table
 # Spark's folder name for a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# For each day of a batch, the range of its values in each column that the files are sorted by.
+Extent = dict[date | None, Row]
+
 
 class Ledger:
     """Rows in one folder per value of the date column `day`, which may be null.
 
-    A repeat always has the same day as its first copy, so only the days in a batch are searched
-    for it. Adding a batch again, whole or after a failure halfway, adds exactly what is missing.
+    Files are sorted by `sort_by`. A batch is compared only with its own days, and there with the
+    Parquet pages that overlap its range in those columns, so its cost does not grow as a day
+    fills up. Adding a batch again, whole or after a failure halfway, adds exactly what is missing.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, day: str):
+    def __init__(
+        self, spark: SparkSession, root: str, schema: str, day: str, sort_by: Sequence[str] = ()
+    ):
         self.spark = spark
         self.root = root
         self.schema = schema
         self.day = day
-        self.columns = StructType.fromDDL(schema).names
+        self.sort_by = sort_by
+        self._types = {field.name: field.dataType for field in StructType.fromDDL(schema)}
+        self.columns = list(self._types)
         self._files = FileSystem(spark, root)
 
     def read(self, days: Iterable[date | None] | None = None) -> DataFrame:
         """The rows of the given days, by default all."""
         folders = self._files.names(self.root)
         if days is not None:
-            wanted = {f"{self.day}={day or NULL_PARTITION}" for day in days}
-            folders = [folder for folder in folders if folder in wanted]
+            folders = sorted(set(folders) & set(map(self._folder, days)))
         if not folders:
             return small_table(self.spark, [], self.schema)
         files = self.spark.read.schema(self.schema).option("basePath", self.root)
         return files.parquet(*(f"{self.root}/{folder}" for folder in folders)).select(self.columns)
 
-    def days_of(self, rows: DataFrame) -> list[date | None]:
-        return [row[0] for row in rows.select(self.day).distinct().collect()]
+    def extent_of(self, rows: DataFrame) -> Extent:
+        """Where in the ledger the rows would lie."""
+
+        def limits(name: str) -> Column:
+            # They travel as text, because Python would give a timestamp a time zone.
+            edges = (edge(name).cast("string") for edge in (F.min, F.max))
+            return F.struct(*edges, F.bool_or(F.isnull(name))).alias(name)
+
+        per_day = rows.groupBy(self.day).agg(F.count("*"), *map(limits, self.sort_by))
+        return {row[self.day]: row for row in per_day.collect()}
+
+    def within(self, extent: Extent) -> DataFrame:
+        """The stored rows inside an extent, whose ranges are pushed into the scan."""
+        folders = set(self._files.names(self.root))
+        days = [day for day in extent if self._folder(day) in folders]
+        if not days or not self.sort_by:
+            return self.read(days)
+        return self.read(days).where(_any([self._inside(extent[day]) for day in days]))
 
-    def unseen(self, rows: DataFrame, days: Iterable[date | None]) -> DataFrame:
-        """Those of the rows, all within `days`, that are not stored yet, each once.
+    def unseen(self, rows: DataFrame, extent: Extent) -> DataFrame:
+        """Those of the rows, all within `extent`, that are not stored yet, each once.
 
         The rows are scanned twice, so stage them first if they are costly to compute.
         """
         rows = rows.select(self.columns)
-        # Narrowing the stored days to the batch first lets Spark leave them unshuffled whenever
+        # Narrowing the stored rows to the batch first lets Spark leave them unshuffled whenever
         # the batch is small enough to broadcast.
-        repeats = matching(self.read(days), rows, self.columns)
+        repeats = matching(self.within(extent), rows, self.columns)
         return not_matching(rows.distinct(), repeats, self.columns)
 
     def append(self, rows: DataFrame) -> None:
         """Store the rows without looking for repeats."""
         by_day = rows.select(self.columns).hint("rebalance", self.day)
+        ordered = by_day.sortWithinPartitions(self.day, *self.sort_by)
         # Hadoop commits all task output under the attempt's number, which is 0 by default. That
         # would include whatever an application that was killed in mid-write left behind.
-        files = by_day.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        files = ordered.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         files.mode("append").partitionBy(self.day).parquet(self.root)
 
     def add(self, rows: DataFrame) -> list[date | None]:
         """Store the rows that are not stored yet, and return the days of all rows given."""
-        days = self.days_of(rows)
-        if days:
-            self.append(self.unseen(rows, days))
-        return days
+        extent = self.extent_of(rows)
+        if extent:
+            self.append(self.unseen(rows, extent))
+        return list(extent)
+
+    def _folder(self, day: date | None) -> str:
+        return f"{self.day}={day or NULL_PARTITION}"
+
+    def _inside(self, limits: Row) -> Column:
+        conditions = [F.col(self.day).eqNullSafe(limits[self.day])]
+        for name in self.sort_by:
+            *edges, has_null = limits[name]
+            ranged = F.col(name).between(*(F.lit(edge).cast(self._types[name]) for edge in edges))
+            conditions.append(ranged | F.isnull(name) if has_null else ranged)
+        return reduce(and_, conditions)
+
+
+def _any(conditions: Sequence[Column]) -> Column:
+    """A balanced tree, as a chain of years of days would be too deep for the optimizer."""
+    half = len(conditions) // 2
+    return _any(conditions[:half]) | _any(conditions[half:]) if half else conditions[0]

@@ -25,7 +25,7 @@ class OrdersDuringOutage(StreamJob):
 
     A stream-to-stream join without a watermark would hold every sale in executor state for ever.
     Here each side is kept in a ledger by day, and what arrives on one side is matched with just
-    the same days of the other.
+    the same days, stores and products of the other.
     """
 
     name = "orders_during_outage"
@@ -61,8 +61,8 @@ class OrdersDuringOutage(StreamJob):
             # Repeats in these two ledgers are harmless, because the alerts are deduplicated.
             sides = {self.sales: new_sales, self.outages: new_outages}
             run_together(self.spark, lambda ledger: ledger.append(sides[ledger]), sides)
-            outages = self.outages.read(self.sales.days_of(new_sales))
-            sales = self.sales.read(self.outages.days_of(new_outages))
+            outages = self.outages.within(self.outages.extent_of(new_sales))
+            sales = self.sales.within(self.sales.extent_of(new_outages))
             found = matching(new_sales, outages, SHELF_DAY).unionByName(
                 matching(sales, new_outages, SHELF_DAY)
             )
@@ -73,4 +73,5 @@ class OrdersDuringOutage(StreamJob):
         return self.alerts.read()
 
     def _ledger(self, folder: str, schema: str) -> Ledger:
-        return Ledger(self.spark, f"{self.root}/{folder}", schema, "oos_date")
+        shelf = ["store_id", "product_id"]
+        return Ledger(self.spark, f"{self.root}/{folder}", schema, "oos_date", shelf)

@@ -11,15 +11,17 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.films.categories import category_payments
+from tillhouse.films.catalog import film_categories
 from tillhouse.functions.amounts import line_value, money_total, total
 from tillhouse.functions.dates import hour_start
 from tillhouse.functions.nulls import filled
+from tillhouse.operators.joins import lookup_join
 from tillhouse.runtime.scratch import staged
-from tillhouse.sources.tables import SCHEMAS, Source
+from tillhouse.sources.tables import Source, read_tables
 from tillhouse.storage.keyed_table import KeyedTable
 from tillhouse.storage.ledger import Ledger
 from tillhouse.streaming.job import StreamJob
+from tillhouse.streaming.silver import order_ledger
 
 
 class StoreHourlyRevenue(StreamJob):
@@ -29,8 +31,7 @@ class StoreHourlyRevenue(StreamJob):
 
     @cached_property
     def seen(self) -> Ledger:
-        schema = f"{SCHEMAS['order_lines']}, run_date date"
-        return Ledger(self.spark, f"{self.root}/state/{self.name}", schema, "run_date")
+        return order_ledger(self.spark, f"{self.root}/state/{self.name}")
 
     @cached_property
     def totals(self) -> KeyedTable:
@@ -43,7 +44,7 @@ class StoreHourlyRevenue(StreamJob):
         return lines.withColumn("run_date", F.to_date("recorded_at"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with staged(self.seen.unseen(batch, self.seen.days_of(batch))) as new_lines:
+        with staged(self.seen.unseen(batch, self.seen.extent_of(batch))) as new_lines:
             increments = new_lines.select(
                 "store_id",
                 hour_start("ordered_at").alias("hour_start"),
@@ -62,7 +63,11 @@ class StoreHourlyRevenue(StreamJob):
 
 @dataclass
 class CategoryRevenue(StreamJob):
-    """Payments and revenue per film category. `catalog` has the rentals, copies and categories."""
+    """Payments and revenue per film category.
+
+    `catalog` has the rentals, copies and categories, which stand still. They are joined once and
+    stored by `rental_id`, so a batch opens only the files that hold its own rentals.
+    """
 
     name = "category_revenue"
     catalog: Source = field(kw_only=True)
@@ -71,11 +76,24 @@ class CategoryRevenue(StreamJob):
     def totals(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.root}/current/{self.name}", ["category_name"])
 
+    @cached_property
+    def rental_categories(self) -> KeyedTable:
+        table = KeyedTable(self.spark, f"{self.root}/state/{self.name}", ["rental_id"])
+        if not table.exists():
+            rental, inventory = read_tables(self.spark, self.catalog, "rental", "inventory")
+            films = lookup_join(rental, inventory.select("inventory_id", "film_id"), "inventory_id")
+            labelled = lookup_join(films, film_categories(self.spark, self.catalog), "film_id")
+            table.merge(labelled.select("rental_id", "category_name"))
+        return table
+
     def stream(self) -> DataFrame:
         return self.arrivals("payment").select("rental_id", "amount")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        increments = category_payments(self.catalog, batch)
+        paid = batch.groupBy("rental_id").agg(
+            F.count("amount").alias("payment_count"), F.sum("amount").alias("revenue")
+        )
+        increments = lookup_join(self.rental_categories.read(near=batch), paid, "rental_id")
         self.totals.merge(increments, _add_up_categories, batch=str(batch_id))
 
     def read(self) -> DataFrame:

@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+from datetime import date
 from functools import cached_property
+from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.runtime.files import FileSystem
 from tillhouse.runtime.frames import spread
 from tillhouse.runtime.parallel import run_together
 from tillhouse.runtime.scratch import staged
-from tillhouse.sources.feed import FAULTS, FEED_TABLE, RECORD_SCHEMA, classify_replies
+from tillhouse.sources.feed import FAULTS, FEED_TABLE, RECORD_FIELDS, Fields, classify_replies
 from tillhouse.sources.tables import SCHEMAS
 from tillhouse.storage.keyed_table import KeyedTable
-from tillhouse.storage.lake import Lake, Layer
+from tillhouse.storage.lake import Lake, Layer, MissingSnapshotError
 from tillhouse.storage.ledger import Ledger
 from tillhouse.streaming.job import StreamJob
 
+STREAMED_ORDERS = "silver/order_lines"
 
+
+@dataclass
 class FeedToSilver(StreamJob):
     """Distinct out-of-stock records by run date, in the snapshots that gold is published from.
 
@@ -25,6 +32,7 @@ class FeedToSilver(StreamJob):
     """
 
     name = "feed_to_silver"
+    fields: Fields = field(default_factory=RECORD_FIELDS.copy, kw_only=True)
 
     @cached_property
     def silver(self) -> Layer:
@@ -32,8 +40,9 @@ class FeedToSilver(StreamJob):
 
     @cached_property
     def records(self) -> Ledger:
-        schema = f"run_date date, store_id bigint, {RECORD_SCHEMA}"
-        return Ledger(self.spark, self.silver.path(FEED_TABLE), schema, "run_date")
+        columns = {"run_date": "date", "store_id": "bigint", **self.fields}
+        schema = ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
+        return Ledger(self.spark, self.silver.path(FEED_TABLE), schema, "run_date", ["store_id"])
 
     @cached_property
     def rejected(self) -> KeyedTable:
@@ -43,7 +52,7 @@ class FeedToSilver(StreamJob):
         return self.arrivals("stock_feed")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        classified = classify_replies(spread(batch, "reply_id"))
+        classified = classify_replies(spread(batch, "reply_id"), self.fields)
         body_if_faulty = F.when(F.col("outcome").isin(*FAULTS), F.col("body"))
         with staged(classified.withColumn("body", body_if_faulty)) as replies:
             run_together(self.spark, lambda step: step(replies), [self._keep, self._reject])
@@ -52,9 +61,7 @@ class FeedToSilver(StreamJob):
         return self.records.read()
 
     def _keep(self, replies: DataFrame) -> None:
-        records = replies.select(
-            F.col("request_date").alias("run_date"), "store_id", F.inline("records")
-        )
+        records = replies.select(F.col("request_date").alias("run_date"), F.inline("records"))
         days = self.records.add(records)
         unlisted = [day for day in days if not self.silver.has(FEED_TABLE, day)]
         self.silver.finish(FEED_TABLE, unlisted, records.drop("run_date").schema)
@@ -65,14 +72,16 @@ class FeedToSilver(StreamJob):
 
 
 class OrdersToSilver(StreamJob):
-    """Distinct order lines, filed under the date on which they were recorded."""
+    """Distinct order lines, filed under the date on which they were recorded.
+
+    Reports and the daily load read them through `StreamedOrders`.
+    """
 
     name = "orders_to_silver"
 
     @cached_property
     def lines(self) -> Ledger:
-        schema = f"{SCHEMAS['order_lines']}, run_date date"
-        return Ledger(self.spark, f"{self.root}/silver/order_lines", schema, "run_date")
+        return order_ledger(self.spark, f"{self.root}/{STREAMED_ORDERS}")
 
     def stream(self) -> DataFrame:
         return self.arrivals("order_lines").withColumn("run_date", F.to_date("recorded_at"))
@@ -82,3 +91,30 @@ class OrdersToSilver(StreamJob):
 
     def read(self) -> DataFrame:
         return self.lines.read()
+
+
+@dataclass(frozen=True)
+class StreamedOrders:
+    """What `OrdersToSilver` keeps under `root`, as a source whose only table is `orders`.
+
+    With `until`, it leaves out the lines that were recorded after that date.
+    """
+
+    root: str
+    until: date | None = None
+    deduplicated: ClassVar[bool] = True
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        folder = f"{self.root}/{STREAMED_ORDERS}"
+        if table != "orders" or not FileSystem(spark, folder).exists(folder):
+            raise MissingSnapshotError(f"no stream has stored {table} at {folder}")
+        lines = order_ledger(spark, folder).read()
+        if self.until:
+            lines = lines.where(F.col("run_date").isNull() | (F.col("run_date") <= self.until))
+        return lines.drop("run_date")
+
+
+def order_ledger(spark: SparkSession, folder: str) -> Ledger:
+    """Order lines by when they were recorded. Those without a time are told apart by order id."""
+    schema = f"{SCHEMAS['order_lines']}, run_date date"
+    return Ledger(spark, folder, schema, "run_date", ["recorded_at", "order_id"])
