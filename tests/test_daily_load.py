@@ -3,6 +3,7 @@ from __future__ import annotations
 from collections import Counter
 from dataclasses import replace
 from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,8 +19,8 @@ from tillhouse.quality.feed_audit import empty_extract_guard
 from tillhouse.quality.gate import orders_quarantine, validation_gate
 from tillhouse.quality.reconciliation import load_reconciliation
 from tillhouse.retail.sales import late_orders_by_day
-from tillhouse.sources.feed import ReplyArchive
-from tillhouse.sources.tables import order_facts, read_table
+from tillhouse.sources.feed import RECORD_FIELDS, ReplyArchive
+from tillhouse.sources.tables import RETAIL_TABLES, order_facts, read_table
 from tillhouse.storage.lake import Lake, MissingSnapshotError
 from tillhouse.storage.warehouse import ParquetWarehouse
 
@@ -214,10 +215,70 @@ def test_reports_on_silver_agree_and_skip_the_deduplication(spark, odd, root):
 
 
 def test_reconciliation_finds_a_changed_value_that_the_counts_hide(spark, export, root):
-    loaded = export(stores=[(1, 5, None), (2, 1, 1), (2, 1, 1)])
-    assert load_reconciliation(spark, loaded, root=root).collect() == [("stores", 3, 3, 2, 0)]
-    moved = export(stores=[(1, None, 5), (2, 1, 1), (2, 1, 1)])
-    assert load_reconciliation(spark, moved, root=root).collect() == [("stores", 3, 3, 2, 2)]
+    def reconciled(store, product):
+        feed = [reply(1, SATURDAY, f'{{"product_id": {product}}}')]
+        source = export(stores=[store, (2, 1, 1), (2, 1, 1)], stock_feed=feed)
+        return {row[0]: row[1:] for row in load_reconciliation(spark, source, root=root).collect()}
+
+    nothing = dict.fromkeys(RETAIL_TABLES, (0, 0, 0, 0, 0))
+    loaded = {"stores": (3, 3, 2, 0, 0), "out_of_stock": (1, 1, 1, 0, 0)}
+    assert reconciled((1, 5, None), 7) == nothing | loaded
+    moved = {"stores": (3, 3, 2, 0, 2), "out_of_stock": (1, 1, 1, 0, 2)}
+    assert reconciled((1, None, 5), 8) == nothing | moved
+
+
+def test_gold_is_published_from_silver_as_it_stands(spark, export, root):
+    at = datetime(2021, 5, 8)
+    good, bad = (1, 1, 1, 1, 2, Decimal(3), at, at), (2, 1, 1, 1, 0, None, at, at)
+    source = export(
+        order_lines=[good, bad],
+        shoppers=[client(1, "Ann", 1), client(2, "Ann", 1), client(3, None, 1), client(4, "Bo", 9)],
+        lookups=[(1, "location_areas", "North")],
+        stock_feed=[reply(1, SATURDAY, '{"product_id": 7}')],
+    )
+    load = DailyLoad.at(spark, source, root)
+    with pytest.raises(MissingSnapshotError):
+        gold_tables.silver_to_gold(load.lake, SATURDAY)
+    assert not files_under(root)
+
+    load.run(SATURDAY)
+    orders_quarantine(spark, source, run_date=SATURDAY, root=root)
+    before = files_under(f"{root}/silver")
+    report = {row[:2]: row[2:] for row in gold_tables.silver_to_gold(load.lake, SATURDAY).collect()}
+    assert files_under(f"{root}/silver") == before
+    assert load.warehouse.read(spark, "facts_orders").collect() == [good]
+    assert len(report) == 23
+    assert report["dim_clients", "client_name"] == (3, 1, 1)
+    assert report["dim_stores", "type"] == (0, 0, 0)
+    assert report["facts_out_of_stock", "oos_date"] == (1, 1, 0)
+
+
+def test_rules_that_are_added_or_lifted_apply_on_a_rerun(spark, export, root):
+    source = export(order_lines=[(1, 1, 1, 1, units, None, None, None) for units in (2, -5)])
+    published = []
+    for rules in ({}, {"orders": [Screen("positive", "quantity > 0")]}, {}, {"orders": []}):
+        load = DailyLoad.at(spark, source, root, rules=rules)
+        load.run(SATURDAY, ["facts_orders"])
+        published.append(load.warehouse.read(spark, "facts_orders").count())
+    assert published == [2, 1, 1, 2]
+    assert load.lake.quarantine.read("orders", SATURDAY).isEmpty()
+
+
+def test_the_guard_touches_only_the_dates_that_it_audits(spark, export, root):
+    source = export(stock_feed=[reply(1, SATURDAY, '{"product_id": 7}')])
+    gaps = empty_extract_guard(spark, source, FRIDAY, FRIDAY, root)
+    assert gaps.collect() == [(1, FRIDAY, "not_requested", 0)]
+    assert not files_under(root)
+
+
+def test_declared_feed_fields_and_a_records_own_store_reach_gold(spark, export, root):
+    body = '{"store_id": 4, "date": "2021-05-08", "product_id": 7, "shelf": {"row": 2}}'
+    source = export(stock_feed=[(1, None, SATURDAY, datetime(2021, 5, 9), 200, body)])
+    fields = {**RECORD_FIELDS, "shelf": "struct<row: int>"}
+    load = replace(DailyLoad.at(spark, source, root), feed_fields=fields)
+    load.run(SATURDAY, ["facts_out_of_stock"])
+    facts = load.warehouse.read(spark, "facts_out_of_stock")
+    assert facts.select("store_id", "oos_date", "shelf.row").collect() == [(4, "2021-05-08", 2)]
 
 
 def test_past_order_snapshots_hold_what_was_recorded_by_then(spark, export, root):

@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import bag, files_under
 from tillhouse.plans.migration import migrate_snapshots
@@ -32,6 +33,27 @@ def test_rewriting_a_date_with_no_rows_clears_only_that_date(spark, silver):
     assert files_under(silver.path("t", SECOND)) == other_date
 
 
+@pytest.mark.parametrize("file_format", [formats.CSV, formats.PARQUET])
+def test_a_failed_rewrite_leaves_the_finished_snapshot(spark, silver, file_format):
+    rows = spark.range(0, 100, 1, 4).withColumn("note", F.lit("a"))
+    silver.write("t", FIRST, rows, file_format)
+    failing = rows.withColumn("note", F.when(F.col("id") < 90, "b").otherwise(F.raise_error("cut")))
+    with pytest.raises(Exception, match="cut"):
+        silver.write("t", FIRST, failing, file_format)
+    assert bag(silver.read("t", FIRST)) == bag(rows)
+    silver.write("t", FIRST, rows.where("id = 5"), file_format)
+    assert silver.read("t", FIRST).collect() == [(5, "a")]
+
+
+def test_migration_takes_csv_with_either_line_end(spark, silver, tmp_path):
+    files = {"2021-07-05": b"id,area\n1,5\n", "2021-08-05": b"id,area\r\n2,6\r\n"}
+    for label, content in files.items():
+        (tmp_path / "old" / label).mkdir(parents=True)
+        (tmp_path / "old" / label / "t.csv").write_bytes(content)
+    migrate_snapshots(str(tmp_path / "old"), silver, "t", "t.csv", formats.CSV)
+    assert bag(silver.read_dates("t").select("id", "area")) == bag([(1, 5), (2, 6)])
+
+
 def test_files_without_a_manifest_are_no_snapshot(spark, silver):
     spark.range(3).write.parquet(silver.path("t", FIRST))
     assert silver.dates("t") == []

@@ -27,7 +27,6 @@ LOADS = [
     gold_tables.dim_products,
     gold_tables.facts_orders,
     gold_tables.facts_out_of_stock,
-    gold_tables.silver_to_gold,
     refresh.warehouse_refresh,
 ]
 EXACT_REPORTS = [report for report in REPORTS.values() if sql_definition(report)]
@@ -49,5 +48,10 @@ def test_the_other_reports_cope_with_odd_rows(spark, odd):
 def test_all_reports_cope_with_empty_tables(spark, empty):
     results = run_together(spark, lambda report: report(spark, empty).collect(), REPORTS.values())
     sizes = {name: len(rows) for name, rows in zip(REPORTS, results, strict=True) if rows}
-    # These three have a row per column or rule, whatever the data.
-    assert sizes == {"source_profile": 24, "csv_type_inference": 24, "validation_gate": 13}
+    # These have a row per column, rule or table, whatever the data.
+    assert sizes == {
+        "source_profile": 24,
+        "csv_type_inference": 24,
+        "validation_gate": 13,
+        "load_reconciliation": 9,
+    }

@@ -16,6 +16,8 @@ from tillhouse.plans.refresh import DailyLoad
 from tillhouse.runtime.frames import union_all
 from tillhouse.sources.feed import FEED_RECORDS_SQL
 from tillhouse.sources.tables import Source
+from tillhouse.storage.lake import Lake
+from tillhouse.storage.warehouse import ParquetWarehouse, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -24,7 +26,7 @@ def refresh_table(load: DailyLoad, table: str, run_date: date) -> DataFrame:
     """Take one gold table through all three layers and return what the warehouse then holds."""
     load.run(run_date, [table])
     published = load.warehouse.read(load.lake.spark, table)
-    return published.orderBy(published.columns) if table in star.DIMENSIONS else published
+    return published.orderBy(star.DIMENSIONS[table].key) if table in star.DIMENSIONS else published
 
 
 def dim_clients(
@@ -74,17 +76,16 @@ def facts_out_of_stock(
     return load.warehouse.read(spark, "facts_out_of_stock")
 
 
-def silver_to_gold(
-    spark: SparkSession, source: Source, run_date: date = RUN_DATE, root: str | None = None
-) -> DataFrame:
+def silver_to_gold(lake: Lake, run_date: date, warehouse: Warehouse | None = None) -> DataFrame:
     """Publish all five tables, and count the rows, nulls and values of each published column.
 
-    Sources that have not been landed and refined for the date under `root` are loaded first.
+    Only the date's silver snapshots are read, whichever job wrote them. If one is missing,
+    `MissingSnapshotError` is raised before anything is written.
     """
-    load = DailyLoad.at(spark, source, root)
-    load.run(run_date)
+    warehouse = warehouse or ParquetWarehouse(lake.spark, f"{lake.root}/gold")
+    star.publish(lake.spark, lake.silver.on(run_date), warehouse, run_date)
     return union_all(
-        column_counts(table, load.warehouse.read(spark, table)) for table in star.GOLD_TABLES
+        column_counts(table, warehouse.read(lake.spark, table)) for table in star.GOLD_TABLES
     )
 
 
@@ -93,20 +94,3 @@ WITH {FEED_RECORDS_SQL}
 SELECT DISTINCT store_id, date AS oos_date, product_id, reason, substitute_id
 FROM records WHERE request_date = DATE '{RUN_DATE}'
 """
-
-SILVER_TO_GOLD_SQL = " UNION ALL ".join(
-    f"""
-    SELECT '{table}' AS table_name, column_name, count(*) AS row_count,
-           count(*) - count(value) AS null_count, count(DISTINCT value) AS distinct_count
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM ({rows}))
-    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
-    GROUP BY column_name
-    """
-    for table, rows in {
-        "dim_clients": star.DIM_CLIENTS_SQL,
-        "dim_stores": star.DIM_STORES_SQL,
-        "dim_products": star.DIM_PRODUCTS_SQL,
-        "facts_orders": star.FACTS_ORDERS_SQL,
-        "facts_out_of_stock": FACTS_OUT_OF_STOCK_SQL,
-    }.items()
-)

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import partial
 
@@ -16,8 +16,15 @@ from tillhouse.periods import RUN_DATE
 from tillhouse.plans import bronze, silver, star
 from tillhouse.runtime.frames import small_table, union_all
 from tillhouse.runtime.parallel import run_together
-from tillhouse.sources.feed import FEED_RECORDS_SQL, FEED_TABLE, Feed, ReplyArchive
-from tillhouse.sources.tables import Source
+from tillhouse.sources.feed import (
+    FEED_RECORDS_SQL,
+    FEED_TABLE,
+    RECORD_FIELDS,
+    Feed,
+    Fields,
+    ReplyArchive,
+)
+from tillhouse.sources.tables import MixedSource, Source
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.warehouse import ParquetWarehouse, Warehouse
 
@@ -26,7 +33,11 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class DailyLoad:
-    """Where the load reads and writes, which rules it applies, and how often it retries a step."""
+    """Where the load reads and writes, which rules it applies, and how often it retries a step.
+
+    `feed_fields` names the fields of a feed record that are carried to gold, with their types.
+    A table in `streamed` is not extracted: gold takes it from the source that a stream keeps.
+    """
 
     lake: Lake
     source: Source
@@ -34,6 +45,8 @@ class DailyLoad:
     warehouse: Warehouse
     rules: RulesByTable = field(default_factory=dict)
     retries: int = 1
+    feed_fields: Fields = field(default_factory=RECORD_FIELDS.copy)
+    streamed: Mapping[str, Source] = field(default_factory=dict)
 
     @classmethod
     def at(
@@ -65,12 +78,20 @@ class DailyLoad:
 
     def run_bronze(self, run_date: date, tables: Sequence[str], reload: bool = False) -> None:
         """Land those of the tables that have no bronze snapshot yet, or with `reload` all."""
-        due = [table for table in tables if reload or not self.lake.bronze.has(table, run_date)]
+        has = self.lake.bronze.has
+        due = [table for table in self._extracted(tables) if reload or not has(table, run_date)]
         run_together(self.lake.spark, partial(self._attempt, self.land, run_date), due)
 
     def run_silver(self, run_date: date, tables: Sequence[str]) -> None:
-        """Refine those of the tables whose silver snapshot is missing or older than bronze."""
-        due = [table for table in tables if not silver.is_refined(self.lake, table, run_date)]
+        """Refine the tables whose silver is missing, older than bronze or made by other rules.
+
+        A table that `rules` does not name keeps its silver. To lift its rules, name it with none.
+        """
+        due = [
+            table
+            for table in self._extracted(tables)
+            if not silver.is_refined(self.lake, table, run_date, self.rules.get(table))
+        ]
         run_together(self.lake.spark, partial(self._attempt, self.refine, run_date), due)
 
     def run_gold(self, run_date: date, gold_tables: Sequence[str]) -> None:
@@ -80,16 +101,17 @@ class DailyLoad:
     def land(self, table: str, run_date: date) -> None:
         if table != FEED_TABLE:
             bronze.land_table(self.lake, self.source, table, run_date)
-        elif not bronze.land_feed(self.lake, self.feed.replies(self.lake.spark, [run_date])).dates:
+            return
+        replies = self.feed.replies(self.lake.spark, [run_date])
+        if not bronze.land_feed(self.lake, replies, self.feed_fields).dates:
             raise bronze.EmptyExtractError(f"the stock service gave no records for {run_date}")
 
     def refine(self, table: str, run_date: date) -> None:
         silver.refine(self.lake, table, run_date, self.rules.get(table, ()))
 
     def publish(self, gold_tables: Sequence[str], run_date: date) -> None:
-        snapshots = self.lake.silver.on(run_date)
-        plans = {table: star.build(self.lake.spark, snapshots, table) for table in gold_tables}
-        self.warehouse.publish(plans, run_date)
+        snapshots = MixedSource(self.lake.silver.on(run_date), self.streamed)
+        star.publish(self.lake.spark, snapshots, self.warehouse, run_date, gold_tables)
 
     def row_counts(
         self, run_dates: Sequence[date], gold_tables: Sequence[str] = star.GOLD_TABLES
@@ -120,6 +142,9 @@ class DailyLoad:
         counts = tagged.groupBy("number").agg(F.count("*").alias("row_count"))
         return names.join(counts, "number", "left").drop("number").fillna({"row_count": 0})
 
+    def _extracted(self, tables: Sequence[str]) -> list[str]:
+        return [table for table in tables if table not in self.streamed]
+
     def _attempt(self, step: Callable[..., None], run_date: date, subject: object) -> None:
         for retries_left in range(self.retries, -1, -1):
             try:
@@ -143,6 +168,7 @@ def warehouse_refresh(
     warehouse: Warehouse | None = None,
     rules: RulesByTable | None = None,
     reload: bool = False,
+    feed_fields: Fields = RECORD_FIELDS,
 ) -> DataFrame:
     """Run the whole daily load for one date and return the rows stored per layer and table.
 
@@ -150,7 +176,7 @@ def warehouse_refresh(
     without feed records raises `EmptyExtractError` before anything reaches silver.
     """
     load = DailyLoad.at(spark, source, root, feed, warehouse, rules)
-    load.run(run_date, reload=reload)
+    replace(load, feed_fields=feed_fields).run(run_date, reload=reload)
     return load.row_counts([run_date])
 
 

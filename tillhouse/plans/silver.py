@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.validation import Finding, Rule, Screen, broken_rule_names, enforce
+from tillhouse.operators.validation import (
+    Finding,
+    Rule,
+    RulesByTable,
+    Screen,
+    broken_rule_names,
+    enforce,
+)
 from tillhouse.periods import RUN_DATE
 from tillhouse.plans.bronze import land_table
+from tillhouse.runtime.parallel import run_together
 from tillhouse.runtime.scratch import staged
 from tillhouse.sources.feed import (
     FEED_RECORDS_SQL,
@@ -24,6 +33,15 @@ from tillhouse.sources.tables import Source
 from tillhouse.storage.lake import Lake
 
 
+class _Refined(NamedTuple):
+    """The distinct rows that pass the rules, and those set aside if there are screens."""
+
+    passed: DataFrame
+    set_aside: DataFrame | None
+    rules: Sequence[Rule]
+    findings: list[Finding]
+
+
 def store_refined(
     lake: Lake,
     table: str,
@@ -37,12 +55,21 @@ def store_refined(
     Rows that a `Screen` catches go to the quarantine with their `reasons`. If the others break a
     rule, `ValidationError` is raised and nothing is written.
     """
-    with _refined(table, rows, rules) as (passed, set_aside, findings):
-        # Silver comes last, so that a finished silver snapshot implies a finished quarantine.
-        if set_aside is not None:
-            lake.quarantine.write(table, run_date, set_aside.hint("rebalance"))
-        lake.silver.write(table, run_date, passed, derived_from=derived_from)
-    return findings
+    with _refined(table, rows, rules) as refined:
+        _store(lake, table, run_date, refined, derived_from)
+    return refined.findings
+
+
+def store_all_refined(
+    lake: Lake, tables: Mapping[str, DataFrame], run_date: date, rules: RulesByTable
+) -> None:
+    """`store_refined` for several tables, none of which is written if one breaks a rule."""
+    with ExitStack() as staging:
+        checked = {
+            table: staging.enter_context(_refined(table, rows, rules.get(table, ())))
+            for table, rows in tables.items()
+        }
+        run_together(lake.spark, lambda name: _store(lake, name, run_date, checked[name]), tables)
 
 
 def refine(lake: Lake, table: str, run_date: date, rules: Sequence[Rule] = ()) -> None:
@@ -54,30 +81,34 @@ def refine(lake: Lake, table: str, run_date: date, rules: Sequence[Rule] = ()) -
     store_refined(lake, table, run_date, rows, rules, lake.bronze.manifest(table, run_date).load_id)
 
 
-def is_refined(lake: Lake, table: str, run_date: date) -> bool:
-    """Whether silver is finished and stems from the bronze snapshot that is there now."""
-    return lake.silver.has(table, run_date) and (
-        lake.silver.manifest(table, run_date).derived_from
-        == lake.bronze.manifest(table, run_date).load_id
-    )
+def is_refined(lake: Lake, table: str, run_date: date, rules: Sequence[Rule] | None) -> bool:
+    """Whether silver stems from the bronze that is there now, and from the rules, if given."""
+    if not lake.silver.has(table, run_date):
+        return False
+    made, origin = lake.silver.manifest(table, run_date), lake.bronze.manifest(table, run_date)
+    same_rules = rules is None or list(made.rules) == _spelled(rules)
+    return same_rules and made.derived_from == origin.load_id
 
 
 def refine_feed(lake: Lake, records: DataFrame, rules: Sequence[Rule] = ()) -> list[date]:
     """Refine the feed records of any number of run dates in one job; return the dates stored."""
-    rows = records.drop("reply_id")
-    with _refined(FEED_TABLE, rows, rules, within=["run_date"]) as (passed, set_aside, _):
-        if set_aside is not None:
-            lake.quarantine.write_dates(FEED_TABLE, set_aside)
-        return lake.silver.write_dates(FEED_TABLE, passed)
+    return refine_dates(lake, FEED_TABLE, records.drop("reply_id"), rules)
+
+
+def refine_dates(lake: Lake, table: str, rows: DataFrame, rules: Sequence[Rule] = ()) -> list[date]:
+    """Like `store_refined`, for rows that name their `run_date`; return the dates stored."""
+    with _refined(table, rows, rules, within=["run_date"]) as refined:
+        if refined.set_aside is not None:
+            lake.quarantine.write_dates(table, refined.set_aside)
+        return lake.silver.write_dates(table, refined.passed)
 
 
 @contextmanager
 def _refined(
     table: str, rows: DataFrame, rules: Sequence[Rule], within: Sequence[str] = ()
-) -> Iterator[tuple[DataFrame, DataFrame | None, list[Finding]]]:
-    """The distinct rows that pass, those set aside if there are screens, and the findings."""
+) -> Iterator[_Refined]:
     if not rules:
-        yield rows.distinct(), None, []
+        yield _Refined(rows.distinct(), None, rules, [])
         return
     screens = [rule for rule in rules if isinstance(rule, Screen)]
     gates = [rule for rule in rules if rule not in screens]
@@ -86,7 +117,25 @@ def _refined(
     with staged(rows.distinct()) as distinct:
         passed = distinct.where(reasons == "")
         set_aside = distinct.where(reasons != "").withColumn("reasons", reasons)
-        yield passed, set_aside if screens else None, enforce(table, passed, gates, within)
+        findings = enforce(table, passed, gates, within)
+        yield _Refined(passed, set_aside if screens else None, rules, findings)
+
+
+def _store(
+    lake: Lake, table: str, run_date: date, refined: _Refined, derived_from: str | None = None
+) -> None:
+    # Silver comes last, so that a finished silver snapshot implies a finished quarantine.
+    if refined.set_aside is not None:
+        lake.quarantine.write(table, run_date, refined.set_aside.hint("rebalance"))
+    elif lake.quarantine.has(table, run_date):
+        nothing = refined.passed.limit(0).withColumn("reasons", F.lit(""))
+        lake.quarantine.write(table, run_date, nothing)
+    rules = _spelled(refined.rules)
+    lake.silver.write(table, run_date, refined.passed, derived_from=derived_from, rules=rules)
+
+
+def _spelled(rules: Sequence[Rule]) -> list[str]:
+    return sorted(map(repr, rules))
 
 
 def table_to_silver(

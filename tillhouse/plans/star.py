@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import lookup_join
 from tillhouse.sources.feed import FEED_TABLE
 from tillhouse.sources.tables import LOOKUP_COLUMNS, Source, read_table
+from tillhouse.storage.warehouse import Warehouse
 
 # The column with which other tables refer to each lookup table.
 FOREIGN_KEYS = {
@@ -97,6 +99,17 @@ def build(spark: SparkSession, silver: Source, gold_table: str) -> DataFrame:
     return dimension.build(spark, silver).orderBy(*dimension.columns)
 
 
+def publish(
+    spark: SparkSession,
+    silver: Source,
+    warehouse: Warehouse,
+    run_date: date,
+    gold_tables: Sequence[str] = GOLD_TABLES,
+) -> None:
+    """Replace the gold tables together. All plans are resolved before the first write."""
+    warehouse.publish({table: build(spark, silver, table) for table in gold_tables}, run_date)
+
+
 def labels(spark: SparkSession, source: Source, lookup: str) -> DataFrame:
     """A lookup table's label, keyed by the column name that refers to it."""
     own_id, label = LOOKUP_COLUMNS[lookup]

@@ -14,21 +14,23 @@ from tillhouse.plans.bronze import land_feed
 from tillhouse.sources.feed import (
     FAULTS,
     FEED_RECORDS_SQL,
+    RECORD_FIELDS,
+    Fields,
     archived_replies,
     classify_replies,
     reply_objects,
 )
-from tillhouse.sources.tables import Source
+from tillhouse.sources.tables import Source, read_table
 from tillhouse.storage.lake import Lake
 
 
-def feed_gaps(replies: DataFrame, first: date, last: date) -> DataFrame:
+def feed_gaps(replies: DataFrame, stores: DataFrame, first: date, last: date) -> DataFrame:
     """Each store and date in the range without a good reply, from replies with an `outcome`.
 
     The `cause` is the outcome of the latest of its `attempts`, or "not_requested".
     """
-    stores = replies.select("store_id").distinct()
-    expected = stores.withColumn("request_date", each_day(first, last))
+    known = stores.select("store_id").distinct()
+    expected = known.withColumn("request_date", each_day(first, last))
     asked = replies.groupBy("store_id", "request_date").agg(
         F.max_by("outcome", F.struct("fetched_at", "reply_id")).alias("cause"),
         F.count("*").alias("attempts"),
@@ -48,13 +50,16 @@ def empty_extract_guard(
     first: date = FIRST_DAY,
     last: date = LAST_DAY,
     root: str | None = None,
+    feed_fields: Fields = RECORD_FIELDS,
 ) -> DataFrame:
     """Land the archived feed and list every store and date that delivered no records, with why.
 
-    A date without any record gets no snapshot, so what was stored for it earlier stays.
+    Only the dates from `first` to `last` are read and landed. A date without any record gets no
+    snapshot, so what was stored for it earlier stays.
     """
-    landing = land_feed(Lake(spark, root), archived_replies(spark, source))
-    return feed_gaps(landing.replies, first, last)
+    audited = archived_replies(spark, source).where(F.col("request_date").between(first, last))
+    landing = land_feed(Lake(spark, root), audited, feed_fields)
+    return feed_gaps(landing.replies, read_table(spark, source, "stock_feed"), first, last)
 
 
 def feed_reliability(spark: SparkSession, source: Source) -> DataFrame:
@@ -62,6 +67,7 @@ def feed_reliability(spark: SparkSession, source: Source) -> DataFrame:
 
     A store is `answered` by a good or an empty reply. It is `rescued` if that took more than
     its first attempt, and `answered_late` if the answer came after the day that was asked for.
+    A date between the first and the last that was never asked for has a row of zeros.
     """
     usable = ~F.col("outcome").isin(*FAULTS)
     stores = (
@@ -73,13 +79,16 @@ def feed_reliability(spark: SparkSession, source: Source) -> DataFrame:
             F.min(F.when(usable, F.to_date("fetched_at"))).alias("answered_on"),
         )
     )
-    return stores.groupBy("request_date").agg(
+    asked = stores.groupBy("request_date").agg(
         F.count("*").alias("stores_asked"),
         F.sum("replies").alias("replies"),
         F.count("answered_on").alias("answered"),
         (F.count("answered_on") - F.count_if("at_once")).alias("rescued"),
         F.count_if(F.col("answered_on") > F.col("request_date")).alias("answered_late"),
     )
+    span = F.sequence(F.min("request_date"), F.max("request_date")).alias("days")
+    calendar = read_table(spark, source, "stock_feed").agg(span).select(F.explode("days"))
+    return calendar.toDF("request_date").join(asked, "request_date", "left").fillna(0)
 
 
 def feed_schema_drift(spark: SparkSession, source: Source) -> DataFrame:
@@ -128,10 +137,13 @@ WITH attempts AS (
            min(fetched_at) FILTER (usable) AS answered_at
     FROM attempts GROUP BY request_date, store_id
 )
-SELECT request_date, count(*) AS stores_asked, sum(replies)::BIGINT AS replies,
+SELECT request_date, count(replies) AS stores_asked, coalesce(sum(replies), 0)::BIGINT AS replies,
        count(first_usable) AS answered, count(*) FILTER (first_usable > 1) AS rescued,
        count(*) FILTER (answered_at::DATE > request_date) AS answered_late
-FROM stores GROUP BY request_date
+FROM (SELECT unnest(generate_series(min(request_date), max(request_date), INTERVAL 1 DAY))::DATE
+          AS request_date FROM stock_feed)
+LEFT JOIN stores USING (request_date)
+GROUP BY request_date
 """
 
 FEED_SCHEMA_DRIFT_SQL = f"""

@@ -2,45 +2,73 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.periods import RUN_DATE
-from tillhouse.plans.refresh import DailyLoad
-from tillhouse.runtime.frames import union_all
+from tillhouse.plans.bronze import EmptyExtractError
+from tillhouse.plans.refresh import WAREHOUSE_REFRESH_SQL, DailyLoad
+from tillhouse.runtime.frames import small_table, union_all
+from tillhouse.runtime.parallel import run_together
+from tillhouse.sources.feed import FEED_TABLE, RECORD_FIELDS, reply_records
 from tillhouse.sources.tables import RETAIL_TABLES, Source, whole_table
 
-STAGES = ("source", "bronze", "silver")
+TABLES = (*RETAIL_TABLES, FEED_TABLE)
+STAGES = ("source", "bronze", "silver", "quarantine")
 
 
 def load_reconciliation(
     spark: SparkSession, source: Source, run_date: date = RUN_DATE, root: str | None = None
 ) -> DataFrame:
-    """Per database table, the rows in the source, in bronze and in silver, and the mismatches.
+    """For each of the load's nine sources, its rows at every stage, and the mismatches.
 
     Equal counts can hide a changed value, so rows are compared one by one. A distinct row is
-    `mismatched` unless bronze has it as often as the source, and silver once. Snapshots that
-    `root` lacks for the date are loaded first.
+    `mismatched` unless bronze has it as often as the source, and silver or the quarantine once.
+    Snapshots that `root` lacks for the date are loaded first; the others are only read.
     """
     load = DailyLoad.at(spark, source, root)
-    load.run_bronze(run_date, RETAIL_TABLES)
-    load.run_silver(run_date, RETAIL_TABLES)
-    places = (source, load.lake.bronze.on(run_date), load.lake.silver.on(run_date))
-    sightings = union_all(
-        _fingerprints(whole_table(spark, place, table), table, stage)
-        for table in RETAIL_TABLES
-        for stage, place in zip(STAGES, places, strict=True)
-    )
-    copies = sightings.groupBy("table_name", "high", "low").agg(
-        *(F.count_if(F.col("stage") == stage).alias(stage) for stage in STAGES)
+
+    def sightings(table: str) -> DataFrame:
+        if not load.lake.silver.has(table, run_date):
+            with suppress(EmptyExtractError):
+                load.run_bronze(run_date, [table])
+                load.run_silver(run_date, [table])
+        return union_all(
+            _fingerprints(rows, table, stage) for stage, rows in _stages(load, table, run_date)
+        )
+
+    copies = (
+        union_all(run_together(spark, sightings, TABLES))
+        .groupBy("table_name", "high", "low")
+        .agg(*(F.count_if(F.col("stage") == stage).alias(stage) for stage in STAGES))
     )
-    intact = (F.col("source") > 0) & (F.col("bronze") == F.col("source")) & (F.col("silver") == 1)
-    return copies.groupBy("table_name").agg(
+    in_source, in_bronze, in_silver, set_aside = map(F.col, STAGES)
+    intact = (in_source > 0) & (in_bronze == in_source) & (in_silver + set_aside == 1)
+    totals = copies.groupBy("table_name").agg(
         *(F.sum(stage).alias(f"{stage}_rows") for stage in STAGES),
         F.count_if(~intact).alias("mismatched"),
     )
+    names = small_table(spark, zip(TABLES), "table_name string")
+    return names.join(totals, "table_name", "left").fillna(0)
+
+
+def _stages(load: DailyLoad, table: str, run_date: date) -> list[tuple[str, DataFrame]]:
+    """The table's rows at each stage that has it, without the columns that a stage adds."""
+    spark, layers = load.lake.spark, {stage: getattr(load.lake, stage) for stage in STAGES[1:]}
+    added = {"quarantine": ["reasons"], "bronze": ["reply_id"] if table == FEED_TABLE else []}
+    stored = [
+        (stage, layer.read(table, run_date).drop(*added.get(stage, [])))
+        for stage, layer in layers.items()
+        if layer.has(table, run_date)
+    ]
+    if table != FEED_TABLE:
+        return [("source", whole_table(spark, load.source, table)), *stored]
+    fields = dict(stored[0][1].dtypes) if stored else RECORD_FIELDS
+    records = reply_records(load.feed.replies(spark, [run_date]), fields)
+    return [("source", records.select(*fields)), *stored]
 
 
 def _fingerprints(rows: DataFrame, table: str, stage: str) -> DataFrame:
@@ -56,14 +84,8 @@ def _fingerprints(rows: DataFrame, table: str, stage: str) -> DataFrame:
 
 
 LOAD_RECONCILIATION_SQL = f"""
-SELECT table_name, all_rows AS source_rows, all_rows AS bronze_rows, silver_rows,
-       0::BIGINT AS mismatched
-FROM (
-    SELECT 'orders', count(*), count(DISTINCT t) FROM order_lines t
-    UNION ALL SELECT 'clients', count(*), count(DISTINCT t) FROM shoppers t
-    UNION ALL SELECT 'products', count(*), count(DISTINCT t) FROM products t
-    UNION ALL SELECT 'stores', count(*), count(DISTINCT t) FROM stores t
-    UNION ALL SELECT kind, count(*), count(DISTINCT t) FROM lookups t GROUP BY kind
-) counts (table_name, all_rows, silver_rows)
-WHERE all_rows > 0 AND table_name IN {RETAIL_TABLES}
+SELECT table_name, max(row_count) FILTER (layer = 'bronze') AS source_rows,
+       source_rows AS bronze_rows, max(row_count) FILTER (layer = 'silver') AS silver_rows,
+       0 AS quarantine_rows, 0 AS mismatched
+FROM ({WAREHOUSE_REFRESH_SQL}) WHERE layer <> 'gold' GROUP BY table_name
 """

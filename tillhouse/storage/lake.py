@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,12 +33,13 @@ class MissingSnapshotError(LookupError):
 
 @dataclass(frozen=True)
 class Manifest:
-    """How to read a snapshot, which write made it, and which write it was derived from."""
+    """How to read a snapshot, which write made it, from which other write and by which rules."""
 
     file_format: str
     schema: StructType
     load_id: str
-    derived_from: str | None
+    derived_from: str | None = None
+    rules: Sequence[str] = ()
 
 
 class Layer:
@@ -78,10 +80,20 @@ class Layer:
         rows: DataFrame,
         file_format: str = formats.PARQUET,
         derived_from: str | None = None,
+        rules: Sequence[str] = (),
     ) -> None:
-        """Replace one date's snapshot, even with no rows. Other dates are not touched."""
-        formats.writer(rows, file_format).mode("overwrite").save(self.path(table, run_date))
-        self.finish(table, [run_date], rows.schema, file_format, derived_from)
+        """Replace one date's snapshot, even with no rows. Other dates are not touched.
+
+        A finished snapshot gives way only after its successor's last row has been written.
+        """
+        if not self.has(table, run_date):
+            self._overwrite(table, run_date, rows, file_format)
+        else:
+            self._swap_in(table, rows.select("*", F.lit(run_date).alias("run_date")), file_format)
+            # The old manifest is still there only if there were no rows to swap in.
+            if self.has(table, run_date):
+                self._overwrite(table, run_date, rows.limit(0), file_format)
+        self.finish(table, [run_date], rows.schema, file_format, derived_from, rules)
 
     def write_dates(
         self, table: str, rows: DataFrame, file_format: str = formats.PARQUET, regroup: bool = True
@@ -93,17 +105,10 @@ class Layer:
         files of one date each can do without that shuffle.
         """
         dates = sorted(row.run_date for row in rows.select("run_date").distinct().collect())
-        if not dates:
-            return dates
-        by_date = rows.hint("rebalance", "run_date") if regroup else rows
-        (
-            formats.writer(by_date, file_format)
-            .mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run_date")
-            .save(self.path(table))
-        )
-        self.finish(table, dates, rows.drop("run_date").schema, file_format)
+        if dates:
+            by_date = rows.hint("rebalance", "run_date") if regroup else rows
+            self._swap_in(table, by_date, file_format)
+            self.finish(table, dates, rows.drop("run_date").schema, file_format)
         return dates
 
     def finish(
@@ -113,6 +118,7 @@ class Layer:
         schema: StructType,
         file_format: str = formats.PARQUET,
         derived_from: str | None = None,
+        rules: Sequence[str] = (),
     ) -> None:
         """Declare the files under these dates to be whole snapshots."""
         manifest = {
@@ -120,6 +126,7 @@ class Layer:
             "schema": schema.jsonValue(),
             "load_id": uuid.uuid4().hex,
             "derived_from": derived_from,
+            "rules": list(rules),
         }
         paths = [f"{self.path(table, day)}/{MANIFEST}" for day in dates]
         run_together(self.spark, lambda path: self._files.write_json(path, manifest), paths)
@@ -135,21 +142,23 @@ class Layer:
 
         A column that only some of the dates have is null for the others.
         """
+        parts = self.read_layouts(table, dates)
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+    def read_layouts(self, table: str, dates: Sequence[date] | None = None) -> list[DataFrame]:
+        """Like `read_dates`, but with one DataFrame for each format and schema among the dates."""
         dates = self.dates(table) if dates is None else dates
         if not dates:
             raise MissingSnapshotError(f"no snapshot to read at {self.path(table)}")
         alike: dict[tuple[str, StructType], list[str]] = {}
         for day in dates:
             manifest = self.manifest(table, day)
-            layout = (manifest.file_format, manifest.schema)
-            alike.setdefault(layout, []).append(self.path(table, day))
-        rows = None
-        for (file_format, schema), paths in alike.items():
-            dated = StructType(list(schema.fields)).add("run_date", DateType())
-            files = formats.reader(self.spark, file_format, dated)
-            part = files.option("basePath", self.path(table)).load(paths)
-            rows = part if rows is None else rows.unionByName(part, allowMissingColumns=True)
-        return rows
+            dated = StructType(list(manifest.schema.fields)).add("run_date", DateType())
+            alike.setdefault((manifest.file_format, dated), []).append(self.path(table, day))
+        return [
+            formats.reader(self.spark, *layout).option("basePath", self.path(table)).load(paths)
+            for layout, paths in alike.items()
+        ]
 
     def row_counts(self, table: str, dates: Sequence[date]) -> DataFrame:
         """The `row_count` of each of these snapshots by `run_date`, empty ones included."""
@@ -163,6 +172,14 @@ class Layer:
         """One date of this layer as a source for reports and for the star schema."""
         return LayerDate(self, run_date)
 
+    def _overwrite(self, table: str, run_date: date, rows: DataFrame, file_format: str) -> None:
+        formats.writer(rows, file_format).mode("overwrite").save(self.path(table, run_date))
+
+    def _swap_in(self, table: str, rows: DataFrame, file_format: str) -> None:
+        """Spark writes the rows aside, and replaces their dates' folders when the job commits."""
+        files = formats.writer(rows, file_format).option("partitionOverwriteMode", "dynamic")
+        files.mode("overwrite").partitionBy("run_date").save(self.path(table))
+
 
 @dataclass(frozen=True)
 class LayerDate:
