@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from tillhouse.operators.validation import ValidationError
 from tillhouse.plans import star
 from tillhouse.plans.backfill import backfill_feed
 from tillhouse.plans.bronze import EmptyExtractError
+from tillhouse.plans.exports import exports_to_silver
 from tillhouse.plans.migration import migrate_snapshots
 from tillhouse.plans.refresh import DailyLoad
 from tillhouse.reports import REPORTS
@@ -27,7 +29,7 @@ from tillhouse.storage.lake import Lake, MissingSnapshotError
 from tillhouse.streaming.alerts import OrdersDuringOutage
 from tillhouse.streaming.products import ProductsUpsert
 from tillhouse.streaming.revenue import CategoryRevenue, StoreHourlyRevenue
-from tillhouse.streaming.silver import FeedToSilver, OrdersToSilver
+from tillhouse.streaming.silver import FeedToSilver, OrdersToSilver, StreamedOrders
 
 ROWS_SHOWN = 50
 
@@ -70,6 +72,10 @@ def _refresh(spark: SparkSession, settings: Settings, options: argparse.Namespac
     load = DailyLoad.at(
         spark, settings.source, settings.root, feed, settings.warehouse, settings.rules
     )
+    streamed = {"orders": StreamedOrders(settings.root, options.run_date)}
+    load = replace(
+        load, feed_fields=settings.feed_fields, streamed=streamed if options.streamed_orders else {}
+    )
     if "bronze" in options.layers:
         load.run_bronze(options.run_date, star.inputs_of(options.tables), options.reload)
     if "silver" in options.layers:
@@ -83,7 +89,14 @@ def _refresh(spark: SparkSession, settings: Settings, options: argparse.Namespac
 def _backfill(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> DataFrame:
     """Fetch the out-of-stock dates that silver lacks."""
     lake, rules = Lake(spark, settings.root), settings.rules.get(FEED_TABLE, ())
-    return backfill_feed(lake, settings.feed(spark), options.first, options.last, rules)
+    period = (options.first, options.last)
+    return backfill_feed(lake, settings.feed(spark), *period, rules, settings.feed_fields)
+
+
+def _import(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> DataFrame:
+    """Load a database's CSV exports, which have no schemas, into typed silver tables."""
+    exports = dict(export.split("=", 1) for export in options.exports)
+    return exports_to_silver(Lake(spark, settings.root), exports, options.run_date, settings.rules)
 
 
 def _merge(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> DataFrame:
@@ -101,7 +114,7 @@ def _report(spark: SparkSession, settings: Settings, options: argparse.Namespace
     """Run a report, an audit or a model on the source."""
     report = REPORTS[options.name]
     accepted = inspect.signature(report).parameters
-    arguments = {"root": settings.root} if "root" in accepted else {}
+    arguments = {name: getattr(settings, name) for name in {"root", "feed_fields"} & set(accepted)}
     for name, _, text in (assignment.partition("=") for assignment in options.set):
         default = accepted[name].default if name in accepted else None
         if not isinstance(default, date | int | float | str):
@@ -116,8 +129,11 @@ def _report(spark: SparkSession, settings: Settings, options: argparse.Namespace
 def _stream(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> DataFrame:
     """Take in the files that arrive in an inbox folder."""
     kind = STREAMS[options.name]
-    extras = {"catalog": settings.source} if kind is CategoryRevenue else {}
-    job = kind(spark, options.inbox, settings.root, **extras)
+    extras = {
+        CategoryRevenue: {"catalog": settings.source},
+        FeedToSilver: {"fields": settings.feed_fields},
+    }
+    job = kind(spark, options.inbox, settings.root, **extras.get(kind, {}))
     job.start(options.every).awaitTermination()
     return job.read()
 
@@ -144,11 +160,18 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--reload", action="store_true", help="extract the sources afresh")
     refresh.add_argument("--layers", nargs="+", choices=LAYERS, default=LAYERS)
     refresh.add_argument("--tables", nargs="+", choices=star.GOLD_TABLES, default=star.GOLD_TABLES)
+    refresh.add_argument(
+        "--streamed-orders", action="store_true", help="take orders from `stream orders_to_silver`"
+    )
 
     backfill = add("backfill", _backfill)
     backfill.add_argument("first", type=date.fromisoformat)
     backfill.add_argument("last", type=date.fromisoformat)
 
+    exports = add("import", _import)
+    exports.add_argument("run_date", type=date.fromisoformat)
+    exports.add_argument("exports", nargs="+", metavar="TABLE=PATH")
+
     merge = add("merge", _merge, _menu(MERGES))
     merge.add_argument("name", choices=MERGES, metavar="name")
     merge.add_argument("changes", help="a folder of Parquet exports with the changed rows")

@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 Measures = Callable[[Column, str], Mapping[str, Column]]
 
 
+def column(name: str) -> Column:
+    """The column of this name, whatever characters the name has."""
+    return F.col("`{}`".format(name.replace("`", "``")))
+
+
 def per_column(table: str, rows: DataFrame, measures: Measures) -> DataFrame:
     """One row per `table_name` and `column_name`, from a single scan of the table.
 
@@ -19,7 +24,7 @@ def per_column(table: str, rows: DataFrame, measures: Measures) -> DataFrame:
         F.struct(
             F.lit(table).alias("table_name"),
             F.lit(name).alias("column_name"),
-            *(value.alias(label) for label, value in measures(rows[f"`{name}`"], kind).items()),
+            *(value.alias(label) for label, value in measures(column(name), kind).items()),
         )
         for name, kind in rows.dtypes
     ]

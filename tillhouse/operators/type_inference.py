@@ -1,30 +1,53 @@
-"""Types for tables of text, such as CSV that comes without a schema.
+"""Types for data that comes without a schema: tables of text, such as CSV, and JSON records.
 
 Spark's `inferSchema` reads 007 as 7 and money as floating point, which merges rows that differ.
-Here every value is judged from its text, and a column is converted only where nothing is lost.
+Here every value is judged, and a column is converted only where nothing is lost.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-
-from tillhouse.operators.profiling import per_column
-
-# The forms of text that have a type, from the narrowest. Anything else is "text".
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    NullType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
+
+from tillhouse.operators.profiling import column, per_column
+
+_DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_TIME = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
+
+# What a careless reader would take text for, from the narrowest. Anything else is "text".
 FORMS = {
     "integer": r"-?[0-9]+",
     "number": r"-?[0-9]+(\.[0-9]+)?",
-    "timestamp": r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{6}",
+    "timestamp": rf"{_DATE} {_TIME}\.[0-9]{{6}}",
 }
 ZERO_PADDED = r"0[0-9]+"
 
+# How databases export typed values. A leading zero or the sign of a zero would not survive.
+EXPORTED_FORMS = {
+    "decimal": r"(?!-[0.]+\z)-?(0|[1-9][0-9]*)(\.[0-9]+)?",
+    "timestamp_ntz": rf"(?!0000){_DATE} {_TIME}(\.[0-9]{{1,6}})?",
+    "date": rf"(?!0000){_DATE}",
+    "boolean": "(t|f|true|false)",
+}
+
 BIGINT_DIGITS = 18
 DECIMAL_DIGITS = 38
 
 
 def infer_types(table: str, texts: DataFrame) -> DataFrame:
-    """Per column: the first form that fits all values, and how many have leading zeros.
+    """Per column: the first of `FORMS` that fits all values, and how many have leading zeros.
 
     Nulls and empty text are not judged, and a column without values is "text".
     """
@@ -32,9 +55,27 @@ def infer_types(table: str, texts: DataFrame) -> DataFrame:
 
 
 def typed_columns(texts: DataFrame) -> list[Column]:
-    """The columns of an all-text table, each cast to the narrowest type that loses nothing."""
+    """The columns of an all-text table, each cast to the narrowest type that loses nothing.
+
+    A column with empty text, with a day that no calendar has, or without values stays text.
+    """
     columns = per_column("", texts, _extents).collect()
-    return [F.col(f"`{column.column_name}`").try_cast(_safe_type(column)) for column in columns]
+    return [column(found.column_name).cast(_safe_type(found)) for found in columns]
+
+
+def typed_records(rows: DataFrame, record: str) -> DataFrame:
+    """Replace a stored table's variant column of JSON objects by a column for each of their fields.
+
+    Nested objects and arrays keep their shape. A field of mixed types, or without values, becomes
+    text. A name that is taken already, in any case of letters, gets a trailing underscore.
+    """
+    described = rows.agg(F.schema_of_variant_agg(record)).first()[0]
+    ddl = re.sub("`[^`]*`|(OBJECT<)", lambda part: "STRUCT<" if part[1] else part[0], described)
+    found, others = _storable(DataType.fromDDL(ddl)), rows.drop(record).columns
+    if not isinstance(found, StructType):
+        return rows.select(others)
+    typed = F.col(record).cast(found).cast(_distinctly_named(found, others))
+    return rows.select(*others, F.inline(F.array(typed)))
 
 
 def _is(text: Column, pattern: str) -> Column:
@@ -52,25 +93,54 @@ def _evidence(text: Column, kind: str) -> dict[str, Column]:
 
 
 def _extents(text: Column, kind: str) -> dict[str, Column]:
+    """A bit for each of `EXPORTED_FORMS` that occurs, all bits for other text, and the widths."""
+    form = F.when(text.isNull(), 0)
+    for bit, (data_type, pattern) in enumerate(EXPORTED_FORMS.items()):
+        real = F.lit(True) if data_type == "decimal" else text.try_cast(data_type).isNotNull()
+        form = form.when(_is(text, pattern) & real, 1 << bit)
+    whole_part = F.octet_length(F.substring_index(text, ".", 1))
     return {
-        **_evidence(text, kind),
-        "padded": F.bool_or(text.rlike(r"\A-?0[0-9]")),
-        "digits": F.max(F.length(F.regexp_extract(text, r"\A-?([0-9]+)", 1))),
-        "places": F.max(F.length(F.regexp_extract(text, r"\.([0-9]+)\z", 1))),
-        "real_times": F.count(F.when(text.contains(":"), text.try_cast("timestamp_ntz"))),
+        "forms": F.bit_or(form.otherwise(-1)),
+        "digits": F.max(whole_part - text.startswith("-").cast("int")),
+        "places": F.max(F.greatest(F.octet_length(text) - whole_part - 1, F.lit(0))),
     }
 
 
-def _safe_type(column: Row) -> str:
-    if column.inferred_type == "timestamp":
-        return "timestamp_ntz" if column.real_times == column.value_count else "string"
-    if column.inferred_type == "text" or column.padded:
-        return "string"
-    precision = column.digits + column.places
-    if not column.places and precision <= BIGINT_DIGITS:
+def _safe_type(found: Row) -> str:
+    data_type = {1 << bit: name for bit, name in enumerate(EXPORTED_FORMS)}.get(found.forms)
+    if data_type != "decimal":
+        return data_type or "string"
+    precision = found.digits + found.places
+    if not found.places and precision <= BIGINT_DIGITS:
         return "bigint"
     if precision > DECIMAL_DIGITS:
         return "string"
     # Two fixed widths keep the schema the same from one day's snapshot to the next.
     width = BIGINT_DIGITS if precision <= BIGINT_DIGITS else DECIMAL_DIGITS
-    return f"decimal({width},{column.places})"
+    return f"decimal({width},{found.places})"
+
+
+def _storable(kind: DataType) -> DataType:
+    """The type with text in every place that Parquet or `distinct` could not take."""
+    if isinstance(kind, ArrayType):
+        return ArrayType(_storable(kind.elementType))
+    if isinstance(kind, StructType) and kind.fields:
+        return StructType([StructField(field.name, _storable(field.dataType)) for field in kind])
+    return StringType() if isinstance(kind, VariantType | NullType | StructType) else kind
+
+
+def _distinctly_named(kind: DataType, reserved: Iterable[str] = ()) -> DataType:
+    if isinstance(kind, ArrayType):
+        return ArrayType(_distinctly_named(kind.elementType))
+    if not isinstance(kind, StructType):
+        return kind
+    taken, names = {"", *map(str.lower, reserved)}, {}
+    # In descending order, the lower-case spelling of a name is the one that keeps it.
+    for original in sorted(kind.names, reverse=True):
+        names[original] = original
+        while names[original].lower() in taken:
+            names[original] += "_"
+        taken.add(names[original].lower())
+    return StructType(
+        [StructField(names[field.name], _distinctly_named(field.dataType)) for field in kind]
+    )

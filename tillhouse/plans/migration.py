@@ -14,7 +14,8 @@ from pyspark.sql.types import StructType
 
 from tillhouse.operators.type_inference import typed_columns
 from tillhouse.runtime.files import FileSystem
-from tillhouse.runtime.frames import small_table
+from tillhouse.runtime.frames import small_table, union_all
+from tillhouse.runtime.parallel import run_together
 from tillhouse.storage import formats
 from tillhouse.storage.lake import Layer
 
@@ -65,11 +66,20 @@ def migrate_snapshots(
 def _read_with_dates(
     spark: SparkSession, paths: list[str], file_format: str, schema: StructType | None
 ) -> DataFrame:
-    """The rows of all paths in one scan, each with the `run_date` that its folder stands for."""
-    rows = formats.reader(spark, file_format, schema).option("mergeSchema", True).load(paths)
-    columns = typed_columns(rows) if file_format == formats.CSV and schema is None else ["*"]
+    """The rows of all paths, each with the `run_date` that its folder stands for."""
+    is_csv = file_format == formats.CSV
+    ends = run_together(spark, lambda path: formats.line_end(spark, path) if is_csv else "", paths)
     label = F.regexp_extract("_metadata.file_path", r".*/(\d{4}-\d\d-\d\d)/", 1)
-    return rows.select(*columns, F.to_date(label, "yyyy-dd-MM").alias("run_date"))
+
+    def scan(line_end: str) -> DataFrame:
+        files = formats.reader(spark, file_format, schema, line_end).option("mergeSchema", True)
+        alike = files.load([path for path, end in zip(paths, ends) if end == line_end])
+        return alike.withColumn("run_date", F.to_date(label, "yyyy-dd-MM"))
+
+    rows = union_all(map(scan, set(ends)))
+    if is_csv and schema is None:
+        return rows.select(*typed_columns(rows.drop("run_date")), "run_date")
+    return rows
 
 
 def _parse(label: str, pattern: str) -> date | None:

@@ -11,6 +11,7 @@ CSV = "csv"
 JSON_LINES = "json"
 JSON_DOCUMENT = "json_document"
 PARQUET = "parquet"
+VERBATIM = "verbatim"
 READABLE = (CSV, JSON_LINES, JSON_DOCUMENT, PARQUET)
 
 # A CSV file with line breaks inside values cannot be split, so files are kept task-sized.
@@ -27,10 +28,13 @@ _CSV_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 def writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
-    """A writer for `CSV`, `JSON_LINES` or `PARQUET`.
+    """A writer for `CSV`, `JSON_LINES`, `PARQUET` or `VERBATIM`.
 
     In CSV, null is an empty field and empty text is `""`, as database exports write them.
+    `VERBATIM` takes one column of documents, and keeps each as a file of its own.
     """
+    if file_format == VERBATIM:
+        return rows.write.format("text").option("maxRecordsPerFile", 1)
     if file_format == PARQUET:
         return rows.write.format("parquet")
     if file_format == JSON_LINES:
@@ -50,7 +54,7 @@ def writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
 
 
 def reader(
-    spark: SparkSession, file_format: str, schema: StructType | None = None
+    spark: SparkSession, file_format: str, schema: StructType | None = None, line_end: str = "\n"
 ) -> DataFrameReader:
     """A reader that fails on damaged input instead of turning it into nulls.
 
@@ -63,6 +67,8 @@ def reader(
         files = files.schema(schema)
     if file_format == PARQUET:
         return files.format("parquet")
+    if file_format == VERBATIM:
+        return files.format("text").option("wholetext", True)
     if file_format in (JSON_LINES, JSON_DOCUMENT):
         return files.format("json").option("multiLine", file_format == JSON_DOCUMENT)
     if file_format != CSV:
@@ -71,7 +77,7 @@ def reader(
     return files.format("csv").options(
         **_CSV_DIALECT,
         # A fixed separator stops the parser from rewriting CR LF inside quoted values.
-        lineSep="\n",
+        lineSep=line_end,
         # Only text can hold a line break; without it the files stay splittable.
         multiLine=has_text,
         # Unquoted empty fields are always null. Naming a null text that no file contains keeps
@@ -80,3 +86,9 @@ def reader(
         # A file whose header names other columns is an error, not a source of shifted values.
         enforceSchema=False,
     )
+
+
+def line_end(spark: SparkSession, path: str) -> str:
+    """LF or CR LF: whichever ends the header of the CSV export at `path`."""
+    header = spark.read.text(path, lineSep="\n").first()
+    return "\r\n" if header and header.value.endswith("\r") else "\n"
