@@ -41,16 +41,20 @@ class StockService:
             known = self.stores.where(filled("store_id"))
             stores = known.select(F.col("store_id").cast("bigint")).distinct()
         days = F.array(*map(F.lit, dates)).cast("array<date>")
-        questions = (
-            stores.withColumn("request_date", F.explode(days))
-            .withColumn("date_text", F.date_format("request_date", self.date_format))
-            .repartition(self.connections, "request_date", "store_id")
-            .sortWithinPartitions("request_date", "store_id")
-        )
-        replies = questions.mapInArrow(partial(self.client.fetch, token), SCHEMAS["stock_feed"])
+        questions = stores.withColumn("request_date", F.explode(days))
+        date_text = F.date_format("request_date", self.date_format)
+        replies = self.ask(questions.withColumn("date_text", date_text), token)
         own_id = F.xxhash64("store_id", "request_date", "fetched_at")
         return replies.withColumn("reply_id", F.coalesce("reply_id", own_id))
 
+    def ask(self, questions: DataFrame, token: str) -> DataFrame:
+        """Deal the questions out over the connections, each of which is one task."""
+        return (
+            questions.repartition(self.connections, "request_date", "store_id")
+            .sortWithinPartitions("request_date", "store_id")
+            .mapInArrow(partial(self.client.fetch, token), SCHEMAS["stock_feed"])
+        )
+
 
 @dataclass(frozen=True)
 class KeptReplies:
