@@ -8,7 +8,8 @@ shuffled once, to be rendered. Everything is built-in DataFrame functions.
 The input has `conv_id`, `turn`, `role` and `text`; other columns are ignored. A row without a
 `conv_id` belongs to no conversation and is left out. A repeated row counts once. A null role is
 `unknown` and a null text is empty. Rows without a turn number come last, and rows that tie go by
-a digest of their role and text. Turn numbers give the order only, so gaps do not matter.
+a digest of their role and text. Turn numbers give the order only, so gaps do not matter. Messages
+of any length are kept whole, and an empty table gives an empty result.
 """
 
 from __future__ import annotations

@@ -67,7 +67,9 @@ def contamination(
 
     `item_ids` are the items found, sorted as text, and `spans` the passages in code points. A null
     text has no words. Repeated rows and rows without an id are judged like any other. An item
-    without words finds nothing, and one without an `item_id` hits words but is not listed.
+    without words finds nothing, and one without an `item_id` hits words but is not listed. Texts
+    of any length are scanned whole and other columns are ignored. No documents give no rows, and
+    an empty benchmark leaves every document clean.
     """
     found = F.col("found")
     return _findings(docs.select("doc_id", "text"), benchmark, rule).select(

@@ -51,7 +51,7 @@ def cut_pieces(docs: DataFrame, encoder: DocumentEncoder, capacity: int = CAPACI
 
     Gives `doc_id`, `piece` (from 0), `start` (the document's ids before it), `length` and `ids`.
     A null or empty text is one piece with the end id alone. Repeated rows and rows without an id
-    are cut like any other.
+    are cut like any other, other columns are ignored, and an empty table has no pieces.
     """
 
     def pieces(batches: Batches) -> Batches:

@@ -92,7 +92,9 @@ def judge_quality(
         content_lines   for each line with a word, whether it is content
 
     Without a model, every line is content. A null or blank text measures 0 and is not kept.
-    Repeated rows and rows without an id are judged like any other.
+    Repeated rows and rows without an id are judged like any other, and where two labellings tie,
+    a line is content. Texts of any length are read whole, other columns are ignored, and no rows
+    give no rows.
     """
     measured = F.col("measured")
     return docs.select("doc_id", _measure(model).alias("measured")).select(

@@ -56,6 +56,7 @@ def remove_repeated_passages(
     `text` (the kept words, joined by one space). Words are the runs between ASCII white space,
     compared exactly, and a null text has none. Repeats within a document stay. Rows that share an
     id take nothing from each other, and a row without an id neither loses words nor takes any.
+    Texts may have any length, other columns are ignored, and no rows give no rows.
     `block_windows` only divides the work.
     """
     # The version tells apart different texts that share an id.

@@ -50,7 +50,9 @@ def write_token_files(docs: DataFrame, encoder: DocumentEncoder, folder: str) ->
     """Tokenize all rows and write them as a new token folder, one shard per shuffle partition.
 
     A null or empty text is stored as the end id alone. Repeated rows are all stored, rows with
-    the same id go by a hash of their text, and rows without an id come first.
+    the same id go by a hash of their text, and rows without an id come first. A text of any length
+    is stored whole, and other columns are ignored. An empty table gives a folder that reads as
+    empty; a folder that exists already raises an error.
     """
 
     def encode_shard(batches: Batches) -> Batches:

@@ -110,7 +110,8 @@ def judge_urls(
     The host follows the first `://` and ends at `/`, `?` or `#`, with A to Z in lower case. The
     path follows it and ends at `?` or `#`. Both are empty if `url` is null or has no `://`. The
     longest fitting rule decides, of equally long ones a block; without one, `rule` is null and the
-    vocabulary decides. Repeated rows are all judged, and other columns are ignored.
+    vocabulary decides. A URL of any length is read whole. Repeated rows and rows without an id are
+    all judged, other columns are ignored, and no rows give no rows.
     """
     url = F.coalesce("url", F.lit(""))
     host, path = (F.regexp_extract(url, "://([^/?#]*)([^?#]*)", group) for group in (1, 2))
