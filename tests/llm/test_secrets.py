@@ -82,6 +82,11 @@ def test_a_window_finds_a_key_within_padding(spark):
     assert found_in(spark, ["A" * 200 + RANDOM]) == [[("entropy_base64", 0, 228)]]
 
 
+def test_a_very_long_random_run_is_one_secret(spark):
+    blob = "".join(random.Random(3).choices(string.ascii_letters + string.digits, k=300_000))
+    assert ("entropy_base64", 0, 300_000) in found_in(spark, [blob])[0]
+
+
 def test_the_allow_list_suppresses_look_alikes_but_no_fixed_pattern(spark):
     harmless = [
         "abcdefghijklmnopqrstuvwxyz0123456789",

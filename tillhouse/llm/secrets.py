@@ -75,7 +75,8 @@ class SecretRules:
 def find_secrets(docs: DataFrame, rules: SecretRules = SecretRules()) -> DataFrame:
     """For each row its `doc_id` and `secrets`, as `secret_spans` gives them.
 
-    Repeated rows and rows without an id are scanned like any other.
+    A null or empty text has none, and a long one is scanned whole. Repeated rows and rows without
+    an id are scanned like any other, other columns are ignored, and no rows give no rows.
     """
     return docs.select("doc_id", secret_spans(F.col("text"), rules).alias("secrets"))
 
@@ -115,12 +116,14 @@ def secret_spans(text: Column, rules: SecretRules = SecretRules()) -> Column:
     return F.sort_array(numbered)["secret"]
 
 
-def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
+def peak_entropy(candidate: Column, alphabet: str, window: int, enough: float = math.inf) -> Column:
     """The most bits per character in any `window` characters of a string over `alphabet`.
 
     With counts `c`, a window's entropy is `log2(window) - sum(c * log2(c)) / window`. Moving on by
-    one character changes two counts, and the sum is corrected for just those.
+    one character changes two counts, and the sum is corrected for just those. The window stops
+    moving once it has `enough` bits, so that a megabyte of random data costs little.
     """
+    random_enough = (math.log2(window) - enough) * window
 
     def weight(count: Column) -> Column:
         return count * F.log2(F.greatest(count, F.lit(1)))
@@ -142,7 +145,8 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
                 return count + (letter == entering).cast("int") - (letter == leaving).cast("int")
 
             least = F.least(before["least"], F.when(seen + 1 >= window, total))
-            return state(F.transform(counts, recount), total, least, seen + 1)
+            after = state(F.transform(counts, recount), total, least, seen + 1)
+            return F.when(before["least"] <= random_enough, before).otherwise(after)
 
         no_counts = F.array_repeat(F.lit(0), len(alphabet))
         start = state(no_counts, F.lit(0.0), F.lit(None).cast("double"), F.lit(0))
@@ -169,8 +173,9 @@ def _random_strings(text: Column, rules: SecretRules) -> Column:
 
     def suspects(letters: CharacterClass) -> Column:
         def is_secret(candidate: Column) -> Column:
-            bits = peak_entropy(candidate["text"], letters.alphabet, letters.window)
-            return ~candidate["text"].rlike(allowed) & (bits >= letters.min_bits)
+            run, least = candidate["text"], letters.min_bits
+            bits = peak_entropy(run, letters.alphabet, letters.window, enough=least)
+            return ~run.rlike(allowed) & (bits >= least)
 
         return _as_secrets(F.filter(matches(text, letters.pattern), is_secret), letters.kind)
 
