@@ -104,16 +104,14 @@ def shared_keys(
             else:
                 found = settle_bucket(route.received(part, bucket, route.hops) for part in parts)
             for holders in found:
-                grouped = pa.table(holders._asdict()).group_by(columns, use_threads=False)
-                counted = grouped.aggregate([([], "count_all")])
-                yield from counted.rename_columns({"count_all": "entries"}).to_batches()
+                yield pa.record_batch(holders._asdict()).select(columns)
 
     packed = map_chunks(texts, scatter, _PACKED)
     for hop in range(2, route.hops + 1):
         packed = route.shuffled(packed).mapInArrow(partial(relay, hop), _PACKED)
-    schema = ", ".join(f"{name} bigint" for name in (*columns, "entries"))
-    per_bucket = route.shuffled(packed).mapInArrow(gather, schema)
-    return per_bucket.groupBy(columns).agg(F.sum("entries").alias("entries"))
+    schema = ", ".join(f"{name} bigint" for name in columns)
+    found = route.shuffled(packed).mapInArrow(gather, schema)
+    return found.groupBy(columns).agg(F.count("*").alias("entries"))
 
 
 def guess_words(texts: DataFrame) -> int:
