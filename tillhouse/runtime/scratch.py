@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.runtime.files import TemporaryFolder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may go without naming one."""
@@ -66,5 +68,19 @@ class Generations:
 
 
 def _store(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
-    rows.write.mode("append").parquet(folder.path)
+    with _without_leftovers(rows.sparkSession):
+        rows.write.mode("append").parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def _without_leftovers(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files at its end, not at some later garbage collection."""
+    if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP)
