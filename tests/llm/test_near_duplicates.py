@@ -9,7 +9,7 @@ import pytest
 from tests.llm import brute_force
 from tests.llm.corpus import documents, odd_documents, prose, stored_documents, words
 from tests.support import bag
-from tillhouse.llm import selection
+from tillhouse.llm import selection, tiles
 from tillhouse.llm.near_duplicates import drop_near_duplicates, similarity_groups
 from tillhouse.llm.parity_sketch import BANDS, Similarity
 from tillhouse.llm.queries import near_duplicate_groups
@@ -60,6 +60,27 @@ def test_groups_that_span_many_tiles_lose_no_link(spark, monkeypatch, many_parti
     assert bag(similarity_groups(documents(spark, docs), similarity, 4000)) == bag(expected)
 
 
+def test_huge_groups_and_a_common_passage_take_a_few_seats_per_document(spark, monkeypatch):
+    original, dice = words(1, 150), random.Random(1)
+    # These variants all resemble the original, but hardly any two resemble each other.
+    variants = [
+        " ".join(f"v{number}" if at in edits else word for at, word in enumerate(original))
+        for number in range(600)
+        for edits in [dice.sample(range(150), 4)]
+    ]
+    quoting = [f"{prose(2, 70)} {prose(seed, 30)}" for seed in range(100, 700)]
+    docs, seated, seats_of = shuffled([" ".join(original), *variants, *quoting]), [], tiles._seats
+
+    def counted(members, turns):
+        seated.append(seats_of(members, turns).count())
+        return seats_of(members, turns)
+
+    monkeypatch.setattr(tiles, "_seats", counted)
+    groups = similarity_groups(documents(spark, docs), side_shingles=2048)
+    assert bag(groups) == bag(brute_force.similarity_groups(docs))
+    assert sum(seated) < 4 * len(docs)
+
+
 def test_similar_sets_share_a_key_whichever_spare_ones_are_dropped():
     similarity = Similarity(shingle_words=1)
     larger = [numbered(f"p{pair}", 4) for pair in range(20_000)]

@@ -27,13 +27,15 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import Ragged, changes, repeated, scramble
 from tillhouse.llm.batches import Batches, map_chunks, runs
 
-BUCKET_KEYS = 1 << 19
-FAN_OUT = 1 << 14
+BUCKET_KEYS = 1 << 20
+FAN_OUT = 1 << 13
 FEW_HOLDERS = 32
 
-# How much of a key is shuffled. Short keys take half the bytes; one in 8,000 gets a false match.
+# How much of a key is shuffled. Short keys take half the bytes; one in 4,000 gets a false match.
 FULL_KEYS, SHORT_KEYS = np.uint64, np.uint32
 
+_PORTION_KEYS = BUCKET_KEYS * 5 // 4
+
 
 class Entries(NamedTuple):
     """Well-mixed 64-bit keys, their documents, and a number that the caller wants back."""
@@ -119,7 +121,7 @@ def guess_words(texts: DataFrame) -> int:
     return (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // 4
 
 
-def settle_bucket(parts: Iterable[Entries], limit: int = 2 * BUCKET_KEYS) -> Iterator[Holders]:
+def settle_bucket(parts: Iterable[Entries], limit: int = _PORTION_KEYS) -> Iterator[Holders]:
     """Find the holders in a stream of entries, keeping a few per key and about `limit` others."""
     held = None
     for portion in _portions(parts, limit):
@@ -187,7 +189,7 @@ class _Route:
         return self.key_type if hop == self.hops else FULL_KEYS
 
 
-def _portions(parts: Iterable[Entries], limit: int = 2 * BUCKET_KEYS) -> Iterator[Entries]:
+def _portions(parts: Iterable[Entries], limit: int = _PORTION_KEYS) -> Iterator[Entries]:
     gathered, size = [], 0
     for part in parts:
         gathered.append(part)

@@ -4,9 +4,10 @@
 2. The rest are sketched per size band and joined on the cells of their sketches. By the pigeonhole
    principle, similar sets share one of their rarest cells, so lines and passages that many
    documents have make no candidates.
-3. The holders of a cell form a family, named after its most central holder. A family is cut into
-   tiles of bounded size, where pairs are screened by Hamming distance and verified on the sets.
-4. A family that is too large for one tile first tries a few of its tiles, which is enough to unite
+3. A candidate is ruled out if too many of its shingles occur in no other candidate.
+4. The holders of a cell meet in a family, which related cells share. A family is cut into tiles of
+   bounded size, where pairs are screened by Hamming distance and verified on the sets.
+5. A family that is too large for one tile first tries a few of its tiles, which is enough to unite
    a huge group of near copies. Only the documents that are still apart go through the others.
 
 No step lists the pairs of a group, and no link that would join two groups is missed.
@@ -14,27 +15,22 @@ No step lists the pairs of a group, and no link that would join two groups is mi
 
 from __future__ import annotations
 
-from functools import partial
-
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tillhouse.llm.arrays import Ragged, struct
-from tillhouse.llm.batches import Batches, id_and_text, map_texts, runs
-from tillhouse.llm.key_index import SHORT_KEYS, shared_keys
-from tillhouse.llm.parity_sketch import BAND_LIMITS, BANDS, SHINGLE_TYPE, Similarity
+from tillhouse.llm.arrays import owners, struct
+from tillhouse.llm.batches import id_and_text, map_texts
+from tillhouse.llm.key_index import SHORT_KEYS, Entries, guess_words, shared_keys
+from tillhouse.llm.parity_sketch import BANDS, Similarity
 from tillhouse.llm.selection import with_ids, without_ids
+from tillhouse.llm.tiles import FAMILY, SIDE_SHINGLES, Tiling, unsettled
 from tillhouse.operators.components import least_connected
 from tillhouse.operators.joins import lookup_join
-from tillhouse.runtime.scratch import materialize, staged
-
-# A tile has two sides, each with room for this many shingles.
-SIDE_SHINGLES = 1 << 19
+from tillhouse.runtime.scratch import Generations, materialize, staged
 
-_TURNS_GROWTH = 8
-_FAMILY = ["band", "hub"]
+_TURNS_GROWTH = 32
 
 
 def similarity_groups(
@@ -57,10 +53,10 @@ def similarity_groups(
     copies = lookup_join(linkable, least, "fingerprint").select("doc_id", "component")
 
     cells = _rarest_cells(texts, originals, similarity)
-    shingles = map_texts("text", lambda chunk: similarity.shingle_sets(chunk).to_bytes(), "binary")
-    candidates = with_ids(texts, materialize(cells.select("doc_id").distinct()))
-    with staged(candidates.select("doc_id", shingles.alias("shingles")).distinct()) as needed:
-        groups = _connect(copies, cells, needed, similarity, side_shingles)
+    holders = materialize(cells.select("doc_id").distinct())
+    with staged(with_ids(texts, holders).distinct()) as candidates:
+        cells = lookup_join(cells, _mostly_shared(candidates, similarity), "doc_id", "left_semi")
+        groups = _connect(copies, cells, Tiling.of(candidates, similarity, side_shingles))
     return lookup_join(sets, groups, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )
@@ -93,7 +89,10 @@ def _describe_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _rarest_cells(texts: DataFrame, originals: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each `key` on which a `doc_id` may meet a partner in a `band`, and its `centrality` there."""
+    """Each `key` on which a `doc_id` may meet a partner in a `band`.
+
+    `eldest` is the least holder of any of these keys, and `centrality` how widely they are held.
+    """
     expected_keys = (originals.agg(F.sum("n_shingles")).first()[0] or 0) * 3 // 4
     columns = ["key", "doc_id", "tag"]
     holders = shared_keys(
@@ -103,99 +102,43 @@ def _rarest_cells(texts: DataFrame, originals: DataFrame, similarity: Similarity
     as_common = F.sum("entries").over(sketch.orderBy(F.desc("count"), "key"))
     centrality = F.sum(F.col("entries") * F.col("count")).over(sketch)
     with staged(holders) as shared:
+        keys = shared.groupBy("key").agg(F.count("*"), F.min("doc_id"))
         return materialize(
-            lookup_join(shared, shared.groupBy("key").count(), "key")
-            .withColumns({"as_common": as_common, "centrality": centrality})
-            .where(F.col("as_common") > F.floor(F.col("tag") / BANDS))
-            .select("key", "doc_id", (F.col("tag") % BANDS).cast("int").alias("band"), "centrality")
+            lookup_join(shared, keys.toDF("key", "count", "eldest"), "key")
+            .withColumn("needed", as_common > F.floor(F.col("tag") / BANDS))
+            .where("needed")
+            .withColumns({"eldest": F.min("eldest").over(sketch), "centrality": centrality})
+            .withColumn("band", (F.col("tag") % BANDS).cast("int"))
+            .select("key", "doc_id", "band", "eldest", "centrality")
         )
 
 
-def _connect(
-    groups: DataFrame, cells: DataFrame, sets: DataFrame, similarity: Similarity, side_shingles: int
-) -> DataFrame:
+def _mostly_shared(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The texts of which the others together hold enough shingles for one to be a partner."""
+
+    def shingles(chunk: pa.RecordBatch) -> Entries:
+        sets = similarity.shingle_sets(chunk["text"])
+        rows = owners(sets.sizes)
+        return Entries(sets.values, chunk["doc_id"].to_numpy()[rows], sets.sizes[rows])
+
+    shared = shared_keys(texts, shingles, ["doc_id", "tag"], guess_words(texts), SHORT_KEYS)
+    return shared.where(100 * F.col("entries") >= similarity.percent * F.col("tag"))
+
+
+def _connect(groups: DataFrame, cells: DataFrame, tiling: Tiling) -> DataFrame:
     """Extend `groups`, a `component` for each linked `doc_id`, until every cell is settled."""
     cells, turns = cells.withColumn("component", F.col("doc_id")), 1
+    open_cells, families = Generations(), Generations()
     while True:
-        cells = materialize(_unsettled(cells))
-        members = materialize(_members(cells, side_shingles))
-        tiles = lookup_join(_seats(members, turns), sets, "doc_id")
-        # Tiles cost far more than their bytes, so the task count must not be chosen by their size.
-        tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        tiles = tiles.repartition(tasks, "tile").sortWithinPartitions("tile", "doc_id")
-        links = tiles.mapInArrow(partial(_link_tiles, similarity), groups.schema)
-        with staged(links) as verified:
-            groups = least_connected(groups.union(verified)).toDF(*groups.columns)
-
-        unfinished = members.where(F.col("crowds") > turns)
+        cells = open_cells.store(unsettled(open_cells.store(cells)))
+        members = families.store(tiling.members(cells))
+        with staged(tiling.links(members, turns)) as links:
+            groups = least_connected(groups.union(links)).toDF(*groups.columns)
+
+        unfinished = members.where(F.col("crowds") > turns).select(FAMILY)
         if unfinished.isEmpty():
             return groups
-        cells = lookup_join(cells, unfinished.select(_FAMILY).distinct(), _FAMILY, "left_semi")
+        cells = lookup_join(cells, unfinished.distinct(), FAMILY, "left_semi")
         cells = lookup_join(cells.drop("component", "hub", "outsider"), groups, "doc_id", "left")
         cells = cells.withColumn("component", F.coalesce("component", "doc_id"))
         turns *= _TURNS_GROWTH
-
-
-def _unsettled(cells: DataFrame) -> DataFrame:
-    """The cells whose holders lie in several components, with the most central one as `hub`.
-
-    An `outsider` is not in the cell's largest component, so every missing link has one at an end.
-    """
-    hub, largest = F.struct("centrality", "doc_id"), F.struct("size", "component")
-    keys = (
-        cells.groupBy("key", "component")
-        .agg(F.max(hub).alias("hub"), F.count("*").alias("size"))
-        .groupBy("key")
-        .agg(F.max("hub")["doc_id"], F.max(largest)["component"], F.count("*"))
-        .toDF("key", "hub", "largest", "components")
-        .where(F.col("components") > 1)
-    )
-    outsider = (F.col("component") != F.col("largest")).alias("outsider")
-    return lookup_join(cells, keys, "key").select(*cells.columns, "hub", outsider)
-
-
-def _members(cells: DataFrame, side_shingles: int) -> DataFrame:
-    """Each family's documents. All of them fill `shards` sides, and the outsiders `crowds`."""
-    members = cells.groupBy(*_FAMILY, "doc_id", "component")
-    members = members.agg(F.bool_or("outsider").alias("outsider"))
-    per_side = F.lit([max(side_shingles // limit, 1) for limit in BAND_LIMITS.tolist()])
-    sides = members.groupBy(_FAMILY).agg(
-        F.ceil(F.count("*") / per_side[F.col("band")]).alias("shards"),
-        F.ceil(F.count_if("outsider") / per_side[F.col("band")]).alias("crowds"),
-    )
-    return lookup_join(members, sides.where(F.col("crowds") > 0), _FAMILY)
-
-
-def _seats(members: DataFrame, turns: int) -> DataFrame:
-    """A `tile` is a shard with a crowd. Each shard receives `turns` crowds, or all if it can.
-
-    Of the families that cannot finish in these turns, a document attends only its largest.
-    """
-    shards, crowds, turn = F.col("shards"), F.col("crowds"), F.col("turn")
-    shard, crowd = (F.pmod(F.xxhash64("doc_id", F.lit(of)), of) for of in ("shards", "crowds"))
-
-    def tile(shard: Column, crowd: Column) -> Column:
-        return F.xxhash64(*_FAMILY, shard, crowd)
-
-    home = F.array(tile(shard, F.pmod(shard - turn, crowds)))
-    hosts = F.sequence((crowd + turn) % crowds, shards - 1, crowds)
-    with_visits = F.array_union(home, F.transform(hosts, lambda host: tile(host, crowd)))
-    place = F.row_number().over(Window.partitionBy("doc_id", "band").orderBy(crowds.desc(), "hub"))
-    return (
-        members.withColumn("place", place)
-        .where((crowds <= turns) | (F.col("place") == 1))
-        .withColumn("turn", F.explode(F.sequence(F.lit(1), F.least(crowds, F.lit(turns)))))
-        .withColumn("tile", F.explode(F.when(F.col("outsider"), with_visits).otherwise(home)))
-        .select("tile", "doc_id", "component")
-        # This lets the join split up an outsider that visits very many shards.
-        .hint("rebalance", "tile")
-    )
-
-
-def _link_tiles(similarity: Similarity, batches: Batches) -> Batches:
-    for _, parts in runs(batches, "tile"):
-        tile = pa.concat_batches(list(parts))
-        before = tile["component"].to_numpy()
-        after = similarity.connect(Ragged.of_bytes(tile["shingles"], SHINGLE_TYPE), before)
-        moved = after != before
-        yield pa.record_batch({"doc_id": before[moved], "component": after[moved]})

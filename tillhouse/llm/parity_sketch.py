@@ -25,8 +25,6 @@ from tillhouse.llm.words import Words
 BAND_LIMITS = 64 * 4 ** np.arange(16)
 BANDS = len(BAND_LIMITS)
 
-SHINGLE_TYPE = np.dtype("<u8")
-
 
 @dataclass(frozen=True)
 class Similarity:
