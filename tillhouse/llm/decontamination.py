@@ -50,7 +50,7 @@ class ContaminationRule:
     """A text is contaminated if `percent` of its words, and one at least, lie in benchmark windows.
 
     A window is `window` consecutive words of one of an item's `fields`, such as its question and
-    its answer; a shorter field is one window. An automaton needs some 100 times the memory of its
+    its answer; a shorter field is one window. An automaton needs some 70 times the memory of its
     text, so a benchmark of more than `automaton_bytes` is dealt over several, a scan for each.
     """
 
