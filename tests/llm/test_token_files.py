@@ -62,7 +62,7 @@ def test_cached_words_give_the_librarys_ids_even_when_the_cache_overflows(tokeni
     file = Path(tokenizer_file).with_name(name)
     tokenizer = CachingTokenizer(file.read_text("utf-8"), cache_bytes=20_000)
     texts = [text or "" for _, text in odd_documents()]
-    for batch in (texts[:8], texts[4:12], texts, [""], texts[::-1]):
+    for batch in (texts[:8], texts[4:12], texts, [""], ["x\x012 \x01 y"], texts[::-1]):
         expected = [ids[:-1] for ids in brute_force.token_ids(str(file), batch, end_id=0)]
         assert tokenizer.encode(pa.array(batch)).to_lists().to_pylist() == expected
 

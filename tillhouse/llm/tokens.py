@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tillhouse.llm.arrays import Ragged
+from tillhouse.llm.arrays import Ragged, cut
 from tillhouse.llm.batches import byte_lengths, chunks
 from tillhouse.llm.words import Words
 
@@ -24,7 +24,9 @@ TOKEN_TYPE = np.dtype("<u4")
 CACHE_BYTES = 32 << 20
 
 _ID_LISTS = pa.list_(pa.uint32())
-_CALL_BYTES = 64 << 10
+_CALL_BYTES = 16 << 10
+_WORDS_PER_TEXT = 64
+_SEPARATOR = "\x01"
 _SPACING_PROBE = " It's  2 words,\nthen\tanother \r\n\n one. "
 
 
@@ -65,6 +67,7 @@ class CachingTokenizer:
         self._uses = np.zeros(0, np.int32)
         whole, parts = pa.array([_SPACING_PROBE]), pa.array(_SPACING_PROBE.split())
         self._by_word = self._ask(whole).values.equals(self._ask(parts).values)
+        self._separator_ids = self._ask(pa.array([_SEPARATOR])).values.to_numpy()
 
     def encode(self, texts: pa.Array) -> Ragged:
         if not self._by_word:
@@ -83,7 +86,7 @@ class CachingTokenizer:
         rows[rows < 0] = len(self._words) + np.arange(len(new))
 
         self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, self._ask(new)])
+        self._ids = pa.concat_arrays([self._ids, self._ask_together(new)])
         self._uses = np.append(self._uses, np.zeros(len(new), np.int32))
         self._uses[rows] += 1
         ids = Ragged.of_lists(self._ids.take(rows))
@@ -97,6 +100,17 @@ class CachingTokenizer:
             self._words, self._ids = self._words.filter(stays), self._ids.filter(stays)
             self._uses = self._uses[stays] // 2
 
+    def _ask_together(self, words: pa.Array) -> pa.ListArray:
+        """Each text has a fixed cost, so many words share one, with a separator after each."""
+        marked = pc.binary_join_element_wise(words, _SEPARATOR, " ")
+        bounds, _ = cut(np.array([0, len(words)]), _WORDS_PER_TEXT)
+        texts = pc.binary_join(pa.ListArray.from_arrays(bounds.astype(np.int32), marked), " ")
+        ids = Ragged.of_lists(self._ask(texts)).values
+        ends = np.flatnonzero(np.isin(ids, self._separator_ids))
+        if len(ends) != len(words):
+            return self._ask(words)
+        return Ragged(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))).to_lists()
+
     def _ask(self, texts: pa.Array) -> pa.ListArray:
         parts = [pa.array([], _ID_LISTS)]
         for rows in chunks(byte_lengths(texts), _CALL_BYTES):
