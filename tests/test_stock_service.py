@@ -65,7 +65,7 @@ def test_raw_replies_are_kept_for_the_reports(spark, root):
     for dates in ([GOOD, DOWN], [DOWN]):
         fetch_feed(Lake(spark, root), feed, dates)
     report = feed_reliability(spark, KeptReplies(root))
-    expected = [(GOOD, 1, 1), (DOWN, 4, 0)]
+    expected = [(GOOD, 1, 1), (EMPTY, 0, 0), (DOWN, 4, 0)]
     assert bag(report.select("request_date", "replies", "answered")) == bag(expected)
 
 
