@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import bag, files_under
 from tillhouse.plans.migration import migrate_snapshots
 from tillhouse.runtime.frames import small_table
-from tillhouse.runtime.scratch import shared_folder, staged
+from tillhouse.runtime.scratch import Generations, shared_folder, staged
 from tillhouse.storage import formats
 from tillhouse.storage.commits import CommitLog
 from tillhouse.storage.lake import Lake, MissingSnapshotError
@@ -96,6 +96,15 @@ def test_staged_rows_live_in_the_shared_folder_until_the_block_ends(spark):
     assert not file.exists()
 
 
+def test_an_iteration_keeps_only_its_latest_state_and_leaves_the_session_as_it_was(spark):
+    steps, before = Generations(), spark.conf.getAll
+    first = steps.store(spark.range(5))
+    second = steps.store(first.groupBy(first["id"] % 2).count())
+    assert not Path(first.inputFiles()[0].removeprefix("file:")).exists()
+    assert bag(second) == bag([(0, 3), (1, 2)])
+    assert spark.conf.getAll == before
+
+
 def test_migration_reads_dates_from_year_day_month_folders(spark, silver, tmp_path):
     old = tmp_path / "old"
     for label, rows in {"2021-08-05": 3, "2021-05-05": 2, "2021-30-04": 0, "2021-04-30": 9}.items():
