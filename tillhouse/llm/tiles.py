@@ -18,6 +18,7 @@ from tillhouse.llm.arrays import Ragged
 from tillhouse.llm.batches import Batches, map_chunks, runs
 from tillhouse.llm.parity_sketch import BAND_LIMITS, Similarity
 from tillhouse.operators.joins import lookup_join
+from tillhouse.runtime.scratch import materialize
 
 FAMILY = ["band", "hub"]
 
@@ -78,10 +79,12 @@ class Tiling:
 
     def links(self, members: DataFrame, turns: int) -> DataFrame:
         """The verified links between components that this many turns find."""
-        seated = lookup_join(_seats(members, turns), self.texts, "doc_id")
-        # Ranges even out large and small tiles. Tiles cost far more than their bytes, so their
-        # size must not choose the task count.
-        tiles = seated.repartitionByRange(self.tasks, "tile").sortWithinPartitions("tile", "doc_id")
+        # Ranges even out large and small tiles, and let the join split up a document that visits
+        # very many. Tiles cost far more than their bytes, so size must not choose the task count.
+        ranges = materialize(_seats(members, turns)).repartitionByRange(self.tasks, "tile")
+        seats = ranges.withColumn("task", F.spark_partition_id())
+        seated = lookup_join(seats, self.texts, "doc_id")
+        tiles = seated.repartitionById(self.tasks, "task").sortWithinPartitions("tile", "doc_id")
         link = partial(_link_tiles, self.similarity)
         return map_chunks(tiles, link, "component bigint, least bigint")
 
@@ -107,8 +110,6 @@ def _seats(members: DataFrame, turns: int) -> DataFrame:
         .withColumn("turn", F.explode(F.sequence(F.lit(1), F.least(crowds, F.lit(turns)))))
         .withColumn("shard", F.explode(visited))
         .select(F.xxhash64(*FAMILY, "shard", "turn").alias("tile"), "doc_id", "component")
-        # This lets the join with the texts split up a document that visits very many shards.
-        .hint("rebalance", "tile")
     )
 
 
