@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from math import ceil
 from typing import Any, NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -80,7 +81,8 @@ class KeyedTable:
             return
         with staged(reduced) as reduced:
             nearby = self._rows(state, self._files_near(state, reduced))
-            located = nearby.withColumn("_file", F.col("_metadata.file_name"))
+            # Numbers aggregate without a sort. A clash only has one more file rewritten.
+            located = nearby.withColumn("_file", F.crc32(F.encode("_metadata.file_name", "utf-8")))
             affected = matching(located, reduced, self.keys)
             updated = resolve(_stack(affected.drop("_file"), reduced)) if resolve else reduced
             with staged(_differences(affected, updated)) as differences:
@@ -124,7 +126,7 @@ class KeyedTable:
         added = dict(differences.groupBy("_file").sum("_copies").collect())
         if not added:
             return
-        rewritten = {file for file in _files(state) if file.name in added}
+        rewritten = {file for file in _files(state) if crc32(file.name.encode()) in added}
         small = {file for file in _files(state) if file.rows < ROWS_PER_FILE // 4}
         file_count = None
         if len(small - rewritten) > MAX_SMALL_FILES:
