@@ -7,7 +7,7 @@ import os
 import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
 import duckdb
@@ -105,20 +105,30 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-@contextmanager
-def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+def shuffled_rows(spark: SparkSession) -> AbstractContextManager[list[int]]:
     """After the `with` block, the number of rows that each of its stages wrote to a shuffle."""
-    context, group, written = spark.sparkContext, uuid.uuid4().hex, []
+    return stage_figures(spark, "shuffleWriteRecords")
+
+
+def moved_bytes(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """After the `with` block, the bytes that each of its stages shuffled, spilled and wrote."""
+    return stage_figures(spark, "shuffleWriteBytes", "diskBytesSpilled", "outputBytes")
+
+
+@contextmanager
+def stage_figures(spark: SparkSession, *metrics: str) -> Iterator[list[int]]:
+    """After the `with` block, the sum of these metrics for each of its stages."""
+    context, group, figures = spark.sparkContext, uuid.uuid4().hex, []
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
-        yield written
+        yield figures
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, stages = context.statusTracker(), context._jsc.sc().statusStore()
     for job in tracker.getJobIdsForGroup(group):
-        for stage in tracker.getJobInfo(job).stageIds:
-            written.append(stages.lastStageAttempt(stage).shuffleWriteRecords())
+        for stage in map(stages.lastStageAttempt, tracker.getJobInfo(job).stageIds):
+            figures.append(sum(getattr(stage, metric)() for metric in metrics))
 
 
 def files_under(folder: str | Path) -> dict[str, int]:

@@ -63,7 +63,8 @@ def recommend(purchases: DataFrame, count: int, tastes: int) -> DataFrame:
         clients = clients.withColumn("cluster", F.lit(0))
     else:
         positions = embed(purchases, "client_id", "product_id", steps=2)
-        clients = clients.join(cluster(positions, "client_id", tastes, iterations=10), "client_id")
+        clusters = cluster(positions, "client_id", tastes, iterations=10)
+        clients = clients.join(_never_broadcast(clusters), "client_id")
     clients = materialize(clients)
     ranking = _rank_products(purchases, clients, tastes)
     # Of a cluster's first `bought + count` products, at least `count` are new to the client. So
@@ -76,13 +77,21 @@ def recommend(purchases: DataFrame, count: int, tastes: int) -> DataFrame:
         .repartition("client_id", "first")
         .select("client_id", "cluster", F.explode(F.sequence("first", last)).alias("rank"))
     )
-    unbought = lookup_join(wanted, ranking, ["cluster", "rank"]).join(
-        purchases, PURCHASE, "left_anti"
-    )
+    candidates = lookup_join(wanted, _never_broadcast(ranking), ["cluster", "rank"])
+    unbought = candidates.join(_never_broadcast(purchases), PURCHASE, "left_anti")
     best = top_per_group(unbought, ["client_id"], ["rank"], count)
     return best.select("client_id", "place", "product_id", "score")
 
 
+def _never_broadcast(side: DataFrame) -> DataFrame:
+    """Keep both sides of the join that takes this one on the executors.
+
+    Spark judges a side by the bytes of the files under it. Clients pack into a few bytes each,
+    so they look small enough to collect even after each has been expanded into all their ranks.
+    """
+    return side.hint("merge")
+
+
 def _rank_products(purchases: DataFrame, clients: DataFrame, tastes: int) -> DataFrame:
     """Every product's `score` and `rank` in every cluster."""
     sizes = dict(clients.groupBy("cluster").count().collect())
@@ -93,7 +102,7 @@ def _rank_products(purchases: DataFrame, clients: DataFrame, tastes: int) -> Dat
         for taste in range(tastes)
     ]
     scores = (
-        lookup_join(purchases, clients, "client_id")
+        lookup_join(purchases, _never_broadcast(clients), "client_id")
         .groupBy("product_id")
         .agg(F.array(*shares).alias("shares"))
         .select("product_id", F.posexplode("shares").alias("cluster", "score"))
