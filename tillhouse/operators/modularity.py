@@ -2,39 +2,51 @@
 
 The input is a stored table of distinct, non-null (`group`, `item`) memberships. Groups and items
 take turns joining the community that raises bipartite modularity (Barber, 2007) the most, and
-communities that are tied more closely than chance then merge. Every step is a join and a partial
-aggregate over the memberships, and nothing limits the number of communities.
+communities that are tied more closely than chance then merge. In a pass the memberships travel to
+their groups once and come back as counts, and nothing limits the number of communities.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+from math import ceil
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.ranking import greatest_per_key
 from tillhouse.runtime.scratch import Generations, staged
 
+# These only divide the work between exact methods, or among tasks; results do not depend on them.
+GROUPS_PER_ROW = 4_096
+HUGE_GROUP = 10_000
+LINKS_PER_TASK = 2_000_000
+
 
 def find_communities(members: DataFrame, min_gain: float = 0.002) -> DataFrame:
     """A `community` for each `item` that shares a group with another.
 
     The search ends once a pass adds less than `min_gain` to the modularity.
     """
-    shared = _shared(members)
-    degrees = shared.groupBy("item").agg(F.count("*").alias("item_degree"))
-    with staged(lookup_join(shared, degrees, "item")) as links:
-        total, reached, passes = links.count(), 0.0, Generations()
-        items = links.select("item", "item_degree", "item").toDF("item", "degree", "community")
-        items = items.distinct()
+    with _packed(members) as links:
+        degrees = links.groupBy("item").agg(F.sum(F.size("groups")).alias("degree"))
+        passes, reached = Generations(), 0.0
+        items = passes.store(degrees.withColumn("community", F.col("item")))
+        total = items.agg(F.sum("degree")).first()[0] or 0
+        any_huge = not links.where(F.col("huge_degree").isNotNull()).isEmpty()
         while True:
-            with staged(_choose(links, "group", items, total)) as groups:
-                items = passes.store(_choose(links, "item", groups, total))
+            with (
+                staged(_votes(links, items, total, any_huge)) as votes,
+                staged(_volumes(votes, "count")) as volumes,
+            ):
+                options = lookup_join(votes, volumes, "community")
+                items = passes.store(_choose(options, "item", total))
                 before, reached = reached, items.agg(F.sum("excess")).first()[0] or 0.0
                 if reached - before <= min_gain * total:
                     return items.select("item", "community")
-                with staged(_ties(links, groups, items)) as counted:
-                    items = passes.store(_merge(items, counted, total))
+                items = _merge(items, votes, volumes, total, passes)
 
 
 def modularity(members: DataFrame, communities: DataFrame) -> float | None:
@@ -58,47 +70,107 @@ def _shared(members: DataFrame) -> DataFrame:
     return lookup_join(members, sizes.where(F.col("group_degree") > 1), "group")
 
 
-def _choose(links: DataFrame, side: str, placed: DataFrame, total: int) -> DataFrame:
-    """Put each group or item where its links to the `placed` other side most exceed chance."""
-    other = placed.columns[0]
-    volumes = placed.groupBy("community").agg(F.sum("degree").alias("volume"))
-    ties = (
-        lookup_join(links, placed.select(other, "community"), other)
-        .groupBy(side, F.col(f"{side}_degree").alias("degree"), "community")
-        .count()
-    )
-    excess = (F.col("count") - F.col("volume") / total * F.col("degree")).alias("excess")
-    options = lookup_join(ties, volumes, "community").select(side, "degree", "community", excess)
-    return greatest_per_key(options, [side], ["excess", "community"])
+@contextmanager
+def _packed(members: DataFrame) -> Iterator[DataFrame]:
+    """Each `item` with arrays of its shared `groups`, in several rows if it has very many.
+
+    Huge groups are in rows of their own, which give their size as `huge_degree`.
+    """
+    needed = members.groupBy("item").agg(F.ceil(F.count("*") / GROUPS_PER_ROW).alias("rows"))
+    row = F.pmod(F.xxhash64("group"), F.col("rows")).alias("row")
+    huge = F.when(F.col("group_degree") > HUGE_GROUP, F.col("group_degree")).alias("huge_degree")
+    with staged(needed.where(F.col("rows") > 1)) as common:
+        rows = lookup_join(_shared(members), common, "item", "left").groupBy("item", row, huge)
+        with staged(rows.agg(F.sort_array(F.collect_list("group")).alias("groups"))) as links:
+            yield links.drop("row")
+
+
+def _volumes(placed: DataFrame, links: str) -> DataFrame:
+    return placed.groupBy("community").agg(F.sum(links).alias("volume"))
+
+
+def _excess(count: Column, degree: Column, total: int) -> Column:
+    return (count - F.col("volume") / total * degree).alias("excess")
 
 
-def _ties(links: DataFrame, groups: DataFrame, items: DataFrame) -> DataFrame:
-    """How many links lead from the items of a `community` to the groups of a `partner`."""
-    ends = lookup_join(links, items.select("item", "community"), "item")
-    ends = lookup_join(ends, groups.select("group", F.col("community").alias("partner")), "group")
-    return ends.groupBy("community", "partner").count()
+def _choose(options: DataFrame, side: str, total: int) -> DataFrame:
+    """Put each group or item in the `community` where its `count` of links most exceeds chance."""
+    excess = _excess(F.col("count"), F.col("degree"), total)
+    rated = options.select(side, "degree", "community", excess)
+    return greatest_per_key(rated, [side], ["excess", "community"])
 
 
-def _merge(items: DataFrame, counted: DataFrame, total: int) -> DataFrame:
+def _votes(links: DataFrame, items: DataFrame, total: int, any_huge: bool) -> DataFrame:
+    """Let the groups choose, and `count` each item's groups in every `community`.
+
+    An ordinary group chooses inside one task. A huge one is counted by many.
+    """
+    placed = lookup_join(items, _volumes(items, "degree"), "community")
+    # Packed links look smaller than they are, and must not be taken for a side to broadcast.
+    offers = lookup_join(links, placed.hint("merge"), "item").select(
+        "item", "degree", "community", "volume", "huge_degree", F.explode("groups").alias("group")
+    )
+    tasks = max(links.sparkSession.sparkContext.defaultParallelism, ceil(total / LINKS_PER_TASK))
+    in_group = Window.partitionBy("group").orderBy("community")
+    alike = in_group.rangeBetween(Window.currentRow, Window.currentRow)
+    whole = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    best = F.max(F.struct("excess", "community")).over(whole)
+    chosen = (
+        offers.where(F.col("huge_degree").isNull())
+        .repartition(tasks, "group")
+        .select("*", _excess(F.count("*").over(alike), F.count("*").over(whole), total))
+        .select("item", "degree", best["community"].alias("community"))
+    )
+    if any_huge:
+        huge = offers.where(F.col("huge_degree").isNotNull())
+        options = huge.groupBy("group", F.col("huge_degree").alias("degree"), "community", "volume")
+        groups = _choose(options.count(), "group", total).select("group", "community")
+        ends = lookup_join(huge.select("item", "degree", "group"), groups, "group", "left")
+        chosen = chosen.unionByName(ends.drop("group"))
+    return chosen.groupBy("item", "degree", "community").count().sortWithinPartitions("item")
+
+
+def _merge(
+    items: DataFrame, votes: DataFrame, of_groups: DataFrame, total: int, passes: Generations
+) -> DataFrame:
     """Move each community into its best partner, if that is larger and does not move itself."""
-    names = ("community", "partner", "by_items", "by_groups")
-    ties = counted.select("*", F.lit(0)).toDF(*names)
-    ties = ties.union(counted.select("partner", "community", F.lit(0), "count"))
-    volume = F.struct(F.sum("by_items").alias("items"), F.sum("by_groups").alias("groups"))
-    volumes = ties.groupBy("community").agg(volume.alias("own"))
-    pairs = ties.where(F.col("community") != F.col("partner")).groupBy("community", "partner")
-    pairs = pairs.agg(F.sum(F.col("by_items") + F.col("by_groups")).alias("ties"))
-    pairs = lookup_join(pairs, volumes, "community")
-    pairs = lookup_join(pairs, volumes.toDF("partner", "other"), "partner")
+    sides = items.select("community", F.col("degree").alias("items"), F.lit(0).alias("groups"))
+    sides = sides.union(of_groups.select("community", F.lit(0), "volume"))
+    volume = F.struct(F.sum("items").alias("items"), F.sum("groups").alias("groups"))
+    with (
+        staged(sides.groupBy("community").agg(volume.alias("own"))) as volumes,
+        staged(_moves(_ties(items, votes), volumes, total)) as moves,
+    ):
+        moving = moves.select(F.col("community").alias("partner"))
+        allowed = lookup_join(moves, moving, "partner", "left_anti")
+        moved = lookup_join(items, allowed, "community", "left")
+        community = F.coalesce("partner", "community").alias("community")
+        return passes.store(moved.select("item", "degree", community))
+
+
+def _ties(items: DataFrame, votes: DataFrame) -> DataFrame:
+    """The links in either direction between a `community` and a greater `partner`."""
+    ends = lookup_join(votes, items.select("item", F.col("community").alias("home")), "item")
+    pair = (
+        F.least("home", "community").alias("community"),
+        F.greatest("home", "community").alias("partner"),
+    )
+    across = ends.where(F.col("home") != F.col("community"))
+    return across.groupBy(*pair).agg(F.sum("count").alias("ties"))
+
 
+def _moves(ties: DataFrame, volumes: DataFrame, total: int) -> DataFrame:
+    """Each `community` whose best `partner` is larger, and tied more closely than by chance."""
+    pairs = lookup_join(ties, volumes, "community")
+    pairs = lookup_join(pairs, volumes.toDF("partner", "other"), "partner")
     own, other = F.col("own"), F.col("other")
     by_chance = own["items"] / total * other["groups"] + other["items"] / total * own["groups"]
-    upward = (own < other) | ((own == other) & (F.col("community") < F.col("partner")))
-    gains = pairs.select("community", F.col("ties") - by_chance, "partner", upward)
-    best = greatest_per_key(gains.toDF("community", "gain", "partner", "up"), ["community"], [])
-    moves = best.where((F.col("gain") > 0) & F.col("up")).select("community", "partner")
-    moving = moves.select(F.col("community").alias("partner"))
-    moves = lookup_join(moves, moving, "partner", "left_anti")
-    moved = lookup_join(items, moves, "community", "left")
-    community = F.coalesce("partner", "community").alias("community")
-    return moved.select("item", "degree", community)
+
+    def move(start: str, end: str, up: Column) -> Column:
+        ends = F.col(start).alias("community"), F.col(end).alias("partner")
+        return F.struct(*ends, up.alias("up"))
+
+    ways = move("community", "partner", own <= other), move("partner", "community", other < own)
+    gains = pairs.select((F.col("ties") - by_chance).alias("gain"), F.inline(F.array(*ways)))
+    best = greatest_per_key(gains.where(F.col("gain") > 0), ["community"], ["gain", "partner"])
+    return best.where("up").select("community", "partner")
