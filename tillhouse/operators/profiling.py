@@ -7,6 +7,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.runtime.frames import union_all
+
 Measures = Callable[[Column, str], Mapping[str, Column]]
 
 
@@ -32,13 +34,20 @@ def per_column(table: str, rows: DataFrame, measures: Measures) -> DataFrame:
 
 
 def column_counts(table: str, rows: DataFrame) -> DataFrame:
-    """Per column: the table's `row_count`, and its `null_count` and `distinct_count`."""
-    return per_column(table, rows, value_counts)
+    """Per column of a stored table: its `row_count`, `null_count` and `distinct_count`.
+
+    Each column is read and counted on its own. In a single aggregate, a task would hold the
+    values of all columns at once, each in a row as wide as the table.
+    """
 
+    def counts(name: str) -> DataFrame:
+        values = rows.select(column(name).alias("value")).groupBy("value").count()
+        return values.select(
+            F.lit(table).alias("table_name"),
+            F.lit(name).alias("column_name"),
+            F.zeroifnull(F.sum("count")).alias("row_count"),
+            F.zeroifnull(F.sum(F.when(F.isnull("value"), F.col("count")))).alias("null_count"),
+            F.count("value").alias("distinct_count"),
+        )
 
-def value_counts(value: Column, kind: str) -> dict[str, Column]:
-    return {
-        "row_count": F.count("*"),
-        "null_count": F.count("*") - F.count(value),
-        "distinct_count": F.count_distinct(value),
-    }
+    return union_all(map(counts, rows.columns))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.profiling import per_column, value_counts
+from tillhouse.operators.profiling import column_counts, per_column
 from tillhouse.runtime.frames import union_all
 from tillhouse.sources.tables import LARGE_EXPORTS, Source, whole_table
 
@@ -21,7 +21,8 @@ def source_profile(
 
 def _profile(table: str, rows: DataFrame) -> DataFrame:
     distinct_rows = rows.distinct().agg(F.count("*")).scalar()
-    return per_column(table, rows, _counts_and_lengths).select(
+    lengths = per_column(table, rows, _blanks_and_lengths)
+    return lengths.join(column_counts(table, rows), ["table_name", "column_name"]).select(
         "table_name",
         "column_name",
         "row_count",
@@ -33,12 +34,12 @@ def _profile(table: str, rows: DataFrame) -> DataFrame:
     )
 
 
-def _counts_and_lengths(value: Column, kind: str) -> dict[str, Column]:
+def _blanks_and_lengths(value: Column, kind: str) -> dict[str, Column]:
     if kind == "string":
         blanks, longest = F.count_if(F.trim(value) == ""), F.max(F.length(value))
     else:
         blanks, longest = F.lit(None).cast("bigint"), F.lit(None).cast("int")
-    return {**value_counts(value, kind), "blank_count": blanks, "max_length": longest}
+    return {"blank_count": blanks, "max_length": longest}
 
 
 SOURCE_PROFILE_SQL = " UNION ALL ".join(
