@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.repeats import distinct_together
 from tillhouse.operators.validation import (
     Finding,
     Rule,
@@ -107,14 +108,16 @@ def refine_dates(lake: Lake, table: str, rows: DataFrame, rules: Sequence[Rule]
 def _refined(
     table: str, rows: DataFrame, rules: Sequence[Rule], within: Sequence[str] = ()
 ) -> Iterator[_Refined]:
+    # Rows of several dates are regrouped when they are written, which would scatter them again.
+    unrepeated = rows.distinct() if within else distinct_together(rows)
     if not rules:
-        yield _Refined(rows.distinct(), None, rules, [])
+        yield _Refined(unrepeated, None, rules, [])
         return
     screens = [rule for rule in rules if isinstance(rule, Screen)]
     gates = [rule for rule in rules if rule not in screens]
     reasons = broken_rule_names(screens)
     # Staged, so that the checks and the writes share one shuffle.
-    with staged(rows.distinct()) as distinct:
+    with staged(unrepeated) as distinct:
         passed = distinct.where(reasons == "")
         set_aside = distinct.where(reasons != "").withColumn("reasons", reasons)
         findings = enforce(table, passed, gates, within)

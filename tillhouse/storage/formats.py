@@ -14,7 +14,8 @@ PARQUET = "parquet"
 VERBATIM = "verbatim"
 READABLE = (CSV, JSON_LINES, JSON_DOCUMENT, PARQUET)
 
-# A CSV file with line breaks inside values cannot be split, so files are kept task-sized.
+# A CSV file that is compressed, or has line breaks inside values, cannot be split, so files are
+# kept task-sized.
 CSV_ROWS_PER_FILE = 2_000_000
 
 # Spark's default patterns stop at milliseconds.
@@ -26,6 +27,17 @@ _TIMESTAMPS = {
 # Standard CSV: quotes are doubled, and a backslash or NUL is a character like any other.
 _CSV_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
+# Codecs that other tools read too, and that readers recognise without being told.
+_COMPRESSION = {
+    CSV: {"compression": "gzip", "zlib.compress.level": "THREE"},
+    PARQUET: {"compression": "zstd"},
+}
+
+
+def compact_writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
+    """A `writer` that compresses CSV and Parquet tightly, for tables stored whole every day."""
+    return writer(rows, file_format).options(**_COMPRESSION.get(file_format, {}))
+
 
 def writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
     """A writer for `CSV`, `JSON_LINES`, `PARQUET` or `VERBATIM`.

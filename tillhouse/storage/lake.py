@@ -173,11 +173,12 @@ class Layer:
         return LayerDate(self, run_date)
 
     def _overwrite(self, table: str, run_date: date, rows: DataFrame, file_format: str) -> None:
-        formats.writer(rows, file_format).mode("overwrite").save(self.path(table, run_date))
+        files = formats.compact_writer(rows, file_format)
+        files.mode("overwrite").save(self.path(table, run_date))
 
     def _swap_in(self, table: str, rows: DataFrame, file_format: str) -> None:
         """Spark writes the rows aside, and replaces their dates' folders when the job commits."""
-        files = formats.writer(rows, file_format).option("partitionOverwriteMode", "dynamic")
+        files = formats.compact_writer(rows, file_format).options(partitionOverwriteMode="dynamic")
         files.mode("overwrite").partitionBy("run_date").save(self.path(table))
 
 

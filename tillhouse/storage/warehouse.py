@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.runtime.parallel import run_together
+from tillhouse.storage import formats
 from tillhouse.storage.commits import CommitLog
 
 
@@ -38,7 +39,8 @@ class ParquetWarehouse:
 
         def fill(table: str) -> dict:
             side = "b" if table in live and live[table]["side"] == "a" else "a"
-            tables[table].write.mode("overwrite").parquet(f"{self.root}/{table}/{side}")
+            files = formats.compact_writer(tables[table], formats.PARQUET)
+            files.mode("overwrite").save(f"{self.root}/{table}/{side}")
             schema = tables[table].schema.jsonValue()
             return {"side": side, "run_date": run_date.isoformat(), "schema": schema}
 
