@@ -87,9 +87,9 @@ def classify_replies(replies: DataFrame, fields: Fields = RECORD_FIELDS) -> Data
     )
 
 
-def dated_records(replies: DataFrame) -> DataFrame:
+def dated_records(replies: DataFrame, fields: Fields = RECORD_FIELDS) -> DataFrame:
     """The records that name a product and a real yyyy-MM-dd date, given as `oos_date`."""
-    records = reply_records(replies).withColumn("oos_date", iso_date(F.col("date")))
+    records = reply_records(replies, fields).withColumn("oos_date", iso_date(F.col("date")))
     return records.where(filled("product_id", "oos_date"))
 
 

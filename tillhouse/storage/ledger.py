@@ -6,11 +6,12 @@ import secrets
 from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import reduce
-from operator import and_
+from math import ceil
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from tillhouse.operators.joins import matching, not_matching
 from tillhouse.runtime.files import FileSystem
@@ -19,6 +20,10 @@ from tillhouse.runtime.frames import small_table
 # Spark's folder name for a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Every stored row is tested against the ranges of a scan, so their number must not grow with the
+# days of a batch.
+RANGES_PER_SCAN = 4
+
 # For each day of a batch, the range of its values in each column that the files are sorted by.
 Extent = dict[date | None, Row]
 
@@ -65,12 +70,17 @@ class Ledger:
         return {row[self.day]: row for row in per_day.collect()}
 
     def within(self, extent: Extent) -> DataFrame:
-        """The stored rows inside an extent, whose ranges are pushed into the scan."""
+        """All stored rows inside an extent, whose ranges are pushed into the scan.
+
+        Of many days, neighbours share one range that spans theirs, so nearby rows may come too.
+        """
         folders = set(self._files.names(self.root))
-        days = [day for day in extent if self._folder(day) in folders]
+        days = sorted((day for day in extent if self._folder(day) in folders), key=self._folder)
         if not days or not self.sort_by:
             return self.read(days)
-        return self.read(days).where(_any([self._inside(extent[day]) for day in days]))
+        limits, step = [extent[day] for day in days], ceil(len(days) / RANGES_PER_SCAN)
+        ranges = (self._inside(limits[at : at + step]) for at in range(0, len(days), step))
+        return self.read(days).where(reduce(or_, ranges))
 
     def unseen(self, rows: DataFrame, extent: Extent) -> DataFrame:
         """Those of the rows, all within `extent`, that are not stored yet, each once.
@@ -102,16 +112,17 @@ class Ledger:
     def _folder(self, day: date | None) -> str:
         return f"{self.day}={day or NULL_PARTITION}"
 
-    def _inside(self, limits: Row) -> Column:
-        conditions = [F.col(self.day).eqNullSafe(limits[self.day])]
+    def _inside(self, limits: Sequence[Row]) -> Column:
+        days = [row[self.day] for row in limits]
+        conditions = [self._spanning(self.day, days, None in days)]
         for name in self.sort_by:
-            *edges, has_null = limits[name]
-            ranged = F.col(name).between(*(F.lit(edge).cast(self._types[name]) for edge in edges))
-            conditions.append(ranged | F.isnull(name) if has_null else ranged)
+            least, greatest, has_null = zip(*(row[name] for row in limits), strict=True)
+            conditions.append(self._spanning(name, least + greatest, any(has_null)))
         return reduce(and_, conditions)
 
-
-def _any(conditions: Sequence[Column]) -> Column:
-    """A balanced tree, as a chain of years of days would be too deep for the optimizer."""
-    half = len(conditions) // 2
-    return _any(conditions[:half]) | _any(conditions[half:]) if half else conditions[0]
+    def _spanning(self, name: str, edges: Iterable[object], or_null: bool) -> Column:
+        """Whether a column lies between the least and the greatest of the edges."""
+        texts = sorted({str(edge) for edge in edges if edge is not None})
+        typed = F.lit(texts).cast(ArrayType(self._types[name]))
+        ranged = F.col(name).between(F.array_min(typed), F.array_max(typed))
+        return ranged | F.isnull(name) if or_null else ranged

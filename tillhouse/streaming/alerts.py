@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, partial
+from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,13 +12,14 @@ from tillhouse.functions.nulls import filled
 from tillhouse.operators.joins import matching
 from tillhouse.runtime.parallel import run_together
 from tillhouse.runtime.scratch import staged
-from tillhouse.sources.feed import dated_records
+from tillhouse.sources.feed import RECORD_FIELDS, dated_records
 from tillhouse.storage.ledger import Ledger
 from tillhouse.streaming.job import StreamJob
 
 SHELF_DAY = ["product_id", "store_id", "oos_date"]
 OUTAGE_SCHEMA = "product_id bigint, store_id bigint, oos_date date"
 SALE_SCHEMA = f"order_id bigint, {OUTAGE_SCHEMA}"
+OUTAGE_FIELDS = {name: RECORD_FIELDS[name] for name in ("date", "product_id")}
 
 
 class OrdersDuringOutage(StreamJob):
@@ -51,23 +53,24 @@ class OrdersDuringOutage(StreamJob):
             .select("order_id", *SHELF_DAY)
             .where(filled("order_id", *SHELF_DAY))
         )
-        reports = dated_records(self.arrivals("stock_feed")).select(SHELF_DAY)
+        reports = dated_records(self.arrivals("stock_feed"), OUTAGE_FIELDS).select(SHELF_DAY)
         return sales.unionByName(reports, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with staged(batch) as arrived:
             new_sales = arrived.where(F.col("order_id").isNotNull())
             new_outages = arrived.where(F.col("order_id").isNull())
-            # Repeats in these two ledgers are harmless, because the alerts are deduplicated.
-            sides = {self.sales: new_sales, self.outages: new_outages}
-            run_together(self.spark, lambda ledger: ledger.append(sides[ledger]), sides)
-            outages = self.outages.within(self.outages.extent_of(new_sales))
-            sales = self.sales.within(self.sales.extent_of(new_outages))
-            found = matching(new_sales, outages, SHELF_DAY).unionByName(
-                matching(sales, new_outages, SHELF_DAY)
+            sides = [new_sales, new_outages]
+            of_sales, of_outages = run_together(self.spark, self.outages.extent_of, sides)
+            # Repeats in the two ledgers are harmless, because the alerts are deduplicated.
+            self.outages.append(new_outages)
+            found = _during(new_sales, self.outages.within(of_sales)).unionByName(
+                _during(self.sales.within(of_outages), new_outages)
             )
             with staged(found) as matches:
-                self.alerts.add(matches)
+                # The new sales are stored only now, so that they met the new outages just once.
+                writes = [partial(self.sales.append, new_sales), partial(self.alerts.add, matches)]
+                run_together(self.spark, call, writes)
 
     def read(self) -> DataFrame:
         return self.alerts.read()
@@ -75,3 +78,8 @@ class OrdersDuringOutage(StreamJob):
     def _ledger(self, folder: str, schema: str) -> Ledger:
         shelf = ["store_id", "product_id"]
         return Ledger(self.spark, f"{self.root}/{folder}", schema, "oos_date", shelf)
+
+
+def _during(sales: DataFrame, outages: DataFrame) -> DataFrame:
+    """The sales that have an outage. Few do, so they are looked up instead of being sorted."""
+    return matching(sales, outages.hint("shuffle_hash"), SHELF_DAY)
