@@ -28,7 +28,9 @@ def widen_orders(spark: SparkSession, source: Source) -> DataFrame:
 
     An id with several dimension rows contributes only its least, so no line is multiplied.
     """
-    lines = order_facts(spark, source)
+    # The lines of an order share their client and store, so they travel together until the last
+    # join, and what they have in common is compressed away.
+    lines = order_facts(spark, source, by_order=True)
     for name, dimension in star.DIMENSIONS.items():
         rows = dimension.build(spark, source).withColumnsRenamed(WIDE_NAMES[name])
         order = [F.asc_nulls_last(column) for column in rows.columns if column != dimension.key]

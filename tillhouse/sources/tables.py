@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.nulls import filled
+from tillhouse.operators.repeats import distinct_together
 
 # The tables of the retail database that the daily load copies.
 RETAIL_TABLES = (
@@ -137,11 +138,16 @@ def read_tables(spark: SparkSession, source: Source, *tables: str) -> list[DataF
     return [read_table(spark, source, table) for table in tables]
 
 
-def order_facts(spark: SparkSession, source: Source, *required: str) -> DataFrame:
+def order_facts(
+    spark: SparkSession, source: Source, *required: str, by_order: bool = False
+) -> DataFrame:
     """The order lines without exact repeats, limited to those with all `required` columns set.
 
     A source that says it is `deduplicated`, as silver does, is spared the shuffle of whole rows,
-    and only the columns that the caller goes on to use are read from it.
+    and only the columns that the caller goes on to use are read from it. With `by_order`, that
+    shuffle keeps the lines of an order together, which pays if whole lines are shuffled again.
     """
     lines = read_table(spark, source, "orders").where(filled(*required))
-    return lines if getattr(source, "deduplicated", False) else lines.distinct()
+    if getattr(source, "deduplicated", False):
+        return lines
+    return distinct_together(lines) if by_order else lines.distinct()
