@@ -19,6 +19,8 @@ def spark():
             "spark.driver.memory": "4g",
             "spark.log.level": "OFF",
             "spark.sql.session.timeZone": "America/Los_Angeles",
+            # Some tests read the figures of their stages, which Spark would start to forget.
+            "spark.ui.retainedStages": "1000000",
         },
     )
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from math import ceil, sqrt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup_join
@@ -46,10 +46,10 @@ def frequent_pairs(members: DataFrame, min_together: int) -> DataFrame:
         F.struct("item", "aside").alias("member"),
         F.array_contains("aside", F.col("group")).eqNullSafe(True).alias("idle"),
     )
-    uncounted = F.zeroifnull(F.array_size(F.array_intersect("a.aside", "b.aside")))
+    uncounted = F.zeroifnull(F.array_size(F.array_intersect("one.aside", "other.aside")))
     return (
-        _meetings(described, large_groups)
-        .select("a.item", "b.item", F.col("times") + uncounted)
+        _meetings(described, large_groups, uncounted)
+        .select("a", "b", F.col("times") + F.col("overlap"))
         .toDF("item_a", "item_b", "together")
         .where(F.col("together") >= min_together)
     )
@@ -77,10 +77,11 @@ def partner_counts(members: DataFrame) -> DataFrame:
     others = lookup_join(flagged.where(F.col("bit").isNull()), masks, "item").select(
         "group", F.struct("item", "mask").alias("member"), F.lit(False).alias("idle")
     )
+    common_bits = F.bit_count(F.col("one.mask").bitwiseAND(F.col("other.mask")))
     elsewhere = (
-        _meetings(others, large_groups.join(F.broadcast(bits), "group", "left_anti"))
-        .where(F.col("a.mask").bitwiseAND(F.col("b.mask")) == 0)
-        .select(F.explode(F.array("a.item", "b.item")).alias("item"), F.lit(1).alias("partners"))
+        _meetings(others, large_groups.join(F.broadcast(bits), "group", "left_anti"), common_bits)
+        .where(F.col("overlap") == 0)
+        .select(F.explode(F.array("a", "b")).alias("item"), F.lit(1).alias("partners"))
     )
     both = in_largest.unionByName(elsewhere)
     return both.groupBy("item").agg(F.sum("partners").alias("partners"))
@@ -91,8 +92,11 @@ def _large_groups(members: DataFrame) -> DataFrame:
     return sizes.where(F.col("size") > SMALL_GROUP)
 
 
-def _meetings(members: DataFrame, large_groups: DataFrame) -> DataFrame:
-    """How many `times` two values `a` < `b` of `member` meet in a `group`, not both being `idle`.
+def _meetings(members: DataFrame, large_groups: DataFrame, overlap: Column) -> DataFrame:
+    """How many `times` two items `a` < `b` meet in a `group`, not both being `idle`.
+
+    `overlap` is a number that follows from the two values of `member`, called `one` and `other`.
+    It is worked out where a pair is formed, so that a pair is shuffled as four plain values.
 
     Items are hashed into blocks, and two blocks make a tile. A tile's task receives each large
     group's members of those blocks as two arrays, and the finished counts of the small groups. It
@@ -106,9 +110,11 @@ def _meetings(members: DataFrame, large_groups: DataFrame) -> DataFrame:
         .repartition(tasks, "group")
         .groupBy("group")
         .agg(F.sort_array(F.collect_list("member")).alias("members"))
-        .select("members", F.posexplode("members").alias("position", "b"))
-        .select(F.explode(F.slice("members", 1, F.col("position"))).alias("a"), "b")
-        .groupBy("a", "b")
+        .select("members", F.posexplode("members").alias("position", "other"))
+        .select(F.explode(F.slice("members", 1, F.col("position"))).alias("one"), "other")
+        .select("one.item", "other.item", overlap)
+        .toDF("a", "b", "overlap")
+        .groupBy("a", "b", "overlap")
         .agg(F.count("*").alias("times"))
     )
     if not squares:
@@ -118,24 +124,32 @@ def _meetings(members: DataFrame, large_groups: DataFrame) -> DataFrame:
     pieces = (
         lookup_join(members, large_groups, "group", "left_semi")
         .groupBy("group", F.pmod(F.xxhash64("member.item"), blocks).alias("block"), "idle")
-        .agg(F.collect_list("member").alias("others"))
+        # A piece is recognised by its first item, which must be the same on both sides of the join.
+        .agg(F.sort_array(F.collect_list("member")).alias("others"))
     )
     active = pieces.where(~F.col("idle")).drop("idle").toDF("group", "own_block", "ones")
     in_large = (
         lookup_join(active, pieces, "group")
         .where(F.col("idle") | (F.col("own_block") <= F.col("block")))
         .select("ones", "others", F.lit(1).alias("times"))
+        .withColumns({"a": F.col("ones")[0]["item"], "b": F.col("others")[0]["item"]})
+    )
+    sides = [F.pmod(F.xxhash64(item), blocks) for item in "ab"]
+    # A finished count has no arrays, and passes through as it is.
+    pair = (
+        F.coalesce(F.least("one.item", "other.item"), "a").alias("a"),
+        F.coalesce(F.greatest("one.item", "other.item"), "b").alias("b"),
+        F.coalesce("overlap", overlap).alias("overlap"),
     )
-    firsts = [F.col(side)[0]["item"] for side in ("ones", "others")]
-    tile = F.sort_array(F.array(*(F.pmod(F.xxhash64(item), blocks) for item in firsts)))
+    same_piece = F.col("a") == F.col("b")
     return (
-        in_large.union(in_small.select(F.array("a"), F.array("b"), "times"))
-        .withColumns({"tile": F.xxhash64(tile), "same_piece": firsts[0] == firsts[1]})
+        in_large.unionByName(in_small, allowMissingColumns=True)
+        .withColumn("tile", F.least(*sides) * blocks + F.greatest(*sides))
         .repartition(tasks, "tile")
-        .withColumn("one", F.explode("ones"))
-        .withColumn("other", F.explode("others"))
-        .where(~F.col("same_piece") | (F.col("one.item") < F.col("other.item")))
-        .groupBy("tile", F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
+        .withColumn("one", F.explode_outer("ones"))
+        .withColumn("other", F.explode_outer("others"))
+        .where(~same_piece | (F.col("one.item") < F.col("other.item")))
+        .groupBy("tile", *pair)
         .agg(F.sum("times").alias("times"))
         .drop("tile")
     )
