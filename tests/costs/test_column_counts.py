@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from tests.support import bag, executed_plan
+from tests.support import bag, executed_plan, settings, shuffled_rows, task_memory
+from tillhouse.operators import profiling
 from tillhouse.operators.profiling import column_counts
 from tillhouse.runtime.frames import small_table
 
@@ -21,3 +22,23 @@ def test_columns_are_counted_without_copying_each_row_for_each_of_them(spark):
 def test_an_empty_table_has_a_row_of_zeros_for_each_column(spark):
     rows = small_table(spark, [], SCHEMA)
     assert bag(column_counts("t", rows)) == bag(("t", name, 0, 0, 0) for name in rows.columns)
+
+
+def test_the_memory_of_a_task_does_not_follow_the_number_of_values(spark):
+    def peak(values: int) -> int:
+        with settings(spark, {"spark.sql.shuffle.partitions": 1}), task_memory(spark) as tasks:
+            counts = bag(column_counts("t", spark.range(values)))
+        assert counts == bag([("t", "id", values, 0, values)])
+        return max(tasks)
+
+    assert peak(8_000_000) < 2 * peak(2_000_000)
+
+
+def test_frequent_values_among_many_are_counted_where_they_are_read(spark, monkeypatch):
+    monkeypatch.setattr(profiling, "VALUES_PER_TASK", 500)
+    rows = spark.range(12_000).selectExpr(
+        "array(NULL, 0D, double('-0.0'), double('NaN'), 0.5D, double(id))[id % 6] AS value"
+    )
+    with shuffled_rows(spark) as stages:
+        assert bag(column_counts("t", rows)) == bag([("t", "value", 12_000, 2_000, 2_003)])
+    assert max(stages) == 2_000

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from tests.support import bag, executed_plan
+from tests.support import bag, executed_plan, settings
+from tillhouse.operators.type_inference import typed_columns
 from tillhouse.periods import RUN_DATE
 from tillhouse.plans.exports import exports_to_silver
+from tillhouse.runtime.frames import small_table
 from tillhouse.storage.lake import Lake
 
 
@@ -15,3 +17,11 @@ def test_an_export_is_described_column_by_column(spark, tmp_path, root):
         [("t", "id", "integer", 2, 0, 2, "1", "2"), ("t", "code", "text", 2, 1, 1, "007", "007")]
     )
     assert "Expand" not in executed_plan(report)
+
+
+def test_one_odd_value_among_repeats_decides_the_type(spark):
+    rows = [(str(n), "7", "1.5", None) for n in range(20)] + [("0", "007", "1.125", None)]
+    texts = small_table(spark, rows, "id string, `a.b` string, price string, unset string")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
+        types = dict(texts.select(typed_columns(texts)).dtypes)
+    assert types == {"id": "bigint", "a.b": "string", "price": "decimal(18,3)", "unset": "string"}

@@ -118,17 +118,36 @@ def moved_bytes(spark: SparkSession) -> AbstractContextManager[list[int]]:
 @contextmanager
 def stage_figures(spark: SparkSession, *metrics: str) -> Iterator[list[int]]:
     """After the `with` block, the sum of these metrics for each of its stages."""
-    context, group, figures = spark.sparkContext, uuid.uuid4().hex, []
+    figures = []
+    with _stages_run(spark) as stages:
+        yield figures
+    figures.extend(sum(getattr(stage, metric)() for metric in metrics) for stage in stages)
+
+
+@contextmanager
+def task_memory(spark: SparkSession) -> Iterator[list[int]]:
+    """After the `with` block, the bytes of execution memory that each of its tasks needed."""
+    store, peaks = spark.sparkContext._jsc.sc().statusStore(), []
+    with _stages_run(spark) as stages:
+        yield peaks
+    for stage in stages:
+        tasks = store.taskList(stage.stageId(), stage.attemptId(), stage.numTasks())
+        for task in map(tasks.apply, range(tasks.size())):
+            peaks.append(task.taskMetrics().get().peakExecutionMemory())
+
+
+@contextmanager
+def _stages_run(spark: SparkSession) -> Iterator[list]:
+    context, group, found = spark.sparkContext, uuid.uuid4().hex, []
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
-        yield figures
+        yield found
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, stages = context.statusTracker(), context._jsc.sc().statusStore()
     for job in tracker.getJobIdsForGroup(group):
-        for stage in map(stages.lastStageAttempt, tracker.getJobInfo(job).stageIds):
-            figures.append(sum(getattr(stage, metric)() for metric in metrics))
+        found.extend(map(stages.lastStageAttempt, tracker.getJobInfo(job).stageIds))
 
 
 def files_under(folder: str | Path) -> dict[str, int]:

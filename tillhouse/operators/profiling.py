@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,11 @@ from tillhouse.runtime.frames import union_all
 
 Measures = Callable[[Column, str], Mapping[str, Column]]
 
+# These only divide the work among tasks; results do not depend on them.
+VALUES_PER_TASK = 1_000_000
+SAMPLES_PER_TASK = 1_000
+HOT_SAMPLES = 100
+
 
 def column(name: str) -> Column:
     """The column of this name, whatever characters the name has."""
@@ -37,11 +43,15 @@ def column_counts(table: str, rows: DataFrame) -> DataFrame:
     """Per column of a stored table: its `row_count`, `null_count` and `distinct_count`.
 
     Each column is read and counted on its own. In a single aggregate, a task would hold the
-    values of all columns at once, each in a row as wide as the table.
+    values of all columns at once, each in a row as wide as the table. A first scan estimates how
+    many tasks the values of each column need; the counts themselves are exact.
     """
+    sketches = (F.approx_count_distinct(column(name), rsd=0.1) for name in rows.columns)
+    row_count, *estimates = rows.agg(F.count("*"), *sketches).first()
 
-    def counts(name: str) -> DataFrame:
-        values = rows.select(column(name).alias("value")).groupBy("value").count()
+    def counts(name: str, estimate: int) -> DataFrame:
+        tasks = ceil(estimate / VALUES_PER_TASK)
+        values = _value_counts(rows.select(column(name).alias("value")), row_count, tasks)
         return values.select(
             F.lit(table).alias("table_name"),
             F.lit(name).alias("column_name"),
@@ -50,4 +60,21 @@ def column_counts(table: str, rows: DataFrame) -> DataFrame:
             F.count("value").alias("distinct_count"),
         )
 
-    return union_all(map(counts, rows.columns))
+    return union_all(map(counts, rows.columns, estimates))
+
+
+def _value_counts(values: DataFrame, row_count: int, tasks: int) -> DataFrame:
+    """The `count` of every `value`, with the different values divided among so many tasks.
+
+    Left to itself, Spark sizes tasks by compressed bytes, and makes no more of them than the
+    session has shuffle partitions. Values too frequent to send to one task are few, so those are
+    added up where they are read.
+    """
+    if tasks <= 1:
+        return values.groupBy("value").count()
+    key = F.xxhash64("value")
+    sample = values.sample(min(1.0, tasks * SAMPLES_PER_TASK / row_count), seed=0)
+    frequent = sample.groupBy(key).count().where(F.col("count") > HOT_SAMPLES)
+    hot = key.isin([found for found, _ in frequent.collect()])
+    parts = [values.where(hot), values.where(~hot).repartition(tasks, "value")]
+    return union_all(part.groupBy("value").count() for part in parts)

@@ -7,8 +7,9 @@ Here every value is judged, and a column is converted only where nothing is lost
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -59,7 +60,7 @@ def typed_columns(texts: DataFrame) -> list[Column]:
 
     A column with empty text, with a day that no calendar has, or without values stays text.
     """
-    columns = per_column("", texts, _extents).collect()
+    columns = per_column("", _without_nearby_repeats(texts), _extents).collect()
     return [column(found.column_name).cast(_safe_type(found)) for found in columns]
 
 
@@ -92,6 +93,21 @@ def _evidence(text: Column, kind: str) -> dict[str, Column]:
     }
 
 
+def _without_nearby_repeats(texts: DataFrame) -> DataFrame:
+    """Each value of each column once per batch, padded with nulls, so it is judged less often."""
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = [values.unique() for values in batch.columns]
+            size = max(map(len, kept))
+            padded = [pa.concat_arrays([one, pa.nulls(size - len(one), one.type)]) for one in kept]
+            yield pa.record_batch(padded, names=batch.schema.names)
+
+    names = [f"text{place}" for place in range(len(texts.columns))]
+    schema = ", ".join(f"{name} string" for name in names)
+    return texts.toDF(*names).mapInArrow(thinned, schema).toDF(*texts.columns)
+
+
 def _extents(text: Column, kind: str) -> dict[str, Column]:
     """A bit for each of `EXPORTED_FORMS` that occurs, all bits for other text, and the widths."""
     form = F.when(text.isNull(), 0)

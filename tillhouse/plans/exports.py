@@ -35,14 +35,13 @@ def exports_to_silver(
         rows = texts.load(path)
         return rows.select(typed_columns(rows))
 
-    def described(table: str) -> DataFrame:
-        rows = lake.silver.read(table, run_date)
-        names = ["table_name", "column_name"]
-        return per_column(table, rows, _value_range).join(column_counts(table, rows), names)
-
     tables = dict(zip(exports, run_together(lake.spark, typed, exports.values()), strict=True))
     store_all_refined(lake, tables, run_date, rules or {})
-    return union_all(map(described, tables)).select(
+    stored = {table: lake.silver.read(table, run_date) for table in tables}
+    ranges = union_all(per_column(table, rows, _value_range) for table, rows in stored.items())
+    counts = run_together(lake.spark, lambda table: column_counts(table, stored[table]), stored)
+    # A join for each table would run in the same task, and each would reserve its own memory.
+    return ranges.join(union_all(counts), ["table_name", "column_name"]).select(
         *("table_name", "column_name", "stored_type", "row_count", "null_count", "distinct_count"),
         *("least_value", "greatest_value"),
     )
