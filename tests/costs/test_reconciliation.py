@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from tests.costs.orders import order_lines
-from tests.support import moved_bytes
+from tests.support import moved_bytes, settings
+from tillhouse.quality import reconciliation
 from tillhouse.quality.reconciliation import load_reconciliation
 
 
@@ -13,3 +14,22 @@ def test_reconciling_a_load_moves_few_bytes_for_each_line(spark, export, root):
         report = load_reconciliation(spark, source, root=root).collect()
     assert ("orders", 40_000, 40_000, 40_000, 0, 0) in map(tuple, report)
     assert 0 < sum(stages) < 125 * 40_000
+
+
+def test_comparing_three_stages_moves_little_more_than_their_fingerprints(spark, export, root):
+    source = export(order_lines=order_lines(5_000))
+    report = load_reconciliation(spark, source, root=root)
+    with moved_bytes(spark) as stages:
+        assert ("orders", 40_000, 40_000, 40_000, 0, 0) in map(tuple, report.collect())
+    assert 0 < sum(stages) < 3 * 17 * 40_000
+
+
+def test_each_mismatch_is_found_across_batches_and_tasks(spark, export, root, monkeypatch):
+    monkeypatch.setattr(reconciliation, "ROWS_PER_TASK", 300)
+    often, lost, doubled, changed, *others = lines = order_lines(100)
+    load_reconciliation(spark, export(order_lines=lines + [often] * 999), root=root)
+    now = [*others, doubled, doubled, (*changed[:4], 2, *changed[5:])] + [often] * 1_000
+    assert lost not in now
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        report = load_reconciliation(spark, export(order_lines=now), root=root).collect()
+    assert ("orders", 1_799, 1_799, 800, 0, 4) in map(tuple, report)

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from contextlib import suppress
 from datetime import date
+from itertools import chain, islice
+from math import ceil
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +23,10 @@ from tillhouse.sources.tables import RETAIL_TABLES, Source, whole_table
 TABLES = (*RETAIL_TABLES, FEED_TABLE)
 STAGES = ("source", "bronze", "silver", "quarantine")
 
+# These only divide the work among tasks; results do not depend on them.
+ROWS_PER_TASK = 1_000_000
+BATCHES_PER_PACKING = 50
+
 
 def load_reconciliation(
     spark: SparkSession, source: Source, run_date: date = RUN_DATE, root: str | None = None
@@ -31,20 +39,14 @@ def load_reconciliation(
     """
     load = DailyLoad.at(spark, source, root)
 
-    def sightings(table: str) -> DataFrame:
+    def loaded(table: str) -> list[tuple[str, str, DataFrame]]:
         if not load.lake.silver.has(table, run_date):
             with suppress(EmptyExtractError):
                 load.run_bronze(run_date, [table])
                 load.run_silver(run_date, [table])
-        return union_all(
-            _fingerprints(rows, table, stage) for stage, rows in _stages(load, table, run_date)
-        )
+        return [(table, stage, rows) for stage, rows in _stages(load, table, run_date)]
 
-    copies = (
-        union_all(run_together(spark, sightings, TABLES))
-        .groupBy("table_name", "high", "low")
-        .agg(*(F.count_if(F.col("stage") == stage).alias(stage) for stage in STAGES))
-    )
+    copies = _copies(spark, list(chain(*run_together(spark, loaded, TABLES))))
     in_source, in_bronze, in_silver, set_aside = map(F.col, STAGES)
     intact = (in_source > 0) & (in_bronze == in_source) & (in_silver + set_aside == 1)
     totals = copies.groupBy("table_name").agg(
@@ -71,18 +73,59 @@ def _stages(load: DailyLoad, table: str, run_date: date) -> list[tuple[str, Data
     return [("source", records.select(*fields)), *stored]
 
 
-def _fingerprints(rows: DataFrame, table: str, stage: str) -> DataFrame:
+def _copies(spark: SparkSession, stages: Sequence[tuple[str, str, DataFrame]]) -> DataFrame:
+    """For every distinct row of every table, how often each stage has it.
+
+    The number of tasks follows the number of rows, so that no task has to spill its counts.
+    """
+    # Bronze would have to be parsed to be counted, and is meant to have the source's rows.
+    counted = union_all(rows.select(F.lit(1)) for _, stage, rows in stages if stage != "bronze")
+    tasks = max(spark.sparkContext.defaultParallelism, ceil(counted.count() / ROWS_PER_TASK))
+    packed = union_all(
+        _packed(_fingerprints(rows), tasks).withColumns(
+            {"table_name": F.lit(table), "stage": F.lit(stage)}
+        )
+        for table, stage, rows in stages
+    )
+    seen = {stage: F.when(F.col("stage") == stage, F.col("copies")) for stage in STAGES}
+    return (
+        packed.repartitionById(tasks, "task")
+        .select("task", "table_name", "stage", F.inline(F.arrays_zip("high", "low", "copies")))
+        .groupBy("task", "table_name", "high", "low")
+        .agg(*(F.sum(copies.otherwise(0)).alias(stage) for stage, copies in seen.items()))
+    )
+
+
+def _fingerprints(rows: DataFrame) -> DataFrame:
     """128 bits per row, so that wide rows need not be shuffled to be compared."""
     # Hashing skips nulls, so without the flags a value could move to a neighbouring column.
     values = [*rows.columns, *map(F.isnull, rows.columns)]
     return rows.select(
-        F.lit(table).alias("table_name"),
-        F.lit(stage).alias("stage"),
         F.xxhash64(*values).alias("high"),
         F.xxhash64(*reversed(values)).alias("low"),
     )
 
 
+def _packed(fingerprints: DataFrame, tasks: int) -> DataFrame:
+    """Fingerprints and their `copies` as arrays, in one row for each `task` that they go to.
+
+    Hashes do not compress, and a shuffled row for each would add a third to their bytes.
+    """
+    keys, arrays = ["task", "high", "low"], ["high", "low", "copies"]
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while held := list(islice(batches, BATCHES_PER_PACKING)):
+            alike = pa.Table.from_batches(held).group_by(keys, use_threads=False)
+            counts = alike.aggregate([([], "count_all")]).rename_columns([*keys, "copies"])
+            by_task = counts.group_by("task", use_threads=False)
+            lists = by_task.aggregate([(name, "list") for name in arrays])
+            yield from lists.rename_columns(["task", *arrays]).to_batches()
+
+    addressed = fingerprints.withColumn("task", F.pmod("high", F.lit(tasks)).cast("int"))
+    schema = ", ".join(["task int", *(f"{name} array<bigint>" for name in arrays)])
+    return addressed.mapInArrow(pack, schema)
+
+
 LOAD_RECONCILIATION_SQL = f"""
 SELECT table_name, max(row_count) FILTER (layer = 'bronze') AS source_rows,
        source_rows AS bronze_rows, max(row_count) FILTER (layer = 'silver') AS silver_rows,
