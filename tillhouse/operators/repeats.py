@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import uuid
 from math import ceil
+from typing import TypedDict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.operators.profiling import column
@@ -15,21 +16,41 @@ ROWS_PER_TASK = 500_000
 SAMPLES_PER_TASK = 1_000
 HOT_SAMPLES = 100
 
+# A sketch of this many values misses none that makes up 4 / SKETCHED_VALUES of a sample.
+SKETCHED_VALUES = 100_000
 
-def distinct_together(rows: DataFrame) -> DataFrame:
+
+class KeySample(TypedDict):
+    """The size of a sample of a table's first column, and the hashes of its hot values."""
+
+    size: int
+    hot: list[int]
+
+
+def observe_keys(rows: DataFrame, observation: Observation) -> DataFrame:
+    """The same rows. The job that writes them also leaves their `KeySample` in `observation`."""
+    key = f"key_{uuid.uuid4().hex}"
+    drawn = F.rand(seed=0) < SAMPLES_PER_TASK / ROWS_PER_TASK
+    marked = rows.withColumn(key, F.when(drawn, F.xxhash64(column(rows.columns[0]))))
+    frequent = F.expr(f"approx_top_k({key}, {SKETCHED_VALUES}, {SKETCHED_VALUES})")
+    hot = F.array_compact(F.filter(frequent, lambda value: value["count"] > HOT_SAMPLES)["item"])
+    return marked.observe(observation, F.count(key).alias("size"), hot.alias("hot")).drop(key)
+
+
+def distinct_together(rows: DataFrame, sample: KeySample | None = None) -> DataFrame:
     """The rows of `distinct`. In a large table, those with the same first value stay together.
 
     Hashing whole rows sends the lines of one order to different tasks, so what they have in
     common no longer compresses, in any later shuffle or file. Here that is done only to values
     too frequent for one task. A sample of the first column finds those values and the number of
-    tasks, so the rows should come from a stored table.
+    tasks. Unless a `sample` was observed when the rows were written, drawing one takes a scan,
+    so the rows should come from a stored table.
     """
     values = [column(name) for name in rows.columns]
     first = F.xxhash64(values[0])
-    sample = rows.select(first.alias("first")).sample(SAMPLES_PER_TASK / ROWS_PER_TASK, seed=0)
-    frequent = F.collect_list(F.when(F.col("count") > HOT_SAMPLES, F.col("first")))
-    sampled, hot = sample.groupBy("first").count().agg(F.sum("count"), frequent).first()
-    tasks = ceil((sampled or 0) / SAMPLES_PER_TASK)
+    if not sample or sample["size"] * 4 / SKETCHED_VALUES > HOT_SAMPLES:
+        sample = _draw_sample(rows.select(first.alias("first")))
+    tasks, hot = ceil(sample["size"] / SAMPLES_PER_TASK), sample["hot"]
     if tasks <= 1:
         return rows.distinct()
     part = F.when(first.isin(hot), F.pmod(F.xxhash64(*values), F.lit(tasks)))
@@ -37,3 +58,10 @@ def distinct_together(rows: DataFrame) -> DataFrame:
     parts = {f"part_{uuid.uuid4().hex}": part} if hot else {}
     dealt = rows.withColumns(parts).repartition(tasks, values[0], *parts)
     return dealt.distinct().drop(*parts).sortWithinPartitions(values[0])
+
+
+def _draw_sample(keys: DataFrame) -> KeySample:
+    drawn = keys.sample(SAMPLES_PER_TASK / ROWS_PER_TASK, seed=0)
+    frequent = F.collect_list(F.when(F.col("count") > HOT_SAMPLES, F.col("first")))
+    size, hot = drawn.groupBy("first").count().agg(F.sum("count"), frequent).first()
+    return KeySample(size=size or 0, hot=hot)

@@ -43,7 +43,8 @@ class FeedLanding:
 
 def land_table(lake: Lake, source: Source, table: str, run_date: date) -> None:
     """Snapshot a whole source table as CSV, replacing an earlier snapshot of that date."""
-    lake.bronze.write(table, run_date, whole_table(lake.spark, source, table), formats.CSV)
+    rows = whole_table(lake.spark, source, table)
+    lake.bronze.write(table, run_date, rows, formats.CSV, sample_keys=True)
 
 
 def land_feed(lake: Lake, replies: DataFrame, fields: Fields = RECORD_FIELDS) -> FeedLanding:

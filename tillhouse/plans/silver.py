@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.repeats import distinct_together
+from tillhouse.operators.repeats import KeySample, distinct_together
 from tillhouse.operators.validation import (
     Finding,
     Rule,
@@ -50,13 +50,14 @@ def store_refined(
     rows: DataFrame,
     rules: Sequence[Rule] = (),
     derived_from: str | None = None,
+    key_sample: KeySample | None = None,
 ) -> list[Finding]:
     """Make the distinct rows one date's silver snapshot, and return what the rules found.
 
     Rows that a `Screen` catches go to the quarantine with their `reasons`. If the others break a
     rule, `ValidationError` is raised and nothing is written.
     """
-    with _refined(table, rows, rules) as refined:
+    with _refined(table, rows, rules, key_sample=key_sample) as refined:
         _store(lake, table, run_date, refined, derived_from)
     return refined.findings
 
@@ -79,7 +80,8 @@ def refine(lake: Lake, table: str, run_date: date, rules: Sequence[Rule] = ()) -
     if table == FEED_TABLE:
         # The same record from a second fetch is a repeat.
         rows = rows.drop("reply_id")
-    store_refined(lake, table, run_date, rows, rules, lake.bronze.manifest(table, run_date).load_id)
+    landed = lake.bronze.manifest(table, run_date)
+    store_refined(lake, table, run_date, rows, rules, landed.load_id, landed.key_sample)
 
 
 def is_refined(lake: Lake, table: str, run_date: date, rules: Sequence[Rule] | None) -> bool:
@@ -106,10 +108,14 @@ def refine_dates(lake: Lake, table: str, rows: DataFrame, rules: Sequence[Rule]
 
 @contextmanager
 def _refined(
-    table: str, rows: DataFrame, rules: Sequence[Rule], within: Sequence[str] = ()
+    table: str,
+    rows: DataFrame,
+    rules: Sequence[Rule],
+    within: Sequence[str] = (),
+    key_sample: KeySample | None = None,
 ) -> Iterator[_Refined]:
     # Rows of several dates are regrouped when they are written, which would scatter them again.
-    unrepeated = rows.distinct() if within else distinct_together(rows)
+    unrepeated = rows.distinct() if within else distinct_together(rows, key_sample)
     if not rules:
         yield _Refined(unrepeated, None, rules, [])
         return

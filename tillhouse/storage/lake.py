@@ -13,10 +13,11 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
+from tillhouse.operators.repeats import KeySample, observe_keys
 from tillhouse.runtime.files import FileSystem
 from tillhouse.runtime.frames import small_table
 from tillhouse.runtime.parallel import run_together
@@ -40,6 +41,7 @@ class Manifest:
     load_id: str
     derived_from: str | None = None
     rules: Sequence[str] = ()
+    key_sample: KeySample | None = None
 
 
 class Layer:
@@ -81,19 +83,24 @@ class Layer:
         file_format: str = formats.PARQUET,
         derived_from: str | None = None,
         rules: Sequence[str] = (),
+        sample_keys: bool = False,
     ) -> None:
         """Replace one date's snapshot, even with no rows. Other dates are not touched.
 
         A finished snapshot gives way only after its successor's last row has been written.
+        With `sample_keys`, the manifest gets a `key_sample`, which spares deduplication a scan.
         """
+        keys = Observation()
+        new = observe_keys(rows, keys) if sample_keys else rows
         if not self.has(table, run_date):
-            self._overwrite(table, run_date, rows, file_format)
+            self._overwrite(table, run_date, new, file_format)
         else:
-            self._swap_in(table, rows.select("*", F.lit(run_date).alias("run_date")), file_format)
+            self._swap_in(table, new.select("*", F.lit(run_date).alias("run_date")), file_format)
             # The old manifest is still there only if there were no rows to swap in.
             if self.has(table, run_date):
                 self._overwrite(table, run_date, rows.limit(0), file_format)
-        self.finish(table, [run_date], rows.schema, file_format, derived_from, rules)
+        sample = KeySample(**keys.get) if sample_keys else None
+        self.finish(table, [run_date], rows.schema, file_format, derived_from, rules, sample)
 
     def write_dates(
         self, table: str, rows: DataFrame, file_format: str = formats.PARQUET, regroup: bool = True
@@ -119,6 +126,7 @@ class Layer:
         file_format: str = formats.PARQUET,
         derived_from: str | None = None,
         rules: Sequence[str] = (),
+        key_sample: KeySample | None = None,
     ) -> None:
         """Declare the files under these dates to be whole snapshots."""
         manifest = {
@@ -127,6 +135,7 @@ class Layer:
             "load_id": uuid.uuid4().hex,
             "derived_from": derived_from,
             "rules": list(rules),
+            "key_sample": key_sample,
         }
         paths = [f"{self.path(table, day)}/{MANIFEST}" for day in dates]
         run_together(self.spark, lambda path: self._files.write_json(path, manifest), paths)
