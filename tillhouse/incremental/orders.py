facts_orders_merge: share each pass of a merge among its steps

Symptom: A merge scanned its batch separately for the facts and the quarantine, joined the nearby stored files twice, and reread its differences to learn which files change.
Evidence: On 0.05 GB the query read 57,254,808 rows in 62 file scans and 106 stages and shuffled 670 MB; eight of the scans were of all 4,381,818 order lines.
Fix: Each intermediate result is staged once and reused: a later batch is reduced for both tables together, the matched stored rows are kept, and the changed files are observed as the differences are written; an insert alone skips the anti join.
Effect: at 1 GB of input CPU 1019 -> 1080 s, shuffle 5.87 -> 5.87 GB, spill 0.00 -> 0.00 GB, read 8.12 -> 5.58 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 5580 -> 4934 s, shuffle 74.56 -> 58.41 GB, spill 0.00 -> 0.00 GB, read 45.01 -> 30.53 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1124 -> 1159 s, shuffle 5.88 -> 5.94 GB, spill 0.00 -> 0.00 GB, read 8.10 -> 5.66 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.functions.nulls import filled
 from tillhouse.operators.ranking import greatest_per_key
 from tillhouse.runtime.parallel import run_together
+from tillhouse.runtime.scratch import staged
 from tillhouse.storage.keyed_table import KeyedTable
 
 LINE_KEY = ["order_id", "product_id"]
@@ -30,15 +34,32 @@ class OrderFacts:
 
     def merge(self, lines: DataFrame) -> None:
         """Insert new lines and replace corrected ones. Rows without a full key are quarantined."""
-        run_together(lines.sparkSession, lambda step: step(lines), [self._apply, self._set_aside])
+        if not self.table.exists():
+            # A first load goes straight to its files. Staging it would cost more than it saves.
+            self._merge_both(lines, resolved=False)
+            return
+        with staged(_latest_and_keyless(lines)) as latest:
+            self._merge_both(latest, resolved=True)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def _apply(self, lines: DataFrame) -> None:
+    def _merge_both(self, lines: DataFrame, resolved: bool) -> None:
+        steps = [partial(self._apply, resolved=resolved), self._set_aside]
+        run_together(lines.sparkSession, lambda step: step(lines), steps)
+
+    def _apply(self, lines: DataFrame, resolved: bool) -> None:
         keyed = lines.where(filled(*LINE_KEY))
-        self.table.merge(keyed, lambda rows: greatest_per_key(rows, LINE_KEY, RECENCY))
+        self.table.merge(
+            keyed, lambda rows: greatest_per_key(rows, LINE_KEY, RECENCY), resolved=resolved
+        )
 
     def _set_aside(self, lines: DataFrame) -> None:
         keyless = lines.where(~filled(*LINE_KEY))
         self.quarantine.merge(keyless, lambda rows: rows.distinct())
+
+
+def _latest_and_keyless(lines: DataFrame) -> DataFrame:
+    """The latest row of each line, and in the same pass each distinct row without a full key."""
+    marked = lines.withColumn("_keyless", F.when(~filled(*LINE_KEY), F.struct("*")))
+    return greatest_per_key(marked, [*LINE_KEY, "_keyless"], RECENCY).drop("_keyless")

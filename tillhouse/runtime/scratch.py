@@ -11,8 +11,9 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tillhouse.runtime.files import TemporaryFolder
 
@@ -51,6 +52,15 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         folder.discard()
 
 
+@contextmanager
+def staged_with(rows: DataFrame, **summary: Column) -> Iterator[tuple[DataFrame, dict[str, Any]]]:
+    """Like `staged`, together with small aggregates of all rows, which the same job works out."""
+    observation = Observation()
+    aggregates = [value.alias(name) for name, value in summary.items()]
+    with staged(rows.observe(observation, *aggregates)) as stored:
+        yield stored, observation.get
+
+
 class Generations:
     """The states of an iteration, of which only the latest is kept."""
 

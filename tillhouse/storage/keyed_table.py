@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack
 from math import ceil
 from typing import Any, NamedTuple
 from zlib import crc32
@@ -16,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.operators.joins import matching, not_matching
 from tillhouse.runtime.files import FileSystem
-from tillhouse.runtime.scratch import staged
+from tillhouse.runtime.scratch import staged, staged_with
 from tillhouse.storage.commits import CommitLog
 
 ROWS_PER_FILE = 4_000_000
@@ -64,29 +65,42 @@ class KeyedTable:
         return self._rows(state, _files(state) if near is None else self._files_near(state, near))
 
     def merge(
-        self, changes: DataFrame, resolve: Resolve | None = None, batch: str | None = None
+        self,
+        changes: DataFrame,
+        resolve: Resolve | None = None,
+        batch: str | None = None,
+        resolved: bool = False,
     ) -> None:
         """Bring the keys that occur in `changes` up to date.
 
         `resolve` reduces any mix of stored rows and changes to the rows that should be stored.
         Without it, the changes replace whatever is stored for their keys. A named `batch` is
         skipped if it was the last one merged, which makes a retry safe even for sums.
+        Changes that are `resolved` have been through `resolve` and come from a stored table.
         """
         state = self._log.latest()
         if batch is not None and state.get("batch") == batch:
             return
-        reduced = resolve(changes) if resolve else changes
+        reduced = resolve(changes) if resolve and not resolved else changes
         if not _files(state):
             self._commit(state, [], reduced, batch)
             return
-        with staged(reduced) as reduced:
+        with ExitStack() as staging:
+            if not resolved:
+                reduced = staging.enter_context(staged(reduced))
             nearby = self._rows(state, self._files_near(state, reduced))
             # Numbers aggregate without a sort. A clash only has one more file rewritten.
             located = nearby.withColumn("_file", F.crc32(F.encode("_metadata.file_name", "utf-8")))
             affected = matching(located, reduced, self.keys)
-            updated = resolve(_stack(affected.drop("_file"), reduced)) if resolve else reduced
-            with staged(_differences(affected, updated)) as differences:
-                self._apply(state, differences, batch)
+            updated = reduced
+            if resolve:
+                # Staged, so that resolving and comparing share one scan and join of the files.
+                affected = staging.enter_context(staged(affected))
+                updated = resolve(_stack(affected.drop("_file"), reduced))
+            summary = {"files": F.collect_set("_file"), "added": F.sum("_copies")}
+            with staged_with(_differences(affected, updated), **summary) as (differences, found):
+                if found["files"] or found["added"]:
+                    self._apply(state, differences, set(found["files"]), found["added"], batch)
 
     def superseded_files(self) -> list[str]:
         """Files outside the current state, which a retention job may remove between merges."""
@@ -121,26 +135,25 @@ class KeyedTable:
         numbers = rows.select(self.keys[0]).mapInArrow(reached, "number bigint").distinct()
         return [files[row.number] for row in numbers.collect()]
 
-    def _apply(self, state: State, differences: DataFrame, batch: str | None) -> None:
-        """Rewrite the files that lose a row, together with the rows that are new."""
-        added = dict(differences.groupBy("_file").sum("_copies").collect())
-        if not added:
-            return
-        rewritten = {file for file in _files(state) if crc32(file.name.encode()) in added}
+    def _apply(
+        self, state: State, differences: DataFrame, losing: set[int], added: int, batch: str | None
+    ) -> None:
+        """Rewrite the files that are `losing` a row, together with the `added` new rows."""
+        rewritten = {file for file in _files(state) if crc32(file.name.encode()) in losing}
         small = {file for file in _files(state) if file.rows < ROWS_PER_FILE // 4}
         file_count = None
         if len(small - rewritten) > MAX_SMALL_FILES:
             rewritten |= small
-            row_count = sum(added.values()) + sum(file.rows for file in rewritten)
+            row_count = added + sum(file.rows for file in rewritten)
             file_count = ceil(row_count / ROWS_PER_FILE)
 
         copies = F.explode(F.array_repeat(F.lit(0), F.col("_copies").cast("int")))
         new_rows = differences.withColumn("_copies", copies).drop("_file", "_copies")
         stored = _stack(self._rows(state, list(rewritten)), new_rows.limit(0))
         outdated = differences.where(F.col("_file").isNotNull())
-        rows = _stack(not_matching(stored, outdated, stored.columns), new_rows)
+        staying = not_matching(stored, outdated, stored.columns) if rewritten else stored.limit(0)
         kept = [file for file in _files(state) if file not in rewritten]
-        self._commit(state, kept, rows, batch, file_count)
+        self._commit(state, kept, _stack(staying, new_rows), batch, file_count)
 
     def _commit(
         self,
