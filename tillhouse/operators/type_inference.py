@@ -64,13 +64,14 @@ def typed_columns(texts: DataFrame) -> list[Column]:
     return [column(found.column_name).cast(_safe_type(found)) for found in columns]
 
 
-def typed_records(rows: DataFrame, record: str) -> DataFrame:
+def typed_records(rows: DataFrame, record: str, described: str | None = None) -> DataFrame:
     """Replace a stored table's variant column of JSON objects by a column for each of their fields.
 
     Nested objects and arrays keep their shape. A field of mixed types, or without values, becomes
     text. A name that is taken already, in any case of letters, gets a trailing underscore.
+    Finding the types takes a scan, unless `schema_of_variant_agg` has `described` them already.
     """
-    described = rows.agg(F.schema_of_variant_agg(record)).first()[0]
+    described = described or rows.agg(F.schema_of_variant_agg(record)).first()[0]
     ddl = re.sub("`[^`]*`|(OBJECT<)", lambda part: "STRUCT<" if part[1] else part[0], described)
     found, others = _storable(DataType.fromDDL(ddl)), rows.drop(record).columns
     if not isinstance(found, StructType):

@@ -15,7 +15,7 @@ from tillhouse.operators.validation import Rule
 from tillhouse.plans.bronze import EmptyExtractError
 from tillhouse.plans.silver import refine_dates
 from tillhouse.runtime.frames import union_all
-from tillhouse.runtime.scratch import staged
+from tillhouse.runtime.scratch import staged, staged_with
 from tillhouse.storage import formats
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.warehouse import ParquetWarehouse, Warehouse
@@ -52,8 +52,15 @@ def refine_payloads(lake: Lake, dates: Sequence[date], rules: Sequence[Rule] = (
     """Store each date's distinct records, with the fields and types that all of them show."""
     accept_repeated_fields(lake.spark)
     landed = lake.bronze.read_dates(PAYLOAD_TABLE, dates)
-    with staged(landed.select("run_date", F.explode(_records()).alias("record"))) as records:
-        refine_dates(lake, PAYLOAD_TABLE, typed_records(records, "record"), rules)
+    parsed = landed.select("run_date", F.explode(_records()).alias("record"))
+    summary = {
+        "types": F.schema_of_variant_agg("record"),
+        "dates": F.collect_set("run_date").cast("array<string>"),
+    }
+    with staged_with(parsed, **summary) as (records, found):
+        typed = typed_records(records, "record", found["types"])
+        with_records = [date.fromisoformat(day) for day in found["dates"]]
+        refine_dates(lake, PAYLOAD_TABLE, typed, rules, with_records)
 
 
 def payload_facts(lake: Lake) -> DataFrame:

@@ -98,11 +98,22 @@ def refine_feed(lake: Lake, records: DataFrame, rules: Sequence[Rule] = ()) -> l
     return refine_dates(lake, FEED_TABLE, records.drop("reply_id"), rules)
 
 
-def refine_dates(lake: Lake, table: str, rows: DataFrame, rules: Sequence[Rule] = ()) -> list[date]:
-    """Like `store_refined`, for rows that name their `run_date`; return the dates stored."""
+def refine_dates(
+    lake: Lake,
+    table: str,
+    rows: DataFrame,
+    rules: Sequence[Rule] = (),
+    dates: Sequence[date] | None = None,
+) -> list[date]:
+    """Like `store_refined`, for rows that name their `run_date`; return the dates stored.
+
+    A caller who knows exactly which `dates` occur in the rows can spare the scan for them.
+    """
     with _refined(table, rows, rules, within=["run_date"]) as refined:
-        if refined.set_aside is not None:
-            lake.quarantine.write_dates(table, refined.set_aside)
+        if refined.set_aside is None:
+            return lake.silver.write_dates(table, refined.passed, dates=dates)
+        lake.quarantine.write_dates(table, refined.set_aside)
+        # Screens may have set aside all rows of a date.
         return lake.silver.write_dates(table, refined.passed)
 
 

@@ -103,15 +103,23 @@ class Layer:
         self.finish(table, [run_date], rows.schema, file_format, derived_from, rules, sample)
 
     def write_dates(
-        self, table: str, rows: DataFrame, file_format: str = formats.PARQUET, regroup: bool = True
+        self,
+        table: str,
+        rows: DataFrame,
+        file_format: str = formats.PARQUET,
+        regroup: bool = True,
+        dates: Sequence[date] | None = None,
     ) -> list[date]:
         """Replace, in one job, the snapshot of each `run_date` in the rows; return those dates.
 
-        The rows are scanned twice, so they should come from a stored table. Regrouping gives a
-        quiet date one file and spreads a busy date over many tasks. Rows that were read from
-        files of one date each can do without that shuffle.
+        `dates`, if given, must be exactly those that occur. Without it the rows are scanned twice,
+        so they should come from a stored table. Regrouping gives a quiet date one file and spreads
+        a busy date over many tasks. Rows that were read from files of one date each can do without
+        that shuffle.
         """
-        dates = sorted(row.run_date for row in rows.select("run_date").distinct().collect())
+        if dates is None:
+            dates = [row.run_date for row in rows.select("run_date").distinct().collect()]
+        dates = sorted(dates)
         if dates:
             by_date = rows.hint("rebalance", "run_date") if regroup else rows
             self._swap_in(table, by_date, file_format)
